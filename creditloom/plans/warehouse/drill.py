@@ -1,0 +1,52 @@
+"""A recovery drill: proof, on the real storage, that a load which dies halfway does no harm."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creditloom.operators.merge import union_all
+from creditloom.plans.runs import last_run
+from creditloom.plans.warehouse.audit import table_totals
+from creditloom.plans.warehouse.load import JOB, Mode, load_warehouse
+from creditloom.plans.warehouse.model import CALENDAR, ORIGINATIONS, PERFORMANCE
+from creditloom.plans.warehouse.star import Warehouse
+from creditloom.sources.book import LoanBook
+from creditloom.sources.store import TableFiles, TableStore
+
+log = logging.getLogger(__name__)
+
+_STOP_MESSAGE = "write stopped by the recovery drill"
+
+
+class _StoppingStore(TableStore):
+    """A store whose write of the performance fact has one more task, which fails."""
+
+    def stage(self, name: str, rows: DataFrame) -> TableFiles:
+        if name == PERFORMANCE.name:
+            stop = F.raise_error(F.lit(_STOP_MESSAGE)).cast("bigint").alias("loan_id")
+            rows = union_all([rows, self.spark.range(0, 1, numPartitions=1).select(stop)])
+        return super().stage(name, rows)
+
+
+def rehearse_restart(later: LoanBook, folder: str) -> DataFrame:
+    """Start an upsert into the loaded warehouse in ``folder``, stop it in mid-write, and resume it.
+
+    Returns what a new reader sees in the phases ``before``, ``stopped`` and ``resumed``. The restart
+    shares nothing with the stopped run but the folder.
+    """
+    spark = later.spark
+    seen = {"before": Warehouse.at(spark, folder)}
+    try:
+        load_warehouse(later, Warehouse(_StoppingStore(spark, folder)), Mode.UPSERT)
+    except Exception as failure:
+        if _STOP_MESSAGE not in str(failure):
+            raise
+    else:
+        raise RuntimeError("the load was not stopped")
+    seen["stopped"] = Warehouse.at(spark, folder)
+    log.warning("the stopped load is recorded as %s", last_run(seen["stopped"].store, JOB)["status"])
+    load_warehouse(later, Warehouse.at(spark, folder), Mode.UPSERT, resume=True)
+    seen["resumed"] = Warehouse.at(spark, folder)
+    phases = union_all(table_totals(view).select(F.lit(phase).alias("phase"), "*") for phase, view in seen.items())
+    return phases.where(F.col("table_name").isin(CALENDAR, ORIGINATIONS.name, PERFORMANCE.name))
