@@ -1,0 +1,66 @@
+"""Tables that a stream adds to with every batch, without rewriting what is there."""
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from creditloom.operators.merge import last_per_key
+from creditloom.operators.skew import narrowed
+from creditloom.sources.constants import empty_table
+from creditloom.sources.store import TableFiles, TableStore
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """One folder per batch. With ``keys``, a key's row is the one that ``pick`` chooses by ``order``.
+
+    Each addition must hold a key at most once. Beyond ``max_folders`` the newest folders are merged. A
+    large old folder joins in only when the newer ones have caught up with its size, so a row is
+    rewritten a few times in all, not with every batch.
+    """
+
+    name: str
+    keys: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    pick: Callable[..., DataFrame] = last_per_key
+    max_folders: int = 24
+
+    def read(self, store: TableStore) -> DataFrame:
+        return self._resolved(store.read(self.name), store.files(self.name))
+
+    def read_or_empty(self, store: TableStore, schema: StructType | str) -> DataFrame:
+        """The table, which has no rows before the first batch."""
+        return self.read(store) if self.name in store else empty_table(store.spark, schema)
+
+    def near(self, store: TableStore, batch: DataFrame, key: str) -> DataFrame:
+        """At least the rows that share ``key`` with a batch of the same columns."""
+        if self.name not in store:
+            return empty_table(store.spark, batch.schema)
+        return self._resolved(narrowed(store.read(self.name), batch, key), store.files(self.name))
+
+    def extended(self, store: TableStore, rows: DataFrame) -> TableFiles:
+        """Stage the rows and return the table's files with them, for the caller to commit."""
+        return self.including(store, store.stage(self.name, rows))
+
+    def including(self, store: TableStore, added: TableFiles) -> TableFiles:
+        earlier = store.files(self.name).folders if self.name in store else ()
+        files = replace(added, folders=earlier + added.folders)
+        if len(files.folders) <= self.max_folders:
+            return files
+        sizes = [store.bytes_in(folder) for folder in files.folders]
+        first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        return self._merged(store, files, first)
+
+    def compact(self, store: TableStore) -> None:
+        """Rewrite the table as one folder with one row per key, for readers that take the files as they are."""
+        store.commit(replace={self.name: self._merged(store, store.files(self.name), 0)})
+
+    def _merged(self, store: TableStore, files: TableFiles, first: int) -> TableFiles:
+        newest = replace(files, folders=files.folders[first:])
+        merged = store.stage(self.name, self._resolved(store.open(newest), newest))
+        return replace(files, folders=files.folders[:first] + merged.folders)
+
+    def _resolved(self, rows: DataFrame, files: TableFiles) -> DataFrame:
+        return self.pick(rows, self.keys, self.order) if self.keys and len(files.folders) > 1 else rows
