@@ -1,0 +1,240 @@
+"""The command line: ``python -m creditloom <command> ...``."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from creditloom.plans.allocation import queries as allocation
+from creditloom.plans.dashboard import queries as dashboard
+from creditloom.plans.dashboard.document import write_document
+from creditloom.plans.dashboard.views import VIEWS, register_view
+from creditloom.plans.history import queries as history
+from creditloom.plans.history.versions import later_source
+from creditloom.plans.ingest import chain, extract, lenient, ordered, quarantine
+from creditloom.plans.ingest import queries as ingest
+from creditloom.plans.models import queries as models
+from creditloom.plans.portfolio import queries as portfolio
+from creditloom.plans.quality import deletes
+from creditloom.plans.quality import queries as quality
+from creditloom.plans.warehouse import audit
+from creditloom.plans.warehouse import queries as warehouse
+from creditloom.plans.warehouse.export import export_performance
+from creditloom.plans.warehouse.load import Mode, load_warehouse
+from creditloom.plans.warehouse.star import Warehouse
+from creditloom.runtime.session import build_session
+from creditloom.sources.book import LoanBook
+from creditloom.sources.database import Database
+from creditloom.sources.dumps import read_dumps
+from creditloom.sources.store import TableStore
+from creditloom.streaming import queries as streaming
+from creditloom.streaming.alerts import DelinquencyAlerts
+from creditloom.streaming.daily_status import DailyStatus
+from creditloom.streaming.decisions import ApplicationDecisions, events_of
+from creditloom.streaming.dump_ingest import DumpIngest
+from creditloom.streaming.exposure import StateExposure
+from creditloom.streaming.inputs import dump_stream, landing_stream
+from creditloom.streaming.performance import LivePerformance
+
+log = logging.getLogger("creditloom")
+
+EXIT_FAILED = 1
+EXIT_BATCHES_STOPPED = 3
+_ROWS_SHOWN = 50
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (ingest, quality, warehouse, dashboard, history, portfolio, allocation, models, streaming)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_UPDATE_JOBS = {
+    "performance": LivePerformance,
+    "exposure": StateExposure,
+    "daily-status": lambda store, book: DailyStatus(store, book.catalog),
+    "alerts": lambda store, book: DelinquencyAlerts(store, book.catalog),
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the process's exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        return args.run(spark or build_session(args.master), args) or 0
+    except Exception:
+        log.exception("%s failed", args.command)
+        return EXIT_FAILED
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Restore each batch of dumps up to its first missing or faulty table."""
+    store = _store_with_catalog(spark, args.output, args.catalog)
+    stops = ordered.stops(ordered.restore_batches(read_dumps(spark, args.dumps), store))
+    stopped = stops.count()
+    print(f"{stopped} batches stopped; the table {ordered.LEDGER} lists all")
+    _show(stops.orderBy("batch_id"))
+    return EXIT_BATCHES_STOPPED if stopped else 0
+
+
+def _load_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load all dumps into source tables, setting bad and repeated rows aside."""
+    files, store = read_dumps(spark, args.dumps), _store_with_catalog(spark, args.output, args.catalog)
+    quarantine.load_with_quarantine(files, store)
+    _show(quarantine.load_report(files, store))
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the source tables from a database over JDBC."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    print(extract.extract_source(Database(spark, args.url, properties), TableStore(spark, args.output)))
+
+
+def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the star warehouse from source tables."""
+    book, target = LoanBook.open(spark, args.source), Warehouse.at(spark, args.warehouse)
+    load_warehouse(later_source(book) if args.apply_updates else book, target, Mode(args.mode), resume=args.resume)
+    _show(audit.table_totals(target).orderBy("table_name"))
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail unless the date guards explain every difference between source and originations fact."""
+    _show(audit.reconcile(LoanBook.open(spark, args.source), Warehouse.at(spark, args.warehouse)))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the performance fact as CSV with boolean flags, and list the files."""
+    print("\n".join(export_performance(Warehouse.at(spark, args.warehouse), args.output).inputFiles()))
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the dashboard's JSON document."""
+    book = LoanBook.open(spark, args.source)
+    if args.dumps:
+        book = lenient.coerced_book(read_dumps(spark, args.dumps), book["lookup_code"])
+    write_document(book, args.dumps or args.source, args.output)
+
+
+def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run dumps to source tables to warehouse to yearly totals, resuming after a failure."""
+    lookup_code = LoanBook.open(spark, args.catalog)["lookup_code"]
+    _show(chain.run_chain(read_dumps(spark, args.dumps), lookup_code, args.output, resume=not args.from_start))
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a copy of the source without the loans that the update feed deletes."""
+    book = LoanBook.open(spark, args.source)
+    store = _store_with_catalog(spark, args.output, args.source)
+    _show(deletes.purge_report(book, deletes.purge(book, deletes.deleted_loans(book["loan_update"]), store)))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a stream job on the files that land in LANDING/<table>, or LANDING/dumps."""
+    store = TableStore(spark, args.output)
+
+    def landing(table: str) -> DataFrame:
+        return landing_stream(spark, f"{args.landing}/{table}", table, args.files_per_batch)
+
+    if args.job == "dumps":
+        job, rows = DumpIngest(store), dump_stream(spark, f"{args.landing}/dumps", args.files_per_batch)
+    elif args.job == "decisions":
+        job, rows = ApplicationDecisions(store), events_of(landing("application"), landing("loan"))
+    elif args.source:
+        job, rows = _UPDATE_JOBS[args.job](store, LoanBook.open(spark, args.source)), landing("loan_update")
+    else:
+        raise ValueError(f"the job {args.job} needs --source")
+    job.start(rows, args.every).awaitTermination()
+    _show(job.result())
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL statement on a warehouse's tables and a source's flat views."""
+    if args.warehouse:
+        Warehouse.at(spark, args.warehouse).register_views()
+    for name in VIEWS if args.source else ():
+        register_view(LoanBook.open(spark, args.source), name)
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the named queries on a source folder."""
+    _deliver(QUERIES[args.name](spark, args.source), args.output)
+
+
+def _store_with_catalog(spark: SparkSession, folder: str, catalog_dir: str | None) -> TableStore:
+    """With the catalog beside them, restored tables are a complete source folder."""
+    store = TableStore(spark, folder)
+    if catalog_dir:
+        store.publish("lookup_code", LoanBook.open(spark, catalog_dir)["lookup_code"])
+    return store
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_ROWS_SHOWN, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="creditloom", description="A consumer-loan data mart on Spark.")
+    parser.add_argument("--master", help="Spark master; by default the one that spark-submit names")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *arguments: str) -> Callable:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for argument in arguments:
+            added.add_argument(argument)
+        return added.add_argument
+
+    for name, run in (("restore", _restore), ("load-dumps", _load_dumps)):
+        option = command(name, run, "dumps", "output")
+        option("--catalog", help="folder whose lookup_code table is published along with the tables")
+
+    option = command("extract", _extract, "url", "output")
+    option("--properties", type=Path, help="JSON file of JDBC properties, such as user and password")
+
+    option = command("load-warehouse", _load_warehouse, "source", "warehouse")
+    option("--mode", choices=[mode.value for mode in Mode], default=Mode.FULL.value)
+    option("--apply-updates", action="store_true", help="apply each loan's latest update to the source first")
+    option("--resume", action="store_true", help="skip the tables that the last, failed run published")
+
+    command("reconcile", _reconcile, "source", "warehouse")
+    command("export", _export, "warehouse", "output")
+    command("purge", _purge, "source", "output")
+
+    option = command("dashboard", _dashboard, "source", "output")
+    option("--dumps", help="take the loans from these dumps, and only the catalog from the source")
+
+    option = command("chain", _chain, "dumps", "catalog", "output")
+    option("--from-start", action="store_true", help="repeat the stages that a failed run finished")
+
+    option = command("stream", _stream)
+    option("job", choices=["dumps", "decisions", *_UPDATE_JOBS])
+    option("landing")
+    option("output")
+    option("--source", help="source folder that the updates refer to")
+    option("--every", help='keep running at this interval, such as "1 minute"; by default stop when done')
+    option("--files-per-batch", type=int)
+
+    option = command("sql", _sql, "statement")
+    option("--warehouse")
+    option("--source")
+    option("--output", help="new folder for the result as Parquet; by default the first rows are printed")
+
+    option = command("query", _query)
+    option("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
+    option("source")
+    option("--output", help="new folder for the result as Parquet; by default the first rows are printed")
+    return parser

@@ -24,7 +24,7 @@ INCOME_EDGES = (40_000, 60_000, 80_000, 120_000, 150_000)
 DTI_EDGES = (0, 5, 10, 15, 20, 25, 30, 35, 40, 45, 100)
 DTI_LABELS = tuple(f"{low}-{high}" for low, high in zip(DTI_EDGES, DTI_EDGES[1:]))
 
-_NEWTON_STEPS = 7
+_NEWTON_STEPS = 4
 
 
 def has_status(*statuses: str) -> Column:
@@ -80,11 +80,15 @@ def implied_monthly_rate(amount: Column, installment: Column, months: Column) ->
     interest = (installment * months - amount).cast("double")
     on_tangent = F.try_divide(2 * interest, amount.cast("double") * (months + 1))
 
-    def improve(rate: Column, _step: Column) -> Column:
-        repaid = -F.expm1(-months * F.log1p(rate))
+    def guess(rate: Column) -> Column:
+        return F.struct(rate.alias("rate"), (-F.expm1(-months * F.log1p(rate))).alias("repaid"))
+
+    def improve(last: Column, _step: Column) -> Column:
+        rate, repaid = last["rate"], last["repaid"]
         slope = 1 - rate * months * (1 - repaid) / ((1 + rate) * repaid)
-        return rate - (rate - per_dollar * repaid) / slope
+        return guess(rate - (rate - per_dollar * repaid) / slope)
 
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.least(on_tangent, per_dollar), improve)
+    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS))
+    solved = F.aggregate(steps, guess(F.least(on_tangent, per_dollar)), improve)["rate"]
     # So close to zero the tangent is more accurate than the subtraction in a Newton step.
     return F.when(interest > 0, F.when(on_tangent * months < 1e-7, on_tangent).otherwise(solved))

@@ -6,7 +6,7 @@ be stacked and evaluated in one job.
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.merge import union_all
@@ -38,23 +38,21 @@ def missing_values(rows: DataFrame, table: str, columns: Sequence[str]) -> DataF
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")).where(F.col("row_count") > 0)
 
 
-def references(rows: DataFrame, parents: Mapping[str, str], *carried: str) -> DataFrame:
+def key_values(rows: DataFrame, parents: Mapping[str, str], *carried: Column | str) -> DataFrame:
     """One row ``(child_column, parent, value)`` per non-null value of the columns that refer to parents."""
-    links = ", ".join(
-        f"named_struct('child_column', '{column}', 'parent', '{parent}', 'value', bigint(`{column}`))"
-        for column, parent in parents.items()
-    )
-    return rows.selectExpr(*carried, f"inline(array({links}))").where(F.col("value").isNotNull())
+    return _named(_numbered_values(rows, parents, *carried), parents)
 
 
-def dangling_keys(rows: DataFrame, table: str, parents: Mapping[str, str], known: DataFrame) -> DataFrame:
-    """Foreign-key values that are not among the ``known`` pairs of ``(parent, value)``.
+def key_value_counts(rows: DataFrame, parents: Mapping[str, str]) -> DataFrame:
+    """The distinct ``key_values`` with their ``row_count``, from one scan that groups on numbers only."""
+    counts = _numbered_values(rows, parents).groupBy("_column", "value").agg(F.count("*").alias("row_count"))
+    return _named(counts, parents)
+
 
-    All foreign keys are checked in one scan, which is reduced to distinct values before the join.
-    """
-    used = references(rows, parents).groupBy("child_column", "parent", "value").agg(F.count("*").alias("row_count"))
+def dangling_keys(rows: DataFrame, table: str, parents: Mapping[str, str], known: DataFrame) -> DataFrame:
+    """Foreign-key values that are not among the ``known`` pairs of ``(parent, value)``."""
     rule = F.format_string(f"{table}.%s refers to %s", "child_column", "parent")
-    dangling = used.join(known, ["parent", "value"], "left_anti")
+    dangling = key_value_counts(rows, parents).join(known, ["parent", "value"], "left_anti")
     return dangling.select(rule.alias("rule"), F.col("value").cast("string"), "row_count")
 
 
@@ -63,3 +61,13 @@ def enforce(checks: Iterable[DataFrame]) -> None:
     found = union_all(checks).orderBy("rule", "value").take(_VIOLATIONS_SHOWN)
     if found:
         raise ConstraintViolation("; ".join(f"{row.rule}: {row.value} in {row.row_count} rows" for row in found))
+
+
+def _numbered_values(rows: DataFrame, columns: Iterable[str], *carried: Column | str) -> DataFrame:
+    values = F.posexplode(F.array(*(F.col(column).cast("bigint") for column in columns))).alias("_column", "value")
+    return rows.select(*carried, values).where(F.col("value").isNotNull())
+
+
+def _named(numbered: DataFrame, parents: Mapping[str, str]) -> DataFrame:
+    names = {"child_column": list(parents), "parent": list(parents.values())}
+    return numbered.withColumns({name: F.get(F.lit(texts), "_column") for name, texts in names.items()}).drop("_column")

@@ -8,6 +8,7 @@ safe meets the ceiling exactly, and every fill also proves an upper bound on the
 stops with a guarantee rather than after a fixed number of passes.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,10 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import or_zero
+from creditloom.functions.numbers import or_zero, ratio, total
 from creditloom.plans.allocation.cube import CELL
 from creditloom.plans.allocation.rules import Limits
 from creditloom.sources.constants import constant_array
+from creditloom.sources.store import TableStore
+
+log = logging.getLogger(__name__)
 
 DEFAULT_TOLERANCE = 1e-4
 _FIRST_PRICES = (0.0, 0.25, 1.0, 4.0)
@@ -111,6 +115,19 @@ def allocation_of(cube: DataFrame, solution: Solution) -> DataFrame:
     return cube.join(amounts, list(CELL), "left").withColumn("amount", F.least(or_zero("amount"), "exposure"))
 
 
+def publish_allocation(matrix: DataFrame, store: TableStore) -> DataFrame:
+    """Publish an allocation together with a note of its expected margin and projected risk."""
+    staged = store.stage("allocation", matrix)
+    amount = F.col("amount")
+    outlook = store.open(staged).agg(
+        total(amount * F.col("margin")).alias("expected_margin"),
+        ratio(F.sum(amount * F.col("risky_share")), F.sum(amount)).alias("projected_risk"),
+    )
+    store.commit(replace={"allocation": staged}, notes={"outlook": outlook.first().asDict()})
+    log.info("allocation outlook: %s", store.note("outlook"))
+    return store.read("allocation")
+
+
 def _fill(cube: DataFrame, trials: Sequence[tuple[Scenario, float]]) -> DataFrame:
     """Per trial, the cells that get money when the best ones after the price of risk are filled first."""
     settings = [

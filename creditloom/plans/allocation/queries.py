@@ -1,23 +1,19 @@
 """Allocation jobs that run from a source folder, with the house limits."""
 
-import logging
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import real_date
-from creditloom.functions.numbers import ratio, total
 from creditloom.plans.allocation.cube import CELL, cell_sums, cube_of, total_exposure
-from creditloom.plans.allocation.optimum import Scenario, allocation_of, solve
+from creditloom.plans.allocation.optimum import Scenario, allocation_of, publish_allocation, solve
 from creditloom.plans.allocation.rules import Limits, check_allocations
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
 from creditloom.sources.constants import constant_table
 from creditloom.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 RATE_SHIFTS = (-2, -1, 0, 1, 2)
 RISK_LIMITS_PCT = (2, 4, 6, 8, 10)
 
@@ -53,25 +49,12 @@ def allocation_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     found = dict(zip(grid, solutions, strict=True))
     # What is allowed under tighter terms is allowed here too, which keeps the table free of tiny inversions.
     rows = [
-        (shift, limit, max(known.margin for (s, l), known in found.items() if s <= shift and l <= limit))
+        (shift, limit, max(found[terms].margin for terms in grid if terms[0] <= shift and terms[1] <= limit))
         for shift, limit in grid
     ]
     return constant_table(spark, rows, "rate_shift int, risk_limit_pct int, best_margin double")
 
 
-def publish_allocation(matrix: DataFrame, store: TableStore) -> DataFrame:
-    """Publish an allocation together with a note of its expected margin and projected risk."""
-    staged = store.stage("allocation", matrix)
-    amount = F.col("amount")
-    outlook = store.open(staged).agg(
-        total(amount * F.col("margin")).alias("expected_margin"),
-        ratio(F.sum(amount * F.col("risky_share")), F.sum(amount)).alias("projected_risk"),
-    )
-    store.commit(replace={"allocation": staged}, notes={"outlook": outlook.first().asDict()})
-    log.info("allocation outlook: %s", store.note("outlook"))
-    return store.read("allocation")
-
-
 def _house_limits(capital: float, risk_ceiling: float) -> Limits:
     """No region may get more than a tenth of the capital."""
     return Limits(capital, capital / 10, risk_ceiling)

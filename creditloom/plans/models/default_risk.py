@@ -37,7 +37,8 @@ def score_defaults(book: LoanBook, model_dir: str, first_test_day: str = FIRST_T
     label = F.when(is_lost(), 1).when(has_status(FULLY_PAID), 0)
     split = F.coalesce(F.when(label.isNotNull(), scorecard.time_split(first_test_day)), F.lit(SCORE))
     loans = book.loans_with(*tables, codes=["loan_status", *_LOOKUPS])
-    loans = materialize(loans.select("loan_id", split.alias("split"), label.alias("label"), *features.columns()), "features")
+    loans = loans.select("loan_id", split.alias("split"), label.alias("label"), *features.columns())
+    loans = materialize(loans, "features", "split")
 
     def estimator_for(size: int) -> LogisticRegression:
         return LogisticRegression(family="binomial", regParam=0.7 / math.sqrt(size), elasticNetParam=1.0, tol=1e-5)
@@ -46,7 +47,8 @@ def score_defaults(book: LoanBook, model_dir: str, first_test_day: str = FIRST_T
     if model is None:
         return loans.select("loan_id", "split", "label", F.lit(_CHANCE_WITHOUT_HISTORY).alias("probability"))
     scored = scorecard.save_and_reload(model, model_dir).transform(loans)
-    scored = scored.select("loan_id", "split", "label", vector_to_array("probability")[1].alias("probability"))
+    probability = vector_to_array("probability")[1].alias("probability")
+    scored = materialize(scored.select("loan_id", "split", "label", probability), "scores")
     scorecard.report_quality(book.spark, model_dir, _quality(scored.where(F.col("split") == TEST)))
     return scored
 

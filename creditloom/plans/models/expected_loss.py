@@ -122,12 +122,17 @@ def _outlook(months: int) -> Column:
     def state(balance: Column, alive: Column, defaulted_balance: Column) -> Column:
         return F.struct(balance.alias("balance"), alive.alias("alive"), defaulted_balance.alias("defaulted_balance"))
 
+    def repayment(balance: Column) -> Column:
+        return F.greatest(F.col("payment") - balance * F.col("monthly_rate"), F.lit(0.0))
+
     def one_month(now: Column, month: Column) -> Column:
         balance = now["balance"]
         defaults = now["alive"] * or_zero(F.get("hazards", _band_of(F.col("age") + month)))
-        repaid = F.greatest(F.col("payment") - balance * F.col("monthly_rate"), F.lit(0.0))
-        following = state(balance - repaid, now["alive"] - defaults, now["defaulted_balance"] + defaults * balance)
+        defaulted_balance = now["defaulted_balance"] + defaults * balance
+        following = state(balance - repayment(balance), now["alive"] - defaults, defaulted_balance)
         return F.when(balance > 0, following).otherwise(now)
 
     today = state(F.col("balance"), 1 - F.col("at_once"), F.col("at_once") * F.col("balance"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(months - 1)), today, one_month)
+    # Repayments only grow, so the first one bounds how long the loan can still run.
+    longest = F.least(F.try_divide("balance", repayment(F.col("balance"))), F.lit(months - 1)).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), longest), today, one_month)

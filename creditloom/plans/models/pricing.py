@@ -27,7 +27,7 @@ def rate_gaps(book: LoanBook, model_dir: str, first_test_day: str = FIRST_TEST_D
         .withColumn("split", scorecard.time_split(first_test_day))
         .where(F.col("split").isNotNull() & (F.col("int_rate") > 0))
     )
-    loans = materialize(loans.select("loan_id", "split", "int_rate", *features.columns()), "features")
+    loans = materialize(loans.select("loan_id", "split", "int_rate", *features.columns()), "features", "split")
 
     def estimator_for(size: int) -> LinearRegression:
         return LinearRegression(labelCol="int_rate", regParam=5 / math.sqrt(size), elasticNetParam=1.0, solver="normal")
@@ -37,8 +37,8 @@ def rate_gaps(book: LoanBook, model_dir: str, first_test_day: str = FIRST_TEST_D
         predicted = loans.withColumn("prediction", F.lit(0.0))
     else:
         predicted = scorecard.save_and_reload(model, model_dir).transform(loans)
-    gap = F.col("int_rate") - F.col("prediction")
-    priced = predicted.select("loan_id", "split", "int_rate", F.col("prediction").alias("predicted_rate"), gap.alias("rate_gap"))
+    predicted = predicted.select("loan_id", "split", "int_rate", F.col("prediction").alias("predicted_rate"))
+    priced = materialize(predicted, "scores").withColumn("rate_gap", F.col("int_rate") - F.col("predicted_rate"))
     quality = priced.where(F.col("split") == TEST).agg(
         F.count("*").alias("loans"),
         F.avg("rate_gap").alias("mean_error"),

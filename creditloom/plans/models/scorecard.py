@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import real_date
+from creditloom.plans.models.scaling import Scaling
 from creditloom.runtime.files import FileSystem
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 TRAIN, TEST, SCORE = "train", "test", "score"
 FIRST_TEST_DAY = "2017-01-01"
 
-_CLIPPED_TAIL = 0.005
+_KEPT_DEVIATIONS = 4
 _NO_TOKEN = "none"
 
 
@@ -59,16 +60,16 @@ class Features:
 def fit(train: DataFrame, features: Features, estimator_for: Callable[[int], Estimator]) -> PipelineModel | None:
     """Fit preparation and estimator on the train rows alone; None if there are none.
 
-    One pass learns the preparation: numbers are clipped to their usual range and filled with their
-    median, and the codes, which the catalog bounds, become indicators. Unseen codes are ignored later.
+    Numbers are filled with their mean and clipped a few deviations around it. The codes, which the
+    catalog bounds, become indicators; codes that first appear later are ignored.
     """
-    numbers = [f"x_{name}" for name in features.numbers]
-    spreads = [F.percentile_approx(name, [_CLIPPED_TAIL, 0.5, 1 - _CLIPPED_TAIL], 2_000) for name in numbers]
-    seen = [F.collect_set(F.get("tokens", index)) for index in range(len(features.categories))]
-    size, tokens, *learned = train.agg(F.count("*"), F.array_distinct(F.concat(*seen)), *spreads).first()
+    size = train.count()
     if not size:
         return None
-    filled = ", ".join(_filled(name, *(spread or (0.0, 0.0, 0.0))) for name, spread in zip(numbers, learned, strict=True))
+    numbers = [f"x_{name}" for name in features.numbers]
+    scaling = Scaling.fit(train, numbers, F.stddev_pop)
+    filled = ", ".join(map(_filled, numbers, scaling.means, scaling.spreads))
+    tokens = train.select(F.explode("tokens").alias("token")).distinct().agg(F.collect_list("token")).first()[0]
     preparation = [
         SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
         CountVectorizerModel.from_vocabulary(sorted(tokens) or [_NO_TOKEN], "tokens", "indicators", binary=True),
@@ -93,5 +94,6 @@ def report_quality(spark: SparkSession, model_dir: str, quality: Mapping[str, fl
     FileSystem(spark, model_dir).write_text(f"{model_dir}/quality.json", json.dumps(quality), replace=True)
 
 
-def _filled(name: str, low: float, median: float, high: float) -> str:
-    return f"least(greatest(coalesce({name}, {median!r}D), {low!r}D), {high!r}D) AS filled_{name}"
+def _filled(name: str, mean: float | None, spread: float | None) -> str:
+    mean, reach = mean or 0.0, _KEPT_DEVIATIONS * (spread or 0.0)
+    return f"least(greatest(coalesce({name}, {mean!r}D), {mean - reach!r}D), {mean + reach!r}D) AS filled_{name}"

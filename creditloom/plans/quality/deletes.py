@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
+from creditloom.operators.constraints import key_value_counts
 from creditloom.operators.merge import union_all
 from creditloom.plans.history.versions import latest_updates
-from creditloom.plans.quality.source_checks import code_references
+from creditloom.plans.quality.source_checks import referrers
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources.book import LoanBook
 from creditloom.sources.constants import constant_table
@@ -63,9 +64,9 @@ def purge_report(before: LoanBook, after: LoanBook) -> DataFrame:
 def deletable_codes(book: LoanBook) -> DataFrame:
     """Per catalog code, how many rows refer to it. Only a code without any may be deleted."""
     uses = (
-        code_references(book)
+        union_all(key_value_counts(referrer.rows, referrer.lookups) for referrer in referrers(book) if referrer.lookups)
         .groupBy(F.col("parent").alias("lookup_name"), F.col("value").alias("code_id"))
-        .agg(F.count("*").alias("uses"))
+        .agg(F.sum("row_count").alias("uses"))
     )
     return book.catalog.rows.join(uses, ["lookup_name", "code_id"], "left").select(
         "lookup_name", "code_id", "code", or_zero("uses").alias("referencing_rows"), F.isnull("uses").alias("may_delete")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
+from creditloom.operators.skew import join_parents
+from creditloom.runtime.scratch import materialize
 from creditloom.sources import dumps
 from creditloom.sources.constants import constant_table
 from creditloom.sources.schema import SOURCE_TABLES
@@ -12,23 +14,26 @@ from creditloom.sources.schema import SOURCE_TABLES
 def primary_key_problems(files: DataFrame) -> DataFrame:
     """Keys that several complete tuples hold, and per table the tuples without a usable key.
 
-    ``variants`` is 1 for plain repeats and more for conflicting rows. Tuples are compared by a SHA-256
-    digest, so that their values stay out of the shuffle.
+    ``variants`` is 1 for plain repeats and more for conflicting rows; tuples are compared by their
+    SHA-256 digests. Most keys occur once, so the keys alone are counted first, and only the tuples of
+    suspect keys go through the costlier distinct counts.
     """
     first = F.get("fields", 0)
-    key = F.when(dumps.fits(first, F.get(dumps.column_rules(), 0)), first.try_cast("bigint"))
-    digest = F.unhex(F.sha2(F.to_json("fields"), 256))
+    key = F.when(dumps.fits(first, F.get(dumps.column_rules(), 0)), first.try_cast("bigint")).alias("key_value")
+    digest = F.unhex(F.sha2(F.to_json("fields"), 256)).alias("digest")
+    tuples = materialize(dumps.complete_tuples(files).select("source_table", key, "file_name", digest), "tuples")
+    keys = ["source_table", "key_value"]
+    repeated = tuples.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+    with_repeated_key = join_parents(tuples, [repeated], keys, spread_by="file_name", how="inner")
     return (
-        dumps.complete_tuples(files)
-        .select("source_table", key.alias("key_value"), "file_name", digest.alias("digest"))
-        .groupBy("source_table", "key_value")
+        with_repeated_key.unionByName(tuples.where(F.col("key_value").isNull()))
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("tuples"),
             F.count_distinct("file_name").alias("files"),
             F.count_distinct("digest").alias("variants"),
             F.min("file_name").alias("first_file"),
         )
-        .where(F.col("key_value").isNull() | (F.col("tuples") > 1))
     )
 
 

@@ -1,12 +1,14 @@
 """Checks of the typed source tables: foreign keys, unique codes and dates."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import ZERO_DATE, real_date
 from creditloom.functions.numbers import total
 from creditloom.functions.text import folded
-from creditloom.operators.constraints import references
+from creditloom.operators.constraints import key_values
 from creditloom.operators.merge import union_all
 from creditloom.sources.book import LoanBook, has_row
 from creditloom.sources.schema import SOURCE_TABLES, id_column
@@ -16,12 +18,25 @@ ORPHANS = "orphan_rows"
 _FOREIGN_KEY = ["child_table", "child_column"]
 
 
-def code_references(book: LoanBook) -> DataFrame:
-    """Every use of a lookup id: its ``child_table``, ``child_key`` and ``child_column``, ``parent`` and ``value``."""
-    return union_all(
-        references(rows, parents, f"'{table}' AS child_table", f"{key} AS child_key")
-        for table, (rows, key, parents) in _code_children(book).items()
-    )
+class Referrer(NamedTuple):
+    """Rows that refer to others: the lookup behind each code column, and the table behind each entity key."""
+
+    table: str
+    rows: DataFrame
+    key: str
+    lookups: dict[str, str]
+    entities: dict[str, str]
+
+
+def referrers(book: LoanBook) -> list[Referrer]:
+    """All foreign keys of the source model, by the table that holds them."""
+    found = [Referrer("lookup_code", book.catalog.entries("sub_grade"), "code_id", {"grade_id": "grade"}, {})]
+    for name, table in SOURCE_TABLES.items():
+        parent = "application" if name == "loan" else table.parent
+        lookups = {id_column(lookup): lookup for lookup in table.lookups}
+        entities = {SOURCE_TABLES[parent].key: parent} if parent else {}
+        found.append(Referrer(name, book[name], table.key, lookups, entities))
+    return found
 
 
 def orphan_rows(book: LoanBook) -> DataFrame:
@@ -29,12 +44,18 @@ def orphan_rows(book: LoanBook) -> DataFrame:
 
     The side tables of one parent are checked in a single join, and all lookups in another.
     """
+    code_uses = union_all(
+        key_values(rows, lookups, F.lit(table).alias("child_table"), F.col(key).alias("child_key"))
+        for table, rows, key, lookups, _ in referrers(book)
+        if lookups
+    )
     listed = book.catalog.rows.select(F.col("lookup_name").alias("parent"), F.col("code_id").alias("value"))
-    parts = [code_references(book).join(book.catalog.near(listed), ["parent", "value"], "left_anti")]
+    parts = [code_uses.join(book.catalog.near(listed), ["parent", "value"], "left_anti")]
     for parent in ("application", "loan"):
         sides = book.keys_of(*(name for name, table in SOURCE_TABLES.items() if table.parent == parent))
-        sides = sides.join(book.keys_of(parent).select("key"), "key", "left_anti")
-        parts.append(_described(sides, F.col("source_table"), "key", parent, "key"))
+        # Spark would turn an anti join into one join per side table.
+        matched = sides.join(book.keys_of(parent).toDF("found_in", "key"), "key", "left")
+        parts.append(_described(matched.where(F.isnull("found_in")), F.col("source_table"), "key", parent, "key"))
     loans = book.loans_with("application").where(has_row("application").isNull())
     return union_all([*parts, _described(loans, F.lit("loan"), "loan_id", "application", "application_id")])
 
@@ -44,7 +65,7 @@ def check_foreign_keys(book: LoanBook, store: TableStore) -> DataFrame:
     orphans = store.publish(ORPHANS, orphan_rows(book))
     per_value = orphans.groupBy(*_FOREIGN_KEY, "value").agg(F.count("*").alias("orphans"))
     return (
-        union_all([*_checked_counts(book), per_value])
+        union_all([*map(_checked_counts, referrers(book)), per_value])
         .groupBy(*_FOREIGN_KEY)
         .agg(
             total("checked").alias("checked"),
@@ -106,27 +127,9 @@ def date_profile(book: LoanBook) -> DataFrame:
     )
 
 
-def _code_children(book: LoanBook) -> dict[str, tuple[DataFrame, str, dict[str, str]]]:
-    """Per table that refers to lookups: its rows, its key, and the lookup behind each column."""
-    children = {
-        name: (book[name], table.key, {id_column(lookup): lookup for lookup in table.lookups})
-        for name, table in SOURCE_TABLES.items()
-        if table.lookups
-    }
-    return {**children, "lookup_code": (book.catalog.entries("sub_grade"), "code_id", {"grade_id": "grade"})}
-
-
-def _checked_counts(book: LoanBook) -> list[DataFrame]:
-    children = {name: (book[name], [table.key] if table.parent else []) for name, table in SOURCE_TABLES.items()}
-    children["loan"] = (book["loan"], ["application_id"])
-    for name, (rows, _, parents) in _code_children(book).items():
-        children.setdefault(name, (rows, []))[1].extend(parents)
-    return [
-        rows.agg(*(F.count(column).alias(column) for column in columns))
-        .unpivot([], columns, "child_column", "checked")
-        .withColumn("child_table", F.lit(name))
-        for name, (rows, columns) in children.items()
-    ]
+def _checked_counts(referrer: Referrer) -> DataFrame:
+    counts = referrer.rows.agg(*(F.count(column).alias(column) for column in referrer.entities | referrer.lookups))
+    return counts.unpivot([], None, "child_column", "checked").withColumn("child_table", F.lit(referrer.table))
 
 
 def _described(orphans: DataFrame, table: Column, key: str, parent: str, value: str) -> DataFrame:

@@ -13,6 +13,8 @@ from creditloom.plans.warehouse.model import ORIGINATIONS, PERFORMANCE
 from creditloom.plans.warehouse.star import Warehouse
 from creditloom.sources.book import LoanBook
 
+_TIME_LEVELS = ["all", "year", "quarter", "month"]
+
 
 def yearly_trend(warehouse: Warehouse) -> DataFrame:
     """Loans, average amount and average rate per decision year."""
@@ -61,41 +63,46 @@ def time_grade_rollup(book: LoanBook) -> DataFrame:
     """Lending by decision month, quarter, year and overall, per grade and for all grades.
 
     It counts borrowers, which the facts do not hold, so it reads the fact's loans from the source.
+    Each borrower's monthly totals are brought together before they are repeated for the eight levels.
+    The distinct counts then need no shuffle of eight rows per loan, as grouping sets would.
     """
-    decided = real_date("decision_date")
     loans = book.catalog.with_canonical_codes(originated_loans(book, "loan_terms"), "grade")
-    loans = loans.where(F.col("decision_date").isNotNull()).select(
-        F.year(decided).alias("year"),
-        F.quarter(decided).alias("quarter"),
-        F.month(decided).alias("month"),
-        "grade_code",
-        "borrower_id",
-        "funded_amount",
-        (F.col("int_rate") * F.col("funded_amount")).alias("rate_times_amount"),
-        F.when(F.col("int_rate").isNotNull(), F.col("funded_amount")).alias("priced_amount"),
+    sums = {
+        "loans": F.lit(1),
+        "funded": F.col("funded_amount"),
+        "rate_times_amount": F.col("int_rate") * F.col("funded_amount"),
+        "priced_amount": F.when(F.col("int_rate").isNotNull(), F.col("funded_amount")),
+    }
+    monthly = (
+        loans.where(F.col("decision_date").isNotNull())
+        .groupBy("borrower_id", F.trunc(real_date("decision_date"), "month").alias("period"), "grade_code")
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .repartition("borrower_id")
     )
-    periods = [["year", "quarter", "month"], ["year", "quarter"], ["year"], []]
-    sets = [period + grade for period in periods for grade in (["grade_code"], [])]
-    time_level = (
-        F.when(F.grouping("month") == 0, "month")
-        .when(F.grouping("quarter") == 0, "quarter")
-        .when(F.grouping("year") == 0, "year")
-        .otherwise("all")
+    depth = F.col("depth")
+    at_every_level = (
+        monthly.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(_TIME_LEVELS) - 1))))
+        .withColumn("all_grades", F.explode(F.lit([False, True])))
+        .withColumns(
+            {
+                "year": F.when(depth >= 1, F.year("period")),
+                "quarter": F.when(depth >= 2, F.quarter("period")),
+                "month": F.when(depth >= 3, F.month("period")),
+                "grade_code": F.when(~F.col("all_grades"), F.col("grade_code")),
+            }
+        )
     )
-    figures = {
-        "loans": F.count("*"),
-        "borrowers": F.count_distinct("borrower_id"),
-        "funded": total("funded_amount"),
-        "weighted_rate": ratio(F.sum("rate_times_amount"), F.sum("priced_amount")),
-    }
+    group = ["year", "quarter", "month", "all_grades", "grade_code"]
     return (
-        loans.groupingSets(sets, "year", "quarter", "month", "grade_code")
+        at_every_level.groupBy("borrower_id", "depth", *group)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .groupBy(F.get(F.lit(_TIME_LEVELS), depth).alias("time_level"), *group)
         .agg(
-            time_level.alias("time_level"),
-            (F.grouping("grade_code") == 1).alias("all_grades"),
-            *(figure.alias(name) for name, figure in figures.items()),
+            F.sum("loans").alias("loans"),
+            F.count("borrower_id").alias("borrowers"),
+            total("funded").alias("funded"),
+            ratio(F.sum("rate_times_amount"), F.sum("priced_amount")).alias("weighted_rate"),
         )
-        .select("time_level", "year", "quarter", "month", "all_grades", "grade_code", *figures)
     )
 
 

@@ -45,21 +45,34 @@ _RULES_TYPE = (
 )
 
 
-def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per dump file: the folder's ``dump_file`` table if it has one, else its ``.sql`` files."""
+def read_dumps(spark: SparkSession, folder: str, whole_file_bytes: int = 16 * 1024 * 1024) -> DataFrame:
+    """One row per dump file: the folder's ``dump_file`` table if it has one, else its ``.sql`` files.
+
+    A file above ``whole_file_bytes`` is read by many tasks, in pieces that are cut where a statement
+    starts. Each piece then counts as a file, named after its place so that the dump order stays.
+    """
     packed = table_path(folder, DUMP_FILE.name)
     if FileSystem(spark, folder).exists(packed):
         return spark.read.schema(DUMP_FILE.schema).parquet(packed)
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.sql", recursiveFileLookup=True)
-    return describe_dump_texts(texts)
+
+    def texts(**layout) -> DataFrame:
+        return spark.read.text(folder, pathGlobFilter="*.sql", recursiveFileLookup=True, **layout)
+
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    place = F.format_string("#%015d-%019d", "_metadata.file_block_start", F.monotonically_increasing_id())
+    # The cut takes the word INSERT with it, so every piece but a file's first gets it back.
+    piece = F.concat(F.when(F.substring("value", 1, 5).ilike(" INTO"), "INSERT").otherwise(""), "value")
+    pieces = describe_dump_texts(texts(lineSep="\nINSERT").where(is_large), piece, place)
+    return describe_dump_texts(texts(wholetext=True).where(~is_large)).unionByName(pieces)
 
 
-def describe_dump_texts(texts: DataFrame) -> DataFrame:
-    """Name whole-file texts by their paths, which read ``<anything><batch number>/[<prefix>_]<table>.sql``."""
+def describe_dump_texts(texts: DataFrame, text: Column | str = "value", place: Column | None = None) -> DataFrame:
+    """Name texts by their paths, which read ``<anything><batch number>/[<prefix>_]<table>[.<part>].sql``."""
     path = F.col("_metadata.file_path")
+    name = path if place is None else F.concat(path, place)
     batch = F.regexp_extract(path, r"([0-9]+)/[^/]+\z", 1).try_cast("bigint")
     table = F.regexp_extract(path, rf"[/_]({'|'.join(SOURCE_TABLES)})(?:[.-][^/]*)?\.sql\z", 1)
-    return texts.select(path, F.coalesce(batch, F.lit(0)), table, "value").toDF(*DUMP_FILE.columns)
+    return texts.select(name, F.coalesce(batch, F.lit(0)), table, text).toDF(*DUMP_FILE.columns)
 
 
 def source_files(files: DataFrame, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
