@@ -1,7 +1,8 @@
-"""The lending vocabulary: status sets, brackets and the annuity formula."""
+"""The lending vocabulary: status sets, brackets and terms."""
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +23,7 @@ INCOME_EDGES = (40_000, 60_000, 80_000, 120_000, 150_000)
 
 # Debt-to-income buckets, in percent.
 DTI_EDGES = (0, 5, 10, 15, 20, 25, 30, 35, 40, 45, 100)
-DTI_LABELS = tuple(f"{low}-{high}" for low, high in zip(DTI_EDGES, DTI_EDGES[1:]))
-
-_NEWTON_STEPS = 4
+DTI_LABELS = tuple(f"{low}-{high}" for low, high in pairwise(DTI_EDGES))
 
 
 def has_status(*statuses: str) -> Column:
@@ -67,28 +66,3 @@ def dti_bucket(dti: Column) -> Column:
 def term_months(code: Column) -> Column:
     """The length of a term whose code is one to three digits, else null."""
     return F.when(code.rlike(r"\A[0-9]{1,3}\z"), code.try_cast("int"))
-
-
-def implied_monthly_rate(amount: Column, installment: Column, months: Column) -> Column:
-    """The positive rate at which ``months`` equal installments repay ``amount``; null if there is none.
-
-    The installment per dollar, ``i / (1 - (1 + i)^-n)``, is convex in ``i`` with a slope between
-    1/2 and 1. Its tangent at zero and its asymptote both give a start to the right of the root, from
-    where Newton's method descends to full precision in a few steps.
-    """
-    per_dollar = F.try_divide(installment.cast("double"), amount)
-    interest = (installment * months - amount).cast("double")
-    on_tangent = F.try_divide(2 * interest, amount.cast("double") * (months + 1))
-
-    def guess(rate: Column) -> Column:
-        return F.struct(rate.alias("rate"), (-F.expm1(-months * F.log1p(rate))).alias("repaid"))
-
-    def improve(last: Column, _step: Column) -> Column:
-        rate, repaid = last["rate"], last["repaid"]
-        slope = 1 - rate * months * (1 - repaid) / ((1 + rate) * repaid)
-        return guess(rate - (rate - per_dollar * repaid) / slope)
-
-    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS))
-    solved = F.aggregate(steps, guess(F.least(on_tangent, per_dollar)), improve)["rate"]
-    # So close to zero the tangent is more accurate than the subtraction in a Newton step.
-    return F.when(interest > 0, F.when(on_tangent * months < 1e-7, on_tangent).otherwise(solved))

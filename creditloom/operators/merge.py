@@ -1,6 +1,6 @@
 """Row-level writes of a database (insert-ignore, upsert, auto-increment) as set operations."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +32,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *to
     return _pick_per_key(rows, keys, order, F.max_by, totals)
 
 
-def _pick_per_key(rows, keys, order, pick, totals) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+    totals: Sequence[Column],
+) -> DataFrame:
     """An aggregate rather than a window: each map task hands on one candidate per key, even a hot one."""
     others = [column for column in rows.columns if column not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), *totals)
@@ -54,6 +60,7 @@ def with_surrogate_keys(
     that grow with the data use ``ordered.with_row_number``.
     """
     highest = stored.groupBy(*scope).agg(F.coalesce(F.max(key), F.lit(0)).alias("_highest"))
+    # The highest stored key sorts first and opens a running sum to which every new row adds one.
     is_new = F.col("_highest").isNull()
     so_far = Window.partitionBy(*scope).orderBy(is_new, *order).rowsBetween(Window.unboundedPreceding, 0)
     number = F.sum(F.coalesce("_highest", F.lit(1))).over(so_far)
@@ -69,8 +76,8 @@ def pair_versions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
         .when(F.col("stored").eqNullSafe(F.col("incoming")), UNCHANGED)
         .otherwise(UPDATED)
     )
-    paired = stored.select(key, values.alias("stored")).join(incoming.select(key, values.alias("incoming")), key, "full")
-    return paired.withColumn(ACTION, action)
+    old, new = stored.select(key, values.alias("stored")), incoming.select(key, values.alias("incoming"))
+    return old.join(new, key, "full").withColumn(ACTION, action)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
 from creditloom.operators.merge import join_nulls_equal
+from creditloom.operators.sizing import broadcast_if_small
 from creditloom.operators.skew import HotKeys
 
 _SLICE = "_slice"
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Running:
-    """A value taken from the other rows of a group, defined so that it can be put together from slices."""
+    """A value taken from the other rows of a group, defined so that it can be put together from slices.
+
+    ``from_neighbours`` is the window function over ``value``. ``of_slice`` aggregates a slice's values,
+    given their positions, into what the slice hands on. ``combine`` joins a row's result within its
+    slice with what that slice inherited.
+    """
 
     value: Column
     from_neighbours: Callable[[Column, WindowSpec], Column]
@@ -28,15 +35,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def sum_before(value: Column) -> Running:
     """The sum over all earlier rows; 0 for the first."""
     return Running(
         value,
-        lambda values, window: or_zero(F.sum(values).over(_earlier(window))),
+        lambda values, window: or_zero(F.sum(values).over(window.rowsBetween(*_EARLIER_ROWS))),
         lambda values, _: F.sum(values),
         lambda own, inherited: own + or_zero(inherited),
     )
@@ -45,7 +48,10 @@ def sum_before(value: Column) -> Running:
 def max_before(value: Column) -> Running:
     """The greatest value of all earlier rows; null for the first."""
     return Running(
-        value, lambda values, window: F.max(values).over(_earlier(window)), lambda values, _: F.max(values), F.greatest
+        value,
+        lambda values, window: F.max(values).over(window.rowsBetween(*_EARLIER_ROWS)),
+        lambda values, _: F.max(values),
+        F.greatest,
     )
 
 
@@ -76,7 +82,7 @@ class OrderedGroups:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: run.from_neighbours(run.value, window) for name, run in columns.items()})
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._hot.slice())
+            rows = self._hot.with_slice(rows, _SLICE)
         # One row per slice of a hot key: the size follows from the number of cuts, not from the data.
         inherited = F.broadcast(self._inherited(rows, columns))
         window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
@@ -106,20 +112,32 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
 
 
 def with_rank(rows: DataFrame, value: Column, row_id: str, name: str) -> DataFrame:
-    """Rank the rows of a stored table by ascending value; ties share a rank and may be of any size."""
-    valued = rows.withColumn("_value", value)
-    groups = OrderedGroups([], ["_value", row_id], like=valued)
-    placed = groups.annotate(valued, _before=sum_before(F.lit(1)), _previous=previous_row("_value"))
-    opens_tie = F.col("_previous").isNull() | ~F.col("_previous._value").eqNullSafe(F.col("_value"))
-    marked = placed.withColumn("_opening_rank", F.when(opens_tie, F.col("_before") + 1))
-    ranked = groups.annotate(marked, _open_rank=max_before(F.col("_opening_rank")))
-    return ranked.select(*rows.columns, F.coalesce("_opening_rank", "_open_rank").alias(name))
-
+    """Rank the rows of a stored table by ascending value; ties share a rank and may be of any size.
 
-def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str, name: str) -> DataFrame:
-    """The exact median per group, from a stored table that counts each of a group's distinct values."""
-    sizes = counts.groupBy(*keys).agg(F.sum(count).alias("_size"))
+    The values are divided into bands: each cut, and each stretch between two cuts. A large tie always
+    contains a cut. All rows of its band have one rank, so they can be dealt out to tasks by ``row_id``.
+    """
+    valued = rows.withColumn("_value", value)
+    cuts = HotKeys.find(valued, [], ["_value"])
+    banded = cuts.with_slice(valued, _SLICE).withColumn("_is_past_cut", ~cuts.is_on_cut(_SLICE))
+    band = [_SLICE, "_is_past_cut"]
+    in_lower_bands = or_zero(F.sum("count").over(Window.orderBy(*band).rowsBetween(*_EARLIER_ROWS)))
+    # Two rows per cut, whatever the size of the table.
+    offsets = F.broadcast(banded.groupBy(*band).count().select(*band, in_lower_bands.alias("_offset")))
+    share = F.when(~F.col("_is_past_cut"), F.pmod(F.xxhash64(row_id), cuts.pieces()))
+    ranked = banded.withColumn("_rank", F.rank().over(Window.partitionBy(*band, share).orderBy("_value")))
+    rank = F.col("_offset") + F.col("_rank")
+    return join_nulls_equal(ranked, offsets, band, "left").select(*rows.columns, rank.alias(name))
+
+
+def with_median(groups: DataFrame, counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add to each group the exact ``median_<value>``, the mean of the middle two for an even size.
+
+    Both tables should be stored. In ``groups`` the column ``count`` is the group's size; in ``counts``
+    it says how often each distinct ``value`` occurs in the group.
+    """
     placed = OrderedGroups(keys, [value], like=counts).annotate(counts, _before=sum_before(F.col(count)))
-    touches_middle = F.col("_size").between(2 * F.col("_before"), 2 * (F.col("_before") + F.col(count)))
-    middle = join_nulls_equal(placed, sizes, keys, "inner").where(touches_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+    spans = placed.select(*keys, value, "_before", (F.col("_before") + F.col(count)).alias("_through"))
+    touches_middle = F.col(count).between(2 * F.col("_before"), 2 * F.col("_through"))
+    middle = join_nulls_equal(spans, broadcast_if_small(groups), keys, "inner").where(touches_middle)
+    return middle.groupBy(*groups.columns).agg(F.avg(value).alias(f"median_{value}"))

@@ -1,81 +1,65 @@
-"""Keeping hot keys out of single tasks, and large tables out of broadcasts.
+"""Keeping hot keys out of single tasks.
 
-Hot keys are found in a sample whose size depends on the cluster, not on the data. The sample only
-decides where rows are processed. Results never depend on it.
+Hot keys are found in a sample whose size depends on the number of shuffle partitions, not on the data.
+The sample only decides where rows are processed. Results never depend on it.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from creditloom.runtime.session import auto_broadcast_bytes, estimated_bytes, shuffle_partitions, split_bytes
+from creditloom.runtime.session import auto_broadcast_bytes, estimated_bytes, shuffle_partitions
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 _MIN_SLICES = 64
 _SAMPLED_ROWS_PER_SLICE = 32
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _SALT = "_salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+class Cut(NamedTuple):
+    """A sampled row as JSON texts, which carry every type back to Spark unchanged."""
 
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast only below the size limit; above it Spark shuffles the join."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
-def narrowed(table: DataFrame, probe: DataFrame, key: str) -> DataFrame:
-    """At least the rows of ``table`` whose key occurs in ``probe``.
-
-    A small probe is broadcast to filter the scan, so that a later join shuffles only what can match.
-    """
-    wanted = probe.select(key)
-    return table.join(F.broadcast(wanted), key, "left_semi") if is_small(wanted) else table
-
-
-def fill_cluster(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly work, unless the scan is large enough to reach them."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * split_bytes(spark) else rows
+    key: str
+    position: str
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than a task's share of a table, and points that cut their rows evenly."""
+    """The keys that hold more than a task's share of a table, and points that cut their rows evenly.
+
+    It is false if no key is hot.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     schema: StructType
-    cuts: tuple[tuple[str, str], ...]
+    cuts: tuple[Cut, ...]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys":
         """Cut a sorted sample into equal slices; a key that owns several cuts is hot.
 
-        ``rows`` is read twice, so it should be a stored table. Cuts are kept as JSON texts of the key
-        and of the whole position, which carries every type back to Spark unchanged.
+        ``rows`` is counted and then sampled, so it should be a stored table.
         """
         rows = rows.select(*keys, *order)
         slices = max(_MIN_SLICES, 2 * shuffle_partitions(rows.sparkSession))
         fraction = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
         sample = F.sort_array(F.collect_list(F.struct(*rows.columns)))
         evenly_spaced = F.filter(sample, lambda _, index: (index + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
-        cuts = (
+        as_texts = (
             rows.sample(fraction, seed=0)
             .agg(evenly_spaced.alias("cuts"))
             .select(F.inline("cuts"))
             .select(F.to_json(F.struct(*keys), _EXACT_JSON), F.to_json(F.struct(*rows.columns), _EXACT_JSON))
-            .collect()
         )
-        owned = Counter(key for key, _ in cuts)
-        return cls(tuple(keys), tuple(order), rows.schema, tuple(tuple(cut) for cut in cuts if owned[cut[0]] > 1))
+        cuts = [Cut(*texts) for texts in as_texts.collect()]
+        owned = Counter(cut.key for cut in cuts)
+        return cls(tuple(keys), tuple(order), rows.schema, tuple(cut for cut in cuts if owned[cut.key] > 1))
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
@@ -84,21 +68,32 @@ class HotKeys:
         """The number of tasks that the row's key deserves: 1 unless it is hot."""
         if not self.keys:
             return F.lit(len(self.cuts) + 1)
-        owned = Counter(key for key, _ in self.cuts)
+        owned = Counter(cut.key for cut in self.cuts)
         hot = _constant_array(list(owned), StructType([self.schema[key] for key in self.keys]))
         pieces = F.map_from_arrays(hot, F.lit([count + 1 for count in owned.values()]))
         return F.coalesce(F.try_element_at(pieces, F.struct(*self.keys)), F.lit(1))
 
-    def slice(self) -> Column:
-        """A number that never falls along a key's order and changes at its cuts; 0 for ordinary keys."""
-        cuts = _constant_array([position for _, position in self.cuts], self.schema)
-        position = F.struct(*self.keys, *self.order)
-        strides = F.lit([1 << power for power in reversed(range(len(self.cuts).bit_length()))])
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts that each row of a hot key has reached; it is null for other keys.
+
+        The binary search is written out as one projection per step, which keeps it in generated code.
+        """
+        cuts, position, reached = self._cut_positions(), self._position(), F.col(name)
+        rows = rows.withColumn(name, F.when(self.pieces() > 1, 0))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = reached + 2**power
+            rows = rows.withColumn(name, F.when(F.get(cuts, further - 1) <= position, further).otherwise(reached))
+        return rows
+
+    def is_on_cut(self, slice_column: str) -> Column:
+        """Whether the row ties with the cut at which its slice starts."""
+        return F.get(self._cut_positions(), F.col(slice_column) - 1).eqNullSafe(self._position())
 
-        def bisect(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+    def _position(self) -> Column:
+        return F.struct(*self.keys, *self.order)
 
-        return F.when(self.pieces() > 1, F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
+    def _cut_positions(self) -> Column:
+        return _constant_array([cut.position for cut in self.cuts], self.schema)
 
 
 def _constant_array(items: Sequence[str], schema: StructType) -> Column:
@@ -128,8 +123,9 @@ def join_parents(
     if any(estimated_bytes(parent) > limit for parent in parents):
         hot = hot_keys() if hot_keys else HotKeys.find(children, keys)
     if hot:
-        children = children.withColumn(_SALT, F.pmod(F.hash(spread_by), hot.pieces()))
-        salts = F.explode(F.sequence(F.lit(0), hot.pieces() - 1))
+        pieces = hot.pieces()
+        children = children.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+        salts = F.explode(F.sequence(F.lit(0), pieces - 1))
         parents = [parent.withColumn(_SALT, salts) for parent in parents]
         keys = [*keys, _SALT]
     for parent in parents:

@@ -124,7 +124,7 @@ def publish_allocation(matrix: DataFrame, store: TableStore) -> DataFrame:
         ratio(F.sum(amount * F.col("risky_share")), F.sum(amount)).alias("projected_risk"),
     )
     store.commit(replace={"allocation": staged}, notes={"outlook": outlook.first().asDict()})
-    log.info("allocation outlook: %s", store.note("outlook"))
+    log.info("allocation outlook: %s", store.notes["outlook"])
     return store.read("allocation")
 
 

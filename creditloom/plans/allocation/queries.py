@@ -9,6 +9,7 @@ from creditloom.functions.dates import real_date
 from creditloom.plans.allocation.cube import CELL, cell_sums, cube_of, total_exposure
 from creditloom.plans.allocation.optimum import Scenario, allocation_of, publish_allocation, solve
 from creditloom.plans.allocation.rules import Limits, check_allocations
+from creditloom.plans.allocation.shifts import capital_shifts
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
 from creditloom.sources.constants import constant_table
@@ -40,6 +41,11 @@ def allocation_optimum(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_allocation(matrix, TableStore.in_scratch(spark, "allocation"))
 
 
+def allocation_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which segments, purposes and regions the best allocation expands or contains, against today's book."""
+    return capital_shifts(allocation_optimum(spark, source_dir))
+
+
 def allocation_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The best margin for half the exposure as rates shift by points and the risk ceiling varies."""
     cube = materialize(allocation_cube(spark, source_dir), "cube")

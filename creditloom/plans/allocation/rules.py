@@ -26,10 +26,12 @@ def check_allocations(plans: DataFrame, cube: DataFrame, limits: Limits, plan_ke
     that the cube lacks uses up budget and quota, but brings neither margin nor risk.
     """
     amount = F.col("amount")
-    valued = plans.select(*plan_keys, *CELL, "amount").join(cube.select(*CELL, "risky_share", "margin"), list(CELL), "left")
+    outlook = cube.select(*CELL, "risky_share", "margin")
+    valued = plans.select(*plan_keys, *CELL, "amount").join(outlook, list(CELL), "left")
 
     def rule(name: str, actual: Column, bound: float | None) -> Column:
-        return F.struct(F.lit(name).alias("rule"), actual.cast("double").alias("actual"), F.lit(bound).cast("double").alias("bound"))
+        figures = actual.cast("double").alias("actual"), F.lit(bound).cast("double").alias("bound")
+        return F.struct(F.lit(name).alias("rule"), *figures)
 
     of_region = F.array(rule("quota", F.sum(amount), limits.regional_quota))
     of_plan = F.array(

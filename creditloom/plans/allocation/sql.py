@@ -23,7 +23,8 @@ ALLOCATION_CHECK = f"""
         ) USING (segment, purpose, region)
     )
     SELECT *, actual <= bound AS satisfied FROM (
-        SELECT year, 'quota' AS rule, region, sum(x)::DOUBLE AS actual, max(capital) / 10 AS bound FROM plans GROUP BY 1, 3
+        SELECT year, 'quota' AS rule, region, sum(x)::DOUBLE AS actual, max(capital) / 10 AS bound
+        FROM plans GROUP BY 1, 3
         UNION ALL SELECT year, 'budget', NULL, sum(x), max(capital) FROM plans GROUP BY 1
         UNION ALL SELECT year, 'risk', NULL, sum(x * risky_share) / sum(x), 0.14 FROM plans GROUP BY 1
         UNION ALL SELECT year, 'nonnegative', NULL, {count_where("x < 0")}, 0 FROM plans GROUP BY 1

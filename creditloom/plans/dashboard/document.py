@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from creditloom.operators.merge import union_all
 from creditloom.plans.dashboard import insights
 from creditloom.plans.dashboard.frame import loan_frame
-from creditloom.plans.dashboard.questions import QUESTIONS, SORT_KEY
+from creditloom.plans.dashboard.questions import QUESTIONS, SORT_KEY, Question
 from creditloom.runtime.files import FileSystem
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
@@ -42,12 +42,13 @@ def write_document(book: LoanBook, source_path: str, output_file: str) -> DataFr
 
 def flatten(document: DataFrame) -> DataFrame:
     """One row per field of each list item, and one for the number of records."""
-    lists = [
-        _cells(q.section, F.col(q.section)[q.list_name], document.schema[q.section].dataType[q.list_name].dataType.elementType)
-        for q in QUESTIONS
-    ]
+
+    def cells_of(question: Question) -> Column:
+        items = f"{question.section}.{question.list_name}"
+        return _cells(question.section, F.col(items), document.select(F.inline(items)).schema)
+
     records = _cells("meta", F.array("meta"), StructType([document.schema["meta"].dataType["records"]]))
-    return document.select(F.inline(F.concat(*lists, records)))
+    return document.select(F.inline(F.concat(*map(cells_of, QUESTIONS), records)))
 
 
 def _as_list(answer: DataFrame, name: str) -> DataFrame:

@@ -10,23 +10,34 @@ from creditloom.functions.credit import income_bracket
 from creditloom.functions.dates import real_date
 from creditloom.functions.numbers import ratio
 from creditloom.sources.book import LoanBook, has_row
-from creditloom.sources.schema import SOURCE_TABLES, id_column, table_holding
+from creditloom.sources.schema import SOURCE_TABLES, code_column, id_column, table_holding
 
 NO_DATA = "Sin dato"
 
 
 @dataclass(frozen=True)
 class _Label:
+    """A column of a lookup's catalog entry, and the text that stands in for a null or unlisted id."""
+
     lookup: str
-    catalog_column: str
+    shows: str
     default: str
 
     @property
     def table(self) -> str:
         return table_holding(id_column(self.lookup)).name
 
+    @property
+    def listed_as(self) -> str:
+        return code_column(self.lookup) if self.shows == "code" else f"{self.lookup}_{self.shows}"
+
+    def text(self) -> Column:
+        """A loan without a row in the label's table has no label at all, not the default."""
+        text = F.coalesce(self.listed_as, F.lit(self.default))
+        return text if self.table == "loan" else F.when(has_row(self.table), text)
 
-# The labels, and what the dashboard shows for a null or unlisted id. A missing row has no label at all.
+
+# The frame's labels, with the defaults that the dashboard shows.
 _LABELS = {
     "loan_status": _Label("loan_status", "code", "Unspecified"),
     "grade_code": _Label("grade", "code", "NA"),
@@ -65,23 +76,17 @@ def loan_frame(book: LoanBook, columns: Sequence[str] = FRAME_COLUMNS) -> DataFr
     plain = [name for name in columns if name not in labels and name != "loan_id"]
     sources = [source for name in plain for source in (_DERIVED[name][0] if name in _DERIVED else [name])]
     needed = {table_holding(source).name for source in sources} | {label.table for label in labels.values()}
+    codes = [label.lookup for label in labels.values() if label.shows == "code"]
 
-    own_labels = {name: label for name, label in labels.items() if label.table == "loan"}
-    loans = _labelled(book, book["loan"], own_labels)
-    loans = book.extend(loans, *(name for name in SOURCE_TABLES if name in needed - {"loan"}))
-    loans = _labelled(book, loans, {name: label for name, label in labels.items() if name not in own_labels})
-    return loans.select(*(_derived(name) if name in _DERIVED else name for name in columns))
-
-
-def _labelled(book: LoanBook, loans: DataFrame, labels: dict[str, _Label]) -> DataFrame:
-    defaulted = {}
-    for name, label in labels.items():
-        loans = book.catalog.attach(loans, label.lookup, **{name: F.col(label.catalog_column)})
-        text = F.coalesce(name, F.lit(label.default))
-        defaulted[name] = text if label.table == "loan" else F.when(has_row(label.table), text)
-    return loans.withColumns(defaulted)
+    loans = book.loans_with(*(name for name in SOURCE_TABLES if name in needed - {"loan"}), codes=codes)
+    for label in labels.values():
+        if label.shows != "code":
+            loans = book.catalog.attach(loans, label.lookup, **{label.listed_as: F.col(label.shows)})
+    computed = {name: label.text() for name, label in labels.items()}
+    computed |= {name: _derived(name) for name in _DERIVED if name in columns}
+    return loans.select(*(computed[name].alias(name) if name in computed else name for name in columns))
 
 
 def _derived(name: str) -> Column:
     sources, derive = _DERIVED[name]
-    return derive(*(F.col(source) for source in sources)).alias(name)
+    return derive(*(F.col(source) for source in sources))

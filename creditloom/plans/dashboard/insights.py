@@ -1,10 +1,8 @@
-"""Commentary and chart series, computed from the one row that holds the five answers as lists."""
+"""The dashboard's commentary, computed from the one row that holds the five answers as lists."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import clamp
-
 NO_ROWS_MESSAGE = "Los préstamos disponibles no alcanzan para responder esta pregunta."
 
 
@@ -23,7 +21,10 @@ def facts(answers: DataFrame) -> DataFrame:
         ("best_state", "state", "default_rate"),
     ]:
         found[name] = (picks[name][label], picks[name][value])
-    rows = [F.struct(F.lit(name).alias("fact"), text.alias("label"), value.alias("value")) for name, (text, value) in found.items()]
+    rows = [
+        F.struct(F.lit(name).alias("fact"), text.alias("label"), value.alias("value"))
+        for name, (text, value) in found.items()
+    ]
     return answers.select(F.inline(F.array(*rows))).where(F.col("label").isNotNull())
 
 
@@ -80,52 +81,6 @@ def sentences() -> dict[str, Column]:
     }
 
 
-def chart_series(answers: DataFrame) -> DataFrame:
-    """The plotted values, with rates in percent and bubble radii in pixels."""
-    charts = [
-        _chart("q1", "year", lambda row: {**_copied(row, "avg_funded", "avg_rate"), "risk_pct": 100 * row["high_risk_share"]}),
-        _chart(
-            "q2",
-            "state",
-            lambda row: _bubble(row["avg_funded"], row["perf_index"], clamp(2.5 * F.sqrt(row["loans"]), 6, 24)),
-        ),
-        _chart(
-            "q3",
-            "purpose",
-            lambda row: {"delinquency_pct": 100 * row["delinquency_rate"], "chargeoff_pct": 100 * row["chargeoff_rate"]},
-        ),
-        _chart(
-            "q4",
-            "bucket",
-            lambda row: {**_copied(row, "avg_open_acc", "avg_revol_bal"), "delinquency_pct": 100 * row["delinquency_rate"]},
-        ),
-        _chart(
-            "q5",
-            "state",
-            lambda row: _bubble(row["funded_millions"], row["recovery_rate"], F.greatest(400 * row["default_rate"], F.lit(6))),
-        ),
-    ]
-    return answers.select(F.inline(F.concat(*charts)))
-
-
-def _chart(section: str, label: str, series_of) -> Column:
-    def points(row: Column, index: Column) -> Column:
-        place = [F.lit(section).alias("chart"), (index + 1).alias("position")]
-        text = row[label].cast("string").alias("label")
-        series = series_of(row).items()
-        return F.array(*(F.struct(*place, F.lit(name).alias("series"), text, value.alias("value")) for name, value in series))
-
-    return F.flatten(F.transform(section, points))
-
-
-def _copied(row: Column, *fields: str) -> dict[str, Column]:
-    return {field: row[field] for field in fields}
-
-
-def _bubble(x: Column, rate: Column, radius: Column) -> dict[str, Column]:
-    return {"x": x, "y": 100 * rate, "r": radius}
-
-
 def _picks() -> dict[str, Column]:
     """The list items that stand out; null where a list has none. A change needs two years."""
     has_trend = F.size("q1") >= 2

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.plans.dashboard import document, insights, questions
+from creditloom.plans.dashboard import charts, document, insights, questions
 from creditloom.plans.dashboard.frame import loan_frame
 from creditloom.plans.dashboard.views import register_view
 from creditloom.plans.ingest.lenient import coerced_book
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources.book import LoanBook
-from creditloom.sources.dumps import read_dumps
+from creditloom.sources.dump_files import read_dumps
 
 
 def analytic_frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,12 +49,13 @@ def insight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def insight_sentences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Spanish commentary, one ``sentence`` per ``section``."""
     sentences = [sentence.alias(section) for section, sentence in insights.sentences().items()]
-    return document.answers(LoanBook.open(spark, source_dir)).select(*sentences).unpivot([], None, "section", "sentence")
+    answers = document.answers(LoanBook.open(spark, source_dir))
+    return answers.select(*sentences).unpivot([], None, "section", "sentence")
 
 
 def chart_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """The series that the dashboard plots."""
-    return insights.chart_series(document.answers(LoanBook.open(spark, source_dir)))
+    return charts.chart_series(document.answers(LoanBook.open(spark, source_dir)))
 
 
 def metrics_document(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -130,7 +130,8 @@ def state_risk(loans: DataFrame, min_loans: int = 30, top_volume: int = 10, top_
         """The window holds one row per state of the catalog."""
         return F.row_number().over(Window.orderBy(F.desc(figure), "state")) <= count
 
-    segment = F.when(is_among_top(top_risk, "risk"), "alto_riesgo").when(is_among_top(top_volume, "volume"), "alto_volumen")
+    is_riskiest, is_largest = is_among_top(top_risk, "risk"), is_among_top(top_volume, "volume")
+    segment = F.when(is_riskiest, "alto_riesgo").when(is_largest, "alto_volumen")
     return (
         states.select("state", "funded_millions", "recovery_rate", "default_rate", segment.alias("segment"))
         .dropna(subset=["segment"])

@@ -5,7 +5,8 @@ from creditloom.plans.sql import LOANS, LOST, RISKY, code, count_where, half_eve
 
 ANALYTIC_FRAME = f"""
     SELECT loan_id, application_id, coalesce(status, 'Unspecified') AS loan_status,
-           coalesce(grade_code, 'NA') AS grade_code, if(has_application, coalesce(purpose_code, 'other'), NULL) AS purpose,
+           coalesce(grade_code, 'NA') AS grade_code,
+           if(has_application, coalesce(purpose_code, 'other'), NULL) AS purpose,
            if(has_employment, coalesce({code("emp_length", "o")}, 'Sin dato'), NULL) AS emp_length_label,
            if(has_employment, coalesce({code("home_ownership", "o", "display_name")}, 'Sin información'), NULL)
                AS home_ownership,
@@ -98,7 +99,10 @@ def _change(fact: str, column: str, divisor: str) -> str:
 
 
 def _extreme(fact: str, section: str, label: str, value: str, direction: str) -> str:
-    return f"SELECT '{fact}', {label}, {value} FROM {section} WHERE {value} IS NOT NULL ORDER BY 3 {direction}, position LIMIT 1"
+    return f"""
+        SELECT '{fact}', {label}, {value} FROM {section} WHERE {value} IS NOT NULL
+        ORDER BY 3 {direction}, position LIMIT 1
+    """
 
 
 INSIGHT_FACTS = _ANSWERS + stacked(
@@ -119,7 +123,10 @@ INSIGHT_FACTS = _ANSWERS + stacked(
 
 def _plotted(chart: str, label: str, **series: str) -> str:
     return stacked(
-        f"SELECT '{chart}' AS chart, position, '{name}' AS series, {label}::VARCHAR AS label, {value} AS value FROM {chart}"
+        f"""
+        SELECT '{chart}' AS chart, position, '{name}' AS series, {label}::VARCHAR AS label, {value} AS value
+        FROM {chart}
+        """
         for name, value in series.items()
     )
 

@@ -72,7 +72,8 @@ def roll_rates(book: LoanBook) -> DataFrame:
     """Per month, the share of loans in each status that moved to each status."""
     moves = status_moves(book, "out_prncp").groupBy("month", "from_status", "to_status")
     counted = moves.agg(F.count("*").alias("moves"), money_total("out_prncp").alias("balance"))
-    return counted.withColumn("roll_rate", F.col("moves") / F.sum("moves").over(Window.partitionBy("month", "from_status")))
+    from_status = F.sum("moves").over(Window.partitionBy("month", "from_status"))
+    return counted.withColumn("roll_rate", F.col("moves") / from_status)
 
 
 def chargeoff_chances(book: LoanBook, horizons: Sequence[int] = HORIZON_MONTHS) -> DataFrame:
@@ -95,9 +96,12 @@ def chargeoff_chances(book: LoanBook, horizons: Sequence[int] = HORIZON_MONTHS)
     chain = F.map_from_entries(F.collect_list(F.struct("status", F.struct("exits", "moves"))))
 
     def one_month_more(chance: Column, _month: Column) -> Column:
+        def add_exit(so_far: Column, way_out: Column) -> Column:
+            return so_far + way_out["moves"] * chance[way_out["to_status"]]
+
         def from_status(status: Column, row: Column) -> Column:
-            onward = F.aggregate(row["exits"], F.lit(0.0), lambda so_far, to: so_far + to["moves"] * chance[to["to_status"]])
-            return F.greatest(onward / row["moves"], chance[status])
+            """A status without exits keeps its chance."""
+            return F.greatest(F.aggregate(row["exits"], F.lit(0.0), add_exit) / row["moves"], chance[status])
 
         return F.transform_values("chain", from_status)
 

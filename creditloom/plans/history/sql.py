@@ -46,7 +46,8 @@ LATE_UPDATE_AUDIT = f"""
            floor(max(delay) / 1e6)::BIGINT AS max_delay_seconds
     FROM (
         SELECT *, EXISTS (
-            FROM updates o WHERE o.loan_id = u.loan_id AND o.received_at < u.received_at AND o.exported_at > u.exported_at
+            FROM updates o
+            WHERE o.loan_id = u.loan_id AND o.received_at < u.received_at AND o.exported_at > u.exported_at
         ) AS is_stale FROM updates u
     ) GROUP BY 1
 """

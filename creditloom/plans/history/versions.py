@@ -1,17 +1,22 @@
 """Each loan's latest update, and what it changes in the source."""
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.merge import last_per_key
+from creditloom.operators.merge import last_per_key, union_all
+from creditloom.operators.skew import HotKeys
 from creditloom.runtime.scratch import materialize
-from creditloom.sources.book import LoanBook
+from creditloom.sources.book import LoanBook, marked_as_found
 from creditloom.sources.schema import UPDATE_ORDER, UPDATE_PAYLOAD, UPDATED_TABLES
 
 PAYLOAD = [field.name for field in UPDATE_PAYLOAD]
+_UPDATED = {table.name: table for table in UPDATED_TABLES}
 
 
-def latest_updates(updates: DataFrame, columns: list[str], *totals: Column) -> DataFrame:
+def latest_updates(updates: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
     """One row per loan: its last update, deletions included, with the given payload columns."""
     chosen = updates.select("loan_id", "update_id", "exported_at", "is_deleted", *columns)
     return last_per_key(chosen, ["loan_id"], UPDATE_ORDER, *totals)
@@ -27,24 +32,43 @@ def current_versions(updates: DataFrame) -> DataFrame:
     )
 
 
-def later_source(book: LoanBook) -> LoanBook:
-    """The book after each loan's latest update has replaced, added or deleted its rows."""
-    latest = materialize(latest_updates(book["loan_update"], PAYLOAD), "latest-updates")
-    updated = {table.name: table for table in UPDATED_TABLES}
+class UpdatedBook(LoanBook):
+    """A book after each loan's latest update has replaced, added or deleted its rows.
+
+    An update holds a loan's rows of three tables side by side. So the untouched loans are joined as
+    usual and the updates are added afterwards, which spares each of these tables a second shuffle.
+    """
+
+    def __init__(self, earlier: LoanBook) -> None:
+        super().__init__(earlier.spark, self._updated_table)
+        self._earlier = earlier
+        self._latest = materialize(latest_updates(earlier["loan_update"], PAYLOAD), "latest-updates")
+        self._images = self._latest.where(~F.col("is_deleted"))
+
+    def _updated_table(self, name: str) -> DataFrame:
+        if name not in _UPDATED:
+            return self._earlier[name]
+        return self._overlaid(self._earlier[name], self._images)
+
+    def _joined_by_loan(self, tables: Sequence[str], own_codes: Sequence[str]) -> DataFrame:
+        images = marked_as_found(self._with_codes(self._images, own_codes), *_UPDATED)
+        images = self._with_sides(images, [name for name in tables if name not in _UPDATED])
+        return self._overlaid(self._earlier.loans_with(*tables, codes=own_codes), images)
 
-    def load(name: str) -> DataFrame:
-        if name not in updated:
-            return book[name]
-        untouched = book[name].join(latest.select("loan_id"), "loan_id", "left_anti")
-        return untouched.unionByName(latest.where(~F.col("is_deleted")).select(*updated[name].columns))
+    def _overlaid(self, earlier: DataFrame, images: DataFrame) -> DataFrame:
+        untouched = earlier.join(self._latest.select("loan_id"), "loan_id", "left_anti")
+        return untouched.unionByName(images.select(*earlier.columns))
 
-    return LoanBook(book.spark, load)
+    @cached_property
+    def _hot_applications(self) -> HotKeys:
+        """Sampled from the stored tables, which saves running their join for it."""
+        return HotKeys.find(union_all([self._earlier["loan"], self._images]), ["application_id"])
 
 
 def change_report(book: LoanBook) -> DataFrame:
     """What each loan's latest update would do to the source, and to which columns."""
     columns = sorted(PAYLOAD)
-    stored = book.loans_with("loan_terms", "payment_status_snapshot").select("loan_id", F.struct(*columns).alias("stored"))
+    loans = book.loans_with("loan_terms", "payment_status_snapshot")
     is_known, is_deleted = F.col("stored").isNotNull(), F.col("is_deleted")
     differences = [F.when(~F.col(column).eqNullSafe(F.col(f"stored.{column}")), column) for column in columns]
     changed_columns = F.when(is_known & ~is_deleted, F.array_compact(F.array(*differences))).otherwise(F.array())
@@ -56,7 +80,7 @@ def change_report(book: LoanBook) -> DataFrame:
     )
     return (
         latest_updates(book["loan_update"], columns)
-        .join(stored, "loan_id", "left")
+        .join(loans.select("loan_id", F.struct(*columns).alias("stored")), "loan_id", "left")
         .withColumn("changed_columns", changed_columns)
         .select("loan_id", change.alias("change"), "changed_columns")
     )

@@ -8,25 +8,29 @@ from creditloom.functions.numbers import null_count
 from creditloom.operators.merge import first_per_key
 from creditloom.runtime.scratch import materialize
 from creditloom.sources import dumps
-from creditloom.sources.book import LoanBook
+from creditloom.sources.book import LoanBook, TableReader
 from creditloom.sources.dumps import DUMP_ORDER
-from creditloom.sources.schema import SOURCE_TABLES, Table
+from creditloom.sources.schema import SOURCE_TABLES, Layout, Table, layout_of
 
 
 def coerced_rows(files: DataFrame, table: Table) -> DataFrame:
     """Every complete tuple of a table, typed and with real dates, and how many of its values were ``coerced``."""
     given = "size(array_compact(raw_fields)) AS given"
-    rows = dumps.typed(dumps.coerced(files, [table.name]), table, *DUMP_ORDER, given)
+    rows = dumps.typed(dumps.coerced(files, layout_of(table)), table, *DUMP_ORDER, given)
     rows = rows.withColumns({column: real_date(column) for column in table.dates})
-    coerced = F.col("given") - len(table.columns) + null_count(table.columns)
-    return rows.select(*DUMP_ORDER, *table.columns, coerced.alias("coerced"))
+    kept = len(table.columns) - null_count(table.columns)
+    return rows.select(*DUMP_ORDER, *table.columns, (F.col("given") - kept).alias("coerced"))
 
 
-def coerced_book(files: DataFrame, lookup_code: DataFrame) -> LoanBook:
-    """A book straight from dumps. Per usable key it has the first complete tuple in dump order."""
-    rows = dumps.coerced(files).select("source_table", *DUMP_ORDER, "fields", F.get("fields", 0).cast("bigint").alias("key"))
-    first = first_per_key(rows.where(F.col("key").isNotNull()), ["source_table", "key"], DUMP_ORDER)
+def coerced_tables(files: DataFrame, layout: Layout = SOURCE_TABLES) -> TableReader:
+    """Tables straight from dumps. Per usable key they have the first complete tuple in dump order."""
+    keyed = dumps.coerced(files, layout).where(F.col("key").isNotNull())
+    identity = ["source_table", "key"]
+    first = first_per_key(keyed.select(*identity, *DUMP_ORDER, "fields"), identity, DUMP_ORDER)
     stored = materialize(first.select("source_table", "fields"), "coerced", "source_table")
-    return LoanBook(
-        files.sparkSession, lambda name: lookup_code if name == "lookup_code" else dumps.typed(stored, SOURCE_TABLES[name])
-    )
+    return lambda name: dumps.typed(stored, layout[name])
+
+
+def coerced_book(files: DataFrame, lookup_code: DataFrame) -> LoanBook:
+    """A book of the ``coerced_tables`` and the catalog that their ids refer to."""
+    return LoanBook(files.sparkSession, coerced_tables(files)).replace({"lookup_code": lookup_code})

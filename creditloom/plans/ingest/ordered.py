@@ -6,16 +6,17 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.numbers import total
 from creditloom.operators.merge import union_all
-from creditloom.operators.skew import broadcast_if_small
+from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.ingest.quarantine import REPEATED_KEY
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources import dumps
-from creditloom.sources.schema import SOURCE_TABLES
+from creditloom.sources.schema import SOURCE_TABLES, Layout
 from creditloom.sources.store import TableStore
 
 LEDGER = "restore_ledger"
 LOADED, MISSING, FAILED, SKIPPED = "loaded", "missing", "failed", "skipped"
 
+# What passes or fails as a whole: one table of one batch.
 _UNIT = ["batch_id", "source_table"]
 _LEDGER_COLUMNS = (
     "batch_id bigint, source_table string, position int, status string, rows_loaded bigint,"
@@ -23,7 +24,7 @@ _LEDGER_COLUMNS = (
 )
 
 
-def restore_batches(files: DataFrame, store: TableStore) -> DataFrame:
+def restore_batches(files: DataFrame, store: TableStore, layout: Layout = SOURCE_TABLES) -> DataFrame:
     """Append the tables that pass to the store, and return the ledger of all batches seen so far.
 
     The ledger has a row per batch and table, with the file and reason of each stop. It is committed
@@ -31,17 +32,24 @@ def restore_batches(files: DataFrame, store: TableStore) -> DataFrame:
     row twice, and a batch whose dump was repaired goes on from where it stopped.
     """
     earlier = store.read_all([LEDGER], StructType.fromDDL(_LEDGER_COLUMNS))
-    files = dumps.source_files(files)
+    files = dumps.files_of(files, layout)
+    batches = files.select("batch_id").distinct()
     finished = earlier.where(F.col("status") == LOADED)
     pending = files.join(broadcast_if_small(finished.select(*_UNIT)), _UNIT, "left_anti")
     with Scratch(store.spark, "dumps") as scratch:
-        checked = scratch.keep(dumps.checked(pending), "source_table")
-        batches = files.select("batch_id").distinct()
-        judged = _judge(batches, pending, checked, finished.join(batches, "batch_id", "left_semi"))
-        ledger = store.stage(LEDGER, judged.unionByName(earlier.join(batches, "batch_id", "left_anti")))
+        checked = scratch.keep(dumps.checked(pending, layout), "source_table")
+        findings = [
+            batches.withColumn("source_table", F.explode(F.lit(list(layout)))),
+            finished.join(batches, "batch_id", "left_semi").select(*_UNIT, F.col("rows_loaded").alias("tuples")),
+            pending.select(*_UNIT, F.lit(0).alias("tuples")),
+            _findings_per_key(checked),
+        ]
+        others = earlier.join(batches, "batch_id", "left_anti")
+        ledger = store.stage(LEDGER, _ledger(union_all(findings), layout).unionByName(others))
+
         passed = store.open(ledger).where(F.col("status") == LOADED).select(*_UNIT)
         accepted = checked.join(broadcast_if_small(passed), _UNIT, "left_semi")
-        rows = {name: dumps.typed(accepted, table, "batch_id") for name, table in SOURCE_TABLES.items()}
+        rows = {name: dumps.typed(accepted, table, "batch_id") for name, table in layout.items()}
         store.commit(replace={LEDGER: ledger}, append=store.stage_all(rows))
     return store.read(LEDGER)
 
@@ -51,31 +59,34 @@ def stops(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status").isin(MISSING, FAILED)).select(*_UNIT, "status", "file_name", "reason")
 
 
-def _judge(batches: DataFrame, files: DataFrame, checked: DataFrame, finished: DataFrame) -> DataFrame:
-    """Ledger rows for the batches, from their files, their tuples and the tables that were loaded before."""
-    key = F.when(F.col("fault").isNull(), F.get("fields", 0).cast("bigint"))
+def _findings_per_key(checked: DataFrame) -> DataFrame:
+    """The number of ``tuples`` and a ``fault``, if any, per key of a unit. What is not sound has the null key."""
     own_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct("file_name", F.col("fault").alias("reason"))))
-    repeat = F.when(F.count("*") > 1, F.struct(F.max("file_name").alias("file_name"), F.lit(REPEATED_KEY).alias("reason")))
-    order = F.lit(list(SOURCE_TABLES))
-    evidence = [
-        checked.groupBy(*_UNIT, key.alias("key")).agg(F.count("*").alias("tuples"), F.coalesce(own_fault, repeat).alias("fault")),
-        files.select(*_UNIT, F.lit(0).alias("tuples")),
-        finished.select(*_UNIT, F.col("rows_loaded").alias("tuples")),
-        batches.withColumn("source_table", F.explode(order)),
-    ]
-    tables = union_all(evidence).groupBy(*_UNIT)
-    tables = tables.agg(total("tuples").alias("tuples"), (F.count("tuples") == 0).alias("is_missing"), F.min("fault").alias("fault"))
+    repeat = F.struct(F.max("file_name").alias("file_name"), F.lit(REPEATED_KEY).alias("reason"))
+    fault = F.coalesce(own_fault, F.when(F.count("*") > 1, repeat))
+    return checked.groupBy(*_UNIT, "key").agg(F.count("*").alias("tuples"), fault.alias("fault"))
+
 
-    position = F.array_position(order, F.col("source_table")).cast("int")
+def _ledger(findings: DataFrame, layout: Layout) -> DataFrame:
+    """A unit is missing if no finding gives it a number of ``tuples``, and faulty if one has a ``fault``."""
+    position = F.array_position(F.lit(list(layout)), F.col("source_table")).cast("int")
     problem = F.when(F.col("is_missing"), MISSING).when(F.col("fault").isNotNull(), FAILED)
     stop = F.min(F.when(problem.isNotNull(), position)).over(Window.partitionBy("batch_id"))
-    status = F.when(position == stop, problem).when(position > stop, SKIPPED).otherwise(LOADED)
     has_failed = F.col("status") == FAILED
-    return tables.withColumn("status", status).select(
-        *_UNIT,
-        position.alias("position"),
-        "status",
-        F.when(F.col("status") == LOADED, F.col("tuples")).otherwise(0).alias("rows_loaded"),
-        F.when(has_failed, F.col("fault.file_name")).alias("file_name"),
-        F.when(has_failed, F.col("fault.reason")).when(F.col("status") == MISSING, "no file").alias("reason"),
+    return (
+        findings.groupBy(*_UNIT)
+        .agg(
+            total("tuples").alias("tuples"),
+            (F.count("tuples") == 0).alias("is_missing"),
+            F.min("fault").alias("fault"),
+        )
+        .withColumn("status", F.when(position == stop, problem).when(position > stop, SKIPPED).otherwise(LOADED))
+        .select(
+            *_UNIT,
+            position.alias("position"),
+            "status",
+            F.when(F.col("status") == LOADED, F.col("tuples")).otherwise(0).alias("rows_loaded"),
+            F.when(has_failed, F.col("fault.file_name")).alias("file_name"),
+            F.when(has_failed, F.col("fault.reason")).when(F.col("status") == MISSING, "no file").alias("reason"),
+        )
     )

@@ -1,52 +1,57 @@
 """Loading all dumps together: each key's first sound tuple is loaded and everything else is set aside."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import null_count, total
 from creditloom.operators.merge import first_per_key, union_all
+from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources import dumps
 from creditloom.sources.constants import constant_table
 from creditloom.sources.dumps import BROKEN_STATEMENT, DUMP_ORDER
-from creditloom.sources.schema import SOURCE_TABLES, Table
+from creditloom.sources.schema import SOURCE_TABLES, Layout, Table
 from creditloom.sources.store import TableStore
 
 QUARANTINE = "quarantine"
 REPEATED_KEY = "repeated key"
 
+_COPIES = "copies"
+
 
-def first_sound_rows(checked: DataFrame, table: Table) -> DataFrame:
+def first_sound_rows(checked: DataFrame, table: Table, *totals: Column) -> DataFrame:
     """A table's typed rows, one per key, with the file and position that each came from."""
     sound = dumps.typed(checked.where(F.col("fault").isNull()), table, *DUMP_ORDER)
-    return first_per_key(sound, [table.key], DUMP_ORDER)
+    return first_per_key(sound, [table.key], DUMP_ORDER, *totals)
 
 
-def load_with_quarantine(files: DataFrame, store: TableStore) -> None:
-    """Replace the nine source tables and the quarantine in one commit.
+def load_with_quarantine(files: DataFrame, store: TableStore, layout: Layout = SOURCE_TABLES) -> None:
+    """Replace the layout's tables and the quarantine in one commit.
 
-    The text is parsed once. The quarantine is whatever was parsed and not loaded, so nothing can get
-    lost between the two.
+    The text is parsed once. The quarantine holds every broken statement and every tuple that was not
+    loaded, with its file, its position and the ``reason``.
     """
     with Scratch(store.spark, "dumps") as scratch:
-        checked = scratch.keep(dumps.checked(files), "source_table")
-        staged = store.stage_all({name: first_sound_rows(checked, table) for name, table in SOURCE_TABLES.items()})
-        loaded = store.open_all(staged.values(), checked.select(*DUMP_ORDER).schema)
-        refused = checked.join(loaded, list(DUMP_ORDER), "left_anti")
-        refused = refused.withColumn("reason", F.coalesce("fault", F.lit(REPEATED_KEY))).drop("fault")
-        store.commit(replace={**staged, QUARANTINE: store.stage(QUARANTINE, refused)})
+        checked = scratch.keep(dumps.checked(files, layout), "source_table")
+        copies = F.count("*").alias(_COPIES)
+        staged = store.stage_all({name: first_sound_rows(checked, table, copies) for name, table in layout.items()})
+        winners = scratch.keep(_winners({layout[name]: store.open(written) for name, written in staged.items()}))
+        tables = {name: written.without(_COPIES) for name, written in staged.items()}
+        store.commit(replace={**tables, QUARANTINE: store.stage(QUARANTINE, _refused(checked, winners))})
 
 
-def load_report(files: DataFrame, store: TableStore) -> DataFrame:
-    """Per source table, what became of its files, statements and tuples, counted in the stored tables."""
+def load_report(files: DataFrame, store: TableStore, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    """Per table, what became of its files, statements and tuples, counted in the stored tables."""
     reason, kind = F.col("reason"), F.col("kind")
     refusal = F.when(reason == BROKEN_STATEMENT, "broken_statements").when(reason == REPEATED_KEY, "duplicates")
     parts = [
-        constant_table(store.spark, [(name,) for name in SOURCE_TABLES], "source_table string"),
-        dumps.source_files(files).select("source_table", F.lit("files").alias("kind")),
+        constant_table(store.spark, [(name,) for name in layout], "source_table string"),
+        dumps.files_of(files, layout).select("source_table", F.lit("files").alias("kind")),
         store.read(QUARANTINE).select("source_table", refusal.otherwise("rejected").alias("kind")),
     ]
-    for name, table in SOURCE_TABLES.items():
+    for name, table in layout.items():
         rows = store.read(name).select(F.lit(name), F.lit("loaded"), null_count(table.columns))
         parts.append(rows.toDF("source_table", "kind", "nulls"))
     fates = ["rejected", "duplicates", "loaded"]
@@ -60,3 +65,24 @@ def load_report(files: DataFrame, store: TableStore) -> DataFrame:
             total("nulls").alias("null_values"),
         )
     )
+
+
+def _winners(loaded: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each key that several sound tuples hold, the position of the one that was loaded."""
+    return union_all(
+        rows.where(F.col(_COPIES) > 1)
+        .select(F.lit(table.name), table.key, F.struct(*DUMP_ORDER))
+        .toDF("source_table", "key", "winner")
+        for table, rows in loaded.items()
+    )
+
+
+def _refused(checked: DataFrame, winners: DataFrame) -> DataFrame:
+    placed = checked.withColumn("position", F.struct(*DUMP_ORDER))
+    reason = F.coalesce("fault", F.when(F.col("position") != F.col("winner"), REPEATED_KEY))
+    return (
+        join_parents(placed, [winners], ["source_table", "key"], spread_by="position")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .drop("fault", "position", "winner")
+    )

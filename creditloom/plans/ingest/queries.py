@@ -1,19 +1,20 @@
-"""Ingest jobs that run from a folder of dumps. Tables go to new scratch stores."""
+"""Ingest jobs that run from a source folder. Tables go to new scratch stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.plans.ingest import chain, lenient, ordered, quarantine
+from creditloom.plans.ingest import chain, layouts, lenient, ordered, quarantine
+from creditloom.plans.quality.profile import table_sizes
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources import dumps
 from creditloom.sources.book import LoanBook
-from creditloom.sources.dumps import read_dumps
+from creditloom.sources.dump_files import read_dumps
 from creditloom.sources.schema import PAYMENT_STATUS_SNAPSHOT
 from creditloom.sources.store import TableStore
 
 
 def dump_tuples(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw values of every tuple in the dumps."""
-    return dumps.tuples(read_dumps(spark, source_dir)).drop("batch_id")
+    return dumps.tuples(read_dumps(spark, source_dir)).select("file_name", "source_table", "tuple_no", "fields")
 
 
 def dump_coerced_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +35,13 @@ def source_load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine.load_report(files, store)
 
 
+def source_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and nulls of the 31 tables that the source is split into when it is fully normalized."""
+    store = TableStore.in_scratch(spark, "normalized")
+    layouts.normalize(LoanBook.open(spark, source_dir), store)
+    return table_sizes(store)
+
+
 def dumps_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals by year and purpose from a warehouse that was built from the dumps."""
     lookup_code = LoanBook.open(spark, source_dir)["lookup_code"]

@@ -2,9 +2,9 @@
 
 from pyspark.sql.types import DecimalType, StringType
 
-from creditloom.plans.sql import count_where, real, stacked, total
+from creditloom.plans.sql import count_where, fold, real, stacked, table_size, total
 from creditloom.plans.warehouse.sql import TOTALS_BY_YEAR_AND_PURPOSE
-from creditloom.sources.schema import PAYMENT_STATUS_SNAPSHOT, SOURCE_TABLES, Field
+from creditloom.sources.schema import LOOKUPS, PAYMENT_STATUS_SNAPSHOT, SOURCE_TABLES, Field
 
 _NAMES = list(SOURCE_TABLES)
 _VALUE = r"(?:NULL|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|''(?:[^''\\\n]|\\.|'''')*'')"
@@ -55,7 +55,8 @@ def fitted(index: int, field: Field) -> str:
     if isinstance(field.type, StringType):
         return f"if(length({value}) <= {field.max_length}, {value}, NULL)"
     fraction = rf"(\.[0-9]{{1,{field.type.scale}}})?" if isinstance(field.type, DecimalType) else ""
-    return f"if(regexp_full_match({value}, '-?[0-9]+{fraction}'), try_cast({value} AS {field.type.simpleString()}), NULL)"
+    number = f"try_cast({value} AS {field.type.simpleString()})"
+    return f"if(regexp_full_match({value}, '-?[0-9]+{fraction}'), {number}, NULL)"
 
 
 def _is_sound(fields: tuple[Field, ...]) -> str:
@@ -118,7 +119,10 @@ SOURCE_LOAD_ORDERED = f"""
                     WHEN has_bad_tuple OR (batch_id, source_table) IN (
                         SELECT (batch_id, source_table) FROM {STATEMENTS} WHERE NOT is_well_formed) THEN 'failed'
                END AS problem
-        FROM (SELECT DISTINCT batch_id, unnest({_NAMES}) AS source_table FROM dump_file f WHERE f.source_table IN {_NAMES})
+        FROM (
+            SELECT DISTINCT batch_id, unnest({_NAMES}) AS source_table
+            FROM dump_file f WHERE f.source_table IN {_NAMES}
+        )
         LEFT JOIN contents USING (batch_id, source_table)
     )
     SELECT batch_id, source_table, position, status, if(status = 'loaded', coalesce(tuples, 0), 0) AS rows_loaded
@@ -134,7 +138,8 @@ _LOAD_EVENTS = stacked(
         f"SELECT source_table, 'broken', 0 FROM {STATEMENTS} WHERE NOT is_well_formed",
         f"""
         SELECT source_table,
-               CASE WHEN NOT is_sound THEN 'rejected' WHEN row_number() OVER same_key = 1 THEN 'loaded' ELSE 'duplicate' END,
+               CASE WHEN NOT is_sound THEN 'rejected'
+                    WHEN row_number() OVER same_key = 1 THEN 'loaded' ELSE 'duplicate' END,
                len(fields) - list_count(fields)
         FROM {JUDGED_TUPLES}
         WINDOW same_key AS (PARTITION BY source_table, key_value, is_sound ORDER BY file_name, tuple_no)
@@ -152,3 +157,21 @@ SOURCE_LOAD_QUARANTINE = f"""
 """
 
 DUMPS_TO_WAREHOUSE = on_dumps(TOTALS_BY_YEAR_AND_PURPOSE, "is_sound")
+
+_FURTHER_COLUMN = {"emp_length": "emp_years", "sub_grade": "grade_id"}
+_FINANCES = "annual_inc, annual_inc_joint, dti, dti_joint"
+_NORMALIZED_ROWS = {
+    **{name: f"FROM {name}" for name in SOURCE_TABLES if name != "applicant_snapshot"},
+    **{
+        f"dim_{lookup}": f"SELECT {_FURTHER_COLUMN.get(lookup, 'code')} FROM lookup_code WHERE lookup_name = '{lookup}'"
+        for lookup in LOOKUPS
+    },
+    "dim_initial_list_status": "SELECT 1 WHERE false",
+    "dim_emp_title": f"SELECT DISTINCT {fold('emp_title')} FROM employment WHERE emp_title IS NOT NULL",
+    "borrower": "SELECT DISTINCT borrower_id, NULL AS external_key FROM application",
+    "listing": "SELECT DISTINCT listing_id, NULL AS status, NULL AS url FROM application WHERE listing_id IS NOT NULL",
+    "applicant_financials_snapshot": f"SELECT {_FINANCES} FROM applicant_snapshot",
+    "credit_history_snapshot": f"SELECT * EXCLUDE ({_FINANCES}) FROM applicant_snapshot",
+}
+
+SOURCE_NORMALIZE = stacked(table_size(name, rows) for name, rows in _NORMALIZED_ROWS.items())

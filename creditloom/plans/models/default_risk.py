@@ -3,56 +3,71 @@
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.credit import FULLY_PAID, has_status, has_usual_dti, is_lost, is_risky
-from creditloom.plans.models import scorecard
+from creditloom.functions.numbers import ratio, total
+from creditloom.plans.models.features import (
+    FIRST_TEST_DAY,
+    SCORE,
+    TEST,
+    TRAIN,
+    Features,
+    applicant_measures,
+    time_split,
+)
 from creditloom.plans.models.scaling import Scaling
-from creditloom.plans.models.scorecard import FIRST_TEST_DAY, SCORE, TEST, TRAIN, Features
+from creditloom.plans.models.scorecard import Scorecard, report_quality
 from creditloom.runtime.scratch import Scratch, materialize
 from creditloom.sources.book import LoanBook
 from creditloom.sources.constants import constant_table
-from creditloom.sources.schema import code_column
 
 INDEBTEDNESS = ("dti", "open_acc", "revol_bal", "revol_util")
 
-_LOOKUPS = ("grade", "term", "purpose", "application_type", "verification_status", "emp_length", "home_ownership", "state")
-_CHANCE_WITHOUT_HISTORY = 0.5
+_TABLES = ("loan_terms", "application", "applicant_snapshot", "employment", "application_address")
+_LOOKUPS = (
+    "grade",
+    "term",
+    "purpose",
+    "application_type",
+    "verification_status",
+    "emp_length",
+    "home_ownership",
+    "state",
+)
+_PROBABILITY_STEPS = 100_000
 
 
 def score_defaults(book: LoanBook, model_dir: str, first_test_day: str = FIRST_TEST_DAY) -> DataFrame:
     """Learn from finished loans decided before the test day, save the model, and score every loan with it.
 
-    Only what was known at the decision goes in. The lasso penalty shrinks with the number of train
-    loans, so a small book gets a model of its few strongest factors.
+    Scores come from the saved copy, so that what is tested is what will be used. The lasso penalty
+    shrinks with the number of train loans: a small book gets a model of its few strongest factors.
     """
-    features = Features(
-        {**scorecard.applicant_measures(), "int_rate": F.nullif("int_rate", F.lit(0))},
-        [code_column(lookup) for lookup in _LOOKUPS],
-    )
-    tables = ("loan_terms", "application", "applicant_snapshot", "employment", "application_address")
+    spark, features = book.spark, _features()
     label = F.when(is_lost(), 1).when(has_status(FULLY_PAID), 0)
-    split = F.coalesce(F.when(label.isNotNull(), scorecard.time_split(first_test_day)), F.lit(SCORE))
-    loans = book.loans_with(*tables, codes=["loan_status", *_LOOKUPS])
+    split = F.coalesce(F.when(label.isNotNull(), time_split(first_test_day)), F.lit(SCORE))
+    loans = book.loans_with(*_TABLES, codes=["loan_status", *_LOOKUPS])
     loans = loans.select("loan_id", split.alias("split"), label.alias("label"), *features.columns())
-    loans = materialize(loans, "features", "split")
+    loans = materialize(loans, "loans")
 
     def estimator_for(size: int) -> LogisticRegression:
         return LogisticRegression(family="binomial", regParam=0.7 / math.sqrt(size), elasticNetParam=1.0, tol=1e-5)
 
-    model = scorecard.fit(loans.where(F.col("split") == TRAIN), features, estimator_for)
-    if model is None:
-        return loans.select("loan_id", "split", "label", F.lit(_CHANCE_WITHOUT_HISTORY).alias("probability"))
-    scored = scorecard.save_and_reload(model, model_dir).transform(loans)
-    probability = vector_to_array("probability")[1].alias("probability")
-    scored = materialize(scored.select("loan_id", "split", "label", probability), "scores")
-    scorecard.report_quality(book.spark, model_dir, _quality(scored.where(F.col("split") == TEST)))
+    Scorecard.fit(loans.where(F.col("split") == TRAIN), features, estimator_for).save(spark, model_dir)
+    scored = loans.select("loan_id", "split", "label", _probability(Scorecard.load(spark, model_dir)))
+    report_quality(spark, model_dir, _quality(scored.where(F.col("split") == TEST)))
     return scored
 
 
+def default_chances(book: LoanBook, model_dir: str) -> DataFrame:
+    """The ``probability`` of default of every loan of any book, by the model that ``score_defaults`` saved."""
+    loans = book.loans_with(*_TABLES, codes=_LOOKUPS).select("loan_id", *_features().columns())
+    return loans.select("loan_id", _probability(Scorecard.load(book.spark, model_dir)))
+
+
 def indebtedness_odds(book: LoanBook, ridge: float = 0.0005) -> DataFrame:
     """The factor by which one standard deviation of each measure multiplies the odds of a risky status.
 
@@ -74,13 +89,31 @@ def indebtedness_odds(book: LoanBook, ridge: float = 0.0005) -> DataFrame:
     return constant_table(book.spark, rows, "term string, odds_ratio double, loans bigint")
 
 
+def _features() -> Features:
+    return Features({**applicant_measures(), "int_rate": F.nullif("int_rate", F.lit(0))}, _LOOKUPS)
+
+
+def _probability(card: Scorecard) -> Column:
+    return (1 / (1 + F.exp(-card.score()))).alias("probability")
+
+
 def _quality(tested: DataFrame) -> dict[str, float | None]:
-    quality = tested.agg(
+    """Loans are counted per small step of probability, so the window's rows do not grow with the book."""
+    probability, lost, loans = F.col("probability"), F.col("lost"), F.col("loans")
+    steps = tested.groupBy(F.floor(probability * _PROBABILITY_STEPS).alias("step")).agg(
         F.count("*").alias("loans"),
-        F.avg("label").alias("default_rate"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg(F.pow(F.col("probability") - F.col("label"), 2)).alias("brier_score"),
-    ).first()
-    has_both_labels = quality.loans > 0 and 0 < quality.default_rate < 1
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(tested) if has_both_labels else None
-    return {**quality.asDict(), "area_under_roc": area}
+        F.sum("label").cast("double").alias("lost"),
+        F.sum(probability).alias("expected"),
+        F.sum(F.pow(probability - F.col("label"), 2)).alias("squared_error"),
+    )
+    repaid = loans - lost
+    # A lost and a repaid loan in the same step count as half a correctly ordered pair.
+    ordered_pairs = lost * (F.sum(repaid).over(Window.orderBy("step")) - repaid / 2)
+    quality = steps.withColumn("ordered_pairs", ordered_pairs).agg(
+        total(loans).alias("loans"),
+        ratio(F.sum(lost), F.sum(loans)).alias("default_rate"),
+        ratio(F.sum("expected"), F.sum(loans)).alias("mean_probability"),
+        ratio(F.sum("squared_error"), F.sum(loans)).alias("brier_score"),
+        ratio(F.sum("ordered_pairs"), F.sum(lost) * F.sum(repaid)).alias("area_under_roc"),
+    )
+    return quality.first().asDict()

@@ -12,13 +12,18 @@ from creditloom.functions.dates import months_apart, real_date
 from creditloom.functions.numbers import clamp, or_zero, ratio
 from creditloom.functions.text import folded
 from creditloom.operators.merge import join_nulls_equal
-from creditloom.operators.skew import broadcast_if_small
+from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.portfolio.losses import net_recovery, unpaid_principal
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
+from creditloom.sources.schema import code_column, id_column
 
 BAND_MONTHS = 6
 BANDS = 14
+_LAST_BAND_START = (BANDS - 1) * BAND_MONTHS
+
+# The codes that a forecast shows, under the allocation model's names.
+_SHOWN_LOOKUPS = {"grade": "segment", "purpose": "purpose", "state": "region", "loan_status": "loan_status"}
 
 # A grade's own experience is blended with the whole book's, which weighs as much as this.
 _PRIOR_LOAN_MONTHS = 500
@@ -75,36 +80,76 @@ def forecast_losses(book: LoanBook, loss_model: DataFrame, roll_chances: DataFra
 
     ``roll_chances`` has a ``chargeoff_chance`` per ``grade_code`` and ``loan_status``. A loan in default
     counts as lost now. The others pay on schedule until they default; without terms the balance stays.
+    A loan's months are added up in the task that makes them, so they are never shuffled.
     """
-    tables = ("loan_terms", "payment_status_snapshot", "application", "application_address")
-    loans = book.loans_with(*tables, codes=["loan_status", "grade", "purpose", "state"])
-    loans = book.catalog.attach(loans, "loan_status", is_closed=folded("code").isin(FULLY_PAID.lower(), CHARGED_OFF.lower()))
-    loans = loans.where((F.col("out_prncp") > 0) & ~F.coalesce("is_closed", F.lit(False)))
-    rolls = roll_chances.select("grade_code", F.col("loan_status").alias("loan_status_code"), "chargeoff_chance")
-    for learned, keys in [(loss_model, ["grade_code"]), (rolls, ["grade_code", "loan_status_code"])]:
+    by_grade = loss_model.select("grade_code", "loss_given_default", _survival(months).alias("survival"))
+    by_status = roll_chances.select("grade_code", F.col("loan_status").alias("loan_status_code"), "chargeoff_chance")
+    loans = _open_loans(book)
+    for learned, keys in [(by_grade, ["grade_code"]), (by_status, ["grade_code", "loan_status_code"])]:
         loans = join_nulls_equal(loans, broadcast_if_small(materialize(learned, "loss-model")), keys, "left")
 
-    at_once = F.when(is_lost(), 1.0).when(has_status(*DELINQUENT_STATUSES), F.col("chargeoff_chance"))
-    loans = loans.withColumns(
-        {
-            "age": or_zero(_age()),
-            "balance": F.col("out_prncp").cast("double"),
-            "monthly_rate": or_zero(F.col("int_rate").cast("double")) / 1200,
-            "payment": or_zero(F.col("installment").cast("double")),
-            "at_once": or_zero(at_once),
-            "loss_given_default": F.coalesce("loss_given_default", F.lit(1.0)),
-        }
+    at_once = or_zero(F.when(is_lost(), 1.0).when(has_status(*DELINQUENT_STATUSES), F.col("chargeoff_chance")))
+    severity = F.coalesce("loss_given_default", F.lit(1.0))
+    carried = ["out_prncp", "at_once", "loss_given_default", *map(id_column, _SHOWN_LOOKUPS)]
+    defaults = (1 - F.col("at_once")) * F.col("default_chance")
+    outlook = (
+        _coming_months(loans.withColumns({"at_once": at_once, "loss_given_default": severity}), months)
+        .groupBy("loan_id", *carried)
+        .agg(F.sum(defaults).alias("later"), F.sum(defaults * F.col("balance")).alias("defaulted_later"))
     )
-    return loans.select("*", F.explode(F.array(_outlook(months))).alias("outlook")).select(
+    defaulted = F.col("at_once") * F.col("out_prncp") + F.col("defaulted_later")
+    return book.catalog.with_codes(outlook, *_SHOWN_LOOKUPS).select(
         "loan_id",
-        F.col("grade_code").alias("segment"),
-        F.col("purpose_code").alias("purpose"),
-        F.col("state_code").alias("region"),
-        F.col("loan_status_code").alias("loan_status"),
+        *(F.col(code_column(lookup)).alias(name) for lookup, name in _SHOWN_LOOKUPS.items()),
         F.col("out_prncp").alias("exposure"),
-        (1 - F.col("outlook.alive")).alias("default_chance"),
+        F.least(F.col("at_once") + F.col("later"), F.lit(1.0)).alias("default_chance"),
         "loss_given_default",
-        (F.col("outlook.defaulted_balance") * F.col("loss_given_default")).alias("expected_loss"),
+        (defaulted * F.col("loss_given_default")).alias("expected_loss"),
+    )
+
+
+def _open_loans(book: LoanBook) -> DataFrame:
+    tables = ("loan_terms", "payment_status_snapshot", "application", "application_address")
+    is_closed = folded("code").isin(FULLY_PAID.lower(), CHARGED_OFF.lower())
+    loans = book.loans_with(*tables, codes=["loan_status", "grade"])
+    loans = book.catalog.attach(loans, "loan_status", is_closed=is_closed)
+    return loans.where((F.col("out_prncp") > 0) & ~F.coalesce("is_closed", F.lit(False)))
+
+
+def _survival(months: int) -> Column:
+    """The share of a grade's loans that has not defaulted before each month of age."""
+
+    def extended(shares: Column, age: Column) -> Column:
+        return F.array_append(shares, F.get(shares, age) * (1 - F.get("hazards", _band_of(age))))
+
+    ages = F.sequence(F.lit(0), F.lit(_LAST_BAND_START + months))
+    return F.aggregate(ages, F.lit([1.0]), extended)
+
+
+def _coming_months(loans: DataFrame, months: int) -> DataFrame:
+    """One row per loan and month in which it owes a ``balance``, with the ``default_chance`` of that month."""
+    owed, rate, repayment, month = map(F.col, ("owed", "rate", "repayment", "month"))
+    terms = {
+        "owed": F.col("out_prncp").cast("double"),
+        "rate": F.greatest(F.col("int_rate").cast("double") / 1200, F.lit(0.0)),
+        # The hazard no longer changes within the last band.
+        "age": F.least(or_zero(_age()), F.lit(_LAST_BAND_START)),
+    }
+    # Repayments grow by the interest that they save, so the first one bounds how long the loan runs.
+    last_month = F.least(F.try_divide(owed, repayment), F.lit(months - 1)).cast("int")
+    repayments_made = F.coalesce(F.try_divide(F.expm1(month * F.col("growth")), rate), month)
+
+    def alive_after(passed: Column | int) -> Column:
+        return F.get("survival", F.col("age") + passed)
+
+    return (
+        loans.withColumns(terms)
+        .withColumn("repayment", F.greatest(F.col("installment") - owed * rate, F.lit(0.0)))
+        .withColumn("growth", F.log1p(rate))
+        .withColumn("month", F.explode(F.sequence(F.lit(0), last_month)))
+        .withColumn("balance", owed - repayment * repayments_made)
+        .withColumn("default_chance", or_zero(ratio(alive_after(month) - alive_after(month + 1), alive_after(0))))
+        .where(F.col("balance") > 0)
     )
 
 
@@ -116,23 +161,3 @@ def _age() -> Column:
 
 def _band_of(age: Column) -> Column:
     return F.least((age / BAND_MONTHS).cast("int"), F.lit(BANDS - 1))
-
-
-def _outlook(months: int) -> Column:
-    def state(balance: Column, alive: Column, defaulted_balance: Column) -> Column:
-        return F.struct(balance.alias("balance"), alive.alias("alive"), defaulted_balance.alias("defaulted_balance"))
-
-    def repayment(balance: Column) -> Column:
-        return F.greatest(F.col("payment") - balance * F.col("monthly_rate"), F.lit(0.0))
-
-    def one_month(now: Column, month: Column) -> Column:
-        balance = now["balance"]
-        defaults = now["alive"] * or_zero(F.get("hazards", _band_of(F.col("age") + month)))
-        defaulted_balance = now["defaulted_balance"] + defaults * balance
-        following = state(balance - repayment(balance), now["alive"] - defaults, defaulted_balance)
-        return F.when(balance > 0, following).otherwise(now)
-
-    today = state(F.col("balance"), 1 - F.col("at_once"), F.col("at_once") * F.col("balance"))
-    # Repayments only grow, so the first one bounds how long the loan can still run.
-    longest = F.least(F.try_divide("balance", repayment(F.col("balance"))), F.lit(months - 1)).cast("int")
-    return F.aggregate(F.sequence(F.lit(0), longest), today, one_month)

@@ -6,12 +6,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.plans.models import scorecard
-from creditloom.plans.models.scorecard import FIRST_TEST_DAY, TEST, TRAIN, Features
+from creditloom.plans.models.features import FIRST_TEST_DAY, TEST, TRAIN, Features, applicant_measures, time_split
+from creditloom.plans.models.scorecard import Scorecard, report_quality
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
-from creditloom.sources.schema import code_column
 
+_TABLES = ("loan_terms", "application", "applicant_snapshot", "employment")
 _LOOKUPS = ("term", "purpose", "emp_length", "home_ownership")
 
 
@@ -19,30 +19,27 @@ def rate_gaps(book: LoanBook, model_dir: str, first_test_day: str = FIRST_TEST_D
     """Each priced loan's predicted rate, and by how much its own rate lies above that.
 
     Grade and installment are left out: they are set together with the rate and would give it away.
-    Without train loans there is nothing to learn, and the prediction is 0.
+    The model and its test error are saved in ``model_dir``.
     """
-    features = Features(scorecard.applicant_measures(), [code_column(lookup) for lookup in _LOOKUPS])
+    spark, features = book.spark, Features(applicant_measures(), _LOOKUPS)
     loans = (
-        book.loans_with("loan_terms", "application", "applicant_snapshot", "employment", codes=_LOOKUPS)
-        .withColumn("split", scorecard.time_split(first_test_day))
+        book.loans_with(*_TABLES, codes=_LOOKUPS)
+        .withColumn("split", time_split(first_test_day))
         .where(F.col("split").isNotNull() & (F.col("int_rate") > 0))
     )
-    loans = materialize(loans.select("loan_id", "split", "int_rate", *features.columns()), "features", "split")
+    loans = materialize(loans.select("loan_id", "split", "int_rate", *features.columns()), "loans")
 
     def estimator_for(size: int) -> LinearRegression:
         return LinearRegression(labelCol="int_rate", regParam=5 / math.sqrt(size), elasticNetParam=1.0, solver="normal")
 
-    model = scorecard.fit(loans.where(F.col("split") == TRAIN), features, estimator_for)
-    if model is None:
-        predicted = loans.withColumn("prediction", F.lit(0.0))
-    else:
-        predicted = scorecard.save_and_reload(model, model_dir).transform(loans)
-    predicted = predicted.select("loan_id", "split", "int_rate", F.col("prediction").alias("predicted_rate"))
-    priced = materialize(predicted, "scores").withColumn("rate_gap", F.col("int_rate") - F.col("predicted_rate"))
+    Scorecard.fit(loans.where(F.col("split") == TRAIN), features, estimator_for).save(spark, model_dir)
+    usual_rate = Scorecard.load(spark, model_dir).score()
+    predicted = loans.select("loan_id", "split", "int_rate", usual_rate.alias("predicted_rate"))
+    priced = predicted.withColumn("rate_gap", F.col("int_rate") - F.col("predicted_rate"))
     quality = priced.where(F.col("split") == TEST).agg(
         F.count("*").alias("loans"),
         F.avg("rate_gap").alias("mean_error"),
         F.sqrt(F.avg(F.pow("rate_gap", 2))).alias("root_mean_squared_error"),
     )
-    scorecard.report_quality(book.spark, model_dir, quality.first().asDict())
+    report_quality(spark, model_dir, quality.first().asDict())
     return priced

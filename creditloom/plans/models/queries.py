@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.plans.history.monthly import chargeoff_chances
-from creditloom.plans.history.versions import later_source
+from creditloom.plans.history.versions import UpdatedBook
 from creditloom.plans.models import default_risk, expected_loss, pricing
 from creditloom.plans.models.segments import Segmentation
 from creditloom.runtime.scratch import Scratch
@@ -35,5 +35,5 @@ def applicant_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def expected_loss_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five-year expected loss of each loan that is open once all updates are applied."""
-    book = later_source(LoanBook.open(spark, source_dir))
+    book = UpdatedBook(LoanBook.open(spark, source_dir))
     return expected_loss.forecast_losses(book, expected_loss.learn_loss_model(book), chargeoff_chances(book, [12]))

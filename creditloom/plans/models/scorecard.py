@@ -1,99 +1,122 @@
-"""What the supervised models share: preparing features, fitting on older loans, saving and scoring."""
+"""Linear scorecards: a base, a weight per measure and points per code.
+
+MLlib fits the weights. The card is saved as a small JSON file that a risk officer can read, and it
+scores loans as a plain column expression.
+"""
 
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml import Estimator
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import real_date
-from creditloom.plans.models.scaling import Scaling
+from creditloom.functions.numbers import or_zero
+from creditloom.plans.models.features import Features
 from creditloom.runtime.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-TRAIN, TEST, SCORE = "train", "test", "score"
-FIRST_TEST_DAY = "2017-01-01"
-
 _KEPT_DEVIATIONS = 4
-_NO_TOKEN = "none"
-
-
-def time_split(first_test_day: str) -> Column:
-    """Train on earlier decisions and test on later ones, as a model in use would be; null without a date."""
-    decided = real_date("decision_date")
-    return F.when(decided < F.lit(first_test_day).cast("date"), TRAIN).when(decided.isNotNull(), TEST)
-
-
-def applicant_measures() -> dict[str, Column]:
-    """What the lender knew of amounts, income and credit history when it decided."""
-    counts = "inq_last_6mths delinq_2yrs mths_since_last_delinq mths_since_recent_inq pub_rec total_acc open_acc"
-    income = F.when(F.col("annual_inc") > 0, F.col("annual_inc").cast("double"))
-    return {
-        "log_amount": F.log("requested_amount"),
-        "log_income": F.log(income),
-        "amount_to_income": F.col("requested_amount") / income,
-        "dti": F.when(F.col("dti").between(0, 100), F.col("dti")),
-        "revol_util": F.col("revol_util"),
-        "log_revol_bal": F.log1p("revol_bal"),
-        **{name: F.col(name) for name in counts.split()},
-    }
+# MLlib gives an infinite intercept if all train loans have one label, and JSON has no infinity.
+_LARGEST_BASE = 1e9
+_NO_CODE = ""
 
 
 @dataclass(frozen=True)
-class Features:
-    """A model's numeric inputs by name, and its code columns."""
-
-    numbers: Mapping[str, Column]
-    categories: Sequence[str]
+class Measure:
+    """How a number counts: a missing one as ``fill``, an outlier as ``low`` or ``high``, times ``weight``."""
 
-    def columns(self) -> list[Column]:
-        """The numbers as doubles, and all codes as one array of ``column=code`` tokens."""
-        tokens = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in self.categories)))
-        return [*(value.cast("double").alias(f"x_{name}") for name, value in self.numbers.items()), tokens.alias("tokens")]
+    fill: float
+    low: float
+    high: float
+    weight: float = 0.0
 
+    @classmethod
+    def around(cls, mean: float | None, deviation: float | None) -> "Measure":
+        mean, reach = mean or 0.0, _KEPT_DEVIATIONS * (deviation or 0.0)
+        return cls(mean, mean - reach, mean + reach)
 
-def fit(train: DataFrame, features: Features, estimator_for: Callable[[int], Estimator]) -> PipelineModel | None:
-    """Fit preparation and estimator on the train rows alone; None if there are none.
+    def prepared(self, column: str) -> Column:
+        return F.expr(f"least(greatest(coalesce({column}, {self.fill!r}D), {self.low!r}D), {self.high!r}D)")
 
-    Numbers are filled with their mean and clipped a few deviations around it. The codes, which the
-    catalog bounds, become indicators; codes that first appear later are ignored.
-    """
-    size = train.count()
-    if not size:
-        return None
-    numbers = [f"x_{name}" for name in features.numbers]
-    scaling = Scaling.fit(train, numbers, F.stddev_pop)
-    filled = ", ".join(map(_filled, numbers, scaling.means, scaling.spreads))
-    tokens = train.select(F.explode("tokens").alias("token")).distinct().agg(F.collect_list("token")).first()[0]
-    preparation = [
-        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(sorted(tokens) or [_NO_TOKEN], "tokens", "indicators", binary=True),
-        VectorAssembler(inputCols=[*(f"filled_{name}" for name in numbers), "indicators"], outputCol="features"),
-    ]
-    return PipelineModel([*preparation, estimator_for(size).fit(PipelineModel(preparation).transform(train))])
 
-
-def save_and_reload(model: PipelineModel, model_dir: str) -> PipelineModel:
-    """Save into a new folder and return the saved copy, so that what is tested is what will be used."""
-    model.save(f"{model_dir}/model")
-    return load(model_dir)
-
-
-def load(model_dir: str) -> PipelineModel:
-    return PipelineModel.load(f"{model_dir}/model")
+@dataclass(frozen=True)
+class Scorecard:
+    """``measures`` and ``points`` are by column. A code that the card does not list gives no points."""
+
+    base: float = 0.0
+    measures: Mapping[str, Measure] = field(default_factory=dict)
+    points: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Features, estimator_for: Callable[[int], Estimator]) -> "Scorecard":
+        """Learn preparation and weights from the train rows alone. Without any, every score is 0.
+
+        ``estimator_for`` gives a linear MLlib estimator for the number of train rows.
+        """
+        size, means, deviations, codes = train.agg(
+            F.count("*"),
+            F.array(*map(F.avg, features.number_columns)),
+            F.array(*map(F.stddev_pop, features.number_columns)),
+            # The catalog bounds these sets.
+            F.array(*(F.sort_array(F.collect_set(column)) for column in features.code_columns)),
+        ).first()
+        if not size:
+            return cls()
+        measures = dict(zip(features.number_columns, map(Measure.around, means, deviations), strict=True))
+        seen = [(column, code) for column, found in zip(features.code_columns, codes, strict=True) for code in found]
+        model = estimator_for(size).fit(_with_vectors(train, measures, seen))
+
+        weights = dict(zip([*measures, *seen], model.coefficients.toArray().tolist(), strict=True))
+        points: dict[str, dict[str, float]] = {}
+        for column, code in filter(weights.get, seen):
+            points.setdefault(column, {})[code] = weights[column, code]
+        return cls(
+            max(-_LARGEST_BASE, min(model.intercept, _LARGEST_BASE)),
+            {name: replace(measure, weight=weights[name]) for name, measure in measures.items() if weights[name]},
+            points,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "Scorecard":
+        saved = json.loads(FileSystem(spark, model_dir).read_text(f"{model_dir}/scorecard.json"))
+        measures = {name: Measure(**entry) for name, entry in saved["measures"].items()}
+        return cls(saved["base"], measures, saved["points"])
+
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        _write_json(spark, f"{model_dir}/scorecard.json", asdict(self))
+
+    def score(self) -> Column:
+        """The score of rows that have the feature columns."""
+        terms = [measure.weight * measure.prepared(name) for name, measure in self.measures.items()]
+        for column, points in self.points.items():
+            by_code = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
+            terms.append(or_zero(F.try_element_at(by_code, column)))
+        return sum(terms, F.lit(self.base))
 
 
 def report_quality(spark: SparkSession, model_dir: str, quality: Mapping[str, float | None]) -> None:
     """Log the test figures and keep them beside the model as ``quality.json``."""
     log.info("test quality of %s: %s", model_dir, quality)
-    FileSystem(spark, model_dir).write_text(f"{model_dir}/quality.json", json.dumps(quality), replace=True)
+    _write_json(spark, f"{model_dir}/quality.json", quality)
+
+
+def _with_vectors(rows: DataFrame, measures: Mapping[str, Measure], codes: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add ``features``: the prepared measures, then a sparse indicator per pair of column and code."""
+    rows = rows.withColumns({name: measure.prepared(name) for name, measure in measures.items()})
+    inputs = list(measures)
+    if codes:
+        tokens = [F.coalesce(F.concat(F.lit(f"{column}="), column), F.lit(_NO_CODE)) for column in dict(codes)]
+        vocabulary = [f"{column}={code}" for column, code in codes]
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators")
+        rows = encoder.transform(rows.withColumn("tokens", F.array(*tokens)))
+        inputs.append("indicators")
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
 
-def _filled(name: str, mean: float | None, spread: float | None) -> str:
-    mean, reach = mean or 0.0, _KEPT_DEVIATIONS * (spread or 0.0)
-    return f"least(greatest(coalesce({name}, {mean!r}D), {mean - reach!r}D), {mean + reach!r}D) AS filled_{name}"
+def _write_json(spark: SparkSession, file: str, content: Mapping) -> None:
+    FileSystem(spark, file).write_text(file, json.dumps(content, indent=2, ensure_ascii=False), replace=True)

@@ -60,11 +60,10 @@ class Segmentation:
     def assign(self, snapshots: DataFrame) -> DataFrame:
         """Each usable applicant's ``segment`` and ``distance`` from its mean; also for new applicants."""
         points = _measured(snapshots).select("application_id", *self.scaling.standardized())
-        offsets = [
-            F.col(name) - F.get(F.lit([mean[axis] for mean in self.means]), "segment") for axis, name in enumerate(MEASURES)
-        ]
-        distance = F.sqrt(sum(offset * offset for offset in offsets))
-        return points.withColumn("segment", _nearest(self.centres)).select("application_id", "segment", distance.alias("distance"))
+        own_mean = [F.get(F.lit(list(along_axis)), "segment") for along_axis in zip(*self.means, strict=True)]
+        offsets = [F.col(name) - mean for name, mean in zip(MEASURES, own_mean, strict=True)]
+        distance = F.sqrt(sum(offset * offset for offset in offsets)).alias("distance")
+        return points.withColumn("segment", _nearest(self.centres)).select("application_id", "segment", distance)
 
 
 def _measured(snapshots: DataFrame) -> DataFrame:
@@ -87,7 +86,11 @@ def _regroup(points: DataFrame, centres: Points, former: Points) -> tuple[Points
     groups = (
         points.withColumns({"segment": _nearest(centres), "former": _nearest(former)})
         .groupBy("segment")
-        .agg(F.array(*map(F.avg, MEASURES)).alias("mean"), F.count("*").alias("size"), F.count_if(F.expr("segment != former")).alias("moved"))
+        .agg(
+            F.array(*map(F.avg, MEASURES)).alias("mean"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("segment") != F.col("former")).alias("moved"),
+        )
         .collect()
     )
     means = {group.segment: group.mean for group in groups}

@@ -16,7 +16,8 @@ PRICED_LOANS = f"""
 PRICING_INPUTS = f"SELECT loan_id, COLUMNS(['int_rate', 'dti', 'revol_util', 'inq_last_6mths'])::DOUBLE FROM {LOANS}"
 
 INDEBTED_LOANS = f"""
-    SELECT coalesce(status IN {RISKY}, false)::INT AS risky, COLUMNS(['dti', 'open_acc', 'revol_bal', 'revol_util'])::DOUBLE
+    SELECT coalesce(status IN {RISKY}, false)::INT AS risky,
+           COLUMNS(['dti', 'open_acc', 'revol_bal', 'revol_util'])::DOUBLE
     FROM {LOANS} WHERE dti >= 0 AND dti < 100 AND COLUMNS(['open_acc', 'revol_bal', 'revol_util']) IS NOT NULL
 """
 

@@ -46,8 +46,8 @@ def prior_applications(book: LoanBook, days: int = 365) -> DataFrame:
 
     The window runs over daily totals, so no borrower has more rows in it than the calendar has days.
     """
-    dated = book["application"].select("application_id", "borrower_id", F.unix_date(real_date("application_date")).alias("day"))
-    dated = dated.where(F.col("day").isNotNull())
+    day = F.unix_date(real_date("application_date")).alias("day")
+    dated = book["application"].select("application_id", "borrower_id", day).where(F.col("day").isNotNull())
     by_day = Window.partitionBy("borrower_id").orderBy("day")
     recent = by_day.rangeBetween(-days, -1)
     history = (
@@ -108,7 +108,9 @@ def linked_groups(book: LoanBook, edges_per_task: int = EDGES_PER_TASK) -> DataF
     members = members.select("application_id", F.coalesce("component", "borrower_id").alias("component"))
     members = materialize(members.join(_funded_per_application(book), "application_id", "left"), "members")
     groups = members.groupBy("component").agg(
-        F.min("application_id").alias("group_id"), F.count("*").alias("group_size"), total("funded").alias("group_funded")
+        F.min("application_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        total("funded").alias("group_funded"),
     )
     return join_parents(members, [groups], ["component"], spread_by="application_id").drop("component", "funded")
 

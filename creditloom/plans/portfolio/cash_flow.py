@@ -5,11 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.credit import CURRENT, has_status, implied_monthly_rate, term_months
+from creditloom.functions.credit import CURRENT, has_status, term_months
+from creditloom.functions.evaluation import computed_once
 from creditloom.functions.numbers import MONEY
 from creditloom.sources.book import LoanBook
 
 _AMOUNTS = ("interest", "principal", "closing_balance")
+_NEWTON_STEPS = 4
 
 
 def payment_schedule(book: LoanBook, months: int = 120) -> DataFrame:
@@ -32,11 +34,37 @@ def payment_schedule(book: LoanBook, months: int = 120) -> DataFrame:
 
 def implied_rates(book: LoanBook) -> DataFrame:
     """The yearly rate that each loan's amount, term and installment imply, beside the recorded one."""
-    amount, installment, months = F.col("funded_amount"), F.col("installment"), F.col("term_months")
     loans = book.catalog.attach(book.loans_with("loan_terms"), "term", term_months=term_months(F.col("code")))
-    return loans.where((amount > 0) & (installment > 0) & (months > 0)).select(
-        "loan_id", months, "int_rate", (1200 * implied_monthly_rate(amount, installment, months)).alias("implied_rate")
-    )
+    solvable = loans.where((F.col("funded_amount") > 0) & (F.col("installment") > 0) & (F.col("term_months") > 0))
+    yearly_percent = (1200 * F.col("monthly_rate")).alias("implied_rate")
+    return with_monthly_rate(solvable).select("loan_id", "term_months", "int_rate", yearly_percent)
+
+
+def with_monthly_rate(loans: DataFrame) -> DataFrame:
+    """Add the positive ``monthly_rate`` at which ``term_months`` installments repay ``funded_amount``, or null.
+
+    The installment per dollar, ``i / (1 - (1 + i)^-n)``, is convex in ``i`` with a slope between
+    1/2 and 1. Its tangent at zero and its asymptote both give a start to the right of the root, from
+    where Newton's method descends to full precision in a few steps. Each step is a projection.
+    """
+    amount, installment, months = F.col("funded_amount"), F.col("installment"), F.col("term_months")
+    interest = (installment * months - amount).cast("double")
+    starts = {
+        "_per_dollar": F.try_divide(installment.cast("double"), amount),
+        "_on_tangent": F.try_divide(2 * interest, amount.cast("double") * (months + 1)),
+    }
+    per_dollar, on_tangent, rate, repaid = map(F.col, (*starts, "_rate", "_repaid"))
+    repaid_share = -F.expm1(-months * F.log1p(rate))
+    slope = 1 - rate * months * (1 - repaid) / ((1 + rate) * repaid)
+    improved = rate - F.try_divide(rate - per_dollar * repaid, slope)
+
+    solving = loans.withColumns(starts).withColumn("_rate", F.when(on_tangent > 0, F.least(on_tangent, per_dollar)))
+    for _ in range(_NEWTON_STEPS):
+        solving = solving.withColumn("_repaid", repaid_share).withColumn("_rate", improved)
+    # Very close to zero, two terms of the power series are more accurate than the subtraction in a Newton step.
+    by_series = on_tangent * (1 - on_tangent * (months - 1) / 6)
+    solved = F.when((on_tangent > 0) & (on_tangent * months < 1e-5), by_series).otherwise(rate)
+    return solving.select(*loans.columns, computed_once(solved).alias("monthly_rate"))
 
 
 def _hundredths(column: str) -> Column:

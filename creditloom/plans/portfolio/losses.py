@@ -1,13 +1,12 @@
-"""What lost loans cost: by vintage over time, and after recoveries."""
+"""What lost loans cost: by vintage over time, after recoveries, and against what the others earned."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.credit import is_lost
+from creditloom.functions.credit import FULLY_PAID, has_status, is_lost, term_months
 from creditloom.functions.dates import months_apart, real_date
 from creditloom.functions.numbers import clamp, money_total, or_zero, ratio, total
-from creditloom.operators.merge import join_nulls_equal
-from creditloom.operators.ordered import median_of_counts
+from creditloom.operators.ordered import with_median
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
 
@@ -51,11 +50,16 @@ def vintage_curves(book: LoanBook, months: int = 60) -> DataFrame:
 def recovery_by_segment(book: LoanBook) -> DataFrame:
     """Unpaid principal, net recoveries and the exact median recovery of lost loans, per grade and purpose."""
     keys = ["grade_code", "purpose_code"]
-    lost = book.loans_with("loan_terms", "payment_status_snapshot", "application", codes=["loan_status", "grade", "purpose"])
+    tables = ("loan_terms", "payment_status_snapshot", "application")
     by_recovery = materialize(
-        lost.where(is_lost() & (unpaid_principal() > 0))
+        book.loans_with(*tables, codes=["loan_status", "grade", "purpose"])
+        .where(is_lost() & (unpaid_principal() > 0))
         .groupBy(*keys, ratio(net_recovery(), unpaid_principal()).alias("recovery"))
-        .agg(F.count("*").alias("loans"), F.sum(unpaid_principal()).alias("unpaid"), F.sum(net_recovery()).alias("net")),
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum(unpaid_principal()).alias("unpaid"),
+            F.sum(net_recovery()).alias("net"),
+        ),
         "recoveries",
     )
     totals = by_recovery.groupBy(*keys).agg(
@@ -64,5 +68,29 @@ def recovery_by_segment(book: LoanBook) -> DataFrame:
         money_total("net").alias("net_recovered"),
         ratio(F.sum("unpaid") - F.sum("net"), F.sum("unpaid")).alias("loss_given_default"),
     )
-    medians = median_of_counts(by_recovery, keys, "recovery", "loans", "median_recovery")
-    return join_nulls_equal(totals, medians, keys, "inner")
+    return with_median(materialize(totals, "recoveries"), by_recovery, keys, "recovery", "loans")
+
+
+def returns_by_grade_and_term(book: LoanBook) -> DataFrame:
+    """What repaid and lost loans brought in per dollar, beside what their installments had promised.
+
+    Both returns are over the loans' whole life and after collection costs. The gap between them is the
+    price of defaults and early repayments.
+    """
+    loans = book.loans_with("loan_terms", "payment_status_snapshot", codes=["loan_status", "grade"])
+    loans = book.catalog.attach(loans, "term", term_months=term_months(F.col("code")))
+    has_terms = (F.col("funded_amount") > 0) & (F.col("installment") > 0) & (F.col("term_months") > 0)
+    funded = F.col("funded")
+    return (
+        loans.where((is_lost() | has_status(FULLY_PAID)) & has_terms & F.col("total_pymnt").isNotNull())
+        .groupBy("grade_code", "term_months")
+        .agg(
+            F.count("*").alias("loans"),
+            F.count_if(is_lost()).alias("lost_loans"),
+            F.sum("funded_amount").alias("funded"),
+            money_total(F.col("installment") * F.col("term_months")).alias("promised"),
+            money_total(F.col("total_pymnt") - or_zero("collection_recovery_fee")).alias("received"),
+        )
+        .withColumn("promised_return", ratio(F.col("promised") - funded, funded))
+        .withColumn("realized_return", ratio(F.col("received") - funded, funded))
+    )

@@ -17,6 +17,11 @@ def chargeoff_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return losses.recovery_by_segment(LoanBook.open(spark, source_dir))
 
 
+def realized_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What finished loans earned against what they promised, by grade and term."""
+    return losses.returns_by_grade_and_term(LoanBook.open(spark, source_dir))
+
+
 def hardship_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """How loans fared after payment relief, against their peers."""
     return relief.hardship_results(LoanBook.open(spark, source_dir))
@@ -80,7 +85,8 @@ def approx_loan_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct borrowers by state and year, estimated from stored sketches."""
     sketches = statistics.borrower_sketches(LoanBook.open(spark, source_dir))
-    return statistics.distinct_borrowers(TableStore.in_scratch(spark, "sketches").publish("borrower_sketches", sketches))
+    stored = TableStore.in_scratch(spark, "sketches").publish("borrower_sketches", sketches)
+    return statistics.distinct_borrowers(stored)
 
 
 def frequent_emp_titles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ def hardship_results(book: LoanBook) -> DataFrame:
     loans = book.loans_with("hardship_case", codes=["loan_status", "grade", "hardship_type", "hardship_status"])
     peers = F.max(F.when(F.isnull("had_relief"), F.col("chargeoff_rate"))).over(Window.partitionBy("grade_code"))
     return (
-        loans.groupBy("grade_code", "hardship_type_code", "hardship_status_code", has_row("hardship_case").alias("had_relief"))
+        loans.withColumn("had_relief", has_row("hardship_case"))
+        .groupBy("grade_code", "hardship_type_code", "hardship_status_code", "had_relief")
         .agg(
             F.count("*").alias("cases"),
             money_total("hardship_amount").alias("relief_amount"),

@@ -27,6 +27,17 @@ CHARGEOFF_RECOVERY = f"""
     ) GROUP BY 1, 2
 """
 
+REALIZED_RETURNS = f"""
+    SELECT grade_code, months AS term_months, count(*) AS loans, {count_where(f"status IN {LOST}")} AS lost_loans,
+           {total("funded_amount")} AS funded, {money("installment * months")} AS promised,
+           {money("total_pymnt")} - {money("collection_recovery_fee")} AS received,
+           promised::DOUBLE / funded - 1 AS promised_return, received::DOUBLE / funded - 1 AS realized_return
+    FROM (SELECT *, {term_months("o")} AS months FROM {LOANS} o)
+    WHERE (status IN {LOST} OR status = 'Fully Paid') AND funded_amount > 0 AND installment > 0 AND months > 0
+        AND total_pymnt IS NOT NULL
+    GROUP BY 1, 2
+"""
+
 HARDSHIP_OUTCOMES = f"""
     SELECT cases.*, peer_chargeoff_rate
     FROM (
@@ -66,7 +77,9 @@ BORROWER_EXPOSURE = f"""
            count(loan_id) AS loans, {count_where(f"status IN {RISKY}")} AS risky_loans,
            {total("funded_amount")} AS funded, {money("out_prncp")} AS outstanding,
            rank() OVER (ORDER BY outstanding DESC) AS exposure_rank
-    FROM (SELECT *, {code("state", "d")} AS state FROM application LEFT JOIN application_address d USING (application_id)) a
+    FROM (
+        SELECT *, {code("state", "d")} AS state FROM application LEFT JOIN application_address d USING (application_id)
+    ) a
     LEFT JOIN {LOANS} o ON o.application_id = a.application_id GROUP BY 1
 """
 
@@ -93,7 +106,8 @@ CAPACITY_DECILES = f"""
 RISK_FACTOR_CORRELATIONS = f"""
     WITH wide AS (
         SELECT loan_id, (status IN {RISKY})::INT::DOUBLE AS risky,
-               COLUMNS('^(annual_inc|delinq_2yrs|dti|funded_amount|inq_last_6mths|int_rate|open_acc|pub_rec|revol_.*)$')::DOUBLE
+               COLUMNS('^(annual_inc|delinq_2yrs|dti|funded_amount|inq_last_6mths)$')::DOUBLE,
+               COLUMNS('^(int_rate|open_acc|pub_rec|revol_bal|revol_util)$')::DOUBLE
         FROM {LOANS} UNION ALL BY NAME SELECT NULL::BIGINT AS loan_id
     ), long AS (FROM wide UNPIVOT INCLUDE NULLS (x FOR variable IN (COLUMNS(* EXCLUDE (loan_id)))))
     SELECT a.variable AS variable_a, b.variable AS variable_b, count(a.x + b.x) AS observations,
@@ -140,13 +154,15 @@ SCHEDULED_CASH_FLOW = f"""
 
 LOAN_IMPLIED_RATE = f"""
     WITH RECURSIVE loans AS MATERIALIZED (
-        SELECT * FROM (SELECT loan_id, {term_months("o")} AS term_months, int_rate, funded_amount, installment FROM {LOANS} o)
+        FROM (SELECT loan_id, {term_months("o")} AS term_months, int_rate, funded_amount, installment FROM {LOANS} o)
         WHERE term_months > 0 AND funded_amount > 0 AND installment > 0
     ), bisection AS (
-        SELECT loan_id, term_months AS n, funded_amount / installment::DOUBLE AS worth, 0::DOUBLE AS x, 32::DOUBLE AS step
+        SELECT loan_id, term_months AS n, funded_amount / installment::DOUBLE AS worth,
+               0::DOUBLE AS x, 32::DOUBLE AS step
         FROM loans WHERE term_months * installment::DECIMAL(20, 2) > funded_amount
         UNION ALL
-        SELECT loan_id, n, worth, x + if(list_sum([(1 + exp(x)) ** -k FOR k IN range(1, n + 1)]) > worth, step, -step), step / 2
+        SELECT loan_id, n, worth,
+               x + if(list_sum([(1 + exp(x)) ** -k FOR k IN range(1, n + 1)]) > worth, step, -step), step / 2
         FROM bisection WHERE step > 1e-12
     )
     SELECT loan_id, term_months, int_rate, 1200 * exp(x) AS implied_rate

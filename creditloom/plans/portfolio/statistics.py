@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.credit import is_risky
 from creditloom.functions.dates import real_date
-from creditloom.functions.numbers import total
+from creditloom.functions.numbers import or_zero, total
 from creditloom.functions.text import folded
 from creditloom.sources.book import LoanBook
+from creditloom.sources.constants import constant_table
 from creditloom.sources.schema import code_column
 
 RISK_FACTORS = (
@@ -33,26 +34,22 @@ PERCENTILES = (1, 25, 50, 75, 95, 99)
 def correlations(book: LoanBook, factors: Sequence[str] = RISK_FACTORS) -> DataFrame:
     """Pearson's coefficient for each two of the factors and ``risky``, over the loans that have both."""
     names = sorted([*factors, "risky"])
-    firsts, seconds = (F.lit(list(side)) for side in zip(*combinations(range(len(names)), 2), strict=True))
+    pairs = list(combinations(range(len(names)), 2))
     loans = book.loans_with("loan_terms", "applicant_snapshot", codes=["loan_status"]).withColumn("risky", is_risky())
     values = F.array(*(F.col(name).cast("double") for name in names))
-    x, y = F.get("values", F.get(firsts, "pair")), F.get("values", F.get(seconds, "pair"))
+    x, y = (F.get("values", F.get(F.lit(list(side)), "pair")) for side in zip(*pairs, strict=True))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     measured = (
         loans.select(values.alias("values"))
-        .select("values", F.explode(F.sequence(F.lit(0), F.size(firsts) - 1)).alias("pair"))
+        .select("values", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))
         .select("pair", x.alias("x"), y.alias("y"))
         .dropna()
         .groupBy("pair")
         .agg(F.count("*").alias("observations"), coefficient.alias("correlation"))
     )
-    every_pair = book.spark.range(0, len(names) * (len(names) - 1) // 2, numPartitions=1).select(F.col("id").cast("int").alias("pair"))
-    return every_pair.join(measured, "pair", "left").select(
-        F.get(F.lit(names), F.get(firsts, "pair")).alias("variable_a"),
-        F.get(F.lit(names), F.get(seconds, "pair")).alias("variable_b"),
-        F.coalesce("observations", F.lit(0)).alias("observations"),
-        "correlation",
-    )
+    named = [(pair, names[first], names[second]) for pair, (first, second) in enumerate(pairs)]
+    every_pair = constant_table(book.spark, named, "pair int, variable_a string, variable_b string")
+    return every_pair.join(measured, "pair", "left").withColumn("observations", or_zero("observations")).drop("pair")
 
 
 def mix_drift(book: LoanBook) -> DataFrame:
@@ -73,7 +70,10 @@ def mix_drift(book: LoanBook) -> DataFrame:
     side_by_side = (
         counts.withColumn("year", F.explode(F.array("seen_in", F.col("seen_in") + 1)))
         .groupBy("attribute", "year", "category")
-        .agg(total(F.when(is_this_year, F.col("count"))).alias("now"), total(F.when(~is_this_year, F.col("count"))).alias("before"))
+        .agg(
+            total(F.when(is_this_year, F.col("count"))).alias("now"),
+            total(F.when(~is_this_year, F.col("count"))).alias("before"),
+        )
     )
 
     def smoothed_share(column: str) -> Column:

@@ -69,5 +69,9 @@ def deletable_codes(book: LoanBook) -> DataFrame:
         .agg(F.sum("row_count").alias("uses"))
     )
     return book.catalog.rows.join(uses, ["lookup_name", "code_id"], "left").select(
-        "lookup_name", "code_id", "code", or_zero("uses").alias("referencing_rows"), F.isnull("uses").alias("may_delete")
+        "lookup_name",
+        "code_id",
+        "code",
+        or_zero("uses").alias("referencing_rows"),
+        F.isnull("uses").alias("may_delete"),
     )

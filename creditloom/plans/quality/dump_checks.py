@@ -7,22 +7,22 @@ from creditloom.functions.numbers import or_zero
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import materialize
 from creditloom.sources import dumps
+from creditloom.sources.column_rules import fits, rules_of_row
 from creditloom.sources.constants import constant_table
-from creditloom.sources.schema import SOURCE_TABLES
+from creditloom.sources.schema import SOURCE_TABLES, Layout
 
 
-def primary_key_problems(files: DataFrame) -> DataFrame:
+def primary_key_problems(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
     """Keys that several complete tuples hold, and per table the tuples without a usable key.
 
     ``variants`` is 1 for plain repeats and more for conflicting rows; tuples are compared by their
     SHA-256 digests. Most keys occur once, so the keys alone are counted first, and only the tuples of
     suspect keys go through the costlier distinct counts.
     """
-    first = F.get("fields", 0)
-    key = F.when(dumps.fits(first, F.get(dumps.column_rules(), 0)), first.try_cast("bigint")).alias("key_value")
-    digest = F.unhex(F.sha2(F.to_json("fields"), 256)).alias("digest")
-    tuples = materialize(dumps.complete_tuples(files).select("source_table", key, "file_name", digest), "tuples")
     keys = ["source_table", "key_value"]
+    digest = F.unhex(F.sha2(F.to_json("raw_fields"), 256)).alias("digest")
+    keyed = dumps.coerced(files, layout).withColumnRenamed("key", "key_value")
+    tuples = materialize(keyed.select(*keys, "file_name", digest), "tuples")
     repeated = tuples.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
     with_repeated_key = join_parents(tuples, [repeated], keys, spread_by="file_name", how="inner")
     return (
@@ -37,18 +37,19 @@ def primary_key_problems(files: DataFrame) -> DataFrame:
     )
 
 
-def column_conformance(files: DataFrame) -> DataFrame:
+def column_conformance(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
     """Per source column: nulls, nulls where a value is required, values that do not fit, and the longest."""
     value = F.col("value")
+    is_misfit = ~F.col("is_plain") & ~fits(value, F.get("rules", "position"))
     found = (
-        dumps.complete_tuples(files)
-        .select("source_table", dumps.column_rules().alias("rules"), "fields")
-        .select("source_table", "rules", F.posexplode_outer("fields").alias("position", "value"))
+        dumps.complete_tuples(files, layout)
+        .withColumn("rules", F.when(~F.col("is_plain"), rules_of_row(layout)))
+        .select("source_table", "is_plain", "rules", F.posexplode_outer("fields").alias("position", "value"))
         .groupBy("source_table", "position")
         .agg(
             F.count("*").alias("checked"),
             F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(~dumps.fits(value, F.get("rules", "position"))).alias("misfits"),
+            F.count_if(is_misfit).alias("misfits"),
             F.max(F.length(value)).alias("max_length"),
         )
     )
@@ -56,7 +57,7 @@ def column_conformance(files: DataFrame) -> DataFrame:
         files.sparkSession,
         [
             (table.name, position, field.name, field.required)
-            for table in SOURCE_TABLES.values()
+            for table in layout.values()
             for position, field in enumerate(table.fields)
         ],
         "source_table string, position int, column_name string, required boolean",

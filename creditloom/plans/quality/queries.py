@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.plans.quality import deletes, dump_checks, source_checks
+from creditloom.plans.quality import deletes, dump_checks, plausibility, profile, source_checks
 from creditloom.sources.book import LoanBook
-from creditloom.sources.dumps import read_dumps
+from creditloom.sources.dump_files import read_dumps
 from creditloom.sources.store import TableStore
 
 
@@ -33,6 +33,16 @@ def dq_date_guards(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_checks.date_profile(LoanBook.open(spark, source_dir))
 
 
+def dq_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls, ranges and broken NOT NULL or length rules of every column of the typed source tables."""
+    return profile.column_profile(LoanBook.open(spark, source_dir))
+
+
+def dq_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many loans break each rule of plausibility, such as being decided before they were applied for."""
+    return plausibility.rule_summary(LoanBook.open(spark, source_dir), plausibility.house_rules())
+
+
 def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per table before and after purging the loans that the feed deletes."""
     book = LoanBook.open(spark, source_dir)

@@ -1,7 +1,7 @@
 """DuckDB statements of the data-quality jobs' results."""
 
 from creditloom.plans.ingest.sql import JUDGED_TUPLES, fitted
-from creditloom.plans.sql import CATALOG, LATEST_UPDATES, bad, count_where, fold, real, stacked
+from creditloom.plans.sql import CATALOG, LATEST_UPDATES, LOANS, LOST, bad, code, count_where, fold, real, stacked
 from creditloom.sources.schema import SOURCE_TABLES
 
 DQ_PRIMARY_KEYS = f"""
@@ -39,7 +39,11 @@ def _foreign_key(table: str, rows: str, column: str, parent_keys: str) -> str:
 DQ_FOREIGN_KEYS = stacked(
     [
         _foreign_key("loan", "loan", "application_id", "SELECT application_id FROM application"),
-        *(_foreign_key(t.name, t.name, t.key, f"SELECT {t.key} FROM {t.parent}") for t in SOURCE_TABLES.values() if t.parent),
+        *(
+            _foreign_key(name, name, table.key, f"SELECT {table.key} FROM {table.parent}")
+            for name, table in SOURCE_TABLES.items()
+            if table.parent
+        ),
         *(
             _foreign_key(table, rows, f"{lookup}_id", f"SELECT code_id FROM lookup_code WHERE lookup_name = '{lookup}'")
             for table, rows, lookup in _CODE_USES
@@ -69,6 +73,45 @@ DQ_DATE_GUARDS = stacked(
     for column in table.dates
 )
 
+DQ_SOURCE_PROFILE = stacked(
+    f"""
+    SELECT '{name}' AS source_table, '{field.name}' AS column_name, count(*) AS row_count,
+           {count_where("size IS NULL")} AS nulls,
+           {count_where(f"{field.required} AND size IS NULL OR size > {field.max_length or 'NULL'}")} AS violations,
+           min(size)::DECIMAL(38, 2) AS least, max(size)::DECIMAL(38, 2) AS greatest
+    FROM (SELECT {f"length({field.name})" if field.max_length else field.name} AS size FROM {name})
+    """
+    for name, table in SOURCE_TABLES.items()
+    for field in table.fields
+)
+
+_BREACHES = {
+    "decided_after_application": f"{real('decision_date')} < {real('application_date')}",
+    "paid_after_decision": f"{real('last_pymnt_d')} < {real('decision_date')}",
+    "next_payment_after_last": f"{real('next_pymnt_d')} < {real('last_pymnt_d')}",
+    "settled_after_decision": f"{real('settlement_date')} < {real('decision_date')}",
+    "hardship_ends_after_start": f"{real('hardship_end_date')} < {real('hardship_start_date')}",
+    "sub_grade_within_grade": f"{code('sub_grade', 'o', 'grade_id')} <> o.grade_id",
+    "funded_within_request": "funded_amount > requested_amount",
+    "investors_within_funded": "funded_amount_inv > funded_amount",
+    "principal_within_funded": "total_rec_prncp + out_prncp > funded_amount",
+    "last_payment_not_negative": "last_pymnt_amnt < 0",
+    "repaid_loan_owes_nothing": "if(status = 'Fully Paid', out_prncp <> 0, NULL)",
+    "recovered_only_after_loss": f"if(recoveries > 0, status NOT IN {LOST}, NULL)",
+}
+
+DQ_BUSINESS_RULES = stacked(
+    f"""
+    SELECT '{rule}' AS rule, count(is_broken) AS checked, {count_where("is_broken")} AS violations,
+           min(loan_id) FILTER (is_broken) AS first_loan_id
+    FROM (
+        SELECT loan_id, {breach} AS is_broken
+        FROM {LOANS} o LEFT JOIN settlement_case USING (loan_id) LEFT JOIN hardship_case USING (loan_id)
+    )
+    """
+    for rule, breach in _BREACHES.items()
+)
+
 CASCADE_DELETE = f"""
     WITH purged_loan_id AS (
         SELECT loan_id AS id FROM loan WHERE loan_id IN (SELECT loan_id FROM {LATEST_UPDATES} WHERE is_deleted)
@@ -78,7 +121,8 @@ CASCADE_DELETE = f"""
     )
 """ + stacked(
     f"""
-    SELECT '{name}' AS source_table, count(*) AS rows_before, count(id) AS rows_deleted, count(*) - count(id) AS rows_after
+    SELECT '{name}' AS source_table, count(*) AS rows_before, count(id) AS rows_deleted,
+           count(*) - count(id) AS rows_after
     FROM {name} LEFT JOIN purged_{table.key} ON id = {table.key}
     """
     for name, table in SOURCE_TABLES.items()

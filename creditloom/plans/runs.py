@@ -1,18 +1,27 @@
 """A record, kept with a job's tables, of how its last run went and which steps it finished."""
 
+import logging
+import time
 import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
 from creditloom.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 RUNNING, FAILED, SUCCEEDED = "running", "failed", "succeeded"
 
 
 def last_run(store: TableStore, job: str) -> dict | None:
     """The ``id``, ``status`` and ``error`` of the job's last run. A run that was killed is still running."""
-    return store.note(f"{job}/run")
+    return last_runs(store).get(job)
+
+
+def last_runs(store: TableStore) -> dict[str, dict]:
+    """The ``last_run`` of every job that has written to the store."""
+    return {name.removesuffix("/run"): note for name, note in store.notes.items() if name.endswith("/run")}
 
 
 class Run:
@@ -29,14 +38,17 @@ class Run:
         self._id = last["id"] if self.is_resumed else uuid.uuid4().hex
 
     def has_finished(self, step: str) -> bool:
-        return self._store.note(f"{self._job}/step/{step}") == self._id
+        return self._store.notes.get(f"{self._job}/step/{step}") == self._id
 
     def step(self, step: str, action: Callable[[], Result]) -> Result | None:
         """Run the action and return its result, or return None if this run has finished the step before."""
         if self.has_finished(step):
+            log.info("%s: %s was finished before", self._job, step)
             return None
+        started = time.monotonic()
         result = action()
         self._store.commit(notes={f"{self._job}/step/{step}": self._id})
+        log.info("%s: %s took %.1f s", self._job, step, time.monotonic() - started)
         return result
 
     def __enter__(self) -> "Run":

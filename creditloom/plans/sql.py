@@ -37,7 +37,8 @@ def utc_month(column: str) -> str:
 
 def code(lookup: str, alias: str, column: str = "code") -> str:
     """The catalog's ``column`` for the lookup id of the table with this alias."""
-    return f"(SELECT k.{column} FROM lookup_code k WHERE k.lookup_name = '{lookup}' AND k.code_id = {alias}.{lookup}_id)"
+    entry = f"k.lookup_name = '{lookup}' AND k.code_id = {alias}.{lookup}_id"
+    return f"(SELECT k.{column} FROM lookup_code k WHERE {entry})"
 
 
 def canonical(lookup: str, alias: str, among: str = "lookup_code") -> str:
@@ -63,7 +64,8 @@ def money(value: str) -> str:
 
 def half_even(numerator: str, denominator: str, digits: int) -> str:
     """A quotient of amounts with up to two decimals, rounded in whole-number arithmetic."""
-    top, bottom = f"abs(({numerator}) * {10 ** (digits + 2)})::HUGEINT", f"nullif(abs(({denominator}) * 100), 0)::HUGEINT"
+    top = f"abs(({numerator}) * {10 ** (digits + 2)})::HUGEINT"
+    bottom = f"nullif(abs(({denominator}) * 100), 0)::HUGEINT"
     up = f"(2 * ({top} % {bottom}) + {top} // {bottom} % 2 > {bottom})::INT"
     return f"(sign({numerator}) * sign({denominator}) * ({top} // {bottom} + {up}) / {10**digits})::DOUBLE"
 
@@ -72,6 +74,13 @@ def stacked(statements) -> str:
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)
 
 
+def table_size(name: str, rows: str) -> str:
+    return f"""
+        SELECT '{name}' AS table_name, count(*) AS row_count, {total("nulls")} AS null_values
+        FROM (SELECT list_sum([*COLUMNS(*)]) AS nulls FROM (SELECT (COLUMNS(*) IS NULL)::INT FROM ({rows})))
+    """
+
+
 CATALOG = f"(SELECT * FROM lookup_code WHERE lookup_name IN {LOOKUPS})"
 
 UPDATES = f"(SELECT u.*, {code('loan_status', 'u')} AS status FROM (SELECT DISTINCT * FROM loan_update) u)"

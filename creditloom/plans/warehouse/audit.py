@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import is_bad_date, is_real_date
 from creditloom.functions.numbers import money_total, total
 from creditloom.functions.text import folded
-from creditloom.operators.constraints import enforce
+from creditloom.operators.constraints import enforce, repeated_keys
 from creditloom.operators.merge import ACTION, ACTIONS, INSERTED, KEPT, UNCHANGED, UPDATED, pair_versions, union_all
 from creditloom.plans.warehouse import model
 from creditloom.plans.warehouse.dimensions import table_of_member
-from creditloom.plans.warehouse.load import CODES, LoadResult
+from creditloom.plans.warehouse.facts import fact_checks
+from creditloom.plans.warehouse.load import LoadResult
 from creditloom.plans.warehouse.model import FACTS, GUARDED_DATES, ORIGINATIONS
 from creditloom.plans.warehouse.star import Warehouse
 from creditloom.runtime.scratch import materialize
@@ -32,10 +33,27 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     return _per_table(union_all(parts))
 
 
+def key_violations(warehouse: Warehouse) -> DataFrame:
+    """Every unique, required or foreign key that the stored tables break; no rows for a sound warehouse.
+
+    Loads check what they write. This is for a warehouse that was copied, restored or edited by hand.
+    """
+    dimensions = [
+        (model.CODES, warehouse.members(*model.CODE_LOOKUPS), model.MEMBER_UNIQUE),
+        (model.CALENDAR, warehouse.calendar(), model.CALENDAR_UNIQUE),
+        (model.LOCATION, warehouse.locations(), model.LOCATION_UNIQUE),
+    ]
+    checks = [repeated_keys(rows, name, keys) for name, rows, unique in dimensions for keys in unique]
+    for fact in FACTS:
+        checks += fact_checks(warehouse.fact(fact), fact, warehouse)
+    return union_all(checks)
+
+
 def merge_summary(before: Warehouse, result: LoadResult) -> DataFrame:
     """Per table, how many rows an upsert load inserted, updated, left unchanged or merely kept."""
-    offered = _members(result.offered[CODES], result.offered[model.CALENDAR], result.offered[model.LOCATION])
-    sides = union_all([_stored_members(before).withColumn("side", F.lit(KEPT)), offered.withColumn("side", F.lit(INSERTED))])
+    offered = _members(*(result.offered[name] for name in (model.CODES, model.CALENDAR, model.LOCATION)))
+    stored = _stored_members(before)
+    sides = union_all([stored.withColumn("side", F.lit(KEPT)), offered.withColumn("side", F.lit(INSERTED))])
     action = F.when(F.count("*") > 1, UNCHANGED).otherwise(F.max("side"))
     parts = [sides.groupBy("table_name", "member").agg(action.alias(ACTION)).drop("member")]
     parts += [_amounts(result.facts[fact.name], fact, ACTION) for fact in FACTS]
@@ -89,7 +107,8 @@ def reconcile(book: LoanBook, warehouse: Warehouse) -> DataFrame:
     figures = ["source_loans", "source_funded", "fact_loans", "fact_funded", *_DROP_REASONS, "dropped_funded"]
     # The dimension keeps the spelling of its first load, which need not be the catalog's of today.
     both = union_all([in_source, in_fact]).withColumn("grade", folded("grade_code"))
-    per_grade = both.groupBy("grade").agg(F.min("grade_code").alias("grade_code"), *(total(f).alias(f) for f in figures))
+    totals = [total(figure).alias(figure) for figure in figures]
+    per_grade = both.groupBy("grade").agg(F.min("grade_code").alias("grade_code"), *totals)
     report = materialize(per_grade.drop("grade"), "reconciliation")
     enforce([_unexplained(report)])
     return report
@@ -123,7 +142,8 @@ def _bad_dates(rows: DataFrame, table: str, reason: Column) -> DataFrame:
 def _unexplained(report: DataFrame) -> DataFrame:
     explained_loans = reduce(lambda count, name: count + F.col(name), _DROP_REASONS, F.col("fact_loans"))
     explained_funded = F.col("fact_funded") + F.col("dropped_funded")
-    return report.where((F.col("source_loans") != explained_loans) | (F.col("source_funded") != explained_funded)).select(
+    differs = (F.col("source_loans") != explained_loans) | (F.col("source_funded") != explained_funded)
+    return report.where(differs).select(
         F.lit("fact_originations reconciles with its source").alias("rule"),
         F.to_json(F.struct(*report.columns)).alias("value"),
         F.abs(F.col("source_loans") - explained_loans).alias("row_count"),

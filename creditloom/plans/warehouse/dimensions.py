@@ -10,6 +10,7 @@ from creditloom.functions.dates import date_id, real_date
 from creditloom.functions.text import folded
 from creditloom.operators.constraints import enforce, repeated_keys
 from creditloom.operators.merge import first_per_key, union_all, unseen, with_surrogate_keys
+from creditloom.operators.sizing import broadcast_if_small, gather_if_small
 from creditloom.plans.warehouse import model
 from creditloom.plans.warehouse.model import dimension_table
 from creditloom.plans.warehouse.star import Warehouse
@@ -34,12 +35,14 @@ def load_codes(warehouse: Warehouse, catalog: Catalog, lookups: Sequence[str]) -
     """
     wanted = {*lookups, "grade"} if "sub_grade" in lookups else set(lookups)
     flat = [lookup for lookup in model.FLAT_LOOKUPS if lookup in wanted]
-    offered = [_add_members(warehouse, flat, _entries(catalog, *flat).withColumn("grade_key", F.lit(None).cast("int")))]
+    without_parent = _entries(catalog, *flat).withColumn("grade_key", F.lit(None).cast("int"))
+    offered = [_add_members(warehouse, flat, without_parent)]
     if "sub_grade" in wanted:
+        grades = warehouse.members("grade").select("folded_code", F.col("surrogate_key").alias("grade_key"))
         grade_keys = (
             _entries(catalog, "grade")
-            .join(warehouse.members("grade").select("folded_code", "surrogate_key"), "folded_code")
-            .select(F.col("code_id").alias("grade_id"), F.col("surrogate_key").alias("grade_key"))
+            .join(broadcast_if_small(grades), "folded_code")
+            .select(F.col("code_id").alias("grade_id"), "grade_key")
         )
         with_parent = _entries(catalog, "sub_grade").join(catalog.near(grade_keys), "grade_id")
         offered.append(_add_members(warehouse, ["sub_grade"], with_parent))
@@ -60,7 +63,7 @@ def load_locations(warehouse: Warehouse, book: LoanBook) -> DataFrame:
     stored = warehouse.locations()
     new = unseen(offered, stored, model.LOCATION_IDENTITY)
     keyed = with_surrogate_keys(new, stored, model.LOCATION_KEY, order=model.LOCATION_IDENTITY)
-    _append(warehouse, [model.LOCATION], stored, keyed, unique=[[model.LOCATION_KEY], model.LOCATION_IDENTITY])
+    _append(warehouse, [model.LOCATION], stored, keyed, model.LOCATION_UNIQUE)
     return offered
 
 
@@ -68,7 +71,7 @@ def load_calendar(warehouse: Warehouse, span: DataFrame) -> DataFrame:
     """Add the missing days around a ``date_span`` and return the offered ones."""
     offered = calendar_days(span)
     stored = warehouse.calendar()
-    _append(warehouse, [model.CALENDAR], stored, unseen(offered, stored, ["date_id"]), unique=[["date_id"]])
+    _append(warehouse, [model.CALENDAR], stored, unseen(offered, stored, ["date_id"]), model.CALENDAR_UNIQUE)
     return offered
 
 
@@ -114,11 +117,11 @@ def _entries(catalog: Catalog, *lookups: str) -> DataFrame:
 
 def _add_members(warehouse: Warehouse, lookups: Sequence[str], entries: DataFrame) -> DataFrame:
     offered = first_per_key(entries, model.MEMBER_IDENTITY, ["code_id"])
-    stored = warehouse.members(*lookups)
+    stored = gather_if_small(warehouse.members(*lookups))
     new = unseen(offered, stored, model.MEMBER_IDENTITY)
     keyed = with_surrogate_keys(new, stored, "surrogate_key", order=["code_id"], scope=["lookup_name"])
     tables = [dimension_table(lookup) for lookup in lookups]
-    _append(warehouse, tables, stored, keyed, unique=[["lookup_name", "surrogate_key"], model.MEMBER_IDENTITY])
+    _append(warehouse, tables, stored, keyed, model.MEMBER_UNIQUE)
     return offered
 
 
@@ -127,9 +130,9 @@ def _append(
 ) -> None:
     """Write the new rows of one or more tables in one job, check their keys and publish them."""
     store = warehouse.store
-    label, target = (tables[0], F.lit(tables[0])) if len(tables) == 1 else ("dim_codes", table_of_member())
+    label, target = (tables[0], F.lit(tables[0])) if len(tables) == 1 else (model.CODES, table_of_member())
     staged = store.stage_split(label, new.select(*stored.columns, target.alias("table")), "table", tables)
     if any(files.folders for files in staged.values()):
-        extended = stored.unionByName(store.open_all(staged.values(), stored.schema))
+        extended = gather_if_small(stored.unionByName(store.open_all(staged.values(), stored.schema)))
         enforce(repeated_keys(extended, label, keys) for keys in unique)
     store.commit(append=staged)

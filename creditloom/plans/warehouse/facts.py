@@ -1,6 +1,6 @@
 """Fact rows from the source tables, and the checks that they pass before they are published."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from creditloom.functions.dates import date_id, is_real_date, no_bad_date, real_
 from creditloom.functions.text import folded
 from creditloom.operators.constraints import dangling_keys, missing_values, repeated_keys
 from creditloom.operators.merge import join_nulls_equal, union_all
-from creditloom.operators.skew import broadcast_if_small
+from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.warehouse import model
 from creditloom.plans.warehouse.dimensions import table_of_member
 from creditloom.plans.warehouse.model import GUARDED_DATES, Fact, key_column
@@ -17,6 +17,7 @@ from creditloom.plans.warehouse.star import Warehouse
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
 from creditloom.sources.catalog import Catalog
+from creditloom.sources.schema import SOURCE_TABLES
 
 
 def passes_guard(table: str) -> Column:
@@ -24,13 +25,17 @@ def passes_guard(table: str) -> Column:
     return no_bad_date(*GUARDED_DATES[table])
 
 
-def decided_loans(book: LoanBook, *tables: str) -> DataFrame:
-    """The loans of the performance fact: those without a bad decision date.
+def blank_bad_sides(loans: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """A joined side row with a bad date counts as missing: all its columns turn null and the loan stays."""
+    sides = [SOURCE_TABLES[name] for name in tables if name in GUARDED_DATES and SOURCE_TABLES[name].parent]
+    verdicts = {f"_keep_{side.name}": passes_guard(side.name) for side in sides}
+    guarded = {name: F.expr(f"if(_keep_{side.name}, {name}, NULL)") for side in sides for name in side.columns[1:]}
+    return loans.withColumns(verdicts).withColumns(guarded).drop(*verdicts)
 
-    A side row with a bad date counts as missing, so all its columns are null while the loan stays.
-    """
-    guards = {name: passes_guard(name) for name in tables if name in GUARDED_DATES and name != "application"}
-    return book.extend(book["loan"].where(passes_guard("loan")), *tables, only=guards)
+
+def decided_loans(book: LoanBook, *tables: str) -> DataFrame:
+    """The loans of the performance fact, with their guarded side rows: those without a bad decision date."""
+    return blank_bad_sides(book.loans_with(*tables).where(passes_guard("loan")), tables)
 
 
 def originated_loans(book: LoanBook, *tables: str) -> DataFrame:
@@ -49,7 +54,8 @@ class KeyMap:
     def __init__(self, catalog: Catalog, warehouse: Warehouse) -> None:
         entries = catalog.rows.select("lookup_name", "code_id", folded("code").alias("folded_code"))
         members = warehouse.members(*model.CODE_LOOKUPS).select(*model.MEMBER_IDENTITY, "surrogate_key")
-        self._entries = Catalog(materialize(entries.join(members, list(model.MEMBER_IDENTITY), "left"), "keys"))
+        keyed = entries.join(broadcast_if_small(members), list(model.MEMBER_IDENTITY), "left")
+        self._entries = Catalog(materialize(keyed, "keys"))
         self._locations = warehouse.locations().select(*model.LOCATION_IDENTITY, model.LOCATION_KEY)
 
     def attach(self, loans: DataFrame, fact: Fact) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading the warehouse from a source, by full refresh or by upsert."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
@@ -19,7 +19,8 @@ from creditloom.runtime.session import run_together
 from creditloom.sources.book import LoanBook
 
 JOB = "load_warehouse"
-CODES = "dim_codes"
+
+Steps = dict[str, Callable[[], DataFrame]]
 
 
 class Mode(Enum):
@@ -60,15 +61,15 @@ def load_warehouse(
         return LoadResult(offered, _run_steps(run, warehouse, steps))
 
 
-def _run_steps(run: Run, warehouse: Warehouse, steps: dict) -> dict[str, DataFrame]:
+def _run_steps(run: Run, warehouse: Warehouse, steps: Steps) -> dict[str, DataFrame]:
     results = run_together(warehouse.spark, {name: partial(run.step, name, step) for name, step in steps.items()})
     return {name: rows for name, rows in results.items() if rows is not None}
 
 
-def _dimension_steps(book: LoanBook, warehouse: Warehouse, facts: Sequence[Fact]) -> dict:
-    steps = {}
+def _dimension_steps(book: LoanBook, warehouse: Warehouse, facts: Sequence[Fact]) -> Steps:
+    steps: Steps = {}
     if lookups := [lookup for fact in facts for lookup in fact.lookups]:
-        steps[CODES] = lambda: load_codes(warehouse, book.catalog, lookups)
+        steps[model.CODES] = lambda: load_codes(warehouse, book.catalog, lookups)
     if dates := [column for fact in facts for column in fact.source_dates]:
         steps[model.CALENDAR] = lambda: load_calendar(warehouse, date_span(book, dates))
     if any(fact.has_location for fact in facts):

@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 from creditloom.sources.schema import LOOKUPS, SOURCE_TABLES, id_column, table_holding
 
+# The name under which the code dimensions are loaded, checked and reported together.
+CODES = "dim_codes"
 CALENDAR = "dim_date"
 LOCATION = "dim_location"
 LOCATION_KEY = "location_key"
@@ -48,6 +50,7 @@ MEMBER_SCHEMA = _struct(
     added_in=T.IntegerType,
 )
 MEMBER_IDENTITY = ("lookup_name", "folded_code")
+MEMBER_UNIQUE = (("lookup_name", "surrogate_key"), MEMBER_IDENTITY)
 
 LOCATION_SCHEMA = _struct(
     location_key=T.IntegerType,
@@ -57,6 +60,7 @@ LOCATION_SCHEMA = _struct(
     folded_zip3=T.StringType,
 )
 LOCATION_IDENTITY = ("folded_state", "folded_zip3")
+LOCATION_UNIQUE = ((LOCATION_KEY,), LOCATION_IDENTITY)
 
 CALENDAR_SCHEMA = _struct(
     date_id=T.IntegerType,
@@ -71,6 +75,7 @@ CALENDAR_SCHEMA = _struct(
     day_name=T.StringType,
     week_of_year=T.ByteType,
 )
+CALENDAR_UNIQUE = (("date_id",),)
 
 
 def _subject(lookup: str) -> str:

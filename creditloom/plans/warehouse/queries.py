@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.text import folded
-from creditloom.plans.history.versions import later_source
+from creditloom.plans.history.versions import UpdatedBook
 from creditloom.plans.warehouse import audit, dimensions, reports
 from creditloom.plans.warehouse.drill import rehearse_restart
 from creditloom.plans.warehouse.export import export_performance
@@ -31,7 +31,8 @@ def dim_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The members of the fourteen flat code dimensions, and how many catalog ids each stands for."""
     catalog, warehouse = LoanBook.open(spark, source_dir).catalog, _empty_warehouse(spark)
     dimensions.load_codes(warehouse, catalog, FLAT_LOOKUPS)
-    return _with_source_ids(warehouse, catalog).select("lookup_name", "code", "emp_years", "source_ids", "surrogate_key")
+    members = _with_source_ids(warehouse, catalog)
+    return members.select("lookup_name", "code", "emp_years", "source_ids", "surrogate_key")
 
 
 def dim_codes_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def _loaded(book: LoanBook, facts: Sequence[Fact]) -> Warehouse:
 
 
 def _loaded_and_later(book: LoanBook, facts: Sequence[Fact]) -> tuple[Warehouse, LoanBook]:
-    ready = run_together(book.spark, {"loaded": lambda: _loaded(book, facts), "later": lambda: later_source(book)})
+    ready = run_together(book.spark, {"loaded": lambda: _loaded(book, facts), "later": lambda: UpdatedBook(book)})
     return ready["loaded"], ready["later"]
 
 

@@ -7,7 +7,7 @@ from creditloom.functions.credit import is_late_or_lost
 from creditloom.functions.dates import real_date
 from creditloom.functions.numbers import mean, money_total, ratio, share, total
 from creditloom.functions.text import folded
-from creditloom.operators.skew import broadcast_if_small
+from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.warehouse.facts import originated_loans
 from creditloom.plans.warehouse.model import ORIGINATIONS, PERFORMANCE
 from creditloom.plans.warehouse.star import Warehouse

@@ -3,7 +3,19 @@
 Surrogate keys are numbered here as the loads number them in an empty warehouse.
 """
 
-from creditloom.plans.sql import LOANS, bad, canonical, count_where, date_id, fold, money, on_later_source, real, stacked, total
+from creditloom.plans.sql import (
+    LOANS,
+    bad,
+    canonical,
+    count_where,
+    date_id,
+    fold,
+    money,
+    on_later_source,
+    real,
+    stacked,
+    total,
+)
 from creditloom.plans.warehouse.model import CODE_LOOKUPS, FLAT_LOOKUPS, GUARDED_DATES, dimension_table
 
 _ALL_DATES = stacked(f"SELECT {real(c)} AS d FROM {table}" for table, columns in GUARDED_DATES.items() for c in columns)
@@ -59,7 +71,8 @@ DIM_SUB_GRADE = f"""
 
 DIM_LOCATION = f"""
     SELECT *, state_code IS NOT NULL AND zip3 IS NOT NULL AS is_complete,
-           row_number() OVER (ORDER BY {fold("state_code")} NULLS FIRST, {fold("zip3")} NULLS FIRST)::INT AS location_key
+           row_number() OVER (ORDER BY {fold("state_code")} NULLS FIRST, {fold("zip3")} NULLS FIRST)::INT
+               AS location_key
     FROM (
         SELECT DISTINCT {canonical("state", "d")} AS state_code, {canonical("zip3", "d")} AS zip3
         FROM application_address d
@@ -156,16 +169,19 @@ def _per_table(counts: str, version) -> str:
         FROM (VALUES {_DIMENSIONS}) d(subject, table_name)
         LEFT JOIN ({version(_MEMBERS, "member")}) USING (subject) GROUP BY table_name
     """
-    facts = [f"SELECT '{name}', {counts} count(*), {money(amount)} FROM ({version(rows, 'loan_id')})" for name, rows, amount in _FACTS]
+    facts = [
+        f"SELECT '{name}', {counts} count(*), {money(amount)} FROM ({version(rows, 'loan_id')})"
+        for name, rows, amount in _FACTS
+    ]
     return stacked([dimensions, *facts])
 
 
 WAREHOUSE_FULL_LOAD = _per_table("", lambda rows, _key: rows)
 
-WAREHOUSE_UPSERT_LOAD = _per_table(
-    "".join(f"count(*) FILTER (action = '{name}') AS {name}, " for name in ("inserted", "updated", "unchanged", "kept")),
-    _merged,
-)
+_ACTIONS = ("inserted", "updated", "unchanged", "kept")
+_ACTION_COUNTS = "".join(f"count(*) FILTER (action = '{name}') AS {name}, " for name in _ACTIONS)
+
+WAREHOUSE_UPSERT_LOAD = _per_table(_ACTION_COUNTS, _merged)
 
 WAREHOUSE_FULL_RELOAD = stacked(
     f"""
@@ -209,7 +225,8 @@ def _excluded(reason: str, table: str, key: str) -> str:
     first_name = " ".join(f"WHEN {bad('x.' + column)} THEN '{column}'" for column in columns)
     first_value = " ".join(f"WHEN {bad('x.' + column)} THEN x.{column}" for column in columns)
     return f"""
-        SELECT l.loan_id, '{reason}' AS reason, CASE {first_name} END AS column_name, CASE {first_value} END AS bad_value
+        SELECT l.loan_id, '{reason}' AS reason, CASE {first_name} END AS column_name,
+               CASE {first_value} END AS bad_value
         FROM loan l JOIN {table} x USING ({key}) WHERE column_name IS NOT NULL
     """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.operators.skew import broadcast_if_small
+from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.warehouse import model
 from creditloom.plans.warehouse.model import Fact, dimension_table, key_column
 from creditloom.sources.schema import code_column

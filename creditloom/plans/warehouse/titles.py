@@ -6,38 +6,47 @@ from pyspark.sql import functions as F
 from creditloom.functions.text import folded
 from creditloom.operators.ordered import with_row_number
 from creditloom.operators.skew import join_parents
-from creditloom.runtime.scratch import Scratch
+from creditloom.runtime.scratch import materialize
 from creditloom.sources.store import TableStore
 
 TITLES = "dim_emp_title"
 NORMALIZED_EMPLOYMENT = "employment_normalized"
 
 
-def normalize_titles(employment: DataFrame, store: TableStore) -> DataFrame:
-    """Publish the title catalog together with ``employment`` rewritten to refer to it; return the catalog.
+def title_catalog(employment: DataFrame) -> DataFrame:
+    """One row per title regardless of case and accents, spelled as in the first application that has it.
 
-    Titles that differ only in case or accents are one entry, spelled as in the first application that
-    has it. Ids follow the order of those applications, without gaps.
+    Ids follow the order of those applications, without gaps.
     """
-    spellings = (
+    titles = (
         employment.where(F.col("emp_title").isNotNull())
         .groupBy("emp_title")
         .agg(F.min("application_id").alias("first_use"), F.count("*").alias("uses"))
+        .withColumn("folded_title", folded("emp_title"))
+        .groupBy("folded_title")
+        .agg(
+            F.min_by("emp_title", "first_use").alias("emp_title"),
+            F.min("first_use").alias("first_application_id"),
+            F.sum("uses").alias("applications"),
+            F.count("*").alias("spellings"),
+        )
     )
-    titles = spellings.withColumn("folded_title", folded("emp_title")).groupBy("folded_title")
-    titles = titles.agg(
-        F.min_by("emp_title", "first_use").alias("emp_title"),
-        F.min("first_use").alias("first_application_id"),
-        F.sum("uses").alias("applications"),
-        F.count("*").alias("spellings"),
-    )
-    with Scratch(store.spark, "titles") as scratch:
-        catalog = store.stage(TITLES, with_row_number(scratch.keep(titles), ["first_application_id"], "emp_title_id"))
-    normalized = join_parents(
+    return with_row_number(materialize(titles, "titles"), ["first_application_id"], "emp_title_id")
+
+
+def with_title_ids(employment: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``employment`` with the id from a stored ``title_catalog`` in place of each title."""
+    return join_parents(
         employment.withColumn("folded_title", folded("emp_title")),
-        [store.open(catalog).select("folded_title", "emp_title_id")],
+        [catalog.select("folded_title", "emp_title_id")],
         ["folded_title"],
         spread_by="application_id",
     ).select(*("emp_title_id" if column == "emp_title" else column for column in employment.columns))
-    store.commit(replace={TITLES: catalog, NORMALIZED_EMPLOYMENT: store.stage(NORMALIZED_EMPLOYMENT, normalized)})
+
+
+def normalize_titles(employment: DataFrame, store: TableStore) -> DataFrame:
+    """Publish the title catalog together with ``employment`` rewritten to refer to it; return the catalog."""
+    catalog = store.stage(TITLES, title_catalog(employment))
+    referring = store.stage(NORMALIZED_EMPLOYMENT, with_title_ids(employment, store.open(catalog)))
+    store.commit(replace={TITLES: catalog, NORMALIZED_EMPLOYMENT: referring})
     return store.read(TITLES).select("emp_title_id", "emp_title", "first_application_id", "applications", "spellings")

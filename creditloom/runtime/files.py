@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +16,8 @@ class FileSystem:
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         system = self._path(location).getFileSystem(self._settings)
         # The raw local file system leaves no checksum files beside published documents.
-        self._system = system.getRawFileSystem() if system.getClass().getSimpleName() == "LocalFileSystem" else system
+        is_local = is_instance_of(self._gateway, system, self._hadoop.LocalFileSystem)
+        self._system = system.getRawFileSystem() if is_local else system
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -62,7 +64,7 @@ class FileSystem:
         self._system.deleteOnExit(path)
         return OwnFolder(self._system, path)
 
-    def _rename(self, draft, target, replace: bool) -> None:
+    def _rename(self, draft: JavaObject, target: JavaObject, replace: bool) -> None:
         choices = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(choices, 1)
         options[0] = choices.OVERWRITE if replace else choices.NONE
@@ -72,7 +74,7 @@ class FileSystem:
 class OwnFolder:
     """A folder that this run made, and therefore the only kind that it may remove."""
 
-    def __init__(self, system, path) -> None:
+    def __init__(self, system: JavaObject, path: JavaObject) -> None:
         self._system = system
         self._path = path
         self.location: str = path.toString()

@@ -10,47 +10,57 @@ from pyspark.sql import functions as F
 from creditloom.operators.merge import union_all
 from creditloom.operators.skew import HotKeys, join_parents
 from creditloom.sources.catalog import Catalog
-from creditloom.sources.schema import ALL_TABLES, LOAN, SOURCE_TABLES
+from creditloom.sources.schema import ALL_TABLES, LOAN, SOURCE_TABLES, Layout
 from creditloom.sources.store import TableStore
 
+TableReader = Callable[[str], DataFrame]
+
 
 def has_row(table: str) -> Column:
     """True where a join of the book found a row of ``table``, else null."""
     return F.col(f"has_{table}")
 
 
+def marked_as_found(rows: DataFrame, *tables: str) -> DataFrame:
+    """Rows for which ``has_row`` is true of the given tables."""
+    return rows.withColumns({f"has_{table}": F.lit(True) for table in tables})
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def folder_reader(spark: SparkSession, folder: str, layout: Layout) -> TableReader:
+    """Reads the tables that a job of this library published in the folder, or else its ``<table>.parquet``."""
+    store = TableStore(spark, folder)
+
+    def read(name: str) -> DataFrame:
+        if name in store:
+            return store.read(name).select(*layout[name].columns)
+        return spark.read.schema(layout[name].schema).parquet(table_path(folder, name))
+
+    return read
+
+
 class LoanBook:
     """Source tables by name. A table is opened when a job first asks for it."""
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, read: TableReader) -> None:
         self.spark = spark
-        self._load = cache(load)
-        self._hot_applications = cache(lambda: HotKeys.find(self["loan"], ["application_id"]))
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "LoanBook":
-        """Tables that a job of this library published in the folder, or else its ``<table>.parquet``."""
-        store = TableStore(spark, folder)
-
-        def load(name: str) -> DataFrame:
-            table = ALL_TABLES[name]
-            if name in store:
-                return store.read(name).select(*table.columns)
-            return spark.read.schema(table.schema).parquet(table_path(folder, name))
+        self._read = cache(read)
 
-        return cls(spark, load)
+    @staticmethod
+    def open(spark: SparkSession, folder: str) -> "LoanBook":
+        """The book in a source folder."""
+        return LoanBook(spark, folder_reader(spark, folder, ALL_TABLES))
 
-    @classmethod
-    def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "LoanBook":
-        """A book over DataFrames from anywhere, such as catalog tables."""
-        return cls(spark, lambda name: tables[name].select(*ALL_TABLES[name].columns))
+    @staticmethod
+    def of(spark: SparkSession, tables: Mapping[str, DataFrame]) -> "LoanBook":
+        """A book over DataFrames from anywhere, such as the tables of a metastore."""
+        return LoanBook(spark, lambda name: tables[name].select(*ALL_TABLES[name].columns))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(name)
+        return self._read(name)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> "LoanBook":
         """The same book with other contents for some tables."""
@@ -62,7 +72,7 @@ class LoanBook:
         missing = []
         for name in names:
             try:
-                self._load(name)
+                self._read(name)
             except (AnalysisException, KeyError):
                 missing.append(name)
         if missing:
@@ -80,33 +90,33 @@ class LoanBook:
     def loans_with(self, *tables: str, codes: Sequence[str] = ()) -> DataFrame:
         """Every loan once, with its rows of the given tables and the exact codes of the given lookups.
 
-        All joins are left joins. Filter on ``has_row(table)`` or on a table's columns to require its
-        row; Spark then makes that join an inner one and pushes the filter to the scan. The loan's own
-        codes are looked up first, so that a filter on them runs before any shuffle.
+        Loans are shuffled at most twice: by loan, then by salted application. All joins are left joins.
+        Filter on ``has_row(table)`` or on a table's columns to require its row; Spark then makes that
+        join an inner one and pushes the filter to the scan.
         """
-        loans = self["loan"]
-        for lookup in codes:
-            if lookup in LOAN.lookups:
-                loans = self.catalog.with_codes(loans, lookup)
-        loans = self.extend(loans, *tables)
-        for lookup in codes:
-            if lookup not in LOAN.lookups:
-                loans = self.catalog.with_codes(loans, lookup)
-        return loans
+        by_loan = [name for name in tables if SOURCE_TABLES[name].key == LOAN.key]
+        loans = join_parents(
+            self._joined_by_loan(by_loan, [lookup for lookup in codes if lookup in LOAN.lookups]),
+            [marked_as_found(self[name], name) for name in tables if name not in by_loan],
+            ["application_id"],
+            spread_by="loan_id",
+            hot_keys=lambda: self._hot_applications,
+        )
+        return self._with_codes(loans, [lookup for lookup in codes if lookup not in LOAN.lookups])
 
-    def extend(self, loans: DataFrame, *tables: str, only: Mapping[str, Column] | None = None) -> DataFrame:
-        """Left-join tables to loans of this book: one shuffle by loan, then one by salted application.
+    def _joined_by_loan(self, tables: Sequence[str], own_codes: Sequence[str]) -> DataFrame:
+        """The loan's own codes are looked up first, so that a filter on them runs before any shuffle."""
+        return self._with_sides(self._with_codes(self["loan"], own_codes), tables)
 
-        A row that fails its table's condition in ``only`` is treated as missing.
-        """
-        by_application = []
+    def _with_codes(self, rows: DataFrame, lookups: Sequence[str]) -> DataFrame:
+        """A job that asks for no codes runs without a catalog."""
+        return self.catalog.with_codes(rows, *lookups) if lookups else rows
+
+    def _with_sides(self, loans: DataFrame, tables: Sequence[str]) -> DataFrame:
         for name in tables:
-            side = self[name].where(only[name]) if only and name in only else self[name]
-            side = side.withColumn(f"has_{name}", F.lit(True))
-            if SOURCE_TABLES[name].key == "loan_id":
-                loans = loans.join(side, "loan_id", "left")
-            else:
-                by_application.append(side)
-        return join_parents(
-            loans, by_application, ["application_id"], spread_by="loan_id", hot_keys=self._hot_applications
-        )
+            loans = loans.join(marked_as_found(self[name], name), "loan_id", "left")
+        return loans
+
+    @cached_property
+    def _hot_applications(self) -> HotKeys:
+        return HotKeys.find(self["loan"], ["application_id"])

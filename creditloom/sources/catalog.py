@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.text import folded
-from creditloom.operators.skew import is_small
+from creditloom.operators.sizing import gather_if_small, is_small
 from creditloom.sources.schema import LOOKUPS, code_column, id_column
 
 
@@ -14,7 +14,7 @@ class Catalog:
     """Lookups over a table with ``lookup_name`` and ``code_id``. A null or unlisted id finds null."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows.where(F.col("lookup_name").isin(*LOOKUPS))
+        self.rows = gather_if_small(rows.where(F.col("lookup_name").isin(*LOOKUPS)))
 
     @cached_property
     def _is_small(self) -> bool:

@@ -1,27 +1,28 @@
-"""Rows from SQL dump files (``INSERT INTO `t` VALUES (...),(...);``), with Spark's regex functions.
+"""Rows from SQL dump text (``INSERT INTO `t` VALUES (...),(...);``), with Spark's regex functions.
 
 A statement starts at a line that begins with ``INSERT INTO`` and ends at the first line that ends in
 a semicolon. One that does not follow the grammar below is *broken* and gives no tuples. A tuple is
 *complete* if it has one value per column, and *sound* if, besides, every value fits its column and no
 required one is NULL.
-"""
 
-import json
-from collections.abc import Iterable
-from decimal import Decimal
+Nearly all tuples are also *plain*: sound at a glance, with no escape or comma inside their texts. One
+pattern per table recognizes these, and they are simply split at their commas. Only the others are
+taken apart and checked value by value.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from creditloom.operators.skew import fill_cluster
-from creditloom.runtime.files import FileSystem
-from creditloom.sources.book import table_path
-from creditloom.sources.schema import DUMP_FILE, SOURCE_TABLES, Field, Table
+from creditloom.functions.evaluation import computed_once
+from creditloom.operators.sizing import fill_cluster
+from creditloom.sources.column_rules import Rule, fits, rules_of_row
+from creditloom.sources.schema import SOURCE_TABLES, Layout, Table
 
 DUMP_ORDER = ("file_name", "tuple_no")
 BROKEN_STATEMENT = "broken statement"
 
+_ORIGIN = ("file_name", "batch_id", "source_table")
+
 # The grammar. Possessive loops (*+, ++) keep Java's matcher off the stack on lines of any length.
 _MARGIN = r"[^\S\n]*+"
 _START = rf"^{_MARGIN}(?i:INSERT INTO)"
@@ -34,110 +35,77 @@ _BODY = rf"(?:{_TUPLE}(?:,\s*+{_TUPLE})*+)?+;"
 # Matches at every statement; the group holds the tuples of a well-formed one and is empty otherwise.
 _STATEMENT_BODY = rf"(?dm){_START}(?:\s*+`[^`\n]++`\s*+(?i:VALUES)\s*+({_BODY}){_MARGIN}$)?"
 _STATEMENT_TEXT = rf"(?dms){_START}.*?(?:;{_MARGIN}$|(?={_START})|\z)"
-_CHECKED_TUPLE = rf"\((?:[^')]++|{_TEXT})*+\)"
-_CHECKED_VALUE = rf"[^\s,()']++|{_TEXT}"
+# Shorter patterns, for text that is known to be well-formed.
+_INSIDE_TUPLE = rf"\(((?:[^')]++|{_TEXT})*+)\)"
+_TOKEN = rf"[^\s,']++|{_TEXT}"
 
 _CONTROL_ESCAPES = {"r": "\r", "t": "\t", "0": "\0"}
-_INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
-_RULES_TYPE = (
-    "map<string, array<struct<name: string, required: boolean, max_length: int, scale: int,"
-    " safe_digits: int, low: decimal(38,6), high: decimal(38,6)>>>"
-)
-
-
-def read_dumps(spark: SparkSession, folder: str, whole_file_bytes: int = 16 * 1024 * 1024) -> DataFrame:
-    """One row per dump file: the folder's ``dump_file`` table if it has one, else its ``.sql`` files.
-
-    A file above ``whole_file_bytes`` is read by many tasks, in pieces that are cut where a statement
-    starts. Each piece then counts as a file, named after its place so that the dump order stays.
-    """
-    packed = table_path(folder, DUMP_FILE.name)
-    if FileSystem(spark, folder).exists(packed):
-        return spark.read.schema(DUMP_FILE.schema).parquet(packed)
 
-    def texts(**layout) -> DataFrame:
-        return spark.read.text(folder, pathGlobFilter="*.sql", recursiveFileLookup=True, **layout)
 
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    place = F.format_string("#%015d-%019d", "_metadata.file_block_start", F.monotonically_increasing_id())
-    # The cut takes the word INSERT with it, so every piece but a file's first gets it back.
-    piece = F.concat(F.when(F.substring("value", 1, 5).ilike(" INTO"), "INSERT").otherwise(""), "value")
-    pieces = describe_dump_texts(texts(lineSep="\nINSERT").where(is_large), piece, place)
-    return describe_dump_texts(texts(wholetext=True).where(~is_large)).unionByName(pieces)
+def files_of(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    """The dump files of the layout's tables."""
+    return files.where(F.col("source_table").isin(*layout))
 
 
-def describe_dump_texts(texts: DataFrame, text: Column | str = "value", place: Column | None = None) -> DataFrame:
-    """Name texts by their paths, which read ``<anything><batch number>/[<prefix>_]<table>[.<part>].sql``."""
-    path = F.col("_metadata.file_path")
-    name = path if place is None else F.concat(path, place)
-    batch = F.regexp_extract(path, r"([0-9]+)/[^/]+\z", 1).try_cast("bigint")
-    table = F.regexp_extract(path, rf"[/_]({'|'.join(SOURCE_TABLES)})(?:[.-][^/]*)?\.sql\z", 1)
-    return texts.select(name, F.coalesce(batch, F.lit(0)), table, text).toDF(*DUMP_FILE.columns)
+def parse(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    """One row per tuple and per broken statement, in a single pass over the files.
 
-
-def source_files(files: DataFrame, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
-    """The dump files of the given source tables."""
-    return files.where(F.col("source_table").isin(*tables))
-
-
-def parse(files: DataFrame, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
-    """One row per tuple and per broken statement, in a single pass over the text.
-
-    A tuple has its ``tuple_no`` within the file and its ``fields`` as text. A broken statement has its
-    ``statement_no`` and its ``statement`` instead.
+    A tuple has its ``tuple_no`` within the file, its ``fields`` as text, and the flag ``is_plain``. A
+    broken statement has its ``statement_no`` and its ``statement`` instead.
     """
-    origin = ["file_name", "batch_id", "source_table"]
-    bodies = F.col("bodies")
-    tuples = _matches(F.array_join(bodies, ""), _CHECKED_TUPLE)
-    statements = _matches(F.when(F.array_contains(bodies, ""), F.col("sql_text")).otherwise(""), _STATEMENT_TEXT)
-    broken = F.filter(_numbered(statements, is_tuple=False), lambda _, index: F.get(bodies, index) == "")
-    is_tuple = F.col("is_tuple")
-    fields = F.when(is_tuple, F.transform(_matches(F.col("text"), _CHECKED_VALUE), _value_of))
+    text, is_tuple, is_plain = F.col("text"), F.col("tuple_no").isNotNull(), F.col("is_plain")
+    at_commas = F.transform(F.split(F.replace(text, F.lit("'")), ","), lambda token: F.when(token != "NULL", token))
+    by_tokens = F.transform(_matches(text, _TOKEN), _value_of)
     return (
-        fill_cluster(source_files(files, tables))
-        .withColumn("bodies", _matches(F.col("sql_text"), _STATEMENT_BODY, group=1))
-        .select(*origin, F.inline(F.concat(_numbered(tuples, is_tuple=True), broken)))
+        _pieces(fill_cluster(files_of(files, layout)))
+        .withColumn("is_plain", is_tuple & _is_plain(text, layout))
         .select(
-            *origin,
-            F.when(is_tuple, F.col("number")).alias("tuple_no"),
-            _computed_once(fields).alias("fields"),
-            F.when(~is_tuple, F.col("number")).alias("statement_no"),
-            F.when(~is_tuple, F.col("text")).alias("statement"),
+            *_ORIGIN,
+            "tuple_no",
+            computed_once(F.when(is_plain, at_commas).when(is_tuple, by_tokens)).alias("fields"),
+            "is_plain",
+            "statement_no",
+            F.when(~is_tuple, text).alias("statement"),
         )
     )
 
 
-def tuples(files: DataFrame, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
+def tuples(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
     """The tuples of all well-formed statements, unchecked."""
-    return parse(files, tables).where(F.col("tuple_no").isNotNull()).drop("statement_no", "statement")
+    return parse(files, layout).where(F.col("tuple_no").isNotNull()).drop("statement_no", "statement")
 
 
-def complete_tuples(files: DataFrame, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
-    return tuples(files, tables).where(F.size("fields") == F.size(column_rules()))
+def complete_tuples(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    return tuples(files, layout).where(F.col("is_plain") | (F.size("fields") == F.size(rules_of_row(layout))))
 
 
-def checked(files: DataFrame) -> DataFrame:
-    """The rows of ``parse`` with the first ``fault`` of each; it is null for a sound tuple."""
+def checked(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    """The rows of ``parse`` with the first ``fault`` of each. A sound tuple has none, and has its ``key``."""
 
     def fault_of(value: Column, rule: Column) -> Column:
         missing = F.when(rule["required"], F.concat(rule["name"], F.lit(" is required")))
         misfit = F.concat(rule["name"], F.lit(" does not fit"))
         return F.when(value.isNull(), missing).when(~fits(value, rule), misfit)
 
-    rules = column_rules()
+    rules = rules_of_row(layout)
     fault = (
         F.when(F.col("tuple_no").isNull(), BROKEN_STATEMENT)
         .when(F.size("fields") != F.size(rules), "wrong number of values")
         .otherwise(F.get(F.array_compact(F.zip_with("fields", rules, fault_of)), 0))
     )
-    return parse(files).withColumn("fault", fault)
+    judged = parse(files, layout).withColumn("fault", F.when(~F.col("is_plain"), fault)).drop("is_plain")
+    return judged.withColumn("key", F.when(F.col("fault").isNull(), _key()))
 
 
-def coerced(files: DataFrame, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
-    """Complete tuples whose ``fields`` are null where they did not fit; ``raw_fields`` keeps the originals."""
-    fitting = F.zip_with("raw_fields", column_rules(), lambda value, rule: F.when(fits(value, rule), value))
-    raw = complete_tuples(files, tables).withColumnRenamed("fields", "raw_fields")
-    return raw.withColumn("fields", _computed_once(fitting))
+def coerced(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    """Complete tuples whose ``key`` and ``fields`` are null where they did not fit, beside the ``raw_fields``."""
+    fitting = F.zip_with("raw_fields", rules_of_row(layout), lambda value, rule: F.when(fits(value, rule), value))
+    return (
+        complete_tuples(files, layout)
+        .withColumnRenamed("fields", "raw_fields")
+        .withColumn("fields", computed_once(F.when(F.col("is_plain"), F.col("raw_fields")).otherwise(fitting)))
+        .withColumn("key", _key())
+    )
 
 
 def typed(fitting: DataFrame, table: Table, *carried: str) -> DataFrame:
@@ -149,60 +117,53 @@ def typed(fitting: DataFrame, table: Table, *carried: str) -> DataFrame:
     return fitting.where(F.col("source_table") == table.name).selectExpr(*columns, *carried)
 
 
-def column_rules() -> Column:
-    """The rules for the columns of the row's ``source_table``, in order.
-
-    Rules are data, so that one small expression checks all nine tables in the same pass.
-    """
-    rules = {name: [_rule(field) for field in table.fields] for name, table in SOURCE_TABLES.items()}
-    return F.try_element_at(F.from_json(F.lit(json.dumps(rules)), _RULES_TYPE), "source_table")
-
-
-def fits(value: Column, rule: Column) -> Column:
-    """Whether a value can be stored in its column as it is, without rounding or cutting; null for a null."""
-    point = F.instr(value, ".")
-    whole_digits = F.when(point > 0, point - 1).otherwise(F.length(value))
-    in_range = F.coalesce(value.try_cast("decimal(38,6)").between(rule["low"], rule["high"]), F.lit(False))
-    is_number = (
-        value.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z")
-        & ((point == 0) | (F.length(value) - point <= rule["scale"]))
-        & ((whole_digits <= rule["safe_digits"]) | in_range)
+def _pieces(files: DataFrame) -> DataFrame:
+    """The ``text`` of each broken statement, and of each tuple without its parentheses, with their numbers."""
+    bodies, index, statements = F.col("bodies"), F.col("index"), F.col("statements")
+    # Statements are only cut out of files that have a broken one.
+    texts = _matches(F.when(F.array_contains(bodies, ""), F.col("sql_text")).otherwise(""), _STATEMENT_TEXT)
+    broken = F.transform(texts, lambda text, place: F.when(F.get(bodies, place) == "", text))
+    insides = _matches(F.array_join(bodies, ""), _INSIDE_TUPLE, group=1)
+    return (
+        files.withColumn("bodies", _matches(F.col("sql_text"), _STATEMENT_BODY, group=1))
+        .select(*_ORIGIN, broken.alias("broken"), insides.alias("tuples"))
+        .select(*_ORIGIN, F.size("broken").alias("statements"), F.concat("broken", "tuples").alias("pieces"))
+        # With a plain posexplode Spark would add a filter for empty lists that parses each file again.
+        .select(*_ORIGIN, "statements", F.posexplode_outer("pieces").alias("index", "text"))
+        .where(F.col("text").isNotNull())
+        .select(
+            *_ORIGIN,
+            F.when(index < statements, index + 1).cast("bigint").alias("statement_no"),
+            F.when(index >= statements, index - statements + 1).cast("bigint").alias("tuple_no"),
+            "text",
+        )
     )
-    is_short = F.length(value) <= rule["max_length"]
-    return F.when(value.isNotNull(), F.when(rule["scale"].isNull(), is_short).otherwise(is_number))
-
-
-def _rule(field: Field) -> dict:
-    rule = {"name": field.name, "required": field.required}
-    if isinstance(field.type, T.StringType):
-        return {**rule, "max_length": field.max_length}
-    if isinstance(field.type, T.DecimalType):
-        scale = field.type.scale
-        high = Decimal(10**field.type.precision - 1).scaleb(-scale)
-        low = -high
-    else:
-        scale = 0
-        high = 2 ** (_INTEGER_BITS[field.type] - 1) - 1
-        low = -high - 1
-    safe_digits = len(str(int(high) + 1)) - 1
-    return {**rule, "scale": scale, "safe_digits": safe_digits, "low": str(low), "high": str(high)}
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+def _is_plain(text: Column, layout: Layout) -> Column:
+    def matches(table: Table) -> Column:
+        values = ",".join(_plain_value(Rule.of(field)) for field in table.fields)
+        return F.when(F.col("source_table") == table.name, text.rlike(rf"\A{values}\z"))
+
+    return F.coalesce(*map(matches, layout.values()))
+
 
+def _plain_value(rule: Rule) -> str:
+    if rule.scale is None:
+        forms = [rf"'(?!NULL')[^'\\,]{{0,{rule.max_length}}}+'"]
+    else:
+        fraction = rf"(?:\.[0-9]{{1,{rule.scale}}}+)?+" if rule.scale else ""
+        number = rf"-?+[0-9]{{1,{rule.safe_digits}}}+{fraction}"
+        forms = [number, f"'{number}'"]
+    return f"(?:{'|'.join(forms if rule.required else [*forms, 'NULL'])})"
 
-def _numbered(texts: Column, *, is_tuple: bool) -> Column:
-    def entry(text: Column, index: Column) -> Column:
-        number = (index + 1).cast("bigint")
-        return F.struct(F.lit(is_tuple).alias("is_tuple"), number.alias("number"), text.alias("text"))
 
-    return F.transform(texts, entry)
+def _key() -> Column:
+    return F.get("fields", 0).try_cast("bigint")
 
 
-def _computed_once(value: Column) -> Column:
-    """The value as a generator's output, which stops Spark from copying its expression into filters."""
-    return F.explode(F.array(value))
+def _matches(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
 def _value_of(token: Column) -> Column:

@@ -1,5 +1,6 @@
 """The source model: nine keyed tables, the code catalog, the update feed and the dump files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -78,63 +79,71 @@ class Table:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
 
-def _id(name: str, required: bool = False) -> Field:
+# Tables by name. Parents come before the tables that depend on them: this is the order of a restore.
+Layout = Mapping[str, Table]
+
+
+def layout_of(*tables: Table) -> Layout:
+    return {table.name: table for table in tables}
+
+
+def id_field(name: str, required: bool = False) -> Field:
     return Field(name, T.LongType(), required)
 
 
-def _text(name: str, max_length: int | None = None, required: bool = False) -> Field:
+def text_field(name: str, max_length: int | None = None, required: bool = False) -> Field:
     return Field(name, T.StringType(), required, max_length)
 
 
-def _date(name: str, required: bool = False) -> Field:
+def date_field(name: str, required: bool = False) -> Field:
     return Field(name, T.StringType(), required, max_length=10, is_date=True)
 
 
-def _decimal(name: str, precision: int, scale: int = 2) -> Field:
+def decimal_field(name: str, precision: int, scale: int = 2) -> Field:
     return Field(name, T.DecimalType(precision, scale))
 
 
 APPLICATION = Table(
     "application",
     (
-        _id("application_id", required=True),
-        _id("borrower_id", required=True),
-        _text("source_system_code", 1, required=True),
-        _text("external_application_key", 32, required=True),
-        _date("application_date", required=True),
-        _id("verification_status_id"),
-        _id("purpose_id"),
-        _id("application_type_id"),
-        _id("policy_code_id"),
-        _id("disbursement_method_id"),
-        _id("listing_id"),
+        id_field("application_id", required=True),
+        id_field("borrower_id", required=True),
+        text_field("source_system_code", 1, required=True),
+        text_field("external_application_key", 32, required=True),
+        date_field("application_date", required=True),
+        id_field("verification_status_id"),
+        id_field("purpose_id"),
+        id_field("application_type_id"),
+        id_field("policy_code_id"),
+        id_field("disbursement_method_id"),
+        id_field("listing_id"),
     ),
 )
 
 LOAN = Table(
     "loan",
     (
-        _id("loan_id", required=True),
-        _id("application_id", required=True),
-        _id("decision_id"),
-        _date("decision_date"),
-        _id("loan_status_id"),
-        _id("sub_grade_id"),
-        _id("grade_id"),
-        _id("term_id"),
+        id_field("loan_id", required=True),
+        id_field("application_id", required=True),
+        id_field("decision_id"),
+        date_field("decision_date"),
+        id_field("loan_status_id"),
+        id_field("sub_grade_id"),
+        id_field("grade_id"),
+        id_field("term_id"),
     ),
 )
 
 APPLICANT_SNAPSHOT = Table(
     "applicant_snapshot",
     (
-        _id("application_id", required=True),
-        _decimal("annual_inc", 14),
-        _decimal("annual_inc_joint", 14),
-        _decimal("dti", 6),
-        _decimal("dti_joint", 6),
-        _date("earliest_cr_line"),
-        _date("last_credit_pull_d"),
+        id_field("application_id", required=True),
+        decimal_field("annual_inc", 14),
+        decimal_field("annual_inc_joint", 14),
+        decimal_field("dti", 6),
+        decimal_field("dti_joint", 6),
+        date_field("earliest_cr_line"),
+        date_field("last_credit_pull_d"),
         Field("inq_last_6mths", T.ShortType()),
         Field("delinq_2yrs", T.ShortType()),
         Field("mths_since_last_delinq", T.ShortType()),
@@ -144,34 +153,39 @@ APPLICANT_SNAPSHOT = Table(
         Field("total_acc", T.ShortType()),
         Field("open_acc", T.ShortType()),
         Field("revol_bal", T.IntegerType()),
-        _decimal("revol_util", 6, 1),
+        decimal_field("revol_util", 6, 1),
     ),
     parent="application",
 )
 
 APPLICATION_ADDRESS = Table(
     "application_address",
-    (_id("application_id", required=True), _id("state_id"), _id("zip3_id")),
+    (id_field("application_id", required=True), id_field("state_id"), id_field("zip3_id")),
     parent="application",
 )
 
 EMPLOYMENT = Table(
     "employment",
-    (_id("application_id", required=True), _text("emp_title", 512), _id("emp_length_id"), _id("home_ownership_id")),
+    (
+        id_field("application_id", required=True),
+        text_field("emp_title", 512),
+        id_field("emp_length_id"),
+        id_field("home_ownership_id"),
+    ),
     parent="application",
 )
 
 HARDSHIP_CASE = Table(
     "hardship_case",
     (
-        _id("loan_id", required=True),
-        _id("hardship_type_id"),
-        _id("hardship_status_id"),
-        _id("hardship_loan_status_id"),
-        _decimal("hardship_amount", 14),
-        _date("hardship_start_date"),
-        _date("hardship_end_date"),
-        _date("payment_plan_start_date"),
+        id_field("loan_id", required=True),
+        id_field("hardship_type_id"),
+        id_field("hardship_status_id"),
+        id_field("hardship_loan_status_id"),
+        decimal_field("hardship_amount", 14),
+        date_field("hardship_start_date"),
+        date_field("hardship_end_date"),
+        date_field("payment_plan_start_date"),
         Field("deferral_term", T.ShortType()),
         Field("hardship_length", T.ShortType()),
         Field("hardship_dpd", T.ShortType()),
@@ -182,12 +196,12 @@ HARDSHIP_CASE = Table(
 LOAN_TERMS = Table(
     "loan_terms",
     (
-        _id("loan_id", required=True),
+        id_field("loan_id", required=True),
         Field("requested_amount", T.IntegerType()),
         Field("funded_amount", T.IntegerType()),
         Field("funded_amount_inv", T.IntegerType()),
-        _decimal("installment", 14),
-        _decimal("int_rate", 6),
+        decimal_field("installment", 14),
+        decimal_field("int_rate", 6),
     ),
     parent="loan",
 )
@@ -195,19 +209,19 @@ LOAN_TERMS = Table(
 PAYMENT_STATUS_SNAPSHOT = Table(
     "payment_status_snapshot",
     (
-        _id("loan_id", required=True),
-        _date("last_pymnt_d"),
-        _date("next_pymnt_d"),
-        _decimal("last_pymnt_amnt", 14),
-        _decimal("total_pymnt", 16),
-        _decimal("total_pymnt_inv", 16),
-        _decimal("total_rec_prncp", 16),
-        _decimal("total_rec_int", 16),
-        _decimal("total_rec_late_fee", 14),
-        _decimal("recoveries", 14),
-        _decimal("collection_recovery_fee", 14),
-        _decimal("out_prncp", 16),
-        _decimal("out_prncp_inv", 16),
+        id_field("loan_id", required=True),
+        date_field("last_pymnt_d"),
+        date_field("next_pymnt_d"),
+        decimal_field("last_pymnt_amnt", 14),
+        decimal_field("total_pymnt", 16),
+        decimal_field("total_pymnt_inv", 16),
+        decimal_field("total_rec_prncp", 16),
+        decimal_field("total_rec_int", 16),
+        decimal_field("total_rec_late_fee", 14),
+        decimal_field("recoveries", 14),
+        decimal_field("collection_recovery_fee", 14),
+        decimal_field("out_prncp", 16),
+        decimal_field("out_prncp_inv", 16),
         Field("pymnt_plan", T.ByteType()),
     ),
     parent="loan",
@@ -216,42 +230,38 @@ PAYMENT_STATUS_SNAPSHOT = Table(
 SETTLEMENT_CASE = Table(
     "settlement_case",
     (
-        _id("loan_id", required=True),
-        _id("settlement_status_id"),
+        id_field("loan_id", required=True),
+        id_field("settlement_status_id"),
         Field("debt_settlement_flag", T.ByteType()),
-        _date("debt_settlement_flag_date"),
-        _decimal("settlement_amount", 14),
-        _date("settlement_date"),
-        _decimal("settlement_percentage", 6),
-        _text("settlement_term", 64),
+        date_field("debt_settlement_flag_date"),
+        decimal_field("settlement_amount", 14),
+        date_field("settlement_date"),
+        decimal_field("settlement_percentage", 6),
+        text_field("settlement_term", 64),
     ),
     parent="loan",
 )
 
-# Parents come before the tables that depend on them: this is the order of a restore.
-SOURCE_TABLES = {
-    table.name: table
-    for table in (
-        APPLICATION,
-        LOAN,
-        APPLICANT_SNAPSHOT,
-        APPLICATION_ADDRESS,
-        EMPLOYMENT,
-        HARDSHIP_CASE,
-        LOAN_TERMS,
-        PAYMENT_STATUS_SNAPSHOT,
-        SETTLEMENT_CASE,
-    )
-}
+SOURCE_TABLES = layout_of(
+    APPLICATION,
+    LOAN,
+    APPLICANT_SNAPSHOT,
+    APPLICATION_ADDRESS,
+    EMPLOYMENT,
+    HARDSHIP_CASE,
+    LOAN_TERMS,
+    PAYMENT_STATUS_SNAPSHOT,
+    SETTLEMENT_CASE,
+)
 
 LOOKUP_CODE = Table(
     "lookup_code",
     (
-        _id("code_id", required=True),
-        _text("lookup_name", required=True),
-        _text("code", required=True),
-        _text("display_name"),
-        _id("grade_id"),
+        id_field("code_id", required=True),
+        text_field("lookup_name", required=True),
+        text_field("code", required=True),
+        text_field("display_name"),
+        id_field("grade_id"),
         Field("emp_years", T.ByteType()),
         Field("added_in", T.IntegerType(), required=True),
     ),
@@ -265,8 +275,8 @@ UPDATE_ORDER = ("exported_at", "update_id")
 LOAN_UPDATE = Table(
     "loan_update",
     (
-        _id("update_id", required=True),
-        _id("loan_id", required=True),
+        id_field("update_id", required=True),
+        id_field("loan_id", required=True),
         Field("exported_at", T.TimestampType(), required=True),
         Field("received_at", T.TimestampType(), required=True),
         Field("is_deleted", T.BooleanType(), required=True),
@@ -277,14 +287,15 @@ LOAN_UPDATE = Table(
 DUMP_FILE = Table(
     "dump_file",
     (
-        _text("file_name", required=True),
-        _id("batch_id", required=True),
-        _text("source_table", required=True),
-        _text("sql_text", required=True),
+        text_field("file_name", required=True),
+        id_field("batch_id", required=True),
+        text_field("source_table", required=True),
+        text_field("sql_text", required=True),
     ),
 )
 
-ALL_TABLES = {**SOURCE_TABLES, **{table.name: table for table in (LOOKUP_CODE, LOAN_UPDATE, DUMP_FILE)}}
+BOOK_TABLES = layout_of(*SOURCE_TABLES.values(), LOOKUP_CODE)
+ALL_TABLES = layout_of(*BOOK_TABLES.values(), LOAN_UPDATE, DUMP_FILE)
 
 
 def table_holding(column: str) -> Table:

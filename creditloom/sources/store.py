@@ -80,15 +80,20 @@ class TableStore:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def note(self, name: str, default: Any = None) -> Any:
-        """A small value that a job committed along with its tables."""
-        return self._notes.get(name, default)
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """Small values that jobs committed along with their tables."""
+        return self._notes
 
     def files(self, name: str) -> TableFiles:
         if name not in self:
             raise FileNotFoundError(f"no table {name} is published in {self.root}")
         return self._tables[name]
 
+    def locations(self, name: str) -> list[str]:
+        """The folders that hold a table now, for tools that read plain files."""
+        return [f"{self.root}/{folder}" for folder in self.files(name).folders]
+
     def read(self, name: str) -> DataFrame:
         return self.open(self.files(name))
 

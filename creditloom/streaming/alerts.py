@@ -30,6 +30,8 @@ class DelinquencyAlerts(StreamJob):
     one. Each batch judges its new updates and their successors again, and nothing else.
     """
 
+    FEED_COLUMNS = (*UPDATE_ORDER, "loan_id", "is_deleted", "loan_status_id", "out_prncp")
+
     def __init__(self, store: TableStore, catalog: Catalog) -> None:
         super().__init__(store)
         self._catalog = catalog

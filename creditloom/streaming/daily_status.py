@@ -31,12 +31,14 @@ class DailyStatus(StreamJob):
     sightings are stored and added to the totals, so that distinct counts become sums.
     """
 
+    FEED_COLUMNS = ("update_id", "loan_id", "exported_at", "is_deleted", "loan_status_id", "pymnt_plan")
+
     def __init__(self, store: TableStore, catalog: Catalog) -> None:
         super().__init__(store)
         self._catalog = catalog
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("is_deleted")).select("update_id", "loan_id", "exported_at", "loan_status_id", "pymnt_plan")
+        return rows.select(*self.FEED_COLUMNS).where(~F.col("is_deleted"))
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
         of_update = F.col("kind") == 0

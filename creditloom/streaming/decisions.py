@@ -14,13 +14,19 @@ from creditloom.streaming.tables import GrowingTable
 EVENTS = GrowingTable("events")
 OUTCOMES = GrowingTable("outcomes", ("application_id", "loan_id"), ("is_withdrawn",))
 
-_OUTCOME_COLUMNS = "application_id bigint, loan_id bigint, application_date date, days_to_decision int, is_withdrawn boolean"
+APPLICATION_COLUMNS = ("application_id", "application_date")
+DECISION_COLUMNS = ("application_id", "loan_id", "decision_date")
+
+_OUTCOME_COLUMNS = (
+    "application_id bigint, loan_id bigint, application_date date, days_to_decision int, is_withdrawn boolean"
+)
 
 
 def events_of(applications: DataFrame, loans: DataFrame) -> DataFrame:
     """Both inputs as one: a row without ``loan_id`` is an application, and any other a decision."""
-    applied = applications.select("application_id", F.col("application_date").alias("day"))
-    return union_all([loans.select("application_id", "loan_id", F.col("decision_date").alias("day")), applied])
+    applied = applications.select(*APPLICATION_COLUMNS).withColumnRenamed("application_date", "day")
+    decided = loans.select(*DECISION_COLUMNS).withColumnRenamed("decision_date", "day")
+    return union_all([decided, applied])
 
 
 class ApplicationDecisions(StreamJob):
@@ -42,22 +48,23 @@ class ApplicationDecisions(StreamJob):
         new = self.store.open(staged)
         earlier = EVENTS.near(self.store, new, "application_id")
         matches = union_all([self._matches(new, union_all([earlier, new])), self._matches(earlier, new)])
-        match_and_withdrawal = F.array(
-            F.struct("loan_id", "days_to_decision", F.lit(False).alias("is_withdrawn")),
-            F.struct(F.lit(None).alias("loan_id"), F.lit(None).alias("days_to_decision"), F.lit(True).alias("is_withdrawn")),
-        )
-        decided = matches.select("application_id", "application_date", F.inline(match_and_withdrawal))
+        match = F.struct("loan_id", "days_to_decision", F.lit(False).alias("is_withdrawn"))
+        withdrawal = F.expr("struct(NULL AS loan_id, NULL AS days_to_decision, true AS is_withdrawn)")
+        decided = matches.select("application_id", "application_date", F.inline(F.array(match, withdrawal)))
         undecided = _applications(new).withColumn("is_withdrawn", F.lit(False))
         outcomes = last_per_key(union_all([decided, undecided]), OUTCOMES.keys, OUTCOMES.order)
-        return {EVENTS.name: EVENTS.including(self.store, staged), OUTCOMES.name: OUTCOMES.extended(self.store, outcomes)}
+        return {
+            EVENTS.name: EVENTS.including(self.store, staged),
+            OUTCOMES.name: OUTCOMES.extended(self.store, outcomes),
+        }
 
     def result(self) -> DataFrame:
         standing = OUTCOMES.read_or_empty(self.store, _OUTCOME_COLUMNS).where(~F.col("is_withdrawn"))
         return standing.select("application_id", "loan_id", "application_date", "days_to_decision")
 
     def _matches(self, decisions_from: DataFrame, applications_from: DataFrame) -> DataFrame:
-        decisions = decisions_from.where(F.col("loan_id").isNotNull())
-        paired = join_parents(decisions, [_applications(applications_from)], ["application_id"], spread_by="loan_id", how="inner")
+        decisions, applications = decisions_from.where(F.col("loan_id").isNotNull()), _applications(applications_from)
+        paired = join_parents(decisions, [applications], ["application_id"], spread_by="loan_id", how="inner")
         waited = paired.withColumn("days_to_decision", F.datediff("day", "application_date"))
         return waited.where(F.col("days_to_decision").between(0, self._max_days))
 

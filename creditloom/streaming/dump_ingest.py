@@ -8,6 +8,7 @@ from creditloom.operators.merge import first_per_key
 from creditloom.plans.ingest.quarantine import QUARANTINE, first_sound_rows
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources import dumps
+from creditloom.sources.book import LoanBook
 from creditloom.sources.dumps import DUMP_ORDER
 from creditloom.sources.schema import SOURCE_TABLES
 from creditloom.sources.store import TableFiles
@@ -27,7 +28,7 @@ class DumpIngest(StreamJob):
     """
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return dumps.source_files(rows)
+        return dumps.files_of(rows)
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
         checked = scratch.keep(dumps.checked(batch), "source_table")
@@ -39,3 +40,8 @@ class DumpIngest(StreamJob):
         """One of the nine tables, with the file that each row came from."""
         schema = StructType(list(SOURCE_TABLES[table].schema)).add("file_name", "string")
         return TABLES[table].read_or_empty(self.store, schema).select(*schema.names)
+
+    def book(self, lookup_code: DataFrame) -> LoanBook:
+        """The tables as they are now, as a source for warehouse loads and reports."""
+        tables = {name: self.result(name) for name in SOURCE_TABLES}
+        return LoanBook.of(self.store.spark, {**tables, "lookup_code": lookup_code})

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.credit import is_risky
 from creditloom.functions.numbers import money_total, total
 from creditloom.operators.merge import last_per_key, union_all
-from creditloom.operators.skew import join_parents, narrowed
+from creditloom.operators.sizing import narrowed
+from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources.book import LoanBook
 from creditloom.sources.schema import UPDATE_ORDER
@@ -25,6 +26,16 @@ class StateExposure(StreamJob):
     only once, at the start.
     """
 
+    FEED_COLUMNS = (
+        *UPDATE_ORDER,
+        "loan_id",
+        "is_deleted",
+        "application_id",
+        "loan_status_id",
+        "funded_amount",
+        "out_prncp",
+    )
+
     def __init__(self, store: TableStore, book: LoanBook) -> None:
         super().__init__(store)
         self._book = book
@@ -41,7 +52,7 @@ class StateExposure(StreamJob):
             store.commit(replace={POSITIONS.name: positions, TOTALS: store.stage(TOTALS, totals)})
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.select("loan_id", *UPDATE_ORDER, "is_deleted", "application_id", "loan_status_id", "funded_amount", "out_prncp")
+        return rows.select(*self.FEED_COLUMNS)
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
         latest = scratch.keep(last_per_key(batch, ["loan_id"], UPDATE_ORDER))
@@ -51,7 +62,8 @@ class StateExposure(StreamJob):
             "loan_id", F.struct(*UPDATE_ORDER).alias("stored_version"), F.col("holding").alias("replaced")
         )
         is_newer = F.col("stored_version").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stored_version"))
-        staged = self.store.stage(POSITIONS.name, offered.join(stored, "loan_id", "left").where(is_newer).drop("stored_version"))
+        newer = offered.join(stored, "loan_id", "left").where(is_newer).drop("stored_version")
+        staged = self.store.stage(POSITIONS.name, newer)
         moves = self.store.open(staged)
         totals = _totals([self.result(), _contributions(moves, "holding", 1), _contributions(moves, "replaced", -1)])
         return {

@@ -1,13 +1,14 @@
 """Streams of source rows: from a folder in which files land, or by replaying a stored table."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources.book import LoanBook, table_path
-from creditloom.sources.dumps import describe_dump_texts
+from creditloom.sources.dump_files import describe_dump_texts
 from creditloom.sources.schema import ALL_TABLES
 from creditloom.sources.store import TableStore
 
@@ -25,8 +26,10 @@ def dump_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return describe_dump_texts(reader.text(folder, wholetext=True, pathGlobFilter="*.sql"))
 
 
-def replay(spark: SparkSession, source_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about so many batches, to backfill a job with its history.
+def replay(
+    spark: SparkSession, source_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Columns of a stored table as a stream of about so many batches, to backfill a job with its history.
 
     A table with enough files is read in place. Any other is first dealt out into as many parts.
     """
@@ -35,9 +38,9 @@ def replay(spark: SparkSession, source_dir: str, table: str, batches: int = REPL
     if files < batches or table in TableStore(spark, source_dir):
         folder = f"{Scratch(spark, 'replay').location}/{table}"
         part = F.pmod(F.xxhash64(ALL_TABLES[table].key), F.lit(batches))
-        rows.withColumn("part", part).write.parquet(folder, partitionBy="part")
+        rows.select(*columns, part.alias("part")).write.parquet(folder, partitionBy="part")
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return landing_stream(spark, folder, table, math.ceil(files / batches))
+    return landing_stream(spark, folder, table, math.ceil(files / batches)).select(*columns)
 
 
 def _options(files_per_batch: int | None) -> dict[str, str]:

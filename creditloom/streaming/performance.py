@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.merge import last_per_key
-from creditloom.operators.skew import narrowed
+from creditloom.operators.sizing import narrowed
 from creditloom.plans.warehouse.dimensions import date_span, load_calendar, load_codes
-from creditloom.plans.warehouse.facts import KeyMap, as_fact, fact_rows, passes_guard
+from creditloom.plans.warehouse.facts import KeyMap, as_fact, blank_bad_sides, fact_rows, passes_guard
 from creditloom.plans.warehouse.model import PERFORMANCE
 from creditloom.plans.warehouse.star import Warehouse
 from creditloom.runtime.scratch import Scratch
@@ -20,6 +20,8 @@ from creditloom.streaming.tables import GrowingTable
 
 LIVE_FACT = GrowingTable("fact_performance_live", ("loan_id",), UPDATE_ORDER)
 
+_CASE_TABLES = ("settlement_case", "hardship_case")
+
 
 class LivePerformance(StreamJob):
     """The fact starts from the book. A loan's newest usable update then gives its row, whenever it arrives.
@@ -28,6 +30,8 @@ class LivePerformance(StreamJob):
     dimensions, and its calendar grows with the payment dates.
     """
 
+    FEED_COLUMNS = (*UPDATE_ORDER, "is_deleted", "decision_date", "loan_status_id", *PAYMENTS.columns)
+
     def __init__(self, store: TableStore, book: LoanBook) -> None:
         super().__init__(store)
         self._book = book
@@ -44,11 +48,10 @@ class LivePerformance(StreamJob):
         return usable.select(*UPDATE_ORDER, "loan_status_id", *PAYMENTS.columns)
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
-        payment = F.when(passes_guard(PAYMENTS.name), F.struct(*PAYMENTS.columns[1:]))
-        guarded = batch.select("loan_id", *UPDATE_ORDER, "loan_status_id", payment.alias("payment"))
-        loans = last_per_key(guarded, ["loan_id"], UPDATE_ORDER).select("*", "payment.*")
-        for name in ("settlement_case", "hardship_case"):
-            loans = loans.join(narrowed(self._book[name].where(passes_guard(name)), batch, "loan_id"), "loan_id", "left")
+        loans = last_per_key(batch, ["loan_id"], UPDATE_ORDER)
+        for name in _CASE_TABLES:
+            loans = loans.join(narrowed(self._book[name], batch, "loan_id"), "loan_id", "left")
+        loans = blank_bad_sides(loans, PERFORMANCE.side_tables)
         span = date_span(self._book.replace({PAYMENTS.name: batch}), PAYMENTS.dates).dropna()
         return self._with_calendar(as_fact(loans, PERFORMANCE, self._keys, UPDATE_ORDER), span)
 
@@ -57,5 +60,8 @@ class LivePerformance(StreamJob):
         return LIVE_FACT.read(self.store)
 
     def _with_calendar(self, rows: DataFrame, span: DataFrame) -> dict[str, TableFiles]:
-        actions = {"days": lambda: load_calendar(self._warehouse, span), "rows": lambda: self._extend({LIVE_FACT: rows})}
+        actions = {
+            "days": lambda: load_calendar(self._warehouse, span),
+            "rows": lambda: self._extend({LIVE_FACT: rows}),
+        }
         return run_together(self.store.spark, actions)["rows"]

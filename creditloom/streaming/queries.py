@@ -7,7 +7,7 @@ from creditloom.sources.book import LoanBook
 from creditloom.sources.store import TableStore
 from creditloom.streaming.alerts import DelinquencyAlerts
 from creditloom.streaming.daily_status import DailyStatus
-from creditloom.streaming.decisions import ApplicationDecisions, events_of
+from creditloom.streaming.decisions import APPLICATION_COLUMNS, DECISION_COLUMNS, ApplicationDecisions, events_of
 from creditloom.streaming.dump_ingest import DumpIngest
 from creditloom.streaming.exposure import StateExposure
 from creditloom.streaming.inputs import replay
@@ -22,7 +22,7 @@ def stream_dump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_upsert_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status and payments in the performance fact after all updates."""
     job = LivePerformance(_new_store(spark), LoanBook.open(spark, source_dir))
-    fact = job.catch_up(replay(spark, source_dir, "loan_update"))
+    fact = job.catch_up(replay(spark, source_dir, "loan_update", job.FEED_COLUMNS))
     payments = ["last_payment_date_id", "next_payment_date_id", "total_pymnt", "recoveries", "out_prncp"]
     return Warehouse(job.store).resolve(fact.select("loan_id", "update_id", "loan_status_key", *payments))
 
@@ -30,25 +30,26 @@ def stream_upsert_performance(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_daily_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates and loans per export day and status."""
     job = DailyStatus(_new_store(spark), LoanBook.open(spark, source_dir).catalog)
-    return job.catch_up(replay(spark, source_dir, "loan_update"))
+    return job.catch_up(replay(spark, source_dir, "loan_update", job.FEED_COLUMNS))
 
 
 def stream_delinquency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The updates that turned a current loan risky."""
     job = DelinquencyAlerts(_new_store(spark), LoanBook.open(spark, source_dir).catalog)
-    return job.catch_up(replay(spark, source_dir, "loan_update"))
+    return job.catch_up(replay(spark, source_dir, "loan_update", job.FEED_COLUMNS))
 
 
 def stream_state_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lending and risk per state after all updates."""
     job = StateExposure(_new_store(spark), LoanBook.open(spark, source_dir))
-    return job.catch_up(replay(spark, source_dir, "loan_update"))
+    return job.catch_up(replay(spark, source_dir, "loan_update", job.FEED_COLUMNS))
 
 
 def stream_application_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each application with the decisions made within 30 days, or as undecided."""
-    events = events_of(replay(spark, source_dir, "application"), replay(spark, source_dir, "loan"))
-    return ApplicationDecisions(_new_store(spark)).catch_up(events)
+    applications = replay(spark, source_dir, "application", APPLICATION_COLUMNS)
+    decisions = replay(spark, source_dir, "loan", DECISION_COLUMNS)
+    return ApplicationDecisions(_new_store(spark)).catch_up(events_of(applications, decisions))
 
 
 def _new_store(spark: SparkSession) -> TableStore:

@@ -1,7 +1,20 @@
 """DuckDB statements of what each stream job holds once it has seen all of its input."""
 
 from creditloom.plans.ingest.sql import JUDGED_TUPLES
-from creditloom.plans.sql import LOANS, RISKY, UPDATES, bad, canonical, count_where, date_id, money, on_later_source, real, total, utc_day
+from creditloom.plans.sql import (
+    LOANS,
+    RISKY,
+    UPDATES,
+    bad,
+    canonical,
+    count_where,
+    date_id,
+    money,
+    on_later_source,
+    real,
+    total,
+    utc_day,
+)
 
 STREAM_DUMP_INGEST = f"""
     SELECT key_value AS application_id, fields[2] AS emp_title, fields[3]::BIGINT AS emp_length_id,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from creditloom.operators.merge import last_per_key
-from creditloom.operators.skew import narrowed
+from creditloom.operators.sizing import narrowed
 from creditloom.sources.constants import empty_table
 from creditloom.sources.store import TableFiles, TableStore
 

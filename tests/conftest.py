@@ -5,19 +5,20 @@ import pytest
 
 from creditloom import TableStore, build_session
 from tests.hostile import hostile_tables
+from tests.session import settings
 from tests.sources import write_source
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session is far from UTC on purpose: no result may depend on its time zone."""
-    settings = {
+    chosen = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", chosen)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -61,6 +62,5 @@ def store(spark, tmp_path) -> TableStore:
 @pytest.fixture
 def without_auto_broadcast(spark):
     """Makes small tables take the shuffled, salted joins of large ones."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

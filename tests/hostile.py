@@ -19,7 +19,8 @@ BAD_DATES = [
 ]
 ODD_TEXTS = [
     *("Café", "CAFE", "café", "cafe ", " café", "İş", "iş", "Straße", "STRASSE", "Łódź", "lodz", "倉庫係", "🥖"),
-    *("", " ", "NULL", "\\N", "it's", "''", 'say "hi"', "a,b", "),(", ";", "back\\slash\\", "\\n", "two\nlines", "cr\r\nlf", "\t#"),
+    *("", " ", "NULL", "\\N", "it's", "''", 'say "hi"', "a,b", "),(", ";"),
+    *("back\\slash\\", "\\n", "two\nlines", "cr\r\nlf", "\t#"),
 ]
 _CODES = {
     "loan_status": [*STATUSES, "CURRENT", "chargéd off", "late (over 120 days)", "Current "],
@@ -30,8 +31,11 @@ _CODES = {
 }
 _INTEGER_LIMITS = {T.ByteType(): 2**7, T.ShortType(): 2**15, T.IntegerType(): 2**31, T.LongType(): 2**63}
 _USUAL_SIZE = {"annual_inc": 200_000, "dti": 110, "int_rate": 30, "installment": 900, "revol_util": 100}
-_MISFITS = ["'many'", "''", "1e3", "+5", "5.", ".5", "1.234", "' 7'", "'7 '", "'٧'", "9" * 45, "-129", "32768", "2147483648"]
-_EDGES = ["-128", "127", "9223372036854775807", "9223372036854775808", "'-0'", "0" * 45 + "7", "9999.99", "10000", "NULL"]
+_MISFITS = [
+    *("'many'", "''", "1e3", "+5", "5.", ".5", "1.234", "' 7'", "'7 '", "'٧'"),
+    *("9" * 45, "-129", "32768", "2147483648"),
+]
+_EDGES = ["-128", "127", str(2**63 - 1), str(2**63), "'-0'", "0" * 45 + "7", "9999.99", "10000", "NULL"]
 
 
 def hostile_tables(seed: int, size: int = 240) -> dict[str, list[dict]]:
@@ -54,6 +58,9 @@ class _Maker:
     def happens(self, probability: float) -> bool:
         return self.chance.random() < probability
 
+    def microseconds(self, *choices: int) -> timedelta:
+        return timedelta(microseconds=self.chance.choice(choices))
+
     def catalog(self) -> list[dict]:
         rows = []
         for lookup in (*LOOKUPS, "unknown_lookup"):
@@ -84,7 +91,8 @@ class _Maker:
         if name in ("listing_id", "decision_id"):
             return self.chance.randrange(self.size * 4)
         if field.is_date:
-            day = date(choice([2009, 2010, 2016, 2016, 2016, 2017, 2020]), 12, 15) + timedelta(self.chance.randrange(45))
+            year = choice([2009, 2010, 2016, 2016, 2016, 2017, 2020])
+            day = date(year, 12, 15) + timedelta(self.chance.randrange(45))
             return choice(BAD_DATES) if self.happens(0.08) else day.isoformat()
         if isinstance(field.type, T.StringType):
             is_odd = self.happens(0.1 if name == "external_application_key" else 0.7)
@@ -110,8 +118,8 @@ class _Maker:
         for update_id in self.chance.sample(range(-5, 5_000), self.size * 3):
             loan_id = 7 if self.happens(1 / 3) else self.chance.randrange(self.size - 70, self.size + 10)
             month = self.chance.choice([(1969, 12), (2021, 11), (2021, 12), (2022, 1), (2022, 2), (2022, 6)])
-            exported = datetime(*month, 1, tzinfo=UTC) + timedelta(microseconds=self.chance.choice([-1, 0, 0, 1, 10**12]))
-            delay = timedelta(microseconds=self.chance.choice([-1_500_000, 0, 86_400 * 10**6, 86_400 * 10**6 + 1, 10**13]))
+            exported = datetime(*month, 1, tzinfo=UTC) + self.microseconds(-1, 0, 0, 1, 10**12)
+            delay = self.microseconds(-1_500_000, 0, 86_400 * 10**6, 86_400 * 10**6 + 1, 10**13)
             payload = {field.name: self.value(field) for field in UPDATE_PAYLOAD}
             if self.happens(0.15):
                 payload = stored.get(loan_id, payload)
@@ -136,16 +144,21 @@ class _Maker:
         lines = ["-- INSERT INTO `x` VALUES (0);", f"CREATE TABLE `{table.name}` (", "  `id` bigint", ");", ""]
         for _ in range(choice([0, 1, 2, 3, 3])):
             tuples = [self.tuple_text(table, keys.pop(), fault_rate) for _ in range(choice([0, 1, 10, 10]))]
-            head = choice(["INSERT INTO", "insert into", "\t Insert Into"]) + f" `{table.name}`" + choice([" VALUES ", "\nVALUES\n"])
+            verb = choice(["INSERT INTO", "insert into", "\t Insert Into"])
+            head = f"{verb} `{table.name}`" + choice([" VALUES ", "\nVALUES\n"])
             statement = head + choice([",", " ,\n  ", ",\n\n"]).join(tuples) + choice([";", "\n;  "])
             if self.happens(fault_rate):
-                statement = choice([statement[: self.chance.randrange(13, len(statement))], statement + " -- done", head + "(x);"])
+                cut_off = statement[: self.chance.randrange(13, len(statement))]
+                statement = choice([cut_off, statement + " -- done", head + "(x);"])
             lines += [statement, *choice([[], ["UNLOCK TABLES;"]])]
         return "\n".join(lines).replace("\n", choice(["\n", "\r\n"]))
 
     def tuple_text(self, table: Table, key: int, fault_rate: float) -> str:
         row = self.row(table, key)
-        values = [self.literal(row[f.name][: f.max_length] if isinstance(row[f.name], str) else row[f.name]) for f in table.fields]
+        values = [
+            self.literal(row[f.name][: f.max_length] if isinstance(row[f.name], str) else row[f.name])
+            for f in table.fields
+        ]
         if self.happens(3 * fault_rate):
             values[self.chance.randrange(len(values))] = self.chance.choice([*_MISFITS, *_EDGES, f"'{'é' * 513}'"])
         if self.happens(fault_rate / 2):
@@ -157,5 +170,7 @@ class _Maker:
             return "NULL"
         if not isinstance(value, str):
             return f"'{value}'" if self.happens(0.1) else str(value)
-        escapes = {"\\": "\\\\", "'": self.chance.choice(["''", "\\'"]), "\n": "\\n", "\r": "\\r", "\t": "\\t", '"': '\\"'}
+        escapes = {
+            "\\": "\\\\", "'": self.chance.choice(["''", "\\'"]), "\n": "\\n", "\r": "\\r", "\t": "\\t", '"': '\\"'
+        }
         return "'" + "".join(escapes.get(character, character) for character in value) + "'"

@@ -12,7 +12,9 @@ from pyspark.sql.types import DecimalType, TimestampType
 
 from creditloom.sources.schema import ALL_TABLES, Field
 
-STATUSES = ("Current", "Fully Paid", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)", "Default", "Charged Off")
+STATUSES = (
+    "Current", "Fully Paid", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)", "Default", "Charged Off"
+)
 STATUS_ID = {status: number for number, status in enumerate(STATUSES, start=1)}
 
 _REQUIRED_DEFAULTS = {
@@ -31,7 +33,10 @@ _REQUIRED_DEFAULTS = {
 
 def codes(lookup: str, *texts: str, **columns) -> list[dict]:
     """Catalog rows with the ids 1, 2, 3 ..."""
-    return [{"lookup_name": lookup, "code_id": number, "code": text, **columns} for number, text in enumerate(texts, start=1)]
+    return [
+        {"lookup_name": lookup, "code_id": number, "code": text, **columns}
+        for number, text in enumerate(texts, start=1)
+    ]
 
 
 def dump(table: str, *tuples: str, file: str | None = None, batch: int = 1) -> dict:

@@ -4,11 +4,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from creditloom.plans.allocation import queries
+from creditloom.plans.allocation import queries, sql
 from creditloom.plans.allocation.optimum import Scenario, allocation_of, publish_allocation, solve
 from creditloom.plans.allocation.rules import Limits, check_allocations
+from creditloom.plans.allocation.shifts import capital_shifts
 from creditloom.sources.constants import constant_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, duck, rows_of
 
 CUBE_COLUMNS = "segment string, purpose string, region string, exposure bigint, risky_share double, margin double"
 
@@ -49,7 +50,14 @@ def dual_bound(cube, limits: Limits, shift: float = 0.0) -> float:
 def test_the_optimum_is_the_best_corner(spark, seed):
     chance = random.Random(seed)
     cells = [
-        (str(n), "p", chance.choice("NS"), chance.randrange(1, 100), chance.choice([0, 0.05, 0.3, 1]), chance.choice([-0.1, 0.01, 0.2, 0.2]))
+        (
+            str(n),
+            "p",
+            chance.choice("NS"),
+            chance.randrange(1, 100),
+            chance.choice([0, 0.05, 0.3, 1]),
+            chance.choice([-0.1, 0.01, 0.2, 0.2]),
+        )
         for n in range(6)
     ]
     scenarios = [
@@ -66,8 +74,10 @@ def test_the_optimum_is_the_best_corner(spark, seed):
 def test_a_loss_making_safe_cell_is_funded_to_make_room_for_a_risky_one(spark, store):
     cube = constant_table(spark, [("A", "p", "N", 100, 0.0, -0.01), ("G", "p", "N", 100, 0.5, 0.3)], CUBE_COLUMNS)
     (solution,) = solve(cube, [Scenario(Limits(100, 100, 0.1))])
-    assert_same_rows(publish_allocation(allocation_of(cube, solution), store).select("segment", "amount"), [("A", 80.0), ("G", 20.0)])
-    assert store.note("outlook") == pytest.approx({"expected_margin": 5.2, "projected_risk": 0.1})
+    assert_same_rows(
+        publish_allocation(allocation_of(cube, solution), store).select("segment", "amount"), [("A", 80.0), ("G", 20.0)]
+    )
+    assert store.notes["outlook"] == pytest.approx({"expected_margin": 5.2, "projected_risk": 0.1})
 
 
 def test_the_books_allocation_obeys_the_rules_and_meets_the_dual_bound(spark, sample_dir):
@@ -77,10 +87,16 @@ def test_the_books_allocation_obeys_the_rules_and_meets_the_dual_bound(spark, sa
     assert plan.amount.between(0, plan.exposure).all() and plan.amount.sum() <= capital + slack
     assert plan.groupby("region").amount.sum().max() <= capital / 10 + slack
     assert (plan.amount * (plan.risky_share - 0.04)).sum() <= slack
-    assert (plan.amount * plan.margin).sum() == pytest.approx(dual_bound(plan, Limits(capital, capital / 10, 0.04)), rel=2e-4)
-
-    found = {(shift, limit): margin for shift, limit, margin in rows_of(queries.allocation_sensitivity(spark, sample_dir))}
-    bounds = {(shift, limit): dual_bound(plan, Limits(capital, capital / 10, limit / 100), shift / 100) for shift, limit in found}
+    best = dual_bound(plan, Limits(capital, capital / 10, 0.04))
+    assert (plan.amount * plan.margin).sum() == pytest.approx(best, rel=2e-4)
+
+    found = {
+        (shift, limit): margin for shift, limit, margin in rows_of(queries.allocation_sensitivity(spark, sample_dir))
+    }
+    bounds = {
+        (shift, limit): dual_bound(plan, Limits(capital, capital / 10, limit / 100), shift / 100)
+        for shift, limit in found
+    }
     assert len(found) == 25 and found == pytest.approx(bounds, rel=2e-4)
 
 
@@ -91,7 +107,9 @@ def test_an_empty_book_earns_nothing(spark, empty_dir):
 
 def test_any_plan_can_be_checked_against_any_limits(spark):
     cube = constant_table(spark, [("A", "p", "N", 10, 0.1, 0.5), ("A", "p", "S", 10, 0.3, 0.2)], CUBE_COLUMNS)
-    plan = constant_table(spark, [("A", "p", "N", 60), ("A", "p", "S", -10)], "segment string, purpose string, region string, amount int")
+    plan = constant_table(
+        spark, [("A", "p", "N", 60), ("A", "p", "S", -10)], "segment string, purpose string, region string, amount int"
+    )
     assert_same_rows(
         check_allocations(plan, cube, Limits(capital=50, regional_quota=40, risk_ceiling=0.05)),
         [
@@ -103,3 +121,26 @@ def test_any_plan_can_be_checked_against_any_limits(spark):
             ("objective", None, 28.0, None, None),
         ],
     )
+
+
+def test_shifts_compare_planned_shares_with_todays(spark):
+    cells = [("A", "car", "N", 50, 0.1, 30.0), ("A", "boat", "S", 25, 0.2, 10.0), ("G", "car", "S", 25, -0.1, 0.0)]
+    columns = "segment string, purpose string, region string, exposure bigint, margin double, amount double"
+    assert_same_rows(
+        capital_shifts(constant_table(spark, cells, columns)),
+        [
+            ("segment", "A", 75, 40.0, 5.0, 0.75, 1.0, "expand"),
+            ("segment", "G", 25, 0.0, 0.0, 0.25, 0.0, "contain"),
+            ("purpose", "car", 75, 30.0, 3.0, 0.75, 0.75, "hold"),
+            ("purpose", "boat", 25, 10.0, 2.0, 0.25, 0.25, "hold"),
+            ("region", "N", 50, 30.0, 3.0, 0.5, 0.75, "expand"),
+            ("region", "S", 50, 10.0, 2.0, 0.5, 0.25, "contain"),
+        ],
+    )
+
+
+def test_every_dimension_of_the_books_shifts_adds_up_to_the_whole(spark, sample_dir):
+    totals = queries.allocation_shifts(spark, sample_dir).groupBy("dimension")
+    ((exposure,),) = rows_of(duck(sample_dir, f"SELECT sum(exposure)::BIGINT FROM ({sql.ALLOCATION_CUBE})"))
+    expected = [(dimension, exposure, 1.0, 1.0) for dimension in ("segment", "purpose", "region")]
+    assert_same_rows(totals.sum("exposure", "current_share", "planned_share"), expected)

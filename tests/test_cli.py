@@ -1,11 +1,15 @@
 import json
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 
-from creditloom.cli import EXIT_BATCHES_STOPPED, EXIT_FAILED, main
+from creditloom.cli import main
+from creditloom.cli.commands import EXIT_BATCHES_STOPPED, EXIT_FAILED
 from creditloom.plans.dashboard.sql import YEARLY_RISK_APPETITE
+from creditloom.plans.runs import Run
+from creditloom.registry import QUERIES
 from tests.compare import assert_matches_sql, rows_of
 from tests.sources import codes, dump
 
@@ -34,6 +38,7 @@ def test_dump_files_become_a_warehouse_that_answers_sql(spark, run, dumps_dir, s
     assert run("load-dumps", dumps_dir, tables, "--catalog", source(lookup_code=codes("purpose", "boat"))) == 0
     assert run("load-warehouse", tables, warehouse, "--mode", "upsert") == 0
     assert run("reconcile", tables, warehouse) == 0
+    assert run("verify", warehouse) == 0
     assert run("export", warehouse, tmp_path / "export") == 0
     statement = """
         SELECT purpose_code, day_name, v.funded_amount FROM fact_originations JOIN dim_purpose USING (purpose_key)
@@ -54,7 +59,7 @@ def test_a_failed_load_exits_with_an_error(run, tmp_path, caplog):
 
 
 def test_the_dashboard_is_built_from_dumps(run, dumps_dir, empty_dir, tmp_path):
-    assert run("dashboard", empty_dir, tmp_path / "dashboard.json", "--dumps", dumps_dir) == 0
+    assert run("dashboard", tmp_path / "dashboard.json", "--source", empty_dir, "--dumps", dumps_dir) == 0
     assert json.loads((tmp_path / "dashboard.json").read_text())["q1"]["series"][0]["avg_funded"] == 800
 
 
@@ -79,3 +84,26 @@ def test_landed_dump_files_are_streamed(run, dumps_dir, tmp_path, capsys):
     (dumps_dir / "1" / "employment.sql").write_text(dump("employment", "(1,'Welder',2,3)")["sql_text"])
     assert run("stream", "dumps", tmp_path, tmp_path / "live") == 0
     assert "Welder" in capsys.readouterr().out
+
+
+def test_the_status_names_current_and_superseded_folders(spark, run, store, capsys):
+    with Run(store, "nightly"):
+        store.publish("numbers", spark.range(1))
+        (superseded,) = store.locations("numbers")
+        store.publish("numbers", spark.range(3))
+    assert run("status", store.root) == 0
+    state = json.loads(capsys.readouterr().out)
+    assert spark.read.parquet(*state["tables"]["numbers"]).count() == 3
+    assert (state["last_runs"]["nightly"]["status"], state["unused_folders"]) == ("succeeded", [superseded])
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed = capsys.readouterr().out
+    assert all(query.__doc__ in listed for query in QUERIES.values())
+
+
+def test_the_manual_lists_every_query():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", manual, re.MULTILINE) == list(QUERIES)

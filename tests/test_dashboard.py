@@ -32,7 +32,12 @@ def two_years_of_lending(source, first_amount: int = 10_000) -> str:
             {"application_id": 2, "annual_inc": 150_000, "dti": 45, "open_acc": 9, "revol_bal": 12_500},
         ],
         loan=[
-            {"loan_id": key, "application_id": 1 + (key in late), "grade_id": 1 + (key in late), "loan_status_id": STATUS_ID[status]}
+            {
+                "loan_id": key,
+                "application_id": 1 + (key in late),
+                "grade_id": 1 + (key in late),
+                "loan_status_id": STATUS_ID[status],
+            }
             for key, status in enumerate(statuses)
         ],
         loan_terms=[
@@ -49,7 +54,9 @@ def test_defaults_label_unknown_ids_but_not_missing_rows(spark, source):
         application=[{"application_id": 1, "purpose_id": 99}],
         application_address=[{"application_id": 2}],
     )
-    frame = loan_frame(LoanBook.open(spark, folder), ["loan_id", "grade_code", "purpose", "state_name", "income_bracket"])
+    frame = loan_frame(
+        LoanBook.open(spark, folder), ["loan_id", "grade_code", "purpose", "state_name", "income_bracket"]
+    )
     assert_same_rows(frame, [(1, "NA", "other", None, "Sin dato"), (2, "NA", None, "Sin dato", "Sin dato")])
 
 
@@ -69,7 +76,8 @@ def test_the_document_holds_the_hand_computed_answers(spark, source, tmp_path):
         ("Sur", 0.85, 24),
         ("León", 1.0625, 30),
     ]
-    assert written["q3"]["purposes"][0] == {"purpose": "auto", "delinquency_rate": 0.2, "chargeoff_rate": 0.2, "loans": 30}
+    most_common = written["q3"]["purposes"][0]
+    assert most_common == {"purpose": "auto", "delinquency_rate": 0.2, "chargeoff_rate": 0.2, "loans": 30}
     assert written["q4"]["buckets"][:2] == [
         {"bucket": "0-5", "avg_open_acc": 3, "avg_revol_bal": 1.0, "delinquency_rate": 0},
         {"bucket": "5-10", "avg_open_acc": None, "avg_revol_bal": None, "delinquency_rate": None},
@@ -89,15 +97,18 @@ def test_sentences_quote_formatted_findings(spark, source):
         "q4": ["0.0% (tramo 0-5)", "20.0% (tramo 45-100)", "USD 12,500"],
         "q5": ["León tiene la menor mora (0.0%", "Sur, la mayor (20.0%)"],
     }
-    assert {section: [part for part in parts if part in sentences[section]] for section, parts in quoted.items()} == quoted
+    found = {section: [part for part in parts if part in sentences[section]] for section, parts in quoted.items()}
+    assert found == quoted
 
 
 def test_a_change_from_zero_is_not_available(spark, source):
-    assert "(n/d)" in dict(rows_of(queries.insight_sentences(spark, two_years_of_lending(source, first_amount=0))))["q1"]
+    sentences = dict(rows_of(queries.insight_sentences(spark, two_years_of_lending(source, first_amount=0))))
+    assert "(n/d)" in sentences["q1"]
 
 
 def test_thresholds_are_parameters(spark, source):
     frame = loan_frame(LoanBook.open(spark, two_years_of_lending(source)))
     assert rows_of(questions.risk_appetite(frame, last_year=2019).select("year")) == [(2010,)]
     assert rows_of(questions.best_profiles(frame, min_loans=25).select("state")) == [("León",)]
-    assert rows_of(questions.state_risk(frame, top_volume=1, top_risk=0).select("state", "segment")) == [("Sur", "alto_volumen")]
+    largest = questions.state_risk(frame, top_volume=1, top_risk=0)
+    assert rows_of(largest.select("state", "segment")) == [("Sur", "alto_volumen")]

@@ -8,14 +8,16 @@ from creditloom import LoanBook, TableStore
 from creditloom.plans.ingest import chain, ordered, quarantine, sql
 from creditloom.plans.runs import last_run
 from creditloom.sources import dumps
+from creditloom.sources.dump_files import read_dumps
 from creditloom.sources.schema import SOURCE_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
+from tests.session import settings
 from tests.sources import dump
 
 
 @pytest.fixture
 def files(spark, source):
-    return lambda *rows: dumps.read_dumps(spark, source(dump_file=rows))
+    return lambda *rows: read_dumps(spark, source(dump_file=rows))
 
 
 def text_file(text: str) -> dict:
@@ -29,7 +31,9 @@ def whole_batch(batch: int, **replaced: list[str] | None) -> list[dict]:
         "application_address": [f"({batch},1,2)"],
         **replaced,
     }
-    return [dump(name, *tuples.get(name, []), batch=batch) for name in SOURCE_TABLES if tuples.get(name, []) is not None]
+    return [
+        dump(name, *tuples.get(name, []), batch=batch) for name in SOURCE_TABLES if tuples.get(name, []) is not None
+    ]
 
 
 def test_values_lose_their_quotes_and_escapes(files):
@@ -50,6 +54,20 @@ def test_values_lose_their_quotes_and_escapes(files):
     assert_same_rows(parsed.select("tuple_no", "fields"), [(1, list(values.values())), (2, ["1", None]), (3, ["2"])])
 
 
+def test_tuples_that_only_look_plain_are_not_split_at_commas(files):
+    parsed = {
+        "(1,'clerk (night)','2',NULL)": (True, ["1", "clerk (night)", "2", None]),
+        "(1,'',-2,3)": (True, ["1", "", "-2", "3"]),
+        "(1,'NULL',2,3)": (False, ["1", "NULL", "2", "3"]),
+        "(1,'a,2',3)": (False, ["1", "a,2", "3"]),
+        "(1,'a','2,3')": (False, ["1", "a", "2,3"]),
+        "(1,'a''b',2,3)": (False, ["1", "a'b", "2", "3"]),
+        "(1,'a',2,3\n)": (False, ["1", "a", "2", "3"]),
+    }
+    found = dumps.tuples(files(dump("employment", *parsed))).orderBy("tuple_no")
+    assert rows_of(found.select("is_plain", "fields")) == list(parsed.values())
+
+
 def test_broken_statements_give_no_tuples_and_spare_their_neighbours(files):
     lines = [
         "-- INSERT INTO `t` VALUES (0);",
@@ -98,14 +116,11 @@ def test_files_on_disk_give_the_same_tuples_whole_or_in_pieces(spark, tmp_path,
         folder = tmp_path / f"{len(list(tmp_path.iterdir())):04d}" / f"branch_{file['batch_id']}"
         folder.mkdir(parents=True)
         (folder / f"books_{file['source_table']}.sql").write_bytes(file["sql_text"].encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    try:
-        parsed = dumps.tuples(dumps.read_dumps(spark, str(tmp_path), whole_file_bytes))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        parsed = dumps.tuples(read_dumps(spark, str(tmp_path), whole_file_bytes))
         found = rows_of(parsed.orderBy(*dumps.DUMP_ORDER).select("batch_id", "source_table", "fields"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = duck(hostile_dir, f"SELECT batch_id, source_table, fields FROM {sql.TUPLES} ORDER BY file_name, tuple_no")
-    assert found == rows_of(expected)
+    in_order = f"SELECT batch_id, source_table, fields FROM {sql.TUPLES} ORDER BY file_name, tuple_no"
+    assert found == rows_of(duck(hostile_dir, in_order))
 
 
 def test_the_quarantine_explains_everything_that_was_not_loaded(files, store):
@@ -150,7 +165,7 @@ def test_a_restore_stops_per_batch_and_goes_on_after_a_repair(spark, files, stor
 
 
 def test_the_chain_resumes_behind_its_last_finished_stage(spark, hostile_dir, tmp_path, monkeypatch):
-    given, catalog = dumps.read_dumps(spark, hostile_dir), LoanBook.open(spark, hostile_dir)["lookup_code"]
+    given, catalog = read_dumps(spark, hostile_dir), LoanBook.open(spark, hostile_dir)["lookup_code"]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(chain, "load_warehouse", lambda *_: 1 / 0)
         chain.run_chain(given, catalog, str(tmp_path))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import credit, dates, numbers
 from creditloom.functions.text import folded
+from creditloom.plans.portfolio.cash_flow import with_monthly_rate
 from tests.hostile import BAD_DATES, ODD_TEXTS
 
 
@@ -27,7 +28,9 @@ def test_folding_agrees_with_the_unicode_tables(evaluate):
     texts = [*ODD_TEXTS, "ΟΔΌΣ", "ﬁn", *(f"x{chr(point)}y" for point in alphabets)]
 
     def plain(text):
-        kept = (character for character in unicodedata.normalize("NFD", text) if unicodedata.category(character)[0] != "M")
+        kept = (
+            character for character in unicodedata.normalize("NFD", text) if unicodedata.category(character)[0] != "M"
+        )
         return "".join(kept).lower()
 
     assert evaluate(folded("text"), text=[*texts, None]) == [*map(plain, texts), None]
@@ -70,7 +73,7 @@ def test_term_codes_must_be_up_to_three_ascii_digits(evaluate):
     assert months == [36, 12, None, None, None, None, None, None]
 
 
-def test_implied_rates_agree_with_a_high_precision_bisection(evaluate):
+def test_implied_rates_agree_with_a_high_precision_bisection(spark):
     def bisected(amount, installment, months):
         if installment * months <= amount:
             return None
@@ -78,7 +81,8 @@ def test_implied_rates_agree_with_a_high_precision_bisection(evaluate):
             low, high = Decimal("1e-20"), installment / amount
             for _ in range(60):
                 middle = (low * high).sqrt()
-                low, high = (middle, high) if installment * (1 - (1 + middle) ** -months) / middle > amount else (low, middle)
+                worth = installment * (1 - (1 + middle) ** -months) / middle
+                low, high = (middle, high) if worth > amount else (low, middle)
             return float(low)
 
     markups = [Decimal(text) for text in "0.9 1 1.0000001 1.00001 1.001 1.1 1.5 1.8 2 2.2 3 10 400".split()]
@@ -86,6 +90,7 @@ def test_implied_rates_agree_with_a_high_precision_bisection(evaluate):
         (amount, (amount * markup / months).quantize(Decimal("0.01"), "ROUND_CEILING"), months)
         for amount, months, markup in product([1, 9_000, 2**31 - 1], [1, 2, 36, 999], markups)
     ]
-    amounts, installments, terms = map(list, zip(*loans, strict=True))
-    rate = credit.implied_monthly_rate(F.col("a"), F.col("i"), F.col("n"))
-    assert evaluate(rate, a=amounts, i=installments, n=terms) == pytest.approx([bisected(*loan) for loan in loans], rel=1e-9, abs=0)
+    columns = dict(zip(("funded_amount", "installment", "term_months"), zip(*loans, strict=True), strict=True))
+    solved = with_monthly_rate(spark.createDataFrame(pa.table(columns))).toArrow()["monthly_rate"].to_pylist()
+    expected = [bisected(*loan) for loan in loans]
+    assert solved == [None if rate is None else pytest.approx(rate, rel=1e-9, abs=0) for rate in expected]

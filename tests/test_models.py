@@ -1,4 +1,5 @@
 import json
+import math
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom import LoanBook
 from creditloom.plans.models import default_risk, expected_loss, pricing, queries, sql
+from creditloom.plans.models.scorecard import Measure, Scorecard
 from creditloom.plans.models.segments import Segmentation
 from creditloom.sources.constants import constant_table
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
@@ -34,11 +36,18 @@ def test_every_loan_gets_a_score_whatever_is_missing(spark, request, tables):
 def test_one_train_loan_is_enough_to_score(spark, source):
     folder = source(
         lookup_code=codes("loan_status", *STATUSES),
-        loan=[{"loan_id": year, "decision_date": f"{year}-01-01", "loan_status_id": STATUS_ID["Fully Paid"]} for year in (2016, 2017)],
+        loan=[
+            {"loan_id": year, "decision_date": f"{year}-01-01", "loan_status_id": STATUS_ID["Fully Paid"]}
+            for year in (2016, 2017)
+        ],
         loan_terms=[{"loan_id": 2016, "int_rate": 7}, {"loan_id": 2017, "int_rate": 9}],
     )
-    assert_same_rows(queries.default_probability_model(spark, folder), [(2016, "train", 0, 0.0), (2017, "test", 0, 0.0)])
-    assert_same_rows(queries.interest_rate_model(spark, folder).select("predicted_rate", "rate_gap"), [(7.0, 0.0), (7.0, 2.0)])
+    assert_same_rows(
+        queries.default_probability_model(spark, folder), [(2016, "train", 0, 0.0), (2017, "test", 0, 0.0)]
+    )
+    assert_same_rows(
+        queries.interest_rate_model(spark, folder).select("predicted_rate", "rate_gap"), [(7.0, 0.0), (7.0, 2.0)]
+    )
 
 
 def test_default_chances_are_calibrated_and_rank_later_loans(spark, sample_dir, tmp_path):
@@ -51,6 +60,19 @@ def test_default_chances_are_calibrated_and_rank_later_loans(spark, sample_dir,
     assert area_under_roc(priced.probability, priced.label) > area_under_roc(priced.int_rate, priced.label)
 
 
+def test_a_saved_scorecard_scores_another_book(spark, source, tmp_path):
+    card = Scorecard(-2.0, {"x_dti": Measure(fill=10.0, low=0.0, high=20.0, weight=0.1)}, {"grade_code": {"É": 1.0}})
+    card.save(spark, str(tmp_path))
+    assert Scorecard.load(spark, str(tmp_path)) == card
+    folder = source(
+        lookup_code=codes("grade", "É", "new"),
+        loan=[{"loan_id": 1, "grade_id": 1}, {"loan_id": 2, "application_id": 2, "grade_id": 2}, {"loan_id": 3}],
+        applicant_snapshot=[{"application_id": 2, "dti": 90}],
+    )
+    chances = default_risk.default_chances(LoanBook.open(spark, folder), str(tmp_path))
+    assert_same_rows(chances, [(1, 0.5), (2, 0.5), (3, 1 / (1 + math.e))])
+
+
 def test_rates_beat_a_plain_regression_and_never_see_the_test_rates(spark, sample_dir, tmp_path):
     book = LoanBook.open(spark, sample_dir)
     priced = pricing.rate_gaps(book, str(tmp_path / "first"))
@@ -98,7 +120,8 @@ def test_segments_are_settled_and_tighter_than_a_split_by_hand(spark, request, t
     assert found.index.equals(points.index) and found.segment.between(0, 7).all()
     own = np.linalg.norm(points - points.groupby(found.segment).transform("mean"), axis=1)
     assert found.distance.to_numpy() == pytest.approx(own, abs=1e-9)
-    nearest = np.linalg.norm(points.to_numpy()[:, None] - points.groupby(found.segment).mean().to_numpy(), axis=2).min(axis=1)
+    means = points.groupby(found.segment).mean().to_numpy()
+    nearest = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2).min(axis=1)
     assert (own <= nearest + 1e-9).mean() >= 0.97
     by_hand = points - points.groupby([points[name] > 0 for name in points.columns[:3]]).transform("mean")
     assert (own**2).sum() <= (by_hand**2).to_numpy().sum()
@@ -111,7 +134,9 @@ def test_a_saved_segmentation_places_new_applicants(spark, source, empty_dir, tm
         return LoanBook.open(spark, source(applicant_snapshot=rows))["applicant_snapshot"]
 
     Segmentation.fit(applicants(100, 100, 10_000, 10_000)).save(spark, str(tmp_path / "segments.json"))
-    placed = sorted(rows_of(Segmentation.load(spark, str(tmp_path / "segments.json")).assign(applicants(100, 10, 10_000))))
+    placed = sorted(
+        rows_of(Segmentation.load(spark, str(tmp_path / "segments.json")).assign(applicants(100, 10, 10_000)))
+    )
     assert placed[0][1] == placed[1][1] != placed[2][1]
     assert [distance for _, _, distance in placed] == pytest.approx([0, 1, 0], abs=1e-9)
     assert queries.applicant_segments(spark, empty_dir).count() == 0
@@ -126,14 +151,18 @@ def simulated_book(source, seed: int, watched_months) -> str:
             paid += 1
         status = "Charged Off" if paid < limit else "Fully Paid" if paid == 36 else "Current"
         owed = 3_600 - 100 * paid
-        loans.append({"loan_id": key, "grade_id": grade, "loan_status_id": STATUS_ID[status], "decision_date": "2015-01-01"})
+        loans.append(
+            {"loan_id": key, "grade_id": grade, "loan_status_id": STATUS_ID[status], "decision_date": "2015-01-01"}
+        )
         amounts = {"recoveries": owed / 5, "out_prncp": 0} if status == "Charged Off" else {"out_prncp": owed}
         last_payment = f"{2015 + paid // 12}-{1 + paid % 12:02d}-01"
         payments.append({"loan_id": key, "last_pymnt_d": last_payment, "total_rec_prncp": 100 * paid, **amounts})
     return source(
         lookup_code=codes("loan_status", *STATUSES) + codes("grade", "A", "G"),
         loan=loans,
-        loan_terms=[{"loan_id": key, "funded_amount": 3_600, "installment": 100, "int_rate": 0} for key in range(6_000)],
+        loan_terms=[
+            {"loan_id": key, "funded_amount": 3_600, "installment": 100, "int_rate": 0} for key in range(6_000)
+        ],
         payment_status_snapshot=payments,
     )
 
@@ -143,7 +172,10 @@ def test_expected_losses_match_what_unseen_loans_go_on_to_lose(spark, source):
     new_loans = LoanBook.open(spark, simulated_book(source, 2, lambda _: 0))
     no_rolls = constant_table(spark, [], "grade_code string, loan_status string, chargeoff_chance double")
     forecast = expected_loss.forecast_losses(new_loans, expected_loss.learn_loss_model(history), no_rolls)
-    lost = "SELECT ['A', 'G'][grade_id], sum(4 * recoveries)::DOUBLE FROM loan NATURAL JOIN payment_status_snapshot GROUP BY 1"
+    lost = """
+        SELECT ['A', 'G'][grade_id], sum(4 * recoveries)::DOUBLE
+        FROM loan NATURAL JOIN payment_status_snapshot GROUP BY 1
+    """
     outcome = dict(rows_of(duck(simulated_book(source, 2, lambda _: 36), lost)))
     assert dict(rows_of(forecast.groupBy("segment").sum("expected_loss"))) == pytest.approx(outcome, rel=0.15)
 
@@ -154,5 +186,6 @@ def test_each_open_loan_is_expected_to_lose_at_most_its_balance(spark, request,
     forecast = queries.expected_loss_forecast(spark, folder)
     assert_matches_sql(forecast.select(*forecast.columns[:6]), folder, sql.OPEN_LOANS)
     loans = forecast.toPandas()
-    assert loans.default_chance.between(0, 1).all() and (loans.default_chance[loans.loan_status == "Default"] == 1).all()
+    assert loans.default_chance.between(0, 1).all()
+    assert (loans.default_chance[loans.loan_status == "Default"] == 1).all()
     assert loans.expected_loss.between(0, loans.exposure.astype(float) * loans.default_chance * (1 + 1e-9)).all()

@@ -1,14 +1,17 @@
 import random
 import statistics
+from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators import constraints, merge, ordered, skew
+from creditloom.operators import constraints, merge, ordered, sizing, skew
 from creditloom.operators.components import connected_components
 from creditloom.sources.constants import constant_table
 from tests.compare import assert_same_rows, rows_of
+from tests.session import settings
 
 
 @pytest.fixture
@@ -19,7 +22,16 @@ def table(spark):
 def skewed_rows(size: int = 6_000) -> list[tuple]:
     """Rows ``(k, id, v)`` in which key 0 and the null key each hold a third."""
     chance = random.Random(3)
-    return [(chance.choice([0, None, chance.randrange(500)]), i, chance.choice([None, *range(-5, 40)])) for i in range(size)]
+    return [
+        (chance.choice([0, None, chance.randrange(500)]), i, chance.choice([None, *range(-5, 40)])) for i in range(size)
+    ]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The part of the rows that the busiest task of the last stage produces."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = Counter(row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
 
 
 def groups_of(rows: list[tuple]) -> list[list[tuple]]:
@@ -37,15 +49,10 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(table, how):
 
 
 @pytest.mark.usefixtures("without_auto_broadcast")
-def test_a_salted_join_spreads_hot_keys_over_the_partitions(spark, table):
+def test_a_salted_join_spreads_hot_keys_over_the_partitions(table):
     children = table("k int, id int, v int", skewed_rows())
     joined = skew.join_parents(children, [table("k int", [(0,), (1,)])], ["k"], spread_by="id")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sizes = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("p")).groupBy("p").count())]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(sizes) < 0.25 * sum(sizes)
+    assert largest_partition_share(joined) < 0.25
 
 
 def test_evenly_spread_keys_are_not_hot(spark):
@@ -54,15 +61,16 @@ def test_evenly_spread_keys_are_not_hot(spark):
 
 def test_slices_of_hot_keys_are_small(table):
     rows = table("k int, id int, v int", skewed_rows())
-    sliced = rows.groupBy("k", skew.HotKeys.find(rows, ["k"], ["id"]).slice()).count()
+    sliced = skew.HotKeys.find(rows, ["k"], ["id"]).with_slice(rows, "slice").groupBy("k", "slice").count()
     assert sliced.agg(F.max("count")).first()[0] < 300
 
 
-def test_only_small_tables_are_broadcast(spark):
+def test_only_small_tables_take_shortcuts(spark):
     small, large = spark.range(10), spark.range(10**9)
-    assert skew.broadcast_if_small(small) is not small
-    assert skew.broadcast_if_small(large) is large
-    assert skew.narrowed(small, large, "id") is small
+    assert sizing.broadcast_if_small(small) is not small
+    assert sizing.broadcast_if_small(large) is large
+    assert sizing.gather_if_small(large) is large
+    assert sizing.narrowed(small, large, "id") is small
 
 
 def test_running_values_cross_the_slices_of_hot_keys(table):
@@ -95,12 +103,23 @@ def test_a_tie_of_a_third_of_the_rows_shares_one_rank(table):
     values = sorted(value for _, value in rows)
     ranked = ordered.with_rank(table("id int, v int", rows), F.col("v"), "id", "rank")
     assert_same_rows(ranked, [(row_id, value, values.index(value) + 1) for row_id, value in rows])
+    assert largest_partition_share(ranked) < 0.25
+
+
+@pytest.mark.parametrize("size", [0, 1, 40, 700])
+def test_nulls_rank_first_in_tables_of_any_size(table, size):
+    rows = [(row_id, value) for _, row_id, value in skewed_rows(size)]
+    order = sorted((value for _, value in rows), key=lambda value: -99 if value is None else value)
+    ranked = ordered.with_rank(table("id int, v int", rows), F.col("v"), "id", "rank")
+    assert_same_rows(ranked, [(row_id, value, order.index(value) + 1) for row_id, value in rows])
 
 
 def test_medians_are_exact_for_odd_and_even_counts(table):
     rows = [(key, row_id, 1 + row_id % 3) for key, row_id, _ in skewed_rows()]
     expected = [(g[0][0], float(statistics.median(x for _, x, n in g for _ in range(n)))) for g in groups_of(rows)]
-    assert_same_rows(ordered.median_of_counts(table("k int, x int, n int", rows), ["k"], "x", "n", "median"), expected)
+    counts = table("k int, x int, n int", rows)
+    sizes = counts.groupBy("k").agg(F.sum("n").alias("n"))
+    assert_same_rows(ordered.with_median(sizes, counts, ["k"], "x", "n").select("k", "median_x"), expected)
 
 
 def test_the_picked_row_keeps_its_nulls(table):
@@ -114,7 +133,13 @@ def test_upsert_overwrites_with_nulls_and_deletes_nothing(table):
     incoming = table("k int, v string", [(1, "same"), (2, None), (4, None), (5, None)])
     assert_same_rows(
         merge.upsert(stored, incoming, "k"),
-        [(1, "same", "unchanged"), (2, None, "updated"), (3, "gone", "kept"), (4, None, "inserted"), (5, None, "unchanged")],
+        [
+            (1, "same", "unchanged"),
+            (2, None, "updated"),
+            (3, "gone", "kept"),
+            (4, None, "inserted"),
+            (5, None, "unchanged"),
+        ],
     )
 
 
@@ -141,7 +166,11 @@ def test_each_broken_constraint_is_named(table):
     ]
     assert_same_rows(
         merge.union_all(checks),
-        [("t(id) is unique", '{"id":1}', 2), ("t.id is required", "null", 1), ("t.parent_id refers to parents", "8", 1)],
+        [
+            ("t(id) is unique", '{"id":1}', 2),
+            ("t.id is required", "null", 1),
+            ("t.parent_id refers to parents", "8", 1),
+        ],
     )
     with pytest.raises(constraints.ConstraintViolation, match="refers to parents"):
         constraints.enforce(checks)

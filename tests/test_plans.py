@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from creditloom.cli import QUERIES
+from creditloom.registry import QUERIES
 
 LAZY_REPORTS = """
     analytic_frame yearly_risk_appetite best_paying_profiles purpose_delinquency dti_delinquency state_volume_risk
@@ -29,8 +29,13 @@ def test_reports_use_neither_cross_joins_nor_python(plan, name):
 
 
 def test_a_question_reads_only_its_own_tables_and_columns(plan):
-    scanned = {tuple(re.findall(r"(\w+):", columns)) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan("purpose_delinquency"))}
-    assert scanned == {("application_id", "loan_status_id"), ("application_id", "purpose_id"), ("code_id", "lookup_name", "code")}
+    scanned = {
+        tuple(re.findall(r"(\w+):", columns))
+        for columns in re.findall(r"ReadSchema: struct<(.*)>", plan("purpose_delinquency"))
+    }
+    assert scanned == {
+        ("application_id", "loan_status_id"), ("application_id", "purpose_id"), ("code_id", "lookup_name", "code")
+    }
 
 
 def test_filters_on_side_tables_reach_the_scan(plan):

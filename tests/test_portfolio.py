@@ -14,7 +14,10 @@ ALL_TABLES = ["sample_dir", "hostile_dir", "empty_dir"]
 
 def groups_by_search(folder: str) -> list[tuple]:
     statement = f"SELECT application_id, borrower_id, listing_id, {fold('external_application_key')} FROM application"
-    links = {key: [link for link in enumerate(values) if link[1] is not None] for key, *values in rows_of(duck(folder, statement))}
+    links = {
+        key: [link for link in enumerate(values) if link[1] is not None]
+        for key, *values in rows_of(duck(folder, statement))
+    }
     funded = dict(rows_of(duck(folder, f"SELECT application_id, sum(funded_amount)::BIGINT FROM {LOANS} GROUP BY 1")))
     holders = defaultdict(list)
     for key, own in links.items():
@@ -55,7 +58,9 @@ def test_quantiles_are_values_close_to_their_rank(spark, request, tables):
     values = {
         (grade, measure): sorted(map(float, found))
         for measure in statistics.SPREAD_MEASURES
-        for grade, found in rows_of(duck(folder, f"SELECT grade_code, list({measure}) FROM {LOANS} WHERE {measure} IS NOT NULL GROUP BY 1"))
+        for grade, found in rows_of(
+            duck(folder, f"SELECT grade_code, list({measure}) FROM {LOANS} WHERE {measure} IS NOT NULL GROUP BY 1")
+        )
     }
     estimates = rows_of(queries.approx_loan_quantiles(spark, folder))
     assert Counter(row[:3] for row in estimates) == {(*group, p): 1 for group in values for p in statistics.PERCENTILES}
@@ -69,7 +74,8 @@ def test_quantiles_are_values_close_to_their_rank(spark, request, tables):
 def test_distinct_borrowers_are_within_five_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
     statement = f"""
-        SELECT ['state_year', 'state', 'year', 'all'][grouping(state, year) + 1], state, year, count(*), count(DISTINCT borrower_id)
+        SELECT ['state_year', 'state', 'year', 'all'][grouping(state, year) + 1], state, year,
+               count(*), count(DISTINCT borrower_id)
         FROM (
             SELECT borrower_id, {code("state", "d")} AS state, year({real("application_date")}) AS year
             FROM application JOIN application_address d USING (application_id)

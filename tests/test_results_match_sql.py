@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from creditloom.cli import QUERIES
+from creditloom.registry import QUERIES
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {

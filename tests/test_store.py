@@ -22,7 +22,7 @@ def test_staged_tables_appear_only_with_their_commit(spark, store):
     assert TableStore(spark, store.root).names == []
     store.commit(replace=staged, notes={"by": "test"})
     reader = TableStore(spark, store.root)
-    assert (reader.read("a").count(), reader.read("b").columns, reader.note("by")) == (2, ["id"], "test")
+    assert (reader.read("a").count(), reader.read("b").columns, reader.notes["by"]) == (2, ["id"], "test")
 
 
 def test_an_open_reader_keeps_its_version(spark, store):
@@ -35,7 +35,9 @@ def test_an_open_reader_keeps_its_version(spark, store):
 def test_a_failed_write_leaves_the_published_table_alone(spark, store):
     store.publish("t", spark.range(2))
     with pytest.raises(Exception, match="disk full"):
-        store.publish("t", spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk full"))))
+        store.publish(
+            "t", spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk full")))
+        )
     assert TableStore(spark, store.root).read("t").count() == 2
     assert len(store.unused_folders()) == 1
 

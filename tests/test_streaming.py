@@ -30,9 +30,13 @@ JOBS = {
     "dumps": (lambda store, book: DumpIngest(store), ["dump_file"], sql.STREAM_DUMP_INGEST),
     "performance": (LivePerformance, ["loan_update"], sql.STREAM_UPSERT_PERFORMANCE),
     "daily": (lambda store, book: DailyStatus(store, book.catalog), ["loan_update"], sql.STREAM_DAILY_STATUS),
-    "alerts": (lambda store, book: DelinquencyAlerts(store, book.catalog), ["loan_update"], sql.STREAM_DELINQUENCY_ALERTS),
+    "alerts": (
+        lambda store, book: DelinquencyAlerts(store, book.catalog), ["loan_update"], sql.STREAM_DELINQUENCY_ALERTS
+    ),
     "exposure": (StateExposure, ["loan_update"], sql.STREAM_STATE_EXPOSURE),
-    "decisions": (lambda store, book: ApplicationDecisions(store), ["application", "loan"], sql.STREAM_APPLICATION_DECISIONS),
+    "decisions": (
+        lambda store, book: ApplicationDecisions(store), ["application", "loan"], sql.STREAM_APPLICATION_DECISIONS
+    ),
 }
 
 
@@ -91,7 +95,9 @@ def test_late_updates_raise_and_withdraw_alerts(spark, source, store, rows):
     job = DelinquencyAlerts(store, LoanBook.open(spark, source(lookup_code=codes("loan_status", *STATUSES))).catalog)
 
     def alerts_after(day: int, status: str, **more) -> list[tuple]:
-        update = {"update_id": day, "loan_id": 1, "exported_at": f"2021-07-{day:02d}", "loan_status_id": STATUS_ID[status]}
+        update = {
+            "update_id": day, "loan_id": 1, "exported_at": f"2021-07-{day:02d}", "loan_status_id": STATUS_ID[status]
+        }
         job.apply(rows("loan_update", update | more))
         return rows_of(job.result().select("update_id", "previous_update_id"))
 
@@ -108,8 +114,8 @@ def test_the_live_fact_has_all_columns_and_a_calendar_that_covers_them(spark, so
     book = LoanBook.open(spark, source(hardship_case=[case], lookup_code=codes("hardship_status", "RUNNING")))
     job = LivePerformance(store, book)
     job.apply(rows("loan_update", {"update_id": 1, "loan_id": 2, "last_pymnt_d": "2040-05-06"}))
-    resolved = Warehouse(store).resolve(job.result())
-    assert rows_of(resolved.select("last_payment_date_id", "hardship_status_code", "hardship_dpd")) == [(20400506, "RUNNING", 9)]
+    shown = job.result().select("last_payment_date_id", "hardship_status_key", "hardship_dpd")
+    assert rows_of(Warehouse(store).resolve(shown)) == [(20400506, "RUNNING", 9)]
     enforce(fact_checks(job.result(), PERFORMANCE, Warehouse(store)))
 
 
@@ -122,6 +128,7 @@ def test_a_lesser_file_name_wins_and_refusals_are_kept_once(store, rows):
     job.apply(rows("dump_file", second, cut_off))
     job.apply(rows("dump_file", second, cut_off, first))
     assert rows_of(job.result()) == [(1, "NULL", 3, None, "a.sql")]
+    assert rows_of(job.book(rows("lookup_code"))["employment"]) == [(1, "NULL", 3, None)]
     refusals = REFUSED.read(store).select("file_name", "reason")
     assert_same_rows(refusals, [("0.sql", "broken statement"), ("b.sql", "wrong number of values")])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom import LoanBook
 from creditloom.operators.constraints import ConstraintViolation
-from creditloom.plans.history.versions import later_source
+from creditloom.plans.history.versions import UpdatedBook
 from creditloom.plans.runs import last_run
 from creditloom.plans.warehouse import audit, dimensions, titles
 from creditloom.plans.warehouse.export import export_performance
@@ -33,7 +33,9 @@ def book(spark, source):
 
 
 def contents(warehouse: Warehouse) -> list[list[tuple]]:
-    tables = [warehouse.members(*CODE_LOOKUPS), warehouse.calendar(), warehouse.locations(), *map(warehouse.fact, FACTS)]
+    tables = [
+        warehouse.members(*CODE_LOOKUPS), warehouse.calendar(), warehouse.locations(), *map(warehouse.fact, FACTS)
+    ]
     return [sorted(rows_of(table), key=repr) for table in tables]
 
 
@@ -44,7 +46,7 @@ def test_repeating_a_load_changes_no_row_and_no_key(spark, hostile_dir, warehous
     load_warehouse(source, warehouse, Mode.FULL)
     assert contents(warehouse) == first
 
-    later = later_source(source)
+    later = UpdatedBook(source)
     load_warehouse(later, warehouse, Mode.UPSERT)
     merged = contents(warehouse)
     load_warehouse(later, warehouse, Mode.UPSERT)
@@ -56,11 +58,15 @@ def test_stored_members_keep_their_spelling_and_key(book, warehouse):
         "loan": [{"loan_id": 1, "grade_id": 1}, {"loan_id": 2, "grade_id": 2}],
         "application_address": [{"application_id": 1, "state_id": 1}],
     }
-    load_warehouse(book(**tables, lookup_code=codes("grade", "É", "e") + codes("state", "Ña")), warehouse, facts=[SMALL_FACT])
+    load_warehouse(
+        book(**tables, lookup_code=codes("grade", "É", "e") + codes("state", "Ña")), warehouse, facts=[SMALL_FACT]
+    )
     renumbered = book(**tables, lookup_code=codes("grade", "A", "E") + codes("state", "NA"))
     load_warehouse(renumbered, warehouse, facts=[SMALL_FACT])
     assert_same_rows(warehouse.dimension("grade").select("grade_key", "grade_code"), [(1, "É"), (2, "A")])
-    assert_same_rows(warehouse.resolve(warehouse.fact(SMALL_FACT)), [(1, "A", "Ña", None, None), (2, "É", "Ña", None, None)])
+    assert_same_rows(
+        warehouse.resolve(warehouse.fact(SMALL_FACT)), [(1, "A", "Ña", None, None), (2, "É", "Ña", None, None)]
+    )
     assert audit.reconcile(renumbered, warehouse).count() == 2
 
 
@@ -93,6 +99,20 @@ def test_a_fact_that_breaks_its_key_is_not_published(spark, book, warehouse):
     assert last_run(reader.store, JOB)["status"] == "failed"
 
 
+def test_keys_that_were_broken_after_the_load_are_found(book, warehouse):
+    load_warehouse(book(loan=[{"loan_id": 1, "grade_id": 1}], lookup_code=codes("grade", "A")), warehouse)
+    store = warehouse.store
+    store.publish("dim_grade", warehouse.members("grade").withColumn("surrogate_key", F.lit(2)))
+    store.commit(append={PERFORMANCE.name: store.stage(PERFORMANCE.name, warehouse.fact(PERFORMANCE))})
+    assert_same_rows(
+        audit.key_violations(warehouse),
+        [
+            ("fact_originations.grade_key refers to dim_grade", "1", 1),
+            ("fact_performance_snapshot(loan_id) is unique", '{"loan_id":1}', 2),
+        ],
+    )
+
+
 def test_leftovers_of_a_killed_write_are_never_read(spark, book, warehouse):
     source = book(loan=[{"loan_id": 1}])
     load_warehouse(source, warehouse, facts=[SMALL_FACT])
@@ -104,7 +124,9 @@ def test_leftovers_of_a_killed_write_are_never_read(spark, book, warehouse):
 
 
 def test_reconciliation_fails_on_a_difference_that_no_guard_explains(book, warehouse):
-    load_warehouse(book(loan=[{"loan_id": 1}], loan_terms=[{"loan_id": 1, "funded_amount": 10}]), warehouse, facts=[SMALL_FACT])
+    load_warehouse(
+        book(loan=[{"loan_id": 1}], loan_terms=[{"loan_id": 1, "funded_amount": 10}]), warehouse, facts=[SMALL_FACT]
+    )
     with pytest.raises(ConstraintViolation, match="reconciles"):
         audit.reconcile(book(loan=[{"loan_id": 1}], loan_terms=[{"loan_id": 1, "funded_amount": 11}]), warehouse)
 
@@ -129,9 +151,11 @@ def test_the_calendar_agrees_with_pythons_at_its_edges(book, warehouse, day, fir
 
 def test_employment_refers_to_the_title_catalog(book, store):
     spellings = {5: "Técnico", 2: "nurse", 7: "TECNICO", 9: None, 8: "", 3: "nurse "}
-    employment = book(employment=[{"application_id": key, "emp_title": title} for key, title in spellings.items()])["employment"]
-    catalog = titles.normalize_titles(employment, store)
-    assert_same_rows(catalog.select("emp_title_id", "emp_title"), [(1, "nurse"), (2, "nurse "), (3, "Técnico"), (4, "")])
+    source = book(employment=[{"application_id": key, "emp_title": title} for key, title in spellings.items()])
+    catalog = titles.normalize_titles(source["employment"], store)
+    assert_same_rows(
+        catalog.select("emp_title_id", "emp_title"), [(1, "nurse"), (2, "nurse "), (3, "Técnico"), (4, "")]
+    )
     normalized = store.read(titles.NORMALIZED_EMPLOYMENT).select("application_id", "emp_title_id")
     assert_same_rows(normalized, [(2, 1), (3, 2), (5, 3), (7, 3), (8, 4), (9, None)])
 
