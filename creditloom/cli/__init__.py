@@ -6,11 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from creditloom.cli.arguments import build_parser
-from creditloom.cli.commands import EXIT_FAILED
+from creditloom.cli.commands import EXIT_FAILED, UsageError
+from creditloom.operators.constraints import ConstraintViolation
+from creditloom.plans.ingest.extract import SourceChanged
 from creditloom.runtime.session import build_session
+from creditloom.sources.store import ConcurrentCommit
 
 log = logging.getLogger("creditloom")
 
+# Failures whose message says it all, so that a stack trace would only hide it.
+_EXPLAINED = (ConcurrentCommit, ConstraintViolation, FileNotFoundError, SourceChanged, UsageError)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the process's exit code."""
@@ -19,6 +25,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(args.master), args) or 0
-    except Exception:
-        log.exception("%s failed", args.command)
+    except Exception as failure:
+        log.error("%s failed: %s", args.command, failure, exc_info=not isinstance(failure, _EXPLAINED))
         return EXIT_FAILED

@@ -66,6 +66,9 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
     chain = command(commands.chain, "dumps", "catalog", "output")
     chain.add_argument("--from-start", action="store_true", help="repeat the stages that a failed run finished")
 
+    deploy = command(commands.deploy, "warehouse", "database")
+    deploy.add_argument("--buckets", type=int, required=True, help="about one per gigabyte of the larger fact")
+
     command(commands.reconcile, "source", "warehouse")
     command(commands.verify, "warehouse")
     command(commands.export, "warehouse", "output")

@@ -15,7 +15,7 @@ from creditloom.plans.ingest.extract import extract_source
 from creditloom.plans.models import default_risk
 from creditloom.plans.quality import deletes
 from creditloom.plans.runs import last_runs
-from creditloom.plans.warehouse import audit, load
+from creditloom.plans.warehouse import audit, load, metastore
 from creditloom.plans.warehouse.export import export_performance
 from creditloom.plans.warehouse.star import Warehouse
 from creditloom.registry import QUERIES
@@ -46,6 +46,10 @@ UPDATE_JOBS = {
 _ROWS_SHOWN = 50
 
 
+class UsageError(ValueError):
+    """The arguments do not go together."""
+
+
 def restore(spark: SparkSession, args: Namespace) -> int:
     """Restore each batch of dumps up to its first missing or faulty table."""
     files, store = read_dumps(spark, args.dumps), _store_with_catalog(spark, args.output, args.catalog)
@@ -137,6 +141,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
     print("\n".join(export_performance(Warehouse.at(spark, args.warehouse), args.output).inputFiles()))
 
 
+def deploy(spark: SparkSession, args: Namespace) -> None:
+    """Copy a warehouse into a metastore database, with both facts bucketed by loan."""
+    for view, table in metastore.deploy(Warehouse.at(spark, args.warehouse), args.database, args.buckets).items():
+        print(f"{view} -> {table}")
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show, as JSON, where an output folder's tables lie, how its last runs went and what can be removed."""
     store = TableStore(spark, args.folder)
@@ -194,7 +204,7 @@ def _dump_layout(args: Namespace) -> Layout:
 
 def _required_source(args: Namespace) -> str:
     if not args.source:
-        raise ValueError(f"this use of {args.command} needs --source")
+        raise UsageError(f"this use of {args.command} needs --source")
     return args.source
 
 

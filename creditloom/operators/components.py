@@ -8,7 +8,8 @@ and Todor, "In-database connected component analysis", 2020).
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.skew import HotKeys, join_parents
@@ -46,7 +47,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    """Each ``node`` with the ``host`` that it is merged into: itself or a neighbour, whichever hashes lowest."""
+
+    def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -55,22 +58,20 @@ def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, hosts: DataFrame) -> DataFrame:
-    moved = edges
-    for end, other_end in ("ab", "ba"):
-        moved = join_parents(
-            moved,
-            [hosts.toDF(end, f"host_{end}")],
-            [end],
-            spread_by=other_end,
-            hot_keys=lambda end=end: HotKeys.find(edges, [end]),
-        )
+    """The edges between hosts."""
+
+    def with_host(rows: DataFrame, end: str, other_end: str) -> DataFrame:
+        of_end = hosts.toDF(end, f"host_{end}")
+        return join_parents(rows, [of_end], [end], spread_by=other_end, hot_keys=lambda: HotKeys.find(edges, [end]))
+
+    moved = with_host(with_host(edges, "a", "b"), "b", "a")
     return _simplified(moved.select("host_a", "host_b").toDF("a", "b"))
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator) -> Iterator:
-        import pyarrow as pa
+    """Union-find over edges that have been counted and fit into one task."""
 
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
         def root(node: int) -> int:

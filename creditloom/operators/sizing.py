@@ -1,4 +1,4 @@
-"""Shortcuts that only suit small tables. Each checks the size first and leaves a large table as it is."""
+"""Steps whose best form depends on a table's size. Each checks the size first and has a way for any size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from creditloom.runtime.session import estimated_bytes, split_bytes
 
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
+_ONE_TASK_BYTES = 1536 * 1024
+
+# A key bitmap has at most so many 64-bit words. With ten million keys it lets 7% of all others through.
+_BITMAP_WORDS = 2**21
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -23,16 +27,35 @@ def gather_if_small(rows: DataFrame) -> DataFrame:
 
 
 def narrowed(table: DataFrame, probe: DataFrame, key: str) -> DataFrame:
-    """At least the rows of ``table`` whose key occurs in ``probe``.
+    """At least the rows of ``table`` whose key occurs in ``probe``, so that a later join shuffles little else.
 
-    A small probe is broadcast to filter the scan, so that a later join shuffles only what can match.
+    A small probe is broadcast as it is. A large one is first hashed into a bitmap of bounded size.
     """
     wanted = probe.select(key)
-    return table.join(F.broadcast(wanted), key, "left_semi") if is_small(wanted) else table
+    if is_small(wanted):
+        return table.join(F.broadcast(wanted), key, "left_semi")
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def fill_cluster(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly work, unless the scan is large enough to reach them."""
+    """Deal rows out to all cores before very costly work, unless the scan is large enough to reach them."""
+    return rows if _reaches_all_cores(rows) else rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_if_mid_sized(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle, by its unique key, a table that is too much for one task and too little for many scan tasks.
+
+    Joins that Spark broadcasts would otherwise all run in those few tasks. Any other join on the key
+    reuses this shuffle.
+    """
+    is_mid_sized = estimated_bytes(rows) > _ONE_TASK_BYTES and not _reaches_all_cores(rows)
+    return rows.repartition(key) if is_mid_sized else rows
+
+
+def _reaches_all_cores(rows: DataFrame) -> bool:
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * split_bytes(spark) else rows
+    return estimated_bytes(rows) >= spark.sparkContext.defaultParallelism * split_bytes(spark)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.credit import has_usual_dti
+from creditloom.operators.sizing import spread_if_mid_sized
 from creditloom.plans.models.scaling import Scaling
 from creditloom.runtime.files import FileSystem
 from creditloom.runtime.scratch import Scratch
@@ -37,7 +38,7 @@ class Segmentation:
         Each pass is one aggregation that returns a row per segment.
         """
         with Scratch(snapshots.sparkSession, "points") as scratch:
-            measured = scratch.keep(_measured(snapshots).drop("application_id"))
+            measured = scratch.keep(_measured(spread_if_mid_sized(snapshots, "application_id")).drop("application_id"))
             scaling = Scaling.fit(measured, MEASURES, F.stddev_pop)
             points = measured.select(*scaling.standardized())
             corners = [[*signs, 0.0] for signs in product((-1.0, 1.0), repeat=3)]

@@ -1,7 +1,9 @@
 """Annuity arithmetic over the whole book: future payments, and the rate that an installment implies."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from creditloom.functions.evaluation import computed_once
 from creditloom.functions.numbers import MONEY
 from creditloom.sources.book import LoanBook
 
+_TERMS = ("out_prncp", "int_rate", "installment")
 _AMOUNTS = ("interest", "principal", "closing_balance")
+# Twelve months, times a hundred percent, times a hundred hundredths.
+_RATE_DIVISOR = 120_000
 _NEWTON_STEPS = 4
 
 
@@ -23,7 +28,7 @@ def payment_schedule(book: LoanBook, months: int = 120) -> DataFrame:
     loans = book.loans_with("loan_terms", "payment_status_snapshot", codes=["loan_status", "grade"]).where(
         has_status(CURRENT) & (F.col("out_prncp") > 0) & (F.col("int_rate") >= 0) & (F.col("installment") > 0)
     )
-    in_cents = loans.select("grade_code", *(_hundredths(name) for name in ("out_prncp", "int_rate", "installment")))
+    in_cents = loans.select("grade_code", *map(_hundredths, _TERMS))
     sums = ", ".join(f"{name} decimal(28,0)" for name in _AMOUNTS)
     return (
         in_cents.mapInArrow(_amortizer(months), f"grade_code string, month_no int, loans bigint, {sums}")
@@ -71,46 +76,40 @@ def _hundredths(column: str) -> Column:
     return (F.col(column) * 100).cast("bigint").alias(column)
 
 
-def _amortizer(months: int):
-    """The task function. It is self-contained, so executors need not have this package installed."""
-
-    def amortize(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
-        fields = {"grade_code": pa.string(), "month_no": pa.int32(), "loans": pa.int64()}
-        schema = pa.schema(fields | dict.fromkeys(_AMOUNTS, pa.decimal128(28, 0)))
-
-        def interest_on(balance, rate):
-            """Cents times hundredths of a yearly percent, rounded half-up, without overflowing 64 bits."""
-            whole, rest = np.divmod(balance, 120_000)
-            return whole * rate + (rest * rate + 60_000) // 120_000
-
-        def exact_sums(values, starts):
-            high, low = (np.add.reduceat(half, starts).tolist() for half in (values >> 32, values & 0xFFFFFFFF))
-            return [(upper << 32) + lower for upper, lower in zip(high, low, strict=True)]
-
+def _amortizer(months: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function. Its helpers are nested so that they travel with it to executors without this package."""
+    fields = {"grade_code": pa.string(), "month_no": pa.int32(), "loans": pa.int64()}
+    schema = pa.schema(fields | dict.fromkeys(_AMOUNTS, pa.decimal128(28, 0)))
+
+    def interest_on(balance: np.ndarray, rate: np.ndarray) -> np.ndarray:
+        """Cents times hundredths of a yearly percent, rounded half-up, without overflowing 64 bits."""
+        whole, rest = np.divmod(balance, _RATE_DIVISOR)
+        return whole * rate + (rest * rate + _RATE_DIVISOR // 2) // _RATE_DIVISOR
+
+    def exact_sum(cents: np.ndarray) -> int:
+        return (int(np.sum(cents >> 32)) << 32) + int(np.sum(cents & 0xFFFFFFFF))
+
+    def monthly_totals(balance: np.ndarray, rate: np.ndarray, installment: np.ndarray) -> Iterator[tuple]:
+        pays = installment > interest_on(balance, rate)
+        for month in range(1, months + 1):
+            balance, rate, installment = balance[pays], rate[pays], installment[pays]
+            if not balance.size:
+                return
+            interest = interest_on(balance, rate)
+            principal = np.minimum(balance, installment - interest)
+            balance = balance - principal
+            yield month, balance.size, exact_sum(interest), exact_sum(principal), exact_sum(balance)
+            pays = balance > 0
+
+    def amortize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grades = batch["grade_code"].dictionary_encode(null_encoding="encode")
-            names = grades.dictionary.to_pylist()
-            loans = np.array([column.to_numpy() for column in (grades.indices, *batch.columns[1:])], dtype=np.int64)
-            loans = loans[:, np.argsort(loans[0], kind="stable")]
-            loans = loans[:, loans[3] > interest_on(loans[1], loans[2])]
-            totals = {name: [] for name in schema.names}
-            for month in range(1, months + 1):
-                if not loans.size:
-                    break
-                grade, balance, rate, installment = loans
-                interest = interest_on(balance, rate)
-                principal = np.minimum(balance, installment - interest)
-                balance -= principal
-                starts = np.flatnonzero(np.diff(grade, prepend=-1))
-                totals["grade_code"] += [names[index] for index in grade[starts]]
-                totals["month_no"] += [month] * len(starts)
-                totals["loans"] += np.diff(starts, append=len(grade)).tolist()
-                for name, values in zip(_AMOUNTS, (interest, principal, balance), strict=True):
-                    totals[name] += exact_sums(values, starts)
-                loans = loans[:, balance > 0]
-            yield pa.record_batch(totals, schema=schema)
+            terms = np.array([batch[name].to_numpy() for name in _TERMS])
+            rows = [
+                dict(zip(schema.names, (grade, *totals), strict=True))
+                for index, grade in enumerate(grades.dictionary.to_pylist())
+                for totals in monthly_totals(*terms[:, grades.indices.to_numpy() == index])
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     return amortize

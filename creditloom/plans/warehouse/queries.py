@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from creditloom.functions.text import folded
 from creditloom.plans.history.versions import UpdatedBook
 from creditloom.plans.warehouse import audit, dimensions, reports
-from creditloom.plans.warehouse.drill import rehearse_restart
 from creditloom.plans.warehouse.export import export_performance
 from creditloom.plans.warehouse.load import Mode, load_warehouse
 from creditloom.plans.warehouse.model import FACTS, FLAT_LOOKUPS, MEMBER_IDENTITY, ORIGINATIONS, PERFORMANCE, Fact
@@ -108,12 +107,6 @@ def warehouse_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.fact_differences(before, warehouse)
 
 
-def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What readers see before, during and after an upsert load that is stopped and resumed."""
-    warehouse, later = _loaded_and_later(LoanBook.open(spark, source_dir), FACTS)
-    return rehearse_restart(later, warehouse.store.root)
-
-
 def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source and stored originations side by side per grade, with every difference explained."""
     book = LoanBook.open(spark, source_dir)

@@ -194,17 +194,6 @@ WAREHOUSE_FULL_RELOAD = stacked(
     for name, rows, amount in _FACTS
 )
 
-WAREHOUSE_LOAD_RESTART = f"""
-    WITH old AS MATERIALIZED ({WAREHOUSE_FULL_LOAD}),
-         new AS MATERIALIZED (SELECT table_name, row_count, control_total FROM ({WAREHOUSE_UPSERT_LOAD}))
-    SELECT * FROM (
-        SELECT 'before' AS phase, * FROM old
-        UNION ALL SELECT 'stopped', * FROM old WHERE table_name = 'fact_performance_snapshot'
-        UNION ALL SELECT 'stopped', * FROM new WHERE table_name <> 'fact_performance_snapshot'
-        UNION ALL SELECT 'resumed', * FROM new
-    ) WHERE table_name = 'dim_date' OR table_name LIKE 'fact%'
-"""
-
 WAREHOUSE_RECONCILIATION = f"""
     SELECT grade AS grade_code, count(*) AS source_loans, {total("funded_amount")} AS source_funded,
            {count_where("fate = 0")} AS fact_loans, {total("if(fate = 0, funded_amount, 0)")} AS fact_funded,

@@ -61,8 +61,15 @@ class Warehouse:
             shown += labels
         return rows.select(*shown)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every stored table by name, the code dimensions under their own column names."""
+        lookups = {dimension_table(lookup): lookup for lookup in model.CODE_LOOKUPS}
+        return {
+            name: self.dimension(lookups[name]) if name in lookups else self.store.read(name)
+            for name in self.store.names
+        }
+
     def register_views(self) -> None:
-        """Make every stored table available to ``spark.sql`` under its name."""
-        views = {dimension_table(lookup): self.dimension(lookup) for lookup in model.CODE_LOOKUPS}
-        for name in self.store.names:
-            (views[name] if name in views else self.store.read(name)).createOrReplaceTempView(name)
+        """Make the ``tables`` available to this session's ``spark.sql``."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.merge import union_all
+from creditloom.operators.sizing import spread_if_mid_sized
 from creditloom.operators.skew import HotKeys, join_parents
+from creditloom.runtime.files import FileSystem
 from creditloom.sources.catalog import Catalog
 from creditloom.sources.schema import ALL_TABLES, LOAN, SOURCE_TABLES, Layout
 from creditloom.sources.store import TableStore
@@ -32,11 +33,13 @@ def table_path(folder: str, name: str) -> str:
 
 def folder_reader(spark: SparkSession, folder: str, layout: Layout) -> TableReader:
     """Reads the tables that a job of this library published in the folder, or else its ``<table>.parquet``."""
-    store = TableStore(spark, folder)
+    store, files = TableStore(spark, folder), FileSystem(spark, folder)
 
     def read(name: str) -> DataFrame:
         if name in store:
             return store.read(name).select(*layout[name].columns)
+        if not files.exists(table_path(folder, name)):
+            raise FileNotFoundError(f"{folder} has no table {name}")
         return spark.read.schema(layout[name].schema).parquet(table_path(folder, name))
 
     return read
@@ -73,7 +76,7 @@ class LoanBook:
         for name in names:
             try:
                 self._read(name)
-            except (AnalysisException, KeyError):
+            except (FileNotFoundError, KeyError):
                 missing.append(name)
         if missing:
             raise FileNotFoundError(f"missing source tables: {', '.join(missing)}")
@@ -106,7 +109,8 @@ class LoanBook:
 
     def _joined_by_loan(self, tables: Sequence[str], own_codes: Sequence[str]) -> DataFrame:
         """The loan's own codes are looked up first, so that a filter on them runs before any shuffle."""
-        return self._with_sides(self._with_codes(self["loan"], own_codes), tables)
+        loans = spread_if_mid_sized(self["loan"], "loan_id")
+        return self._with_sides(self._with_codes(loans, own_codes), tables)
 
     def _with_codes(self, rows: DataFrame, lookups: Sequence[str]) -> DataFrame:
         """A job that asks for no codes runs without a catalog."""

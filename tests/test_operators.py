@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 from collections import Counter
 from itertools import groupby
@@ -70,7 +71,23 @@ def test_only_small_tables_take_shortcuts(spark):
     assert sizing.broadcast_if_small(small) is not small
     assert sizing.broadcast_if_small(large) is large
     assert sizing.gather_if_small(large) is large
-    assert sizing.narrowed(small, large, "id") is small
+
+
+@pytest.mark.usefixtures("without_auto_broadcast")
+def test_only_mid_sized_tables_are_spread_and_a_join_reuses_that_shuffle(spark, capsys):
+    small, middling, large = spark.range(10), spark.range(10**6), spark.range(10**12)
+    assert all(sizing.spread_if_mid_sized(rows, "id") is rows for rows in (small, large))
+    sizing.spread_if_mid_sized(middling, "id").join(large, "id").explain()
+    reasons = re.findall(r"Exchange .*?\), (\w+)", capsys.readouterr().out)
+    assert reasons == ["REPARTITION_BY_COL", "ENSURE_REQUIREMENTS"]
+
+
+def test_a_large_probe_narrows_a_table_without_losing_a_match(spark):
+    probe = spark.range(-9_000_000, 9_000_000, 6)
+    assert not sizing.is_small(probe)
+    kept = sizing.narrowed(spark.range(-30_000, 30_000), probe, "id")
+    ((matches, others),) = rows_of(kept.selectExpr("count_if(id % 6 = 0)", "count_if(id % 6 != 0)"))
+    assert matches == 10_000 and others < 0.05 * 50_000
 
 
 def test_running_values_cross_the_slices_of_hot_keys(table):

@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement, on ordinary, hostile and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from creditloom.registry import QUERIES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_tables, duck
 
 STATEMENTS = {
     name: statement
@@ -24,21 +26,43 @@ ORDERED = {
 WITH_SALTED_JOINS = (
     "analytic_frame",
     "fact_originations",
+    "upsert_originations",
     "vw_borrower_capacity",
     "dim_emp_title",
     "dq_foreign_keys",
+    "dq_primary_keys",
+    "source_load_quarantine",
     "borrower_prior_applications",
+    "stream_delinquency_alerts",
+    "stream_application_decisions",
 )
+CASES = [
+    *((name, tables) for name in STATEMENTS for tables in ("sample", "hostile", "empty")),
+    *((name, "hostile-shuffled") for name in WITH_SALTED_JOINS),
+]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name], ordered=name in ORDERED)
+@pytest.fixture(scope="module")
+def folders(sample_dir, hostile_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "hostile": hostile_dir, "hostile-shuffled": hostile_dir, "empty": empty_dir}
 
 
-@pytest.mark.usefixtures("without_auto_broadcast")
-@pytest.mark.parametrize("name", WITH_SALTED_JOINS)
-def test_shuffled_joins_give_the_same_rows(spark, hostile_dir, name):
-    assert_matches_sql(QUERIES[name](spark, hostile_dir), hostile_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases' results, computed several at a time: one small query leaves most cores idle."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def compute(name: str, tables: str):
+        return QUERIES[name](shuffling if tables.endswith("shuffled") else spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compute, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(results, folders, case):
+    name, tables = case
+    assert_same_tables(results[case].result(), duck(folders[tables], STATEMENTS[name]), ordered=name in ORDERED)

@@ -10,7 +10,7 @@ from creditloom import LoanBook
 from creditloom.operators.constraints import ConstraintViolation
 from creditloom.plans.history.versions import UpdatedBook
 from creditloom.plans.runs import last_run
-from creditloom.plans.warehouse import audit, dimensions, titles
+from creditloom.plans.warehouse import audit, dimensions, metastore, titles
 from creditloom.plans.warehouse.export import export_performance
 from creditloom.plans.warehouse.load import JOB, Mode, load_warehouse
 from creditloom.plans.warehouse.model import CODE_LOOKUPS, FACTS, ORIGINATIONS, PERFORMANCE
@@ -113,6 +113,25 @@ def test_keys_that_were_broken_after_the_load_are_found(book, warehouse):
     )
 
 
+def test_a_load_that_dies_in_one_fact_keeps_its_old_rows_and_resumes_there(spark, book, warehouse):
+    facts = [ORIGINATIONS.only(), PERFORMANCE.only("total_pymnt")]
+
+    def stored_loans() -> list[int]:
+        reader = Warehouse.at(spark, warehouse.store.root)
+        return [reader.fact(fact).count() for fact in facts]
+
+    load_warehouse(book(loan=[{"loan_id": 1}]), warehouse, facts=facts)
+    later = book(loan=[{"loan_id": 2}], payment_status_snapshot=[{"loan_id": 2}])
+    unreadable = later["payment_status_snapshot"].withColumn(
+        "total_pymnt", F.raise_error("bad disk").cast("decimal(16,2)")
+    )
+    with pytest.raises(Exception, match="bad disk"):
+        load_warehouse(later.replace({"payment_status_snapshot": unreadable}), warehouse, Mode.UPSERT, facts)
+    assert stored_loans() == [2, 1]
+    resumed = load_warehouse(later, Warehouse.at(spark, warehouse.store.root), Mode.UPSERT, facts, resume=True)
+    assert list(resumed.facts) == [PERFORMANCE.name] and stored_loans() == [2, 2]
+
+
 def test_leftovers_of_a_killed_write_are_never_read(spark, book, warehouse):
     source = book(loan=[{"loan_id": 1}])
     load_warehouse(source, warehouse, facts=[SMALL_FACT])
@@ -169,3 +188,16 @@ def test_a_new_export_replaces_the_earlier_one(book, warehouse, tmp_path):
     assert rows_of(exported) == [(2, True, None)]
     file = exported.select(F.input_file_name()).first()[0].removeprefix("file://")
     assert Path(file).read_text() == "loan_id,pymnt_plan,debt_settlement_flag\n2,true,\n"
+
+
+@pytest.mark.usefixtures("without_auto_broadcast")
+def test_deployed_views_follow_the_warehouse_and_join_without_a_shuffle(spark, book, warehouse, capsys):
+    spark.sql("CREATE DATABASE lending")
+    facts = [ORIGINATIONS.only("funded_amount"), PERFORMANCE.only("total_pymnt")]
+    for loans in ([1], [2, 3]):
+        load_warehouse(book(loan=[{"loan_id": key} for key in loans]), warehouse, facts=facts)
+        metastore.deploy(warehouse, "lending", buckets=4)
+    both = spark.table("lending.fact_originations").join(spark.table("lending.fact_performance_snapshot"), "loan_id")
+    both.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(both, [(2, None, None), (3, None, None)])
