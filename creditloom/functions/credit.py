@@ -32,10 +32,12 @@ def has_status(*statuses: str) -> Column:
 
 
 def is_risky() -> Column:
+    """Behind with its payments, in default or charged off."""
     return has_status(*RISKY_STATUSES)
 
 
 def is_lost() -> Column:
+    """In default or charged off."""
     return has_status(*LOST_STATUSES)
 
 
@@ -55,6 +57,7 @@ def band_number(value: Column, edges: Sequence[float]) -> Column:
 
 
 def income_bracket(income: Column) -> Column:
+    """The bracket's label, lower edge included; null without an income."""
     return F.get(F.lit(list(INCOME_LABELS)), band_number(income, INCOME_EDGES))
 
 

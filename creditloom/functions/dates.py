@@ -38,8 +38,9 @@ def no_bad_date(*columns: str) -> Column:
 
 
 def date_id(day: Column | str) -> Column:
-    """The calendar key of a day: the number YYYYMMDD."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    """The calendar key, the number YYYYMMDD, of a date or of date text that has passed a guard."""
+    text = (F.col(day) if isinstance(day, str) else day).cast("string")
+    return F.replace(text, F.lit("-")).try_cast("int")
 
 
 def months_apart(earlier: Column | str, later: Column | str) -> Column:

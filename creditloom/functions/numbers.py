@@ -44,10 +44,12 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
 
 
 def rounded_mean(value: Column | str, digits: int) -> Column:
+    """A ``mean``, rounded half-even."""
     return rounded_ratio(F.sum(value), F.count(value), digits)
 
 
 def rounded_share(condition: Column, digits: int) -> Column:
+    """A ``share``, rounded half-even."""
     return rounded_ratio(F.count_if(condition), F.count("*"), digits)
 
 

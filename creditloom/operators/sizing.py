@@ -13,6 +13,7 @@ _BITMAP_WORDS = 2**21
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are small enough for every executor to hold them."""
     return estimated_bytes(rows) <= SMALL_TABLE_BYTES
 
 

@@ -49,4 +49,5 @@ def cube_of(sums: DataFrame) -> DataFrame:
 
 
 def total_exposure(cube: DataFrame) -> int:
+    """The money lent in all cells together."""
     return cube.agg(F.sum("exposure")).first()[0] or 0

@@ -72,6 +72,7 @@ class Solution:
         return sum(fill.margin * weight for fill, weight in self.blend)
 
     def record(self, fill: Fill) -> None:
+        """Tighten the upper bound by a new fill, and keep it if it is the closest on its side of the ceiling."""
         self.upper_bound = min(self.upper_bound, fill.margin - fill.price * fill.excess_risk)
         if fill.excess_risk <= 0:
             self.safe = min(self.safe, fill, key=lambda known: known.price)

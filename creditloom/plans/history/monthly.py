@@ -20,6 +20,7 @@ FINAL_STATUSES = (CHARGED_OFF, FULLY_PAID)
 
 
 def statements(updates: DataFrame, *columns: str) -> DataFrame:
+    """One row per loan and month with updates: ``is_deleted`` and the given columns of the last one."""
     monthly = updates.select("loan_id", utc_month("exported_at").alias("month"), *UPDATE_ORDER, "is_deleted", *columns)
     return last_per_key(monthly, ["loan_id", "month"], UPDATE_ORDER).drop(*UPDATE_ORDER)
 

@@ -71,7 +71,7 @@ def _by_table(expression) -> str:
     return f"CASE source_table {cases} END"
 
 
-JUDGED_TUPLES = f"""(
+CHECKED_TUPLES = f"""(
     SELECT *, len(fields) = {_by_table(len)} AS is_complete, is_complete AND {_by_table(_is_sound)} AS is_sound,
            {_by_table(lambda fields: fitted(0, fields[0]))} AS key_value
     FROM {TUPLES}
@@ -89,7 +89,7 @@ def on_dumps(statement: str, usable: str) -> str:
     )
     return f"""
         WITH chosen AS MATERIALIZED (
-            SELECT * FROM {JUDGED_TUPLES} WHERE {usable}
+            SELECT * FROM {CHECKED_TUPLES} WHERE {usable}
             QUALIFY row_number() OVER (PARTITION BY source_table, key_value ORDER BY file_name, tuple_no) = 1
         ), {tables} SELECT * FROM ({statement})
     """
@@ -112,7 +112,7 @@ SOURCE_LOAD_ORDERED = f"""
     WITH contents AS (
         SELECT batch_id, source_table, count(*) AS tuples,
                NOT bool_and(is_sound) OR count(DISTINCT key_value) < count(*) AS has_bad_tuple
-        FROM {JUDGED_TUPLES} GROUP BY ALL
+        FROM {CHECKED_TUPLES} GROUP BY ALL
     ), tables AS (
         SELECT batch_id, source_table, list_position({_NAMES}, source_table) AS position, tuples,
                CASE WHEN (batch_id, source_table) NOT IN (SELECT (batch_id, source_table) FROM dump_file) THEN 'missing'
@@ -141,7 +141,7 @@ _LOAD_EVENTS = stacked(
                CASE WHEN NOT is_sound THEN 'rejected'
                     WHEN row_number() OVER same_key = 1 THEN 'loaded' ELSE 'duplicate' END,
                len(fields) - list_count(fields)
-        FROM {JUDGED_TUPLES}
+        FROM {CHECKED_TUPLES}
         WINDOW same_key AS (PARTITION BY source_table, key_value, is_sound ORDER BY file_name, tuple_no)
         """,
     ]

@@ -37,7 +37,7 @@ def learn_loss_model(book: LoanBook) -> DataFrame:
     """
     loans = book.loans_with("loan_terms", "payment_status_snapshot", codes=["loan_status", "grade"])
     has_loss = is_lost() & (unpaid_principal() > 0)
-    by_age = loans.groupBy("grade_code", _age().alias("age")).agg(
+    by_age = _with_age(loans).groupBy("grade_code", "age").agg(
         F.count("*").alias("loans"),
         F.count_if(is_lost()).alias("lost"),
         F.count_if(has_loss).alias("losses"),
@@ -133,7 +133,7 @@ def _coming_months(loans: DataFrame, months: int) -> DataFrame:
         "owed": F.col("out_prncp").cast("double"),
         "rate": F.greatest(F.col("int_rate").cast("double") / 1200, F.lit(0.0)),
         # The hazard no longer changes within the last band.
-        "age": F.least(or_zero(_age()), F.lit(_LAST_BAND_START)),
+        "age": F.least(or_zero("age"), F.lit(_LAST_BAND_START)),
     }
     # Repayments grow by the interest that they save, so the first one bounds how long the loan runs.
     last_month = F.least(F.try_divide(owed, repayment), F.lit(months - 1)).cast("int")
@@ -143,7 +143,8 @@ def _coming_months(loans: DataFrame, months: int) -> DataFrame:
         return F.get("survival", F.col("age") + passed)
 
     return (
-        loans.withColumns(terms)
+        _with_age(loans)
+        .withColumns(terms)
         .withColumn("repayment", F.greatest(F.col("installment") - owed * rate, F.lit(0.0)))
         .withColumn("growth", F.log1p(rate))
         .withColumn("month", F.explode(F.sequence(F.lit(0), last_month)))
@@ -153,10 +154,11 @@ def _coming_months(loans: DataFrame, months: int) -> DataFrame:
     )
 
 
-def _age() -> Column:
-    """Months from the decision to the last payment; null if that cannot be told."""
-    months = months_apart(real_date("decision_date"), real_date("last_pymnt_d"))
-    return F.when(months >= 0, months)
+def _with_age(loans: DataFrame) -> DataFrame:
+    """Add the ``age``: months from the decision to the last payment; null if that cannot be told."""
+    months = months_apart("decided", "last_paid")
+    dated = loans.withColumns({"decided": real_date("decision_date"), "last_paid": real_date("last_pymnt_d")})
+    return dated.withColumn("age", F.when(months >= 0, months))
 
 
 def _band_of(age: Column) -> Column:

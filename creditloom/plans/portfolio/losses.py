@@ -12,6 +12,7 @@ from creditloom.sources.book import LoanBook
 
 
 def unpaid_principal() -> Column:
+    """What was lent and never repaid; null if either amount is unknown."""
     return F.col("funded_amount") - F.col("total_rec_prncp")
 
 
@@ -27,8 +28,8 @@ def vintage_curves(book: LoanBook, months: int = 60) -> DataFrame:
     the totals are spread over the months.
     """
     loans = book.loans_with("loan_terms", "payment_status_snapshot", codes=["loan_status"])
-    loans = loans.withColumn("decided", real_date("decision_date"))
-    age = or_zero(clamp(months_apart("decided", real_date("last_pymnt_d")), 0, months))
+    loans = loans.withColumns({"decided": real_date("decision_date"), "last_paid": real_date("last_pymnt_d")})
+    age = or_zero(clamp(months_apart("decided", "last_paid"), 0, months))
     loss = F.col("funded_amount") - or_zero("total_rec_prncp") - or_zero("recoveries")
     is_lost_by_now = F.col("lost_at") <= F.col("months_on_book")
     return (

@@ -1,16 +1,16 @@
 """DuckDB statements of the data-quality jobs' results."""
 
-from creditloom.plans.ingest.sql import JUDGED_TUPLES, fitted
+from creditloom.plans.ingest.sql import CHECKED_TUPLES, fitted
 from creditloom.plans.sql import CATALOG, LATEST_UPDATES, LOANS, LOST, bad, code, count_where, fold, real, stacked
 from creditloom.sources.schema import SOURCE_TABLES
 
 DQ_PRIMARY_KEYS = f"""
     SELECT source_table, key_value, count(*) AS tuples, count(DISTINCT file_name) AS files,
            count(DISTINCT fields) AS variants, min(file_name) AS first_file
-    FROM {JUDGED_TUPLES} WHERE is_complete GROUP BY 1, 2 HAVING count(*) > 1 OR key_value IS NULL
+    FROM {CHECKED_TUPLES} WHERE is_complete GROUP BY 1, 2 HAVING count(*) > 1 OR key_value IS NULL
 """
 
-DQ_COLUMN_CONFORMANCE = f"WITH complete AS MATERIALIZED (FROM {JUDGED_TUPLES} WHERE is_complete) " + stacked(
+DQ_COLUMN_CONFORMANCE = f"WITH complete AS MATERIALIZED (FROM {CHECKED_TUPLES} WHERE is_complete) " + stacked(
     f"""
     SELECT '{name}' AS source_table, '{field.name}' AS column_name, count(*) AS checked,
            count(*) - count(fields[{index + 1}]) AS nulls, if({field.required}, nulls, 0) AS null_violations,

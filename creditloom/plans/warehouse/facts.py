@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import date_id, is_real_date, no_bad_date, real_date
+from creditloom.functions.dates import date_id, is_real_date, no_bad_date
 from creditloom.functions.text import folded
 from creditloom.operators.constraints import dangling_keys, missing_values, repeated_keys
 from creditloom.operators.merge import join_nulls_equal, union_all
@@ -59,6 +59,7 @@ class KeyMap:
         self._locations = warehouse.locations().select(*model.LOCATION_IDENTITY, model.LOCATION_KEY)
 
     def attach(self, loans: DataFrame, fact: Fact) -> DataFrame:
+        """Add the fact's surrogate keys. A null or unlisted id gives a null key."""
         for lookup in fact.lookups:
             loans = self._entries.attach(loans, lookup, **{key_column(lookup): F.col("surrogate_key")})
         if fact.has_location:
@@ -78,7 +79,7 @@ def as_fact(loans: DataFrame, fact: Fact, keys: KeyMap | None, carried: Sequence
     """Turn guarded, joined source rows into the fact's columns."""
     keyed = keys.attach(loans, fact) if keys else loans
     columns = [
-        date_id(real_date(model.DATE_SOURCES[column])).alias(column) if column in model.DATE_SOURCES else column
+        date_id(model.DATE_SOURCES[column]).alias(column) if column in model.DATE_SOURCES else column
         for column in fact.columns
     ]
     return keyed.select(*columns, *carried)

@@ -21,6 +21,7 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """The warehouse in a folder, as it is published now. The folder need not exist yet."""
         return cls(TableStore(spark, folder))
 
     def members(self, *lookups: str) -> DataFrame:

@@ -25,6 +25,7 @@ class Catalog:
         return F.broadcast(derived) if self._is_small else derived
 
     def entries(self, *lookups: str) -> DataFrame:
+        """The catalog's rows of the given lookups."""
         return self.rows.where(F.col("lookup_name").isin(*lookups))
 
     def attach(self, rows: DataFrame, lookup: str, **columns: Column) -> DataFrame:

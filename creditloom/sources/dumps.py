@@ -76,6 +76,7 @@ def tuples(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
 
 
 def complete_tuples(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    """The tuples with one value per column of their table, whether or not the values fit."""
     return tuples(files, layout).where(F.col("is_plain") | (F.size("fields") == F.size(rules_of_row(layout))))
 
 
@@ -93,8 +94,8 @@ def checked(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:
         .when(F.size("fields") != F.size(rules), "wrong number of values")
         .otherwise(F.get(F.array_compact(F.zip_with("fields", rules, fault_of)), 0))
     )
-    judged = parse(files, layout).withColumn("fault", F.when(~F.col("is_plain"), fault)).drop("is_plain")
-    return judged.withColumn("key", F.when(F.col("fault").isNull(), _key()))
+    faulted = parse(files, layout).withColumn("fault", F.when(~F.col("is_plain"), fault)).drop("is_plain")
+    return faulted.withColumn("key", F.when(F.col("fault").isNull(), _key()))
 
 
 def coerced(files: DataFrame, layout: Layout = SOURCE_TABLES) -> DataFrame:

@@ -30,6 +30,8 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source and the options that its files are written and read with."""
+
     name: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
@@ -95,6 +97,7 @@ class TableStore:
         return [f"{self.root}/{folder}" for folder in self.files(name).folders]
 
     def read(self, name: str) -> DataFrame:
+        """A published table. Later commits do not change what the DataFrame returns."""
         return self.open(self.files(name))
 
     def read_all(self, names: Iterable[str], schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import real_date
 from creditloom.operators.merge import last_per_key, union_all
+from creditloom.operators.sizing import narrowed
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources.store import TableFiles, TableStore
@@ -46,11 +47,9 @@ class ApplicationDecisions(StreamJob):
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
         staged = self.store.stage(EVENTS.name, batch)
         new = self.store.open(staged)
-        earlier = EVENTS.near(self.store, new, "application_id")
-        matches = union_all([self._matches(new, union_all([earlier, new])), self._matches(earlier, new)])
         match = F.struct("loan_id", "days_to_decision", F.lit(False).alias("is_withdrawn"))
         withdrawal = F.expr("struct(NULL AS loan_id, NULL AS days_to_decision, true AS is_withdrawn)")
-        decided = matches.select("application_id", "application_date", F.inline(F.array(match, withdrawal)))
+        decided = self._matches(new).select("application_id", "application_date", F.inline(F.array(match, withdrawal)))
         undecided = _applications(new).withColumn("is_withdrawn", F.lit(False))
         outcomes = last_per_key(union_all([decided, undecided]), OUTCOMES.keys, OUTCOMES.order)
         return {
@@ -62,12 +61,27 @@ class ApplicationDecisions(StreamJob):
         standing = OUTCOMES.read_or_empty(self.store, _OUTCOME_COLUMNS).where(~F.col("is_withdrawn"))
         return standing.select("application_id", "loan_id", "application_date", "days_to_decision")
 
-    def _matches(self, decisions_from: DataFrame, applications_from: DataFrame) -> DataFrame:
-        decisions, applications = decisions_from.where(F.col("loan_id").isNotNull()), _applications(applications_from)
-        paired = join_parents(decisions, [applications], ["application_id"], spread_by="loan_id", how="inner")
-        waited = paired.withColumn("days_to_decision", F.datediff("day", "application_date"))
-        return waited.where(F.col("days_to_decision").between(0, self._max_days))
+    def _matches(self, new: DataFrame) -> DataFrame:
+        """At least the matches that a new event is part of. Finding an old one again does no harm."""
+        # Events arrive roughly in time order, so this bound lets the scan skip the files of older batches.
+        is_within_reach = F.col("day") >= new.agg(F.date_sub(F.min("day"), self._max_days)).scalar()
+
+        def possible_partners(events: DataFrame) -> DataFrame:
+            stored = EVENTS.read_or_empty(self.store, new.schema).where(is_within_reach)
+            return new.unionByName(narrowed(stored, events, "application_id"))
+
+        decisions = _decisions(possible_partners(_applications(new)))
+        applications = _applications(possible_partners(_decisions(new)))
+        return (
+            join_parents(decisions, [applications], ["application_id"], spread_by="loan_id", how="inner")
+            .withColumn("days_to_decision", F.datediff("day", "application_date"))
+            .where(F.col("days_to_decision").between(0, self._max_days))
+        )
 
 
 def _applications(events: DataFrame) -> DataFrame:
     return events.where(F.col("loan_id").isNull()).select("application_id", F.col("day").alias("application_date"))
+
+
+def _decisions(events: DataFrame) -> DataFrame:
+    return events.where(F.col("loan_id").isNotNull())

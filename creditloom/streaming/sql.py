@@ -1,6 +1,6 @@
 """DuckDB statements of what each stream job holds once it has seen all of its input."""
 
-from creditloom.plans.ingest.sql import JUDGED_TUPLES
+from creditloom.plans.ingest.sql import CHECKED_TUPLES
 from creditloom.plans.sql import (
     LOANS,
     RISKY,
@@ -19,7 +19,7 @@ from creditloom.plans.sql import (
 STREAM_DUMP_INGEST = f"""
     SELECT key_value AS application_id, fields[2] AS emp_title, fields[3]::BIGINT AS emp_length_id,
            fields[4]::BIGINT AS home_ownership_id, file_name
-    FROM {JUDGED_TUPLES} WHERE source_table = 'employment' AND is_sound
+    FROM {CHECKED_TUPLES} WHERE source_table = 'employment' AND is_sound
     QUALIFY row_number() OVER (PARTITION BY key_value ORDER BY file_name, tuple_no) = 1
 """
 

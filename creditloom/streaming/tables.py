@@ -28,6 +28,7 @@ class GrowingTable:
     max_folders: int = 24
 
     def read(self, store: TableStore) -> DataFrame:
+        """The table with each key's current row."""
         return self._resolved(store.read(self.name), store.files(self.name))
 
     def read_or_empty(self, store: TableStore, schema: StructType | str) -> DataFrame:
@@ -45,6 +46,7 @@ class GrowingTable:
         return self.including(store, store.stage(self.name, rows))
 
     def including(self, store: TableStore, added: TableFiles) -> TableFiles:
+        """The table's files with staged ones added, merged if there are too many, for the caller to commit."""
         earlier = store.files(self.name).folders if self.name in store else ()
         files = replace(added, folders=earlier + added.folders)
         if len(files.folders) <= self.max_folders:

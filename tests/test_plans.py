@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from creditloom import LoanBook, Warehouse
+from creditloom.plans.dashboard.frame import loan_frame
+from creditloom.plans.warehouse import dimensions
+from creditloom.plans.warehouse.facts import KeyMap, fact_rows
+from creditloom.plans.warehouse.model import FACTS
 from creditloom.registry import QUERIES
+from tests.session import settings
 
 LAZY_REPORTS = """
     analytic_frame yearly_risk_appetite best_paying_profiles purpose_delinquency dti_delinquency state_volume_risk
@@ -44,3 +50,19 @@ def test_filters_on_side_tables_reach_the_scan(plan):
 
 def test_the_frame_shuffles_each_table_once_and_the_loans_twice(plan):
     assert len(re.findall(r"^\(\d+\) Exchange", plan("analytic_frame"), re.MULTILINE)) == 8
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_the_wide_loan_rows_stay_small_enough_for_the_jvm_to_compile(
+    spark, hostile_dir, store, capsys, broadcast_bytes
+):
+    """HotSpot interprets a method of over 8,000 bytes for ever, which only shows on large tables."""
+    book, warehouse = LoanBook.open(spark, hostile_dir), Warehouse(store)
+    dimensions.load_locations(warehouse, book)
+    keys = KeyMap(book.catalog, warehouse)
+    with settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    ):
+        for rows in [loan_frame(book), *(fact_rows(book, fact, keys) for fact in FACTS)]:
+            rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7_000

@@ -109,6 +109,20 @@ def test_late_updates_raise_and_withdraw_alerts(spark, source, store, rows):
     assert alerts_after(18, "In Grace Period") == [(18, 17)]
 
 
+def test_decisions_match_up_to_the_last_day_whichever_side_comes_first(store, rows):
+    job = ApplicationDecisions(store)
+
+    def waits_after(applications: dict[int, str], decisions: dict[int, str]) -> list[tuple]:
+        applied = [{"application_id": key, "application_date": day} for key, day in applications.items()]
+        decided = [{"loan_id": key, "application_id": key, "decision_date": day} for key, day in decisions.items()]
+        job.apply(events_of(rows("application", *applied), rows("loan", *decided)))
+        return sorted(rows_of(job.result().select("application_id", "days_to_decision")))
+
+    assert waits_after({1: "2020-01-01", 2: "2019-12-31"}, {3: "2015-06-01"}) == [(1, None), (2, None)]
+    assert waits_after({}, {1: "2020-01-31", 2: "2020-01-31"}) == [(1, 30), (2, None)]
+    assert waits_after({3: "2015-06-01", 1: "2020-01-01"}, {}) == [(1, 30), (2, None), (3, 0)]
+
+
 def test_the_live_fact_has_all_columns_and_a_calendar_that_covers_them(spark, source, store, rows):
     case = {"loan_id": 2, "hardship_status_id": 1, "hardship_dpd": 9}
     book = LoanBook.open(spark, source(hardship_case=[case], lookup_code=codes("hardship_status", "RUNNING")))
