@@ -63,6 +63,8 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
     load.add_argument("--apply-updates", action="store_true", help="apply each loan's latest update first")
     load.add_argument("--resume", action="store_true", help="skip the tables that the last, failed run published")
 
+    command(commands.merge_updates, "source", "warehouse")
+
     chain = command(commands.chain, "dumps", "catalog", "output")
     chain.add_argument("--from-start", action="store_true", help="repeat the stages that a failed run finished")
 

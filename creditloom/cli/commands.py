@@ -17,6 +17,7 @@ from creditloom.plans.quality import deletes
 from creditloom.plans.runs import last_runs
 from creditloom.plans.warehouse import audit, load, metastore
 from creditloom.plans.warehouse.export import export_performance
+from creditloom.plans.warehouse.model import FACTS
 from creditloom.plans.warehouse.star import Warehouse
 from creditloom.registry import QUERIES
 from creditloom.sources.book import LoanBook, folder_reader
@@ -119,6 +120,15 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     _show(audit.table_totals(warehouse).orderBy("table_name"))
 
 
+def merge_updates(spark: SparkSession, args: Namespace) -> None:
+    """Upsert only the updated loans into a warehouse that was loaded from the same source."""
+    warehouse = Warehouse.at(spark, args.warehouse)
+    if any(fact.name not in warehouse.store for fact in FACTS):
+        raise UsageError(f"{args.warehouse} has no facts to merge into; run load-warehouse first")
+    load.load_warehouse(UpdatedBook(LoanBook.open(spark, args.source)).changed_loans(), warehouse, load.Mode.UPSERT)
+    _show(audit.table_totals(warehouse).orderBy("table_name"))
+
+
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Run dumps to source tables to warehouse to yearly totals, resuming after a failure."""
     lookup_code = LoanBook.open(spark, args.catalog)["lookup_code"]

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.merge import last_per_key, union_all
+from creditloom.operators.sizing import narrowed
 from creditloom.operators.skew import HotKeys
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook, marked_as_found
-from creditloom.sources.schema import UPDATE_ORDER, UPDATE_PAYLOAD, UPDATED_TABLES
+from creditloom.sources.schema import SOURCE_TABLES, UPDATE_ORDER, UPDATE_PAYLOAD, UPDATED_TABLES
 
 PAYLOAD = [field.name for field in UPDATE_PAYLOAD]
 _UPDATED = {table.name: table for table in UPDATED_TABLES}
@@ -45,6 +46,18 @@ class UpdatedBook(LoanBook):
         self._latest = materialize(latest_updates(earlier["loan_update"], PAYLOAD), "latest-updates")
         self._images = self._latest.where(~F.col("is_deleted"))
 
+    def changed_loans(self) -> LoanBook:
+        """A book of just the loans that the updates add or replace.
+
+        For a warehouse that is up to date with the earlier book, upserting these gives the same tables
+        as upserting everything, and the untouched loans are never joined.
+        """
+        tables = dict.fromkeys(_UPDATED, self._images)
+        for name, table in SOURCE_TABLES.items():
+            if table.parent == "application":
+                tables[name] = narrowed(self._earlier[name], self._images, table.key)
+        return self._earlier.replace(tables)
+
     def _updated_table(self, name: str) -> DataFrame:
         if name not in _UPDATED:
             return self._earlier[name]

@@ -99,6 +99,13 @@ def warehouse_upsert_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.merge_summary(before, load_warehouse(later, warehouse, Mode.UPSERT))
 
 
+def warehouse_delta_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts and control totals after merging only the updated loans into a loaded warehouse."""
+    warehouse, later = _loaded_and_later(LoanBook.open(spark, source_dir), FACTS)
+    load_warehouse(later.changed_loans(), warehouse, Mode.UPSERT)
+    return audit.table_totals(warehouse)
+
+
 def warehouse_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact rows that a full refresh from the updated source adds, removes or changes."""
     warehouse, later = _loaded_and_later(LoanBook.open(spark, source_dir), FACTS)

@@ -183,6 +183,8 @@ _ACTION_COUNTS = "".join(f"count(*) FILTER (action = '{name}') AS {name}, " for
 
 WAREHOUSE_UPSERT_LOAD = _per_table(_ACTION_COUNTS, _merged)
 
+WAREHOUSE_DELTA_LOAD = f"SELECT table_name, row_count, control_total FROM ({WAREHOUSE_UPSERT_LOAD})"
+
 WAREHOUSE_FULL_RELOAD = stacked(
     f"""
     SELECT '{name}' AS table_name, loan_id,

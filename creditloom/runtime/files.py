@@ -1,4 +1,7 @@
-"""Small control files on any Hadoop file system: local disk, HDFS or an object store."""
+"""Small control files on any Hadoop file system: local disk, HDFS or an object store.
+
+PySpark has no interface for this, so the module calls Hadoop in the session's JVM.
+"""
 
 import uuid
 
@@ -15,9 +18,9 @@ class FileSystem:
         self._path = self._hadoop.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         system = self._path(location).getFileSystem(self._settings)
+        self._is_local = is_instance_of(self._gateway, system, self._hadoop.LocalFileSystem)
         # The raw local file system leaves no checksum files beside published documents.
-        is_local = is_instance_of(self._gateway, system, self._hadoop.LocalFileSystem)
-        self._system = system.getRawFileSystem() if is_local else system
+        self._system = system.getRawFileSystem() if self._is_local else system
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -42,7 +45,7 @@ class FileSystem:
     def write_text(self, file: str, text: str, *, replace: bool) -> None:
         """Write a file under a hidden name and rename it, so that nobody sees half of it.
 
-        Without ``replace`` the rename fails if the file exists.
+        Without ``replace`` it raises ``FileExistsError`` if the file is there already.
         """
         target = self._system.makeQualified(self._path(file))
         draft = self._path(target.getParent(), f".{uuid.uuid4().hex}.draft")
@@ -65,9 +68,20 @@ class FileSystem:
         return OwnFolder(self._system, path)
 
     def _rename(self, draft: JavaObject, target: JavaObject, replace: bool) -> None:
+        is_taken = self._system.exists(target)
+        if is_taken and not (replace and self._system.isFile(target)):
+            raise FileExistsError(f"{target} exists")
+        if is_taken and not self._is_local:
+            self._rename_over(draft, target)
+        elif not self._system.rename(draft, target):
+            failure = FileExistsError if self._system.exists(target) else OSError
+            raise failure(f"cannot rename {draft} to {target}")
+
+    def _rename_over(self, draft: JavaObject, target: JavaObject) -> None:
+        """Only a local disk replaces a file in a plain rename; other file systems have to be asked for it."""
         choices = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(choices, 1)
-        options[0] = choices.OVERWRITE if replace else choices.NONE
+        options[0] = choices.OVERWRITE
         self._hadoop.FileContext.getFileContext(target.toUri(), self._settings).rename(draft, target, options)
 
 

@@ -147,10 +147,11 @@ class TableStore:
                 tables[name] = TableFiles(earlier + added.folders, added.schema)
             all_notes = {**self._notes, **(notes or {})}
             listed = {name: {"folders": t.folders, "schema": t.schema.jsonValue()} for name, t in tables.items()}
-            manifest = self._manifest(self.version + 1)
-            if self._files.exists(manifest):
-                raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
-            self._files.write_text(manifest, json.dumps({"tables": listed, "notes": all_notes}), replace=False)
+            manifest = json.dumps({"tables": listed, "notes": all_notes})
+            try:
+                self._files.write_text(self._manifest(self.version + 1), manifest, replace=False)
+            except FileExistsError as taken:
+                raise ConcurrentCommit(f"{self.root} has changed since version {self.version}") from taken
             self.version, self._tables, self._notes = self.version + 1, tables, all_notes
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

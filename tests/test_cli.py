@@ -58,6 +58,11 @@ def test_a_failed_load_exits_with_an_error(run, tmp_path, caplog):
     assert "missing source tables" in caplog.text
 
 
+def test_updates_alone_never_start_a_warehouse(run, hostile_dir, tmp_path, caplog):
+    assert run("merge-updates", hostile_dir, tmp_path / "warehouse") == EXIT_FAILED
+    assert "run load-warehouse first" in caplog.text and not (tmp_path / "warehouse").exists()
+
+
 def test_the_dashboard_is_built_from_dumps(run, dumps_dir, empty_dir, tmp_path):
     assert run("dashboard", tmp_path / "dashboard.json", "--source", empty_dir, "--dumps", dumps_dir) == 0
     assert json.loads((tmp_path / "dashboard.json").read_text())["q1"]["series"][0]["avg_funded"] == 800

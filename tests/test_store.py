@@ -60,6 +60,23 @@ def test_a_file_is_only_replaced_on_request(spark, tmp_path):
     assert [(path, path.read_text("utf-8")) for path in file.parent.iterdir()] == [(file, "é")]
 
 
+def test_a_folder_is_never_replaced_by_a_file(spark, tmp_path):
+    (tmp_path / "site").mkdir()
+    with pytest.raises(FileExistsError):
+        FileSystem(spark, str(tmp_path)).write_text(str(tmp_path / "site"), "text", replace=True)
+    assert list(tmp_path.rglob("*")) == [tmp_path / "site"]
+
+
+def test_tables_and_documents_are_published_on_other_file_systems(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    root = "viewfs://lake/data"
+    for size in (2, 3):
+        TableStore(spark, f"{root}/store").publish("t", spark.range(size))
+        FileSystem(spark, root).write_text(f"{root}/note.txt", str(size), replace=True)
+    assert TableStore(spark, str(tmp_path / "store")).read("t").count() == 3
+    assert FileSystem(spark, root).read_text(f"{root}/note.txt") == (tmp_path / "note.txt").read_text() == "3"
+
+
 def test_delimited_files_lose_nothing(spark, tmp_path):
     texts = [None, *ODD_TEXTS, '"', '""', "\r", "\n", '\\"', "#note", "nul\0byte", "\ufeffmark", "null"]
     rows = [(index, text, None if index % 2 else "-0.10", index % 3 == 0, text) for index, text in enumerate(texts)]

@@ -47,11 +47,15 @@ def test_repeating_a_load_changes_no_row_and_no_key(spark, hostile_dir, warehous
     assert contents(warehouse) == first
 
     later = UpdatedBook(source)
+    twin = Warehouse.at(spark, shutil.copytree(warehouse.store.root, f"{warehouse.store.root}-twin"))
     load_warehouse(later, warehouse, Mode.UPSERT)
     merged = contents(warehouse)
     load_warehouse(later, warehouse, Mode.UPSERT)
     assert contents(Warehouse.at(spark, warehouse.store.root)) == merged != first
 
+    load_warehouse(later.changed_loans(), twin, Mode.UPSERT)
+    assert contents(twin) == merged
+
 
 def test_stored_members_keep_their_spelling_and_key(book, warehouse):
     tables = {
