@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creditloom.operators.merge import union_all
 from creditloom.plans.dashboard import insights
@@ -28,13 +28,12 @@ def answers(book: LoanBook) -> DataFrame:
 
 def write_document(book: LoanBook, source_path: str, output_file: str) -> DataFrame:
     """Write the document as UTF-8, replacing an earlier one in a single step, and return it as read back."""
-    sentences = insights.sentences()
     sections = [
-        F.struct(F.col(q.section).alias(q.list_name), sentences[q.section].alias("insight")).alias(q.section)
+        F.struct(F.col(q.section).alias(q.list_name), F.col("insights")[q.section].alias("insight")).alias(q.section)
         for q in QUESTIONS
     ]
     meta = F.struct("records", F.lit(source_path).alias("source_path")).alias("meta")
-    document = answers(book).select(*sections, meta)
+    document = insights.with_sentences(answers(book)).select(*sections, meta)
     text = document.select(F.to_json(F.struct("*"), {"pretty": "true", "ignoreNullFields": "false"})).first()[0]
     FileSystem(book.spark, output_file).write_text(output_file, text + "\n", replace=True)
     return book.spark.read.json(output_file, document.schema, multiLine=True, mode="FAILFAST")
@@ -45,9 +44,9 @@ def flatten(document: DataFrame) -> DataFrame:
 
     def cells_of(question: Question) -> Column:
         items = f"{question.section}.{question.list_name}"
-        return _cells(question.section, F.col(items), document.select(F.inline(items)).schema)
+        return _cells(question.section, items, document.select(F.inline(items)).schema)
 
-    records = _cells("meta", F.array("meta"), StructType([document.schema["meta"].dataType["records"]]))
+    records = _cells("meta", "array(meta)", document.select("meta.records").schema)
     return document.select(F.inline(F.concat(*map(cells_of, QUESTIONS), records)))
 
 
@@ -56,17 +55,16 @@ def _as_list(answer: DataFrame, name: str) -> DataFrame:
     return answer.agg(F.sort_array(F.collect_list(F.struct(SORT_KEY, item)))["item"].alias(name))
 
 
-def _cells(section: str, items: Column, fields: StructType) -> Column:
-    def cell(item: Column, index: Column, name: str, is_text: bool) -> Column:
-        return F.struct(
-            F.lit(section).alias("section"),
-            (index + 1).alias("position"),
-            F.lit(name).alias("field"),
-            (item[name] if is_text else F.lit(None)).cast("string").alias("text_value"),
-            (F.lit(None) if is_text else item[name]).cast("double").alias("number_value"),
-        )
+def _cells(section: str, items: str, fields: StructType) -> Column:
+    def cell(field: StructField) -> str:
+        value = f"item.{field.name}"
+        text, number = (value, "NULL") if field.dataType == StringType() else ("NULL", value)
+        return f"""struct(
+            '{section}' AS section,
+            index + 1 AS position,
+            '{field.name}' AS field,
+            string({text}) AS text_value,
+            double({number}) AS number_value
+        )"""
 
-    def cells_of(item: Column, index: Column) -> Column:
-        return F.array(*(cell(item, index, field.name, field.dataType == StringType()) for field in fields))
-
-    return F.flatten(F.transform(items, cells_of))
+    return F.expr(f"flatten(transform({items}, (item, index) -> array({', '.join(map(cell, fields))})))")

@@ -1,119 +1,126 @@
 """The dashboard's commentary, computed from the one row that holds the five answers as lists."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_ROWS_MESSAGE = "Los préstamos disponibles no alcanzan para responder esta pregunta."
 
 
+class _Standout(NamedTuple):
+    """The first item of a section's list whose ``value`` is the list's ``max`` or ``min``."""
+
+    section: str
+    label: str
+    extreme: str
+    value: str
+
+    def item(self) -> Column:
+        values = f"{self.section}.{self.value}"
+        return F.expr(f"get({self.section}, int(array_position({values}, array_{self.extreme}({values}))) - 1)")
+
+
+_STANDOUTS = {
+    "leading_profile": _Standout("q2", "state", "max", "avg_funded"),
+    "worst_purpose": _Standout("q3", "purpose", "max", "delinquency_rate"),
+    "best_purpose": _Standout("q3", "purpose", "min", "chargeoff_rate"),
+    "peak_bucket": _Standout("q4", "bucket", "max", "delinquency_rate"),
+    "base_bucket": _Standout("q4", "bucket", "min", "delinquency_rate"),
+    "worst_state": _Standout("q5", "state", "max", "default_rate"),
+    "best_state": _Standout("q5", "state", "min", "default_rate"),
+}
+
+# From the first to the last year: amount and rate change relatively, the high-risk share in points.
+_CHANGES = {
+    "funded_change": "try_divide(last_year.avg_funded - first_year.avg_funded, first_year.avg_funded)",
+    "rate_change": "try_divide(last_year.avg_rate - first_year.avg_rate, first_year.avg_rate)",
+    "risk_change": "last_year.high_risk_share - first_year.high_risk_share",
+}
+
+
 def facts(answers: DataFrame) -> DataFrame:
     """The findings that the commentary quotes, as rows of ``fact``, ``label`` and ``value``."""
-    picks = _picks()
-    years = F.concat(picks["first"]["year"].cast("string"), F.lit("-"), picks["last"]["year"].cast("string"))
-    found = {name: (years, change) for name, change in _changes(picks).items()}
-    for name, label, value in [
-        ("leading_profile", "state", "avg_funded"),
-        ("worst_purpose", "purpose", "delinquency_rate"),
-        ("best_purpose", "purpose", "chargeoff_rate"),
-        ("peak_bucket", "bucket", "delinquency_rate"),
-        ("base_bucket", "bucket", "delinquency_rate"),
-        ("worst_state", "state", "default_rate"),
-        ("best_state", "state", "default_rate"),
-    ]:
-        found[name] = (picks[name][label], picks[name][value])
-    rows = [
-        F.struct(F.lit(name).alias("fact"), text.alias("label"), value.alias("value"))
-        for name, (text, value) in found.items()
-    ]
-    return answers.select(F.inline(F.array(*rows))).where(F.col("label").isNotNull())
-
-
-def sentences() -> dict[str, Column]:
-    """The Spanish commentary per section; a fixed message where a question has too few rows."""
-    picks = _picks()
-    changes = _changes(picks)
-    first, last, leader = picks["first"], picks["last"], picks["leading_profile"]
-    worst_purpose, best_purpose = picks["worst_purpose"], picks["best_purpose"]
-    peak, base = picks["peak_bucket"], picks["base_bucket"]
-    worst_state, best_state = picks["worst_state"], picks["best_state"]
-    return {
+    years = "concat(string(first_year.year), '-', string(last_year.year))"
+    found = [(name, years, name) for name in _CHANGES]
+    found += [(name, f"{name}.{standout.label}", f"{name}.{standout.value}") for name, standout in _STANDOUTS.items()]
+    rows = [F.expr(f"struct('{name}' AS fact, {label} AS label, {value} AS value)") for name, label, value in found]
+    return _with_findings(answers).select(F.inline(F.array(*rows))).where(F.col("label").isNotNull())
+
+
+def with_sentences(answers: DataFrame) -> DataFrame:
+    """Add the struct ``insights``: a Spanish sentence per section, or a fixed message where it has too few rows."""
+    sentences = {
         "q1": _sentence(
             "Entre %d y %d el préstamo medio fue de USD %,.0f a USD %,.0f (%s), la tasa media se movió %s"
             " y el peso de los grados D-G, %+.1f puntos.",
-            first["year"],
-            last["year"],
-            first["avg_funded"],
-            last["avg_funded"],
-            _signed_percent(changes["funded_change"]),
-            _signed_percent(changes["rate_change"]),
-            100 * changes["risk_change"],
+            "first_year.year",
+            "last_year.year",
+            "first_year.avg_funded",
+            "last_year.avg_funded",
+            _signed_percent("funded_change"),
+            _signed_percent("rate_change"),
+            _percent("risk_change"),
         ),
         "q2": _sentence(
             "Entre los buenos pagadores, el mayor préstamo medio (USD %,.0f) es el del perfil de %s con ingresos %s,"
             " antigüedad laboral «%s», vivienda «%s» y grado %s; su índice de pago es %.2f.",
-            *(leader[field] for field in "avg_funded state income_bracket emp_length home grade perf_index".split()),
+            "leading_profile.avg_funded",
+            "leading_profile.state",
+            "leading_profile.income_bracket",
+            "leading_profile.emp_length",
+            "leading_profile.home",
+            "leading_profile.grade",
+            "leading_profile.perf_index",
         ),
         "q3": _sentence(
             "El propósito con más mora es «%s» (%.1f%%) y el de menos castigos, «%s» (%.1f%%).",
-            worst_purpose["purpose"],
-            100 * worst_purpose["delinquency_rate"],
-            best_purpose["purpose"],
-            100 * best_purpose["chargeoff_rate"],
+            "worst_purpose.purpose",
+            _percent("worst_purpose.delinquency_rate"),
+            "best_purpose.purpose",
+            _percent("best_purpose.chargeoff_rate"),
         ),
         "q4": _sentence(
             "Según la deuda sobre ingresos, la mora va del %.1f%% (tramo %s) al %.1f%% (tramo %s),"
             " donde el saldo rotativo medio es de USD %,.0f.",
-            100 * base["delinquency_rate"],
-            base["bucket"],
-            100 * peak["delinquency_rate"],
-            peak["bucket"],
-            1000 * peak["avg_revol_bal"],
+            _percent("base_bucket.delinquency_rate"),
+            "base_bucket.bucket",
+            _percent("peak_bucket.delinquency_rate"),
+            "peak_bucket.bucket",
+            1000 * F.col("peak_bucket.avg_revol_bal"),
         ),
         "q5": _sentence(
             "De los estados destacados, %s tiene la menor mora (%.1f%%, con una recuperación del %.1f%%)"
             " y %s, la mayor (%.1f%%).",
-            best_state["state"],
-            100 * best_state["default_rate"],
-            100 * best_state["recovery_rate"],
-            worst_state["state"],
-            100 * worst_state["default_rate"],
+            "best_state.state",
+            _percent("best_state.default_rate"),
+            _percent("best_state.recovery_rate"),
+            "worst_state.state",
+            _percent("worst_state.default_rate"),
         ),
     }
+    by_section = F.struct(*(sentence.alias(section) for section, sentence in sentences.items()))
+    return _with_findings(answers).select(*answers.columns, by_section.alias("insights"))
 
 
-def _picks() -> dict[str, Column]:
-    """The list items that stand out; null where a list has none. A change needs two years."""
+def _with_findings(answers: DataFrame) -> DataFrame:
+    """Add a column per standout and change; it is null where its list has no such item. A change needs two years."""
     has_trend = F.size("q1") >= 2
-    return {
-        "first": F.when(has_trend, F.get("q1", 0)),
-        "last": F.when(has_trend, F.try_element_at("q1", F.lit(-1))),
-        "leading_profile": F.get("q2", 0),
-        "worst_purpose": _first_with(F.array_max, "q3", "delinquency_rate"),
-        "best_purpose": _first_with(F.array_min, "q3", "chargeoff_rate"),
-        "peak_bucket": _first_with(F.array_max, "q4", "delinquency_rate"),
-        "base_bucket": _first_with(F.array_min, "q4", "delinquency_rate"),
-        "worst_state": _first_with(F.array_max, "q5", "default_rate"),
-        "best_state": _first_with(F.array_min, "q5", "default_rate"),
-    }
+    ends = {"first_year": F.get("q1", 0), "last_year": F.try_element_at("q1", F.lit(-1))}
+    return (
+        answers.withColumns({name: standout.item() for name, standout in _STANDOUTS.items()})
+        .withColumns({name: F.when(has_trend, item) for name, item in ends.items()})
+        .withColumns({name: F.expr(change) for name, change in _CHANGES.items()})
+    )
 
 
-def _first_with(extreme, section: str, field: str) -> Column:
-    values = F.col(f"{section}.{field}")
-    return F.get(section, (F.array_position(values, extreme(values)) - 1).cast("int"))
-
-
-def _changes(picks: dict[str, Column]) -> dict[str, Column]:
-    first, last = picks["first"], picks["last"]
-    return {
-        "funded_change": F.try_divide(last["avg_funded"] - first["avg_funded"], first["avg_funded"]),
-        "rate_change": F.try_divide(last["avg_rate"] - first["avg_rate"], first["avg_rate"]),
-        "risk_change": last["high_risk_share"] - first["high_risk_share"],
-    }
+def _percent(share: str) -> Column:
+    return 100 * F.col(share)
 
 
-def _signed_percent(change: Column) -> Column:
-    return F.when(change.isNotNull(), F.format_string("%+.1f%%", 100 * change)).otherwise("n/d")
+def _signed_percent(change: str) -> Column:
+    return F.when(F.isnotnull(change), F.format_string("%+.1f%%", _percent(change))).otherwise("n/d")
 
 
-def _sentence(template: str, *values: Column) -> Column:
-    return F.when(values[0].isNotNull(), F.format_string(template, *values)).otherwise(NO_ROWS_MESSAGE)
+def _sentence(template: str, *values: Column | str) -> Column:
+    return F.when(F.isnotnull(values[0]), F.format_string(template, *values)).otherwise(NO_ROWS_MESSAGE)

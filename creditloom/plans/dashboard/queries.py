@@ -48,9 +48,8 @@ def insight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def insight_sentences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Spanish commentary, one ``sentence`` per ``section``."""
-    sentences = [sentence.alias(section) for section, sentence in insights.sentences().items()]
-    answers = document.answers(LoanBook.open(spark, source_dir))
-    return answers.select(*sentences).unpivot([], None, "section", "sentence")
+    commented = insights.with_sentences(document.answers(LoanBook.open(spark, source_dir)))
+    return commented.select("insights.*").unpivot([], None, "section", "sentence")
 
 
 def chart_points(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Timing comes from a life table per grade, in which repaid and running loans coun
 were watched. Loans that are behind already first face the charge-off chance of their status.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from creditloom.operators.merge import join_nulls_equal
 from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.portfolio.losses import net_recovery, unpaid_principal
 from creditloom.runtime.scratch import materialize
+from creditloom.runtime.session import run_together
 from creditloom.sources.book import LoanBook
 from creditloom.sources.schema import code_column, id_column
 
@@ -84,9 +87,10 @@ def forecast_losses(book: LoanBook, loss_model: DataFrame, roll_chances: DataFra
     """
     by_grade = loss_model.select("grade_code", "loss_given_default", _survival(months).alias("survival"))
     by_status = roll_chances.select("grade_code", F.col("loan_status").alias("loan_status_code"), "chargeoff_chance")
-    loans = _open_loans(book)
-    for learned, keys in [(by_grade, ["grade_code"]), (by_status, ["grade_code", "loan_status_code"])]:
-        loans = join_nulls_equal(loans, broadcast_if_small(materialize(learned, "loss-model")), keys, "left")
+    writes = {"grade": partial(materialize, by_grade, "hazards"), "status": partial(materialize, by_status, "rolls")}
+    learned = {name: broadcast_if_small(rows) for name, rows in run_together(book.spark, writes).items()}
+    loans = join_nulls_equal(_open_loans(book), learned["grade"], ["grade_code"], "left")
+    loans = join_nulls_equal(loans, learned["status"], ["grade_code", "loan_status_code"], "left")
 
     at_once = or_zero(F.when(is_lost(), 1.0).when(has_status(*DELINQUENT_STATUSES), F.col("chargeoff_chance")))
     severity = F.coalesce("loss_given_default", F.lit(1.0))

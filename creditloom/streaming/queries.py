@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.plans.warehouse.star import Warehouse
+from creditloom.runtime.session import run_together
 from creditloom.sources.book import LoanBook
 from creditloom.sources.store import TableStore
 from creditloom.streaming.alerts import DelinquencyAlerts
@@ -11,6 +12,7 @@ from creditloom.streaming.decisions import APPLICATION_COLUMNS, DECISION_COLUMNS
 from creditloom.streaming.dump_ingest import DumpIngest
 from creditloom.streaming.exposure import StateExposure
 from creditloom.streaming.inputs import replay
+from creditloom.streaming.job import StreamJob
 from creditloom.streaming.performance import LivePerformance
 
 
@@ -21,10 +23,9 @@ def stream_dump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_upsert_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status and payments in the performance fact after all updates."""
-    job = LivePerformance(_new_store(spark), LoanBook.open(spark, source_dir))
-    fact = job.catch_up(replay(spark, source_dir, "loan_update", job.FEED_COLUMNS))
+    job = _backfilled(LivePerformance, spark, source_dir)
     payments = ["last_payment_date_id", "next_payment_date_id", "total_pymnt", "recoveries", "out_prncp"]
-    return Warehouse(job.store).resolve(fact.select("loan_id", "update_id", "loan_status_key", *payments))
+    return Warehouse(job.store).resolve(job.result().select("loan_id", "update_id", "loan_status_key", *payments))
 
 
 def stream_daily_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def stream_delinquency_alerts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_state_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lending and risk per state after all updates."""
-    job = StateExposure(_new_store(spark), LoanBook.open(spark, source_dir))
-    return job.catch_up(replay(spark, source_dir, "loan_update", job.FEED_COLUMNS))
+    return _backfilled(StateExposure, spark, source_dir).result()
 
 
 def stream_application_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,5 +52,16 @@ def stream_application_decisions(spark: SparkSession, source_dir: str) -> DataFr
     return ApplicationDecisions(_new_store(spark)).catch_up(events_of(applications, decisions))
 
 
+def _backfilled(kind: type[LivePerformance | StateExposure], spark: SparkSession, source_dir: str) -> StreamJob:
+    """A job that starts from the book, after all updates. The feed is made ready while the book is loaded."""
+    setup = {
+        "job": lambda: kind(_new_store(spark), LoanBook.open(spark, source_dir)),
+        "feed": lambda: replay(spark, source_dir, "loan_update", kind.FEED_COLUMNS),
+    }
+    ready = run_together(spark, setup)
+    ready["job"].catch_up(ready["feed"])
+    return ready["job"]
+
+
 def _new_store(spark: SparkSession) -> TableStore:
     return TableStore.in_scratch(spark, "stream")

@@ -11,12 +11,14 @@ from creditloom.operators.sizing import narrowed
 from creditloom.sources.constants import empty_table
 from creditloom.sources.store import TableFiles, TableStore
 
+MAX_FOLDERS = 24
+
 
 @dataclass(frozen=True)
 class GrowingTable:
     """One folder per batch. With ``keys``, a key's row is the one that ``pick`` chooses by ``order``.
 
-    Each addition must hold a key at most once. Beyond ``max_folders`` the newest folders are merged. A
+    Each addition must hold a key at most once. Beyond ``MAX_FOLDERS`` the newest folders are merged. A
     large old folder joins in only when the newer ones have caught up with its size, so a row is
     rewritten a few times in all, not with every batch.
     """
@@ -25,7 +27,6 @@ class GrowingTable:
     keys: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     pick: Callable[..., DataFrame] = last_per_key
-    max_folders: int = 24
 
     def read(self, store: TableStore) -> DataFrame:
         """The table with each key's current row."""
@@ -49,7 +50,7 @@ class GrowingTable:
         """The table's files with staged ones added, merged if there are too many, for the caller to commit."""
         earlier = store.files(self.name).folders if self.name in store else ()
         files = replace(added, folders=earlier + added.folders)
-        if len(files.folders) <= self.max_folders:
+        if len(files.folders) <= MAX_FOLDERS:
             return files
         sizes = [store.bytes_in(folder) for folder in files.folders]
         first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)

@@ -1,5 +1,6 @@
 """The dump grammar and the loads built on it. All dump text, corrupt or not, is made up for the tests."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -89,6 +90,26 @@ def test_broken_statements_give_no_tuples_and_spare_their_neighbours(files):
     assert broken == {1: lines[1], 4: "\r\n".join(lines[6:8]), 5: lines[9], 7: lines[11]}
 
 
+def test_randomly_damaged_text_is_read_as_a_line_by_line_reader_would(spark, source):
+    chance = random.Random(11)
+    intact = "INSERT INTO `t` VALUES (1,'a',2,NULL),(-2,'b\\'c','3',4);\ninsert into `t` VALUES\n(3,'',NULL,5);\n"
+    scraps = [*"'',,()\\;\n\r -.0é", "NULL", "''", "),(", "\nINSERT INTO", "9" * 19]
+
+    def damaged(text: str) -> str:
+        for _ in range(chance.randrange(1, 4)):
+            place = chance.randrange(len(text))
+            text = text[:place] + chance.choice(["", *scraps]) + text[place + chance.randrange(2) :]
+        return text
+
+    folder = source(dump_file=[{**text_file(damaged(intact)), "file_name": f"{n}.sql"} for n in range(20_000)])
+    given = read_dumps(spark, folder)
+    found = dumps.checked(given).selectExpr("file_name", "tuple_no", "fields", "fault IS NULL AS is_sound")
+    expected = f"SELECT file_name, tuple_no, fields, is_sound FROM {sql.CHECKED_TUPLES}"
+    assert_matches_sql(found.where("tuple_no > 0"), folder, expected)
+    broken = f"SELECT file_name, statement_no::BIGINT AS statement_no FROM {sql.STATEMENTS} WHERE NOT is_well_formed"
+    assert_matches_sql(dumps.parse(given).select("file_name", "statement_no").dropna(), folder, broken)
+
+
 def test_very_long_lines_and_texts_are_read_whole(files):
     long_text = "it''s \\\\ " * 100_000
     parsed = dumps.tuples(files(dump("employment", *(f"({n},'x')" for n in range(100_000)), f"(0,'{long_text}')")))

@@ -57,7 +57,8 @@ def rows(spark):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_order_repeats_and_a_crash_do_not_change_the_result(spark, hostile, hostile_dir, tmp_path, name):
+def test_order_repeats_merges_and_a_crash_change_no_result(spark, hostile, hostile_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("creditloom.streaming.tables.MAX_FOLDERS", 2)
     make, tables, statement = JOBS[name]
     book, root, chance = LoanBook.open(spark, hostile_dir), str(tmp_path / "job"), random.Random(5)
     shuffled = {table: chance.sample(hostile[table], len(hostile[table])) for table in tables}
@@ -147,8 +148,9 @@ def test_a_lesser_file_name_wins_and_refusals_are_kept_once(store, rows):
     assert_same_rows(refusals, [("0.sql", "broken statement"), ("b.sql", "wrong number of values")])
 
 
-def test_small_additions_are_merged_without_rewriting_the_large_base(spark, store):
-    table = GrowingTable("t", ("id",), ("version",), max_folders=3)
+def test_small_additions_are_merged_without_rewriting_the_large_base(spark, store, monkeypatch):
+    monkeypatch.setattr("creditloom.streaming.tables.MAX_FOLDERS", 3)
+    table = GrowingTable("t", ("id",), ("version",))
     store.commit(replace={"t": table.extended(store, spark.range(50_000).selectExpr("id", "0 AS version"))})
     (base,) = store.files("t").folders
     for version in (3, 1, 5, 2, 4):
