@@ -36,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_source_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     restore = command(commands.restore, "dumps", "output")
     restore.add_argument("--one-batch", action="store_true", help="numbered folders are parts of a single export")
+    restore.add_argument("--waves", type=int, default=1, help="commit after each of so many ranges of batches")
     for load in (restore, command(commands.load_dumps, "dumps", "output")):
         load.add_argument("--catalog", help="folder whose lookup_code table is published along with the tables")
         _add_layout(load)
@@ -55,6 +56,7 @@ def _add_source_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream.add_argument("--source", help="source folder that the updates refer to")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; by default stop when done')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--compact", action="store_true", help="when done, rewrite the tables without superseded rows")
 
 
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:

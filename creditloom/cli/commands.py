@@ -54,8 +54,9 @@ class UsageError(ValueError):
 def restore(spark: SparkSession, args: Namespace) -> int:
     """Restore each batch of dumps up to its first missing or faulty table."""
     files, store = read_dumps(spark, args.dumps), _store_with_catalog(spark, args.output, args.catalog)
-    ledger = ordered.restore_batches(as_one_batch(files) if args.one_batch else files, store, _dump_layout(args))
-    stops = ordered.stops(ledger)
+    if args.one_batch:
+        files = as_one_batch(files)
+    stops = ordered.stops(ordered.restore_in_waves(files, store, args.waves, _dump_layout(args)))
     stopped = stops.count()
     print(f"{stopped} batches stopped; the table {ordered.LEDGER} lists all")
     _show(stops.orderBy("batch_id"))
@@ -108,6 +109,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job, rows = UPDATE_JOBS[args.job](store, LoanBook.open(spark, _required_source(args))), landing("loan_update")
     job.start(rows, args.every).awaitTermination()
+    if args.compact:
+        job.compact()
     _show(job.result())
 
 

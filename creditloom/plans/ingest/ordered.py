@@ -54,6 +54,16 @@ def restore_batches(files: DataFrame, store: TableStore, layout: Layout = SOURCE
     return store.read(LEDGER)
 
 
+def restore_in_waves(files: DataFrame, store: TableStore, waves: int, layout: Layout = SOURCE_TABLES) -> DataFrame:
+    """``restore_batches`` with a commit after each of so many ranges of batches, so that a crash costs one range."""
+    if waves > 1:
+        shares = [wave / waves for wave in range(1, waves)]
+        for last_batch in sorted(set(files.agg(F.percentile_approx("batch_id", shares)).first()[0] or [])):
+            restore_batches(files.where(F.col("batch_id") <= last_batch), store, layout)
+            files = files.where(F.col("batch_id") > last_batch)
+    return restore_batches(files, store, layout)
+
+
 def stops(ledger: DataFrame) -> DataFrame:
     """The table at which each stopped batch stopped, and why."""
     return ledger.where(F.col("status").isin(MISSING, FAILED)).select(*_UNIT, "status", "file_name", "reason")

@@ -38,27 +38,6 @@ def learn_loss_model(book: LoanBook) -> DataFrame:
 
     The last band is open-ended. A band in which no loan was ever watched has the grade's overall hazard.
     """
-    loans = book.loans_with("loan_terms", "payment_status_snapshot", codes=["loan_status", "grade"])
-    has_loss = is_lost() & (unpaid_principal() > 0)
-    by_age = _with_age(loans).groupBy("grade_code", "age").agg(
-        F.count("*").alias("loans"),
-        F.count_if(is_lost()).alias("lost"),
-        F.count_if(has_loss).alias("losses"),
-        F.sum(F.when(has_loss, unpaid_principal())).alias("unpaid"),
-        F.sum(F.when(has_loss, net_recovery())).alias("recovered"),
-    )
-    band, age = F.col("band"), F.col("age")
-    into_band = F.greatest(age + 1 - band * BAND_MONTHS, F.lit(0))
-    watched = F.when(band < BANDS - 1, F.least(into_band, F.lit(BAND_MONTHS))).otherwise(into_band)
-    by_band = (
-        by_age.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-        .groupBy("grade_code", "band")
-        .agg(
-            F.sum(F.col("loans") * watched).alias("months"),
-            or_zero(F.sum(F.when(age.isNotNull() & (_band_of(age) == band), F.col("lost")))).alias("defaults"),
-            *(F.sum(name).alias(name) for name in ("losses", "unpaid", "recovered")),
-        )
-    )
 
     def pooled(numerator: str, denominator: str, scope: str) -> Column:
         return ratio(*(F.sum(name).over(Window.partitionBy(scope)) for name in (numerator, denominator)))
@@ -69,7 +48,8 @@ def learn_loss_model(book: LoanBook) -> DataFrame:
     usual_recovery = or_zero(pooled("recovered", "unpaid", "band")) * _PRIOR_LOST_LOANS
     severity = clamp(1 - (own_recovery + usual_recovery) / (F.col("losses") + _PRIOR_LOST_LOANS), 0, 1)
     return (
-        by_band.withColumns({"hazard": hazard, "severity": severity})
+        _experience(book)
+        .withColumns({"hazard": hazard, "severity": severity})
         .groupBy("grade_code")
         .agg(
             F.sort_array(F.collect_list(F.struct("band", "hazard")))["hazard"].alias("hazards"),
@@ -112,6 +92,31 @@ def forecast_losses(book: LoanBook, loss_model: DataFrame, roll_chances: DataFra
     )
 
 
+def _experience(book: LoanBook) -> DataFrame:
+    """Per grade and band, the loan ``months`` watched and the ``defaults`` in them, beside the grade's recoveries."""
+    loans = _with_age(book.loans_with("loan_terms", "payment_status_snapshot", codes=["loan_status", "grade"]))
+    has_loss = is_lost() & (unpaid_principal() > 0)
+    by_age = loans.groupBy("grade_code", "age").agg(
+        F.count("*").alias("loans"),
+        F.count_if(is_lost()).alias("lost"),
+        F.count_if(has_loss).alias("losses"),
+        F.sum(F.when(has_loss, unpaid_principal())).alias("unpaid"),
+        F.sum(F.when(has_loss, net_recovery())).alias("recovered"),
+    )
+    band, age = F.col("band"), F.col("age")
+    into_band = F.greatest(age + 1 - band * BAND_MONTHS, F.lit(0))
+    watched = F.when(band < BANDS - 1, F.least(into_band, F.lit(BAND_MONTHS))).otherwise(into_band)
+    return (
+        by_age.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+        .groupBy("grade_code", "band")
+        .agg(
+            F.sum(F.col("loans") * watched).alias("months"),
+            or_zero(F.sum(F.when(age.isNotNull() & (_band_of(age) == band), F.col("lost")))).alias("defaults"),
+            *(F.sum(name).alias(name) for name in ("losses", "unpaid", "recovered")),
+        )
+    )
+
+
 def _open_loans(book: LoanBook) -> DataFrame:
     tables = ("loan_terms", "payment_status_snapshot", "application", "application_address")
     is_closed = folded("code").isin(FULLY_PAID.lower(), CHARGED_OFF.lower())

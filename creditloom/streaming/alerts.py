@@ -30,6 +30,7 @@ class DelinquencyAlerts(StreamJob):
     one. Each batch judges its new updates and their successors again, and nothing else.
     """
 
+    GROWING_TABLES = (HISTORY, VERDICTS)
     FEED_COLUMNS = (*UPDATE_ORDER, "loan_id", "is_deleted", "loan_status_id", "out_prncp")
 
     def __init__(self, store: TableStore, catalog: Catalog) -> None:

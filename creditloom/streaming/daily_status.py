@@ -31,6 +31,7 @@ class DailyStatus(StreamJob):
     sightings are stored and added to the totals, so that distinct counts become sums.
     """
 
+    GROWING_TABLES = (SIGHTINGS,)
     FEED_COLUMNS = ("update_id", "loan_id", "exported_at", "is_deleted", "loan_status_id", "pymnt_plan")
 
     def __init__(self, store: TableStore, catalog: Catalog) -> None:

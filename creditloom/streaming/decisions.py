@@ -37,6 +37,8 @@ class ApplicationDecisions(StreamJob):
     date withdraws that row.
     """
 
+    GROWING_TABLES = (EVENTS, OUTCOMES)
+
     def __init__(self, store: TableStore, max_days: int = 30) -> None:
         super().__init__(store)
         self._max_days = max_days

@@ -27,6 +27,8 @@ class DumpIngest(StreamJob):
     Unsound tuples and broken statements go to the table ``REFUSED``, once each.
     """
 
+    GROWING_TABLES = (*TABLES.values(), REFUSED)
+
     def relevant(self, rows: DataFrame) -> DataFrame:
         return dumps.files_of(rows)
 

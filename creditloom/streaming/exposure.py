@@ -26,6 +26,7 @@ class StateExposure(StreamJob):
     only once, at the start.
     """
 
+    GROWING_TABLES = (POSITIONS,)
     FEED_COLUMNS = (
         *UPDATE_ORDER,
         "loan_id",

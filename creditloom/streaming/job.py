@@ -20,6 +20,8 @@ class StreamJob(ABC):
     the batch that Spark replays after a stop between the commit and its own checkpoint.
     """
 
+    GROWING_TABLES: tuple[GrowingTable, ...]
+
     def __init__(self, store: TableStore) -> None:
         self.store = store
 
@@ -55,6 +57,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Rewrite the job's tables without superseded rows, for tools that read the files as they are."""
+        stored = [table for table in self.GROWING_TABLES if table.name in self.store]
+        rewrites = {table.name: partial(table.compacted, self.store) for table in stored}
+        self.store.commit(replace=run_together(self.store.spark, rewrites))
+
     def _process(self, batch: DataFrame) -> None:
         with Scratch(self.store.spark, "batch") as scratch:
             self.store.commit(replace=self.changes(batch, scratch))

@@ -30,6 +30,7 @@ class LivePerformance(StreamJob):
     dimensions, and its calendar grows with the payment dates.
     """
 
+    GROWING_TABLES = (LIVE_FACT,)
     FEED_COLUMNS = (*UPDATE_ORDER, "is_deleted", "decision_date", "loan_status_id", *PAYMENTS.columns)
 
     def __init__(self, store: TableStore, book: LoanBook) -> None:

@@ -56,9 +56,9 @@ class GrowingTable:
         first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         return self._merged(store, files, first)
 
-    def compact(self, store: TableStore) -> None:
-        """Rewrite the table as one folder with one row per key, for readers that take the files as they are."""
-        store.commit(replace={self.name: self._merged(store, store.files(self.name), 0)})
+    def compacted(self, store: TableStore) -> TableFiles:
+        """Stage the whole table as one folder with one row per key, for the caller to commit."""
+        return self._merged(store, store.files(self.name), 0)
 
     def _merged(self, store: TableStore, files: TableFiles, first: int) -> TableFiles:
         newest = replace(files, folders=files.folders[first:])

@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("metastore")),
         "spark.driver.memory": "6g",
-        # Tests end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", chosen)
     session.sparkContext.setLogLevel("OFF")

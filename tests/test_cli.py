@@ -87,7 +87,7 @@ def test_a_second_purge_deletes_nothing_more(run, hostile_dir, tmp_path, capsys)
 
 def test_landed_dump_files_are_streamed(run, dumps_dir, tmp_path, capsys):
     (dumps_dir / "1" / "employment.sql").write_text(dump("employment", "(1,'Welder',2,3)")["sql_text"])
-    assert run("stream", "dumps", tmp_path, tmp_path / "live") == 0
+    assert run("stream", "dumps", tmp_path, tmp_path / "live", "--compact") == 0
     assert "Welder" in capsys.readouterr().out
 
 

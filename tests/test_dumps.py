@@ -185,6 +185,23 @@ def test_a_restore_stops_per_batch_and_goes_on_after_a_repair(spark, files, stor
     assert restarted.read("application_address").count() == 3
 
 
+def test_a_crash_between_waves_keeps_the_finished_batches(spark, files, store):
+    class DyingStore(TableStore):
+        def commit(self, **changes):
+            if self.version:
+                raise ConnectionError("power cut")
+            super().commit(**changes)
+
+    given = files(*whole_batch(1), *whole_batch(2), *whole_batch(3, loan=None), *whole_batch(4))
+    with pytest.raises(ConnectionError):
+        ordered.restore_in_waves(given, DyingStore(spark, store.root), waves=2)
+    restarted = TableStore(spark, store.root)
+    assert_same_rows(restarted.read("application").select("batch_id"), [(1,), (2,)])
+    ledger = ordered.restore_in_waves(given, restarted, waves=2)
+    assert_same_rows(restarted.read("application").select("batch_id"), [(1,), (2,), (3,), (4,)])
+    assert (ledger.count(), rows_of(ordered.stops(ledger).select("batch_id"))) == (36, [(3,)])
+
+
 def test_the_chain_resumes_behind_its_last_finished_stage(spark, hostile_dir, tmp_path, monkeypatch):
     given, catalog = read_dumps(spark, hostile_dir), LoanBook.open(spark, hostile_dir)["lookup_code"]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

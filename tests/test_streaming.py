@@ -1,7 +1,6 @@
 """Stream jobs under shuffled, repeated and interrupted deliveries."""
 
 import random
-from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -146,6 +145,8 @@ def test_a_lesser_file_name_wins_and_refusals_are_kept_once(store, rows):
     assert rows_of(job.book(rows("lookup_code"))["employment"]) == [(1, "NULL", 3, None)]
     refusals = REFUSED.read(store).select("file_name", "reason")
     assert_same_rows(refusals, [("0.sql", "broken statement"), ("b.sql", "wrong number of values")])
+    job.compact()
+    assert [store.read(name).count() for name in ("employment_live", REFUSED.name)] == [1, 2]
 
 
 def test_small_additions_are_merged_without_rewriting_the_large_base(spark, store, monkeypatch):
@@ -159,5 +160,4 @@ def test_small_additions_are_merged_without_rewriting_the_large_base(spark, stor
     assert store.files("t").folders[0] == base and len(store.files("t").folders) <= 3
     newest = [(0, 5), *((version, version) for version in range(1, 6))]
     assert_same_rows(table.read(store).where("version > 0"), newest)
-    table.compact(store)
-    assert replace(table, keys=()).read(store).count() == 50_000
+    assert store.open(table.compacted(store)).count() == 50_000
