@@ -49,5 +49,6 @@ VIEWS = {"vw_loan_fact": loan_view, "vw_borrower_capacity": capacity_view}
 
 def register_view(book: LoanBook, name: str) -> DataFrame:
     """Make one of the ``VIEWS`` available to ``spark.sql`` and return it."""
-    VIEWS[name](book).createOrReplaceTempView(name)
-    return book.spark.table(name)
+    rows = VIEWS[name](book)
+    rows.createOrReplaceTempView(name)
+    return rows
