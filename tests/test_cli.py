@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from creditloom import LoanBook, TableStore
 from creditloom.cli import main
 from creditloom.cli.commands import EXIT_BATCHES_STOPPED, EXIT_FAILED
 from creditloom.plans.dashboard.sql import YEARLY_RISK_APPETITE
 from creditloom.plans.runs import Run
 from creditloom.registry import QUERIES
+from creditloom.streaming.alerts import DelinquencyAlerts
+from creditloom.streaming.sql import STREAM_DELINQUENCY_ALERTS
 from tests.compare import assert_matches_sql, rows_of
 from tests.sources import codes, dump
 
@@ -91,6 +94,22 @@ def test_landed_dump_files_are_streamed(run, dumps_dir, tmp_path, capsys):
     assert "Welder" in capsys.readouterr().out
 
 
+def test_landed_updates_raise_alerts(spark, run, hostile_dir, tmp_path):
+    (tmp_path / "loan_update").mkdir()
+    shutil.copy(Path(hostile_dir, "loan_update.parquet"), tmp_path / "loan_update")
+    assert run("stream", "alerts", tmp_path, tmp_path / "live") == EXIT_FAILED
+    assert run("stream", "alerts", tmp_path, tmp_path / "live", "--source", hostile_dir) == 0
+    job = DelinquencyAlerts(TableStore(spark, str(tmp_path / "live")), LoanBook.open(spark, hostile_dir).catalog)
+    assert_matches_sql(job.result(), hostile_dir, STREAM_DELINQUENCY_ALERTS)
+
+
+def test_a_scorecard_trained_on_one_book_scores_another(spark, run, sample_dir, hostile, hostile_dir, tmp_path):
+    assert run("train", sample_dir, tmp_path / "model") == 0
+    assert run("score", hostile_dir, tmp_path / "model", "--output", tmp_path / "scores") == 0
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    assert scores.where("probability > 0 AND probability < 1").count() == len(hostile["loan"])
+
+
 def test_the_status_names_current_and_superseded_folders(spark, run, store, capsys):
     with Run(store, "nightly"):
         store.publish("numbers", spark.range(1))
