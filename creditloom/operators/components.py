@@ -5,40 +5,36 @@ the nodes whatever the graph's shape, so a chain of length n takes about log n p
 and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.skew import HotKeys, join_parents
-from creditloom.runtime.scratch import Scratch
+from creditloom.runtime.scratch import Scratch, materialize
 
-EDGES_PER_TASK = 250_000
+# After one pass a hub carries the lowest hash around it. Keeping that hash lets it absorb all its neighbours next.
+_PASSES_PER_SEED = 4
 
 
-def connected_components(edges: DataFrame, *, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)`` as ``(node, component)``.
 
     A component is named after one of its nodes. A node that is missing from the result is its own
-    component. Passes go on until at most ``edges_per_task`` edges are left, which one task then joins
-    up. Each pass is written to the shared folder, so a lost executor costs one pass at most.
+    component. Passes go on until no edge is left. Each is written to the shared folder, so a lost
+    executor costs one pass at most.
     """
-    scratch = Scratch(edges.sparkSession, "components")
-    edges = scratch.keep(_simplified(edges))
-    merges = []
-    for seed in count():
-        if edges.count() <= edges_per_task:
-            break
-        merges.append(scratch.keep(_choose_hosts(edges, seed)))
-        edges = scratch.keep(_contracted(edges, merges[-1]))
-    labels = scratch.keep(_label_remainder(edges))
-    for merge in reversed(merges):
-        hosts = labels.withColumnRenamed("node", "host")
-        labelled = join_parents(merge, [hosts], ["host"], spread_by="node")
-        labels = scratch.keep(labelled.select("node", F.coalesce("component", "host").alias("component")))
-    return labels
+    with Scratch(edges.sparkSession, "contraction") as scratch:
+        edges = scratch.keep(_simplified(edges))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(scratch.keep(_choose_hosts(edges, seed=len(merges) // _PASSES_PER_SEED)))
+            edges = scratch.keep(_contracted(edges, merges[-1]))
+        labels = (merges.pop() if merges else edges).toDF("node", "component")
+        for merge in reversed(merges):
+            labelled = join_parents(merge, [labels.toDF("host", "component")], ["host"], spread_by="node")
+            labels = labelled.select("node", F.coalesce("component", "host").alias("component"))
+            if merge is not merges[0]:
+                labels = scratch.keep(labels)
+        return materialize(labels, "components")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -66,26 +62,3 @@ def _contracted(edges: DataFrame, hosts: DataFrame) -> DataFrame:
 
     moved = with_host(with_host(edges, "a", "b"), "b", "a")
     return _simplified(moved.select("host_a", "host_b").toDF("a", "b"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over edges that have been counted and fit into one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        columns = {"node": nodes, "component": [root(node) for node in nodes]}
-        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -7,7 +7,7 @@ from creditloom.functions.credit import is_risky
 from creditloom.functions.dates import real_date
 from creditloom.functions.numbers import money_total, or_zero, ratio, total
 from creditloom.functions.text import folded
-from creditloom.operators.components import EDGES_PER_TASK, connected_components
+from creditloom.operators.components import connected_components
 from creditloom.operators.merge import union_all
 from creditloom.operators.ordered import OrderedGroups, sum_before, with_rank
 from creditloom.operators.skew import join_parents
@@ -90,7 +90,7 @@ def capacity_quantiles(book: LoanBook, parts: int = 10) -> DataFrame:
     )
 
 
-def linked_groups(book: LoanBook, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def linked_groups(book: LoanBook) -> DataFrame:
     """Each application's group: all that it reaches through shared borrowers, listings or external keys.
 
     The graph's nodes are borrowers, which settles the largest ties before it is built. Borrowers who
@@ -98,10 +98,10 @@ def linked_groups(book: LoanBook, edges_per_task: int = EDGES_PER_TASK) -> DataF
     """
     applications = book["application"]
     ties = union_all(
-        _ties(applications.select("borrower_id", link.alias("link")).where(F.col("link").isNotNull()))
+        borrower_ties(applications.select("borrower_id", link.alias("link")).where(F.col("link").isNotNull()))
         for link in (F.col("listing_id"), folded("external_application_key"))
     )
-    components = connected_components(ties, edges_per_task=edges_per_task).withColumnRenamed("node", "borrower_id")
+    components = connected_components(ties).withColumnRenamed("node", "borrower_id")
     members = join_parents(
         applications.select("application_id", "borrower_id"), [components], ["borrower_id"], spread_by="application_id"
     )
@@ -115,7 +115,12 @@ def linked_groups(book: LoanBook, edges_per_task: int = EDGES_PER_TASK) -> DataF
     return join_parents(members, [groups], ["component"], spread_by="application_id").drop("component", "funded")
 
 
-def _ties(links: DataFrame) -> DataFrame:
+def borrower_ties(links: DataFrame) -> DataFrame:
+    """Edges from each ``borrower_id`` to the lowest one with the same ``link``.
+
+    Repeats go first: salting by borrower could not split one borrower's many rows on one link.
+    """
+    links = links.distinct()
     shared = links.groupBy("link").agg(F.min("borrower_id").alias("lowest"), F.max("borrower_id").alias("highest"))
     shared = shared.where(F.col("lowest") < F.col("highest")).drop("highest")
     tied = join_parents(links, [shared], ["link"], spread_by="borrower_id", how="inner")

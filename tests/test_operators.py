@@ -193,11 +193,10 @@ def test_each_broken_constraint_is_named(table):
         constraints.enforce(checks)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 60, 10_000])
-def test_components_of_chains_stars_and_loops(table, edges_per_task):
+def test_components_of_chains_stars_and_loops(table):
     chain, star, triangle = list(range(300)), list(range(1_000, 1_200)), [-(2**63), 2**63 - 1, -1]
     edges = [*zip(chain, chain[1:]), *((1_100, leaf) for leaf in star), *zip(triangle, triangle[1:] + triangle[:1])]
-    labels = rows_of(connected_components(table("a bigint, b bigint", edges * 2), edges_per_task=edges_per_task))
+    labels = rows_of(connected_components(table("a bigint, b bigint", edges * 2)))
     members = {}
     for node, component in labels:
         members.setdefault(component, []).append(node)

@@ -48,7 +48,7 @@ def test_a_long_chain_of_alternating_ties_is_one_group(spark, source):
          "external_application_key": f"{'ÉE'[n % 2]}{(n + 1) // 2 if n % 4 in (3, 0) else -n}"}
         for n in range(400)
     ]
-    groups = borrowers.linked_groups(LoanBook.open(spark, source(application=chain)), edges_per_task=10)
+    groups = borrowers.linked_groups(LoanBook.open(spark, source(application=chain)))
     assert_same_rows(groups, [(n, 0, 400, 0) for n in range(400)])
 
 
