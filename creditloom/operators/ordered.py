@@ -69,11 +69,14 @@ class OrderedGroups:
     """Groups by ``keys`` (none for one global group) in the ascending, tie-free ``order``.
 
     ``like`` is a stored table with the same distribution as the rows to annotate; it is sampled.
+    ``then_by`` continues the order with columns that are too wide to sample, such as texts.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], *, like: DataFrame) -> None:
+    def __init__(
+        self, keys: Sequence[str], order: Sequence[str], *, like: DataFrame, then_by: Sequence[str] = ()
+    ) -> None:
         self._keys = list(keys)
-        self._order = list(order)
+        self._order = [*order, *then_by]
         self._hot = HotKeys.find(like, keys, order)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:

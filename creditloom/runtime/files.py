@@ -43,6 +43,9 @@ class FileSystem:
             stream.close()
 
     def write_text(self, file: str, text: str, *, replace: bool) -> None:
+        self.write_bytes(file, text.encode("utf-8"), replace=replace)
+
+    def write_bytes(self, file: str, content: bytes, *, replace: bool) -> None:
         """Write a file under a hidden name and rename it, so that nobody sees half of it.
 
         Without ``replace`` it raises ``FileExistsError`` if the file is there already.
@@ -52,7 +55,7 @@ class FileSystem:
         try:
             stream = self._system.create(draft, False)
             try:
-                stream.write(text.encode("utf-8"))
+                stream.write(content)
             finally:
                 stream.close()
             self._rename(draft, target, replace)
