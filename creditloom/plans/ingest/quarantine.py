@@ -48,7 +48,7 @@ def load_report(files: DataFrame, store: TableStore, layout: Layout = SOURCE_TAB
     refusal = F.when(reason == BROKEN_STATEMENT, "broken_statements").when(reason == REPEATED_KEY, "duplicates")
     parts = [
         constant_table(store.spark, [(name,) for name in layout], "source_table string"),
-        dumps.files_of(files, layout).select("source_table", F.lit("files").alias("kind")),
+        dumps.files_of(files, layout).select("source_table", "file_name", F.lit("files").alias("kind")).distinct(),
         store.read(QUARANTINE).select("source_table", refusal.otherwise("rejected").alias("kind")),
     ]
     for name, table in layout.items():

@@ -1,50 +1,122 @@
 """Finding SQL dump files and reading them as rows of ``file_name``, ``batch_id``, ``source_table`` and ``sql_text``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from creditloom.functions.numbers import or_zero
+from creditloom.operators.merge import union_all
+from creditloom.operators.sizing import broadcast_if_small
 from creditloom.runtime.files import FileSystem
+from creditloom.runtime.scratch import Scratch, materialize
 from creditloom.sources.book import table_path
+from creditloom.sources.dumps import STATEMENTS_BEFORE, TUPLES_BEFORE, starts_statement, tuple_texts
 from creditloom.sources.normalized import NORMALIZED_TABLES
 from creditloom.sources.schema import DUMP_FILE, SOURCE_TABLES
+from creditloom.sources.store import TableStore
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+NORMALIZED_DUMP = "normalized_dump"
 
+_TABLE = "|".join({**SOURCE_TABLES, **NORMALIZED_TABLES})
 _BATCH_IN_PATH = r"([0-9]+)/[^/]+\z"
-_TABLE_IN_PATH = rf"[/_]({'|'.join({**SOURCE_TABLES, **NORMALIZED_TABLES})})(?:[.-][^/]*)?\.sql\z"
+_TABLE_IN_PATH = rf"[/_]({_TABLE})(?:[.-][^/]*)?\.sql\z"
+_PUBLISHED_PART = r"/write-[0-9a-f]{32}/part-"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_FILE = ["file_name", "batch_id", "source_table"]
+_SPLIT = ["file_name", "split"]
 
 
-def read_dumps(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per dump file: the folder's ``dump_file`` table if it has one, else its ``.sql`` files.
+def read_dumps(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, packed_as: str = DUMP_FILE.name
+) -> DataFrame:
+    """The folder's table ``packed_as`` if it has one, else the export published in it, else its ``.sql`` files.
 
-    A file above ``whole_file_bytes`` is read by many tasks, in pieces that are cut at each line that
-    starts with ``INSERT``. Each piece then counts as a file, named after its place so that the dump
-    order stays.
+    A file is one row, unless it is larger than ``whole_file_bytes``. Then many tasks read it, and each of its
+    statements is a row that says how many statements and tuples come before. Both parse to the same result.
     """
-    packed = table_path(folder, DUMP_FILE.name)
+    packed = table_path(folder, packed_as)
     if FileSystem(spark, folder).exists(packed):
         return spark.read.schema(DUMP_FILE.schema).parquet(packed)
+    export = TableStore(spark, folder)
+    folders = [location for name in export.names for location in export.locations(name)] or [folder]
 
     def texts(**splitting: bool | str) -> DataFrame:
-        return spark.read.text(folder, pathGlobFilter="*.sql", recursiveFileLookup=True, **splitting)
+        return spark.read.text(folders, pathGlobFilter="*.sql", recursiveFileLookup=True, **splitting)
 
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    place = F.format_string("#%015d-%019d", "_metadata.file_block_start", F.monotonically_increasing_id())
-    # The cut takes the word INSERT with it, so every piece but a file's first gets it back.
-    piece = F.concat(F.when(F.substring("value", 1, 5).ilike(" INTO"), "INSERT").otherwise(""), "value")
-    pieces = describe_dump_texts(texts(lineSep="\nINSERT").where(is_large), piece, place)
-    return describe_dump_texts(texts(wholetext=True).where(~is_large)).unionByName(pieces)
+    whole, lines = describe_dump_texts(texts(wholetext=True).where(~is_large)), texts(lineSep="\n").where(is_large)
+    return whole if lines.isEmpty() else union_all([whole, _statements(lines)])
 
 
-def describe_dump_texts(texts: DataFrame, text: Column | str = "value", place: Column | None = None) -> DataFrame:
-    """Name texts by their paths, which read ``<anything><batch number>/[<prefix>_]<table>[.<part>].sql``."""
+def read_database_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """The dumps of one fully normalized database, as a single batch."""
+    return as_one_batch(read_dumps(spark, folder, packed_as=NORMALIZED_DUMP))
+
+
+def describe_dump_texts(texts: DataFrame, *further: Column) -> DataFrame:
+    """Name texts by their paths, which read ``<anything><batch number>/[<prefix>_]<table>[.<part>].sql``.
+
+    The files of a published export count as parts of the table in whose folder they lie.
+    """
     path = F.col("_metadata.file_path")
-    name = path if place is None else F.concat(path, place)
-    batch = F.regexp_extract(path, _BATCH_IN_PATH, 1).try_cast("bigint")
-    table = F.regexp_extract(path, _TABLE_IN_PATH, 1)
-    return texts.select(name, F.coalesce(batch, F.lit(0)), table, text).toDF(*DUMP_FILE.columns)
+    short_path = F.regexp_replace(path, _PUBLISHED_PART, ".")
+    batch = F.regexp_extract(short_path, _BATCH_IN_PATH, 1).try_cast("bigint")
+    return texts.select(
+        path.alias("file_name"),
+        or_zero(batch).alias("batch_id"),
+        F.regexp_extract(short_path, _TABLE_IN_PATH, 1).alias("source_table"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("sql_text"),
+        *further,
+    )
 
 
 def as_one_batch(files: DataFrame) -> DataFrame:
     """The files as batch 0, for one export that is spread over numbered folders."""
     return files.withColumn("batch_id", F.lit(0).cast("bigint"))
+
+
+def _statements(lines: DataFrame) -> DataFrame:
+    """A row per statement of large files, and an empty one per file, so that a file without any still counts.
+
+    Statements and tuples are first numbered within the split, which is what one task reads of a file.
+    """
+    earlier_in_split = Window.partitionBy(*_SPLIT).orderBy("statement")
+    in_file = F.struct("read_in", "line", "sql_text")
+    with Scratch(lines.sparkSession, "lines") as scratch:
+        split, line = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")
+        lines = scratch.keep(describe_dump_texts(lines, split, line, starts_statement(F.col("value")).alias("opens")))
+        splits = lines.groupBy(*_FILE, "split").agg(F.min(F.when(F.col("opens"), F.col("line"))).alias("first_opening"))
+        splits = materialize(splits, "splits")
+        statements = materialize(
+            _in_split_of_statement(lines, splits)
+            .withColumn("statement", F.count_if("opens").over(Window.partitionBy(*_SPLIT).orderBy("read_in", "line")))
+            .groupBy(*_FILE, "split", "statement")
+            .agg(F.array_join(F.sort_array(F.collect_list(in_file))["sql_text"], "\n").alias("sql_text"))
+            .withColumn("tuples", F.size(tuple_texts(F.col("sql_text"))))
+            .withColumn("tuples_in_split", _sum_before("tuples", earlier_in_split)),
+            "statements",
+        )
+    earlier_splits = Window.partitionBy("file_name").orderBy("split")
+    sizes = statements.groupBy(*_SPLIT).agg(F.count("*").alias("statements"), F.sum("tuples").alias("tuples"))
+    offsets = sizes.withColumns({name: _sum_before(name, earlier_splits) for name in ("statements", "tuples")})
+    placed = statements.drop("tuples").join(broadcast_if_small(materialize(offsets, "offsets")), _SPLIT)
+    before = {
+        STATEMENTS_BEFORE: F.col("statements") + F.col("statement") - 1,
+        TUPLES_BEFORE: F.col("tuples") + F.col("tuples_in_split"),
+    }
+    files = splits.select(*_FILE, F.lit("").alias("sql_text")).distinct()
+    return union_all([placed.withColumns(before).select(*DUMP_FILE.columns, *before), files])
+
+
+def _in_split_of_statement(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move each line to the split in which its statement starts. Lines before a file's first one hold no data."""
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    continued = F.max(F.when(F.col("first_opening").isNotNull(), F.col("split"))).over(earlier)
+    splits = splits.select(*_SPLIT, "first_opening", continued.alias("continued"))
+    home = F.when(F.col("line") >= F.col("first_opening"), F.col("split")).otherwise(F.col("continued"))
+    moved = lines.join(broadcast_if_small(splits), _SPLIT).withColumns({"read_in": F.col("split"), "split": home})
+    return moved.where(F.col("split").isNotNull())
+
+
+def _sum_before(column: str, in_order: WindowSpec) -> Column:
+    return or_zero(F.sum(column).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -21,7 +21,11 @@ from creditloom.sources.schema import SOURCE_TABLES, Layout, Table
 DUMP_ORDER = ("file_name", "tuple_no")
 BROKEN_STATEMENT = "broken statement"
 
+# Optional columns of a row that holds only a part of its file.
+STATEMENTS_BEFORE, TUPLES_BEFORE = "statements_before", "tuples_before"
+
 _ORIGIN = ("file_name", "batch_id", "source_table")
+_BEFORE = (STATEMENTS_BEFORE, TUPLES_BEFORE)
 
 # The grammar. Possessive loops (*+, ++) keep Java's matcher off the stack on lines of any length.
 _MARGIN = r"[^\S\n]*+"
@@ -118,24 +122,35 @@ def typed(fitting: DataFrame, table: Table, *carried: str) -> DataFrame:
     return fitting.where(F.col("source_table") == table.name).selectExpr(*columns, *carried)
 
 
+def starts_statement(line: Column) -> Column:
+    return line.rlike(f"(?d){_START}")
+
+
+def tuple_texts(text: Column) -> Column:
+    """The tuples of a text's well-formed statements as they are written, parentheses included."""
+    return _matches(F.array_join(_matches(text, _STATEMENT_BODY, group=1), ""), _INSIDE_TUPLE)
+
+
 def _pieces(files: DataFrame) -> DataFrame:
     """The ``text`` of each broken statement, and of each tuple without its parentheses, with their numbers."""
     bodies, index, statements = F.col("bodies"), F.col("index"), F.col("statements")
+    before = [F.expr(f"ifnull({name}, 0)" if name in files.columns else "0").alias(name) for name in _BEFORE]
+    place = (*_ORIGIN, *_BEFORE)
     # Statements are only cut out of files that have a broken one.
     texts = _matches(F.when(F.array_contains(bodies, ""), F.col("sql_text")).otherwise(""), _STATEMENT_TEXT)
-    broken = F.transform(texts, lambda text, place: F.when(F.get(bodies, place) == "", text))
+    broken = F.transform(texts, lambda text, at: F.when(F.get(bodies, at) == "", F.rtrim(text, F.lit("\n"))))
     insides = _matches(F.array_join(bodies, ""), _INSIDE_TUPLE, group=1)
     return (
         files.withColumn("bodies", _matches(F.col("sql_text"), _STATEMENT_BODY, group=1))
-        .select(*_ORIGIN, broken.alias("broken"), insides.alias("tuples"))
-        .select(*_ORIGIN, F.size("broken").alias("statements"), F.concat("broken", "tuples").alias("pieces"))
+        .select(*_ORIGIN, *before, broken.alias("broken"), insides.alias("tuples"))
+        .select(*place, F.size("broken").alias("statements"), F.concat("broken", "tuples").alias("pieces"))
         # With a plain posexplode Spark would add a filter for empty lists that parses each file again.
-        .select(*_ORIGIN, "statements", F.posexplode_outer("pieces").alias("index", "text"))
+        .select(*place, "statements", F.posexplode_outer("pieces").alias("index", "text"))
         .where(F.col("text").isNotNull())
         .select(
             *_ORIGIN,
-            F.when(index < statements, index + 1).cast("bigint").alias("statement_no"),
-            F.when(index >= statements, index - statements + 1).cast("bigint").alias("tuple_no"),
+            F.when(index < statements, F.col(STATEMENTS_BEFORE) + index + 1).cast("bigint").alias("statement_no"),
+            F.when(index >= statements, F.col(TUPLES_BEFORE) + index - statements + 1).cast("bigint").alias("tuple_no"),
             "text",
         )
     )
