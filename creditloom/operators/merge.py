@@ -80,7 +80,24 @@ def pair_versions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     return old.join(new, key, "full").withColumn(ACTION, action)
 
 
+def with_actions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Each incoming row as an upsert would store it, with its action.
+
+    It wins in every column that it has, nulls included, and takes the others from the stored row. Of the
+    columns that it overwrites, only a 64-bit digest is shuffled on the stored side.
+    """
+    overwritten = [column for column in incoming.columns if column != key]
+    digest = F.xxhash64(F.lit(0), *overwritten, *map(F.isnull, overwritten))
+    known = stored.withColumn("_digest", digest).drop(*overwritten)
+    action = F.when(F.isnull("_digest"), INSERTED).when(F.col("_digest") == digest, UNCHANGED).otherwise(UPDATED)
+    return incoming.join(known, key, "left").select(*stored.columns, action.alias(ACTION))
+
+
+def overlaid(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    """The newer rows, and the stored rows of all other keys."""
+    return stored.join(newer.select(key), key, "left_anti").unionByName(newer).select(*stored.columns)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Merge by key: an incoming row wins in every column, nulls included, and no row is deleted."""
-    merged = pair_versions(stored, incoming, key).select(key, F.coalesce("incoming", "stored").alias("_row"), ACTION)
-    return merged.select(key, "_row.*", ACTION)
+    """The whole table after merging by key, with each row's action. No row and no column is lost."""
+    return overlaid(stored.withColumn(ACTION, F.lit(KEPT)), with_actions(stored, incoming, key), key)

@@ -52,11 +52,15 @@ class UpdatedBook(LoanBook):
         For a warehouse that is up to date with the earlier book, upserting these gives the same tables
         as upserting everything, and the untouched loans are never joined.
         """
-        tables = dict.fromkeys(_UPDATED, self._images)
-        for name, table in SOURCE_TABLES.items():
-            if table.parent == "application":
-                tables[name] = narrowed(self._earlier[name], self._images, table.key)
-        return self._earlier.replace(tables)
+
+        def of_changed_loans(name: str) -> DataFrame:
+            if name in _UPDATED:
+                return self._images.select(*_UPDATED[name].columns)
+            if name in SOURCE_TABLES:
+                return narrowed(self._earlier[name], self._images, SOURCE_TABLES[name].key)
+            return self._earlier[name]
+
+        return LoanBook(self.spark, of_changed_loans, is_partial=True)
 
     def _updated_table(self, name: str) -> DataFrame:
         if name not in _UPDATED:

@@ -85,6 +85,14 @@ def date_span(book: LoanBook, columns: Sequence[str] = tuple(model.DATE_SOURCES.
     return union_all(days).agg(F.min("day").alias("earliest"), F.max("day").alias("latest"))
 
 
+def reaching_calendar(warehouse: Warehouse, span: DataFrame) -> DataFrame:
+    """The span of a few changed loans, widened to the stored one, so that the calendar gets no gap."""
+    stored = warehouse.calendar().agg(
+        F.date_add(F.min("full_date"), CALENDAR_MARGIN_DAYS), F.date_sub(F.max("full_date"), CALENDAR_MARGIN_DAYS)
+    )
+    return span.union(stored).agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+
+
 def calendar_days(span: DataFrame) -> DataFrame:
     """One row per day from a year before the span to a year after it, within the years 1 to 9999."""
     first = F.coalesce(F.date_sub("earliest", CALENDAR_MARGIN_DAYS), _day(DEFAULT_CALENDAR[0]))

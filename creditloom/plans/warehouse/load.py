@@ -1,22 +1,25 @@
 """Loading the warehouse from a source, by full refresh or by upsert."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creditloom.operators.constraints import enforce
-from creditloom.operators.merge import ACTION, upsert
+from creditloom.operators.constraints import ConstraintViolation, enforce, repeated_keys
+from creditloom.operators.merge import ACTION, KEPT, UNCHANGED, overlaid, with_actions
 from creditloom.plans.runs import Run
 from creditloom.plans.warehouse import model
-from creditloom.plans.warehouse.dimensions import date_span, load_calendar, load_codes, load_locations
+from creditloom.plans.warehouse.dimensions import date_span, load_calendar, load_codes, load_locations, reaching_calendar
 from creditloom.plans.warehouse.facts import KeyMap, fact_checks, fact_rows
 from creditloom.plans.warehouse.model import FACTS, Fact
 from creditloom.plans.warehouse.star import Warehouse
+from creditloom.runtime.scratch import materialize
 from creditloom.runtime.session import run_together
 from creditloom.sources.book import LoanBook
+from creditloom.sources.ranges import RangedTable
 
 JOB = "load_warehouse"
 
@@ -35,7 +38,7 @@ class LoadResult:
     """What a load did, for reports. Steps that a resumed run skipped are left out.
 
     ``offered`` has the members that the source gave for the calendar, the codes and the locations.
-    ``facts`` has the written rows by fact name, after an upsert with the ``action`` taken for each.
+    ``facts`` has the published rows by fact name, after an upsert with the ``action`` taken for each.
     """
 
     offered: dict[str, DataFrame]
@@ -48,16 +51,22 @@ def load_warehouse(
     """Extend the dimensions that the facts need, then write, check and publish each fact.
 
     A full load replaces a fact. An upsert inserts new loans, overwrites known ones and keeps those that
-    the source no longer gives. Each fact is published on its own and only once it has passed its
-    checks. A failed load can simply be repeated; with ``resume`` it skips what it had finished.
+    the source no longer gives. It reads only the ranges of loans that the book has, and rewrites only those
+    with a change. Upserting ``Fact.only`` some columns leaves the others alone.
+
+    Each fact is published on its own and only once it has passed its checks. A failed load can simply be
+    repeated; with ``resume`` it skips what it had finished.
     """
+    for fact in facts:
+        _check_columns(warehouse, fact, mode)
     has_codes = any(fact.lookups or fact.has_location for fact in facts)
     side_tables = dict.fromkeys(name for fact in facts for name in fact.side_tables)
     book.require(["loan", *side_tables, *(["lookup_code"] if has_codes else [])])
     with Run(warehouse.store, JOB, resume=resume) as run:
         offered = _run_steps(run, warehouse, _dimension_steps(book, warehouse, facts))
         keys = KeyMap(book.catalog, warehouse) if has_codes else None
-        steps = {fact.name: partial(_load_fact, book, warehouse, fact, keys, mode) for fact in facts}
+        load_fact = _replace_fact if mode is Mode.FULL else _upsert_fact
+        steps = {fact.name: partial(load_fact, book, warehouse, fact, keys) for fact in facts}
         return LoadResult(offered, _run_steps(run, warehouse, steps))
 
 
@@ -71,19 +80,46 @@ def _dimension_steps(book: LoanBook, warehouse: Warehouse, facts: Sequence[Fact]
     if lookups := [lookup for fact in facts for lookup in fact.lookups]:
         steps[model.CODES] = lambda: load_codes(warehouse, book.catalog, lookups)
     if dates := [column for fact in facts for column in fact.source_dates]:
-        steps[model.CALENDAR] = lambda: load_calendar(warehouse, date_span(book, dates))
+        span = reaching_calendar(warehouse, date_span(book, dates)) if book.is_partial else date_span(book, dates)
+        steps[model.CALENDAR] = lambda: load_calendar(warehouse, span)
     if any(fact.has_location for fact in facts):
         steps[model.LOCATION] = lambda: load_locations(warehouse, book)
     return steps
 
 
-def _load_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap | None, mode: Mode) -> DataFrame:
+def _check_columns(warehouse: Warehouse, fact: Fact, mode: Mode) -> None:
+    if fact.name not in warehouse.store:
+        return
+    stored, offered = set(warehouse.store.files(fact.name).schema.names), set(fact.columns)
+    if mode is Mode.FULL and stored - offered:
+        raise ConstraintViolation(f"a full load of {fact.name} would drop {', '.join(sorted(stored - offered))}")
+    if mode is Mode.UPSERT and offered - stored:
+        raise ConstraintViolation(f"only a full load of {fact.name} can add {', '.join(sorted(offered - stored))}")
+
+
+def _replace_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap | None) -> DataFrame:
     store = warehouse.store
-    rows = fact_rows(book, fact, keys)
-    if mode is Mode.UPSERT:
-        rows = upsert(store.read_all([fact.name], rows.schema), rows, "loan_id")
-    staged = store.stage(fact.name, rows)
-    written = store.open(staged)
+    files = RangedTable(fact.name, "loan_id").anew(store, book["loan"]).replaced_by(fact_rows(book, fact, keys))
+    written = store.open(files)
     enforce(fact_checks(written, fact, warehouse))
-    store.commit(replace={fact.name: staged.without(ACTION)})
+    store.commit(replace={fact.name: files})
     return written
+
+
+def _upsert_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap | None) -> DataFrame:
+    """Stored rows have passed their checks and dimensions never lose a key, so only changes are checked."""
+    store, table = warehouse.store, RangedTable(fact.name, "loan_id")
+    incoming = fact_rows(book, fact, keys)
+    schema = store.files(fact.name).schema if fact.name in store else incoming.schema
+    compared = with_actions(table.touched_by(store, book["loan"]).read(schema), incoming, "loan_id")
+    change = F.when(F.col(ACTION) != UNCHANGED, F.struct(*schema.names))
+    offered = materialize(compared.select("loan_id", ACTION, change.alias("change")), "offered")
+    changes = offered.where(F.col(ACTION) != UNCHANGED).select("change.*")
+    checks = fact_checks(changes, replace(fact, columns=tuple(schema.names)), warehouse)
+    ranges = table.touched_by(store, changes)
+    steps = {
+        "checks": lambda: enforce([repeated_keys(offered, fact.name, ["loan_id"]), *checks]),
+        "files": lambda: ranges.replaced_by(overlaid(ranges.read(schema), changes, "loan_id")),
+    }
+    store.commit(replace={fact.name: run_together(store.spark, steps)["files"]})
+    return warehouse.fact(fact).join(offered.drop("change"), "loan_id", "left").fillna({ACTION: KEPT})

@@ -104,7 +104,7 @@ class Fact:
     needs_application: bool
 
     def only(self, *columns: str) -> "Fact":
-        """The same rows with fewer columns, for a mart that serves one report."""
+        """The same rows with fewer columns: a mart that serves one report, or the columns that an upsert updates."""
         return replace(self, columns=tuple(name for name in self.columns if name == "loan_id" or name in columns))
 
     @property

@@ -32,9 +32,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def bytes_in(self, folder: str) -> int:
-        return self._system.getContentSummary(self._path(folder)).getLength()
-
     def read_text(self, file: str) -> str:
         stream = self._system.open(self._path(file))
         try:

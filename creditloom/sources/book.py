@@ -46,10 +46,14 @@ def folder_reader(spark: SparkSession, folder: str, layout: Layout) -> TableRead
 
 
 class LoanBook:
-    """Source tables by name. A table is opened when a job first asks for it."""
+    """Source tables by name. A table is opened when a job first asks for it.
 
-    def __init__(self, spark: SparkSession, read: TableReader) -> None:
+    A book that ``is_partial`` holds only some loans of its source, and the rows that belong to them.
+    """
+
+    def __init__(self, spark: SparkSession, read: TableReader, *, is_partial: bool = False) -> None:
         self.spark = spark
+        self.is_partial = is_partial
         self._read = cache(read)
 
     @staticmethod
@@ -68,7 +72,7 @@ class LoanBook:
     def replace(self, tables: Mapping[str, DataFrame]) -> "LoanBook":
         """The same book with other contents for some tables."""
         others = LoanBook.of(self.spark, tables)
-        return LoanBook(self.spark, lambda name: others[name] if name in tables else self[name])
+        return LoanBook(self.spark, lambda name: (others if name in tables else self)[name], is_partial=self.is_partial)
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if tables are missing. Loads call this before they write anything."""

@@ -126,7 +126,7 @@ class TableStore:
     def stage_split(self, label: str, rows: DataFrame, column: str, names: Iterable[str]) -> dict[str, TableFiles]:
         """Stage several tables of one schema in one job; ``column`` says which table a row is for."""
         folder = self._write(label, rows, column)
-        written = self._files.names_in(f"{self.root}/{folder}")
+        written = set(self._files.names_in(f"{self.root}/{folder}"))
         schema = rows.drop(column).schema
         return {
             name: TableFiles((f"{folder}/{column}={name}",) if f"{column}={name}" in written else (), schema)
@@ -159,9 +159,6 @@ class TableStore:
         self.commit(replace={name: self.stage(name, rows)})
         return self.read(name)
 
-    def bytes_in(self, folder: str) -> int:
-        return self._files.bytes_in(f"{self.root}/{folder}")
-
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for the owner to remove once no job reads or writes them."""
         used = {"/".join(folder.split("/")[:2]) for table in self._tables.values() for folder in table.folders}

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from creditloom import TableStore, build_session
+from creditloom.sources.ranges import KEYS_PER_RANGE_SETTING
 from tests.hostile import hostile_tables
 from tests.session import settings
 from tests.sources import write_source
@@ -44,6 +45,12 @@ def hostile_dir(hostile, tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("hostile"), **hostile)
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(hostile, tmp_path_factory) -> str:
+    """The hostile book with every table in four files, so that partial results have to be merged."""
+    return write_source(tmp_path_factory.mktemp("scattered"), files=4, **hostile)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
@@ -65,3 +72,11 @@ def without_auto_broadcast(spark):
     """Makes small tables take the shuffled, salted joins of large ones."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Gives small tables several ranges of keys, as large ones have."""
+    spark.conf.set(KEYS_PER_RANGE_SETTING, "20")
+    yield
+    spark.conf.unset(KEYS_PER_RANGE_SETTING)

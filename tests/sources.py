@@ -1,6 +1,7 @@
 """Source folders for tests, written from a few rows. Everything in them is made up for the tests."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, TimestampType
 
 from creditloom.sources.schema import ALL_TABLES, Field
+from creditloom.sources.store import TableStore
 
 STATUSES = (
     "Current", "Fully Paid", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)", "Default", "Charged Off"
@@ -54,14 +56,35 @@ def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.table(columns, schema=to_arrow_schema(table.schema))
 
 
-def write_source(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all twelve tables; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_source(folder: Path, files: int = 1, **tables: Sequence[Mapping]) -> str:
+    """Write all twelve tables, each as one file or as a folder of several; those not given are empty."""
     for name in ALL_TABLES | tables:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        for part in range(files):
+            file = folder / (f"{name}.parquet/{part}.parquet" if files > 1 else f"{name}.parquet")
+            file.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, tables.get(name, [])[part::files]), file)
     return str(folder)
 
 
+@contextmanager
+def other_ranges_untouched(store: TableStore, keys: Mapping[str, int]) -> Iterator[None]:
+    """Fails if the block opens or replaces any range of the given tables but that of the given key."""
+    others = {}
+    for name, key in keys.items():
+        starts = {folder: int(folder.rpartition("=")[2]) for folder in store.locations(name)}
+        own = max((start for start in starts.values() if start <= key), default=None)
+        others[name] = {folder for folder, start in starts.items() if start != own}
+        assert others[name]
+    files = [file for folders in others.values() for folder in folders for file in Path(folder).glob("*.parquet")]
+    contents = [file.read_bytes() for file in files]
+    for file in files:
+        file.write_text("corrupted on purpose")
+    yield
+    for file, content in zip(files, contents, strict=True):
+        file.write_bytes(content)
+    assert all(folders <= set(store.locations(name)) for name, folders in others.items())
+
+
 def _value(field: Field, row: Mapping):
     value = row[field.name] if field.name in row else _REQUIRED_DEFAULTS[field.name] if field.required else None
     if value is not None and isinstance(field.type, DecimalType):

@@ -160,6 +160,15 @@ def test_upsert_overwrites_with_nulls_and_deletes_nothing(table):
     )
 
 
+def test_upsert_of_some_columns_keeps_the_others_and_sees_a_moved_null(table):
+    stored = table("k int, a int, b int, c int", [(1, None, 7, 3), (2, 1, 2, 3)])
+    incoming = table("b int, k int, a int", [(None, 1, 7), (2, 2, 1), (5, 9, 5)])
+    assert_same_rows(
+        merge.upsert(stored, incoming, "k"),
+        [(1, 7, None, 3, "updated"), (2, 1, 2, 3, "unchanged"), (9, 5, 5, None, "inserted")],
+    )
+
+
 def test_insert_ignore_treats_nulls_as_equal(table):
     stored = table("a string, b string", [("x", None), (None, None)])
     offered = table("a string, b string", [("x", None), (None, None), (None, "x")])
