@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Rows may be repeated, out of order and months late, and none may be dropped, so there is no watermark
-that could bound an in-memory state. State lives in tables instead: a batch appends what it changes and
-reads back only the keys that it touches.
+that could bound an in-memory state. State lives in tables instead, with folders per range of a key. A batch
+opens only the ranges that it touches. Outputs are stored the same way and hold each result row exactly once,
+so any tool can read their files.
 """

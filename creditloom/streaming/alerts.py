@@ -2,24 +2,27 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom.functions.credit import CURRENT, RISKY_STATUSES
-from creditloom.operators.merge import union_all
+from creditloom.operators.merge import overlaid, union_all
 from creditloom.operators.ordered import OrderedGroups, previous_row
+from creditloom.operators.sizing import narrowed
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch
+from creditloom.runtime.session import run_together
 from creditloom.sources.catalog import Catalog
+from creditloom.sources.ranges import RangedTable
 from creditloom.sources.schema import UPDATE_ORDER
 from creditloom.sources.store import TableFiles, TableStore
 from creditloom.streaming.job import StreamJob
-from creditloom.streaming.tables import GrowingTable
 
-HISTORY = GrowingTable("update_history")
-VERDICTS = GrowingTable("alert_verdicts", ("update_id",), ("revision",))
+HISTORY = RangedTable("update_history", "loan_id")
+ALERTS = RangedTable("alerts", "loan_id")
 
-_VERDICT_COLUMNS = (
+_ALERT_COLUMNS = (
     "update_id bigint, loan_id bigint, exported_at timestamp, loan_status string, out_prncp decimal(16,2),"
-    " previous_update_id bigint, is_raised boolean, revision bigint"
+    " previous_update_id bigint"
 )
 
 
@@ -30,7 +33,6 @@ class DelinquencyAlerts(StreamJob):
     one. Each batch judges its new updates and their successors again, and nothing else.
     """
 
-    GROWING_TABLES = (HISTORY, VERDICTS)
     FEED_COLUMNS = (*UPDATE_ORDER, "loan_id", "is_deleted", "loan_status_id", "out_prncp")
 
     def __init__(self, store: TableStore, catalog: Catalog) -> None:
@@ -42,7 +44,8 @@ class DelinquencyAlerts(StreamJob):
         return rows.select(*UPDATE_ORDER, "loan_id", status, "out_prncp")
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
-        updates = scratch.keep(self._with_neighbours(batch))
+        history = HISTORY.touched_by(self.store, batch)
+        updates = scratch.keep(self._with_neighbours(batch, history.read(batch.schema)))
         in_order = OrderedGroups(["loan_id"], UPDATE_ORDER, like=updates).annotate(
             self._catalog.attach(updates, "loan_status", loan_status=F.col("code")),
             previous=previous_row("update_id", "loan_status", "is_new"),
@@ -53,18 +56,27 @@ class DelinquencyAlerts(StreamJob):
             *("update_id", "loan_id", "exported_at", "loan_status", "out_prncp"),
             F.col("previous.update_id").alias("previous_update_id"),
             is_raised.alias("is_raised"),
-            F.lit(self.store.version).cast("bigint").alias("revision"),
         )
-        return self._extend({HISTORY: updates.where(is_new).drop("is_new"), VERDICTS: verdicts})
+        writes = {
+            HISTORY.name: lambda: history.extended_by(updates.where(is_new).drop("is_new")),
+            ALERTS.name: lambda: self._alerts_after(scratch.keep(verdicts)),
+        }
+        return run_together(self.store.spark, writes)
 
     def result(self) -> DataFrame:
-        return VERDICTS.read_or_empty(self.store, _VERDICT_COLUMNS).where("is_raised").drop("is_raised", "revision")
+        return ALERTS.read(self.store, StructType.fromDDL(_ALERT_COLUMNS))
 
-    def _with_neighbours(self, batch: DataFrame) -> DataFrame:
+    def _alerts_after(self, verdicts: DataFrame) -> TableFiles:
+        ranges = ALERTS.touched_by(self.store, verdicts)
+        standing = ranges.read(StructType.fromDDL(_ALERT_COLUMNS)).withColumn("is_raised", F.lit(True))
+        return ranges.replaced_by(overlaid(standing, verdicts, "update_id").where("is_raised").drop("is_raised"))
+
+    @staticmethod
+    def _with_neighbours(batch: DataFrame, history: DataFrame) -> DataFrame:
         """The batch's updates once each, the stored ones among them, and the nearest stored one on either side."""
         position = F.struct(*UPDATE_ORDER)
         spans = batch.groupBy("loan_id").agg(F.min(position).alias("first"), F.max(position).alias("last"))
-        stored = HISTORY.near(self.store, batch, "loan_id")
+        stored = narrowed(history, batch, "loan_id")
         stored = join_parents(stored, [spans], ["loan_id"], spread_by="update_id", how="inner")
         side = F.when(position < F.col("first"), -1).when(position > F.col("last"), 1).otherwise(0)
         both = union_all(

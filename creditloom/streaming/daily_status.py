@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import utc_day
 from creditloom.functions.numbers import total
 from creditloom.operators.merge import union_all, unseen
+from creditloom.operators.sizing import narrowed
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources.catalog import Catalog
 from creditloom.sources.constants import empty_table
+from creditloom.sources.ranges import RangedTable
 from creditloom.sources.store import TableFiles, TableStore
 from creditloom.streaming.job import StreamJob
-from creditloom.streaming.tables import GrowingTable
 
 DAILY = "daily_status"
-SIGHTINGS = GrowingTable("sightings")
+# Ordered by day first, so that a batch opens only its own days, and a late row one more range.
+SIGHTINGS = RangedTable("sightings", "shiftleft(bigint(unix_date(export_day)), 32) + pmod(xxhash64(id), 4294967296)")
 
 _GROUP = ("export_day", "loan_status")
 _COUNTS = ("updates", "loans", "on_payment_plan")
@@ -31,7 +33,6 @@ class DailyStatus(StreamJob):
     sightings are stored and added to the totals, so that distinct counts become sums.
     """
 
-    GROWING_TABLES = (SIGHTINGS,)
     FEED_COLUMNS = ("update_id", "loan_id", "exported_at", "is_deleted", "loan_status_id", "pymnt_plan")
 
     def __init__(self, store: TableStore, catalog: Catalog) -> None:
@@ -57,16 +58,15 @@ class DailyStatus(StreamJob):
             )
         )
         sightings = scratch.keep(sightings.distinct())
-        # Feeds run roughly in time order, so this bound lets the scan skip the files of older batches.
-        is_recent = F.col("export_day") >= sightings.agg(F.min("export_day")).scalar()
-        known = SIGHTINGS.near(self.store, sightings, "id").where(is_recent)
-        first = self.store.stage(SIGHTINGS.name, unseen(sightings, known, [*_GROUP, "updates", "id"]))
+        ranges = SIGHTINGS.touched_by(self.store, sightings)
+        known = narrowed(ranges.read(sightings.schema), sightings, "id")
+        first = scratch.keep(unseen(sightings, known, [*_GROUP, "updates", "id"]))
         totals = (
-            union_all([self.result(), self.store.open(first)])
+            union_all([self.result(), first])
             .groupBy(*_GROUP)
             .agg(*(total(name).alias(name) for name in _COUNTS), F.max("last_exported_at").alias("last_exported_at"))
         )
-        return {SIGHTINGS.name: SIGHTINGS.including(self.store, first), DAILY: self.store.stage(DAILY, totals)}
+        return {SIGHTINGS.name: ranges.extended_by(first), DAILY: self.store.stage(DAILY, totals)}
 
     def result(self) -> DataFrame:
         return self.store.read(DAILY) if DAILY in self.store else empty_table(self.store.spark, _DAILY_COLUMNS)

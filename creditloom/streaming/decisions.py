@@ -2,25 +2,26 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom.functions.dates import real_date
-from creditloom.operators.merge import last_per_key, union_all
+from creditloom.operators.merge import union_all, unseen
 from creditloom.operators.sizing import narrowed
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch
+from creditloom.runtime.session import run_together
+from creditloom.sources.ranges import RangedTable
 from creditloom.sources.store import TableFiles, TableStore
 from creditloom.streaming.job import StreamJob
-from creditloom.streaming.tables import GrowingTable
 
-EVENTS = GrowingTable("events")
-OUTCOMES = GrowingTable("outcomes", ("application_id", "loan_id"), ("is_withdrawn",))
+EVENTS = RangedTable("events", "application_id")
+OUTCOMES = RangedTable("outcomes", "application_id")
 
 APPLICATION_COLUMNS = ("application_id", "application_date")
 DECISION_COLUMNS = ("application_id", "loan_id", "decision_date")
 
-_OUTCOME_COLUMNS = (
-    "application_id bigint, loan_id bigint, application_date date, days_to_decision int, is_withdrawn boolean"
-)
+_EVENT = ("application_id", "loan_id")
+_OUTCOME_COLUMNS = "application_id bigint, loan_id bigint, application_date date, days_to_decision int"
 
 
 def events_of(applications: DataFrame, loans: DataFrame) -> DataFrame:
@@ -37,8 +38,6 @@ class ApplicationDecisions(StreamJob):
     date withdraws that row.
     """
 
-    GROWING_TABLES = (EVENTS, OUTCOMES)
-
     def __init__(self, store: TableStore, max_days: int = 30) -> None:
         super().__init__(store)
         self._max_days = max_days
@@ -47,42 +46,41 @@ class ApplicationDecisions(StreamJob):
         return rows.withColumn("day", real_date("day")).where(F.col("day").isNotNull())
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
-        staged = self.store.stage(EVENTS.name, batch)
-        new = self.store.open(staged)
-        match = F.struct("loan_id", "days_to_decision", F.lit(False).alias("is_withdrawn"))
-        withdrawal = F.expr("struct(NULL AS loan_id, NULL AS days_to_decision, true AS is_withdrawn)")
-        decided = self._matches(new).select("application_id", "application_date", F.inline(F.array(match, withdrawal)))
-        undecided = _applications(new).withColumn("is_withdrawn", F.lit(False))
-        outcomes = last_per_key(union_all([decided, undecided]), OUTCOMES.keys, OUTCOMES.order)
-        return {
-            EVENTS.name: EVENTS.including(self.store, staged),
-            OUTCOMES.name: OUTCOMES.extended(self.store, outcomes),
+        offered = scratch.keep(batch.groupBy(*_EVENT).agg(F.min("day").alias("day")))
+        events = EVENTS.touched_by(self.store, offered)
+        known = narrowed(events.read(offered.schema), offered, "application_id")
+        new = scratch.keep(unseen(offered, known, _EVENT))
+        writes = {
+            EVENTS.name: lambda: events.extended_by(new),
+            OUTCOMES.name: lambda: self._outcomes(new, known, scratch),
         }
+        return run_together(self.store.spark, writes)
 
     def result(self) -> DataFrame:
-        standing = OUTCOMES.read_or_empty(self.store, _OUTCOME_COLUMNS).where(~F.col("is_withdrawn"))
-        return standing.select("application_id", "loan_id", "application_date", "days_to_decision")
-
-    def _matches(self, new: DataFrame) -> DataFrame:
-        """At least the matches that a new event is part of. Finding an old one again does no harm."""
-        # Events arrive roughly in time order, so this bound lets the scan skip the files of older batches.
-        is_within_reach = F.col("day") >= new.agg(F.date_sub(F.min("day"), self._max_days)).scalar()
-
-        def possible_partners(events: DataFrame) -> DataFrame:
-            stored = EVENTS.read_or_empty(self.store, new.schema).where(is_within_reach)
-            return new.unionByName(narrowed(stored, events, "application_id"))
-
-        decisions = _decisions(possible_partners(_applications(new)))
-        applications = _applications(possible_partners(_decisions(new)))
+        return OUTCOMES.read(self.store, StructType.fromDDL(_OUTCOME_COLUMNS))
+
+    def _outcomes(self, new: DataFrame, known: DataFrame, scratch: Scratch) -> TableFiles:
+        ranges = OUTCOMES.touched_by(self.store, new)
+        stored = ranges.read(StructType.fromDDL(_OUTCOME_COLUMNS))
+        matches = scratch.keep(self._new_matches(new, known).select(*stored.columns))
+        waiting = union_all([stored.where(F.col("loan_id").isNull()), _applications(new)])
+        undecided = waiting.join(matches.select("application_id").distinct(), "application_id", "left_anti")
+        return ranges.replaced_by(union_all([_decisions(stored), matches, undecided]))
+
+    def _new_matches(self, new: DataFrame, known: DataFrame) -> DataFrame:
+        """The matches that a new event is part of."""
+        events = union_all([new.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
+        applications = _applications(events).withColumnRenamed("is_new", "has_just_applied")
         return (
-            join_parents(decisions, [applications], ["application_id"], spread_by="loan_id", how="inner")
+            join_parents(_decisions(events), [applications], ["application_id"], spread_by="loan_id", how="inner")
+            .where(F.col("is_new") | F.col("has_just_applied"))
             .withColumn("days_to_decision", F.datediff("day", "application_date"))
             .where(F.col("days_to_decision").between(0, self._max_days))
         )
 
 
 def _applications(events: DataFrame) -> DataFrame:
-    return events.where(F.col("loan_id").isNull()).select("application_id", F.col("day").alias("application_date"))
+    return events.where(F.col("loan_id").isNull()).drop("loan_id").withColumnRenamed("day", "application_date")
 
 
 def _decisions(events: DataFrame) -> DataFrame:

@@ -1,24 +1,27 @@
 """Typed source tables, kept current from dump files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.operators.merge import first_per_key
-from creditloom.plans.ingest.quarantine import QUARANTINE, first_sound_rows
+from creditloom.operators.merge import first_per_key, unseen
+from creditloom.plans.ingest.quarantine import QUARANTINE
 from creditloom.runtime.scratch import Scratch
+from creditloom.runtime.session import run_together
 from creditloom.sources import dumps
 from creditloom.sources.book import LoanBook
 from creditloom.sources.dumps import DUMP_ORDER
-from creditloom.sources.schema import SOURCE_TABLES
+from creditloom.sources.ranges import RangedTable
+from creditloom.sources.schema import SOURCE_TABLES, Table
 from creditloom.sources.store import TableFiles
 from creditloom.streaming.job import StreamJob
-from creditloom.streaming.tables import GrowingTable
 
-TABLES = {
-    name: GrowingTable(f"{name}_live", (table.key,), DUMP_ORDER, first_per_key) for name, table in SOURCE_TABLES.items()
-}
-REFUSED = GrowingTable(f"{QUARANTINE}_live", (*DUMP_ORDER, "statement_no"), ("batch_id",))
+TABLES = {name: RangedTable(name, table.key) for name, table in SOURCE_TABLES.items()}
+REFUSED = RangedTable(QUARANTINE, "xxhash64(file_name)")
+
+_PLACE = (*DUMP_ORDER, "statement_no")
 
 
 class DumpIngest(StreamJob):
@@ -27,23 +30,30 @@ class DumpIngest(StreamJob):
     Unsound tuples and broken statements go to the table ``REFUSED``, once each.
     """
 
-    GROWING_TABLES = (*TABLES.values(), REFUSED)
-
     def relevant(self, rows: DataFrame) -> DataFrame:
         return dumps.files_of(rows)
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
         checked = scratch.keep(dumps.checked(batch), "source_table")
-        additions = {TABLES[name]: first_sound_rows(checked, table) for name, table in SOURCE_TABLES.items()}
-        refused = checked.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
-        return self._extend({**additions, REFUSED: refused.dropDuplicates(list(REFUSED.keys))})
+        writes = {name: partial(self._merged, checked, table) for name, table in SOURCE_TABLES.items()}
+        return run_together(self.store.spark, {**writes, REFUSED.name: partial(self._refused, checked)})
 
     def result(self, table: str = "employment") -> DataFrame:
         """One of the nine tables, with the file that each row came from."""
         schema = StructType(list(SOURCE_TABLES[table].schema)).add("file_name", "string")
-        return TABLES[table].read_or_empty(self.store, schema).select(*schema.names)
+        return TABLES[table].read(self.store, schema)
 
     def book(self, lookup_code: DataFrame) -> LoanBook:
         """The tables as they are now, as a source for warehouse loads and reports."""
         tables = {name: self.result(name) for name in SOURCE_TABLES}
         return LoanBook.of(self.store.spark, {**tables, "lookup_code": lookup_code})
+
+    def _merged(self, checked: DataFrame, table: Table) -> TableFiles:
+        sound = dumps.typed(checked.where(F.col("fault").isNull()), table, *DUMP_ORDER)
+        ranges = TABLES[table.name].touched_by(self.store, sound)
+        return ranges.replaced_by(first_per_key(ranges.read(sound.schema).unionByName(sound), [table.key], DUMP_ORDER))
+
+    def _refused(self, checked: DataFrame) -> TableFiles:
+        refused = checked.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
+        ranges = REFUSED.touched_by(self.store, refused)
+        return ranges.extended_by(unseen(refused.dropDuplicates(list(_PLACE)), ranges.read(refused.schema), _PLACE))

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.credit import is_risky
 from creditloom.functions.numbers import money_total, total
-from creditloom.operators.merge import last_per_key, union_all
+from creditloom.operators.merge import last_per_key, overlaid, union_all
 from creditloom.operators.sizing import narrowed
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch
+from creditloom.runtime.session import run_together
 from creditloom.sources.book import LoanBook
+from creditloom.sources.ranges import RangedTable
 from creditloom.sources.schema import UPDATE_ORDER
 from creditloom.sources.store import TableFiles, TableStore
 from creditloom.streaming.job import StreamJob
-from creditloom.streaming.tables import GrowingTable
 
 TOTALS = "state_exposure"
-POSITIONS = GrowingTable("positions", ("loan_id",), UPDATE_ORDER)
+POSITIONS = RangedTable("positions", "loan_id")
 
 
 class StateExposure(StreamJob):
@@ -26,7 +27,6 @@ class StateExposure(StreamJob):
     only once, at the start.
     """
 
-    GROWING_TABLES = (POSITIONS,)
     FEED_COLUMNS = (
         *UPDATE_ORDER,
         "loan_id",
@@ -48,7 +48,7 @@ class StateExposure(StreamJob):
                     "is_deleted": F.lit(False),
                 }
             )
-            positions = store.stage(POSITIONS.name, self._positions(opening))
+            positions = POSITIONS.anew(store, book["loan"]).replaced_by(self._positions(opening))
             totals = _totals([_contributions(store.open(positions), "holding", 1)])
             store.commit(replace={POSITIONS.name: positions, TOTALS: store.stage(TOTALS, totals)})
 
@@ -59,18 +59,19 @@ class StateExposure(StreamJob):
         latest = scratch.keep(last_per_key(batch, ["loan_id"], UPDATE_ORDER))
         addresses = narrowed(self._book["application_address"], latest, "application_id")
         offered = self._positions(join_parents(latest, [addresses], ["application_id"], spread_by="loan_id"))
-        stored = POSITIONS.near(self.store, latest, "loan_id").select(
+        ranges = POSITIONS.touched_by(self.store, latest)
+        positions = ranges.read(offered.schema)
+        stored = narrowed(positions, latest, "loan_id").select(
             "loan_id", F.struct(*UPDATE_ORDER).alias("stored_version"), F.col("holding").alias("replaced")
         )
         is_newer = F.col("stored_version").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stored_version"))
-        newer = offered.join(stored, "loan_id", "left").where(is_newer).drop("stored_version")
-        staged = self.store.stage(POSITIONS.name, newer)
-        moves = self.store.open(staged)
+        moves = scratch.keep(offered.join(stored, "loan_id", "left").where(is_newer).drop("stored_version"))
         totals = _totals([self.result(), _contributions(moves, "holding", 1), _contributions(moves, "replaced", -1)])
-        return {
-            POSITIONS.name: POSITIONS.including(self.store, staged.without("replaced")),
-            TOTALS: self.store.stage(TOTALS, totals),
+        writes = {
+            POSITIONS.name: lambda: ranges.replaced_by(overlaid(positions, moves.drop("replaced"), "loan_id")),
+            TOTALS: lambda: self.store.stage(TOTALS, totals),
         }
+        return run_together(self.store.spark, writes)
 
     def result(self) -> DataFrame:
         return self.store.read(TOTALS)

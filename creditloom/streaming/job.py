@@ -2,26 +2,23 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.runtime.scratch import Scratch
-from creditloom.runtime.session import run_together
 from creditloom.sources.store import TableFiles, TableStore
-from creditloom.streaming.tables import GrowingTable
+
+_LAST_BATCH = "last_stream_batch"
 
 
 class StreamJob(ABC):
     """A job that owns a store and changes it by one commit per batch.
 
-    Applying rows a second time changes no result. That makes repeated deliveries harmless, and also
-    the batch that Spark replays after a stop between the commit and its own checkpoint.
+    Applying rows a second time changes no table, which makes repeated deliveries harmless. Each commit
+    also names its batch, so the one that Spark replays after a stop just behind the commit is skipped.
     """
 
-    GROWING_TABLES: tuple[GrowingTable, ...]
-
     def __init__(self, store: TableStore) -> None:
         self.store = store
 
@@ -39,14 +36,14 @@ class StreamJob(ABC):
 
     def apply(self, rows: DataFrame) -> None:
         """Process input rows as one batch, without a stream."""
-        self._process(self.relevant(rows))
+        self._commit(self.relevant(rows), {})
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a batch at each interval, such as ``"1 minute"``; without one, stop when no input is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.relevant(stream)
-            .writeStream.foreachBatch(lambda batch, _number: self._process(batch))
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.store.root}/_stream")
             .trigger(**trigger)
             .start()
@@ -57,16 +54,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def compact(self) -> None:
-        """Rewrite the job's tables without superseded rows, for tools that read the files as they are."""
-        stored = [table for table in self.GROWING_TABLES if table.name in self.store]
-        rewrites = {table.name: partial(table.compacted, self.store) for table in stored}
-        self.store.commit(replace=run_together(self.store.spark, rewrites))
+    def _process(self, batch: DataFrame, number: int) -> None:
+        # A stream with a new checkpoint counts from 0 again, under a new id.
+        name = f"{self.store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+        if self.store.notes.get(_LAST_BATCH) != name:
+            self._commit(batch, {_LAST_BATCH: name})
 
-    def _process(self, batch: DataFrame) -> None:
+    def _commit(self, batch: DataFrame, notes: Mapping[str, str]) -> None:
         with Scratch(self.store.spark, "batch") as scratch:
-            self.store.commit(replace=self.changes(batch, scratch))
-
-    def _extend(self, additions: Mapping[GrowingTable, DataFrame]) -> dict[str, TableFiles]:
-        actions = {table.name: partial(table.extended, self.store, rows) for table, rows in additions.items()}
-        return run_together(self.store.spark, actions)
+            self.store.commit(replace=self.changes(batch, scratch), notes=notes)

@@ -12,13 +12,13 @@ from creditloom.plans.warehouse.star import Warehouse
 from creditloom.runtime.scratch import Scratch
 from creditloom.runtime.session import run_together
 from creditloom.sources.book import LoanBook
+from creditloom.sources.ranges import RangedTable, Ranges
 from creditloom.sources.schema import PAYMENT_STATUS_SNAPSHOT as PAYMENTS
 from creditloom.sources.schema import UPDATE_ORDER
 from creditloom.sources.store import TableFiles, TableStore
 from creditloom.streaming.job import StreamJob
-from creditloom.streaming.tables import GrowingTable
 
-LIVE_FACT = GrowingTable("fact_performance_live", ("loan_id",), UPDATE_ORDER)
+LIVE_FACT = RangedTable("fact_performance_live", "loan_id")
 
 _CASE_TABLES = ("settlement_case", "hardship_case")
 
@@ -30,7 +30,6 @@ class LivePerformance(StreamJob):
     dimensions, and its calendar grows with the payment dates.
     """
 
-    GROWING_TABLES = (LIVE_FACT,)
     FEED_COLUMNS = (*UPDATE_ORDER, "is_deleted", "decision_date", "loan_status_id", *PAYMENTS.columns)
 
     def __init__(self, store: TableStore, book: LoanBook) -> None:
@@ -42,27 +41,27 @@ class LivePerformance(StreamJob):
         if LIVE_FACT.name not in store:
             never_updated = {"exported_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}
             opening = fact_rows(book, PERFORMANCE, self._keys).withColumns(never_updated)
-            store.commit(replace=self._with_calendar(opening, date_span(book, PERFORMANCE.source_dates)))
+            span = date_span(book, PERFORMANCE.source_dates)
+            store.commit(replace=self._with_calendar(LIVE_FACT.anew(store, book["loan"]), opening, span))
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         usable = rows.where(~F.col("is_deleted") & passes_guard("loan"))
         return usable.select(*UPDATE_ORDER, "loan_status_id", *PAYMENTS.columns)
 
     def changes(self, batch: DataFrame, scratch: Scratch) -> dict[str, TableFiles]:
-        loans = last_per_key(batch, ["loan_id"], UPDATE_ORDER)
+        loans = latest = scratch.keep(last_per_key(batch, ["loan_id"], UPDATE_ORDER))
         for name in _CASE_TABLES:
-            loans = loans.join(narrowed(self._book[name], batch, "loan_id"), "loan_id", "left")
-        loans = blank_bad_sides(loans, PERFORMANCE.side_tables)
-        span = date_span(self._book.replace({PAYMENTS.name: batch}), PAYMENTS.dates).dropna()
-        return self._with_calendar(as_fact(loans, PERFORMANCE, self._keys, UPDATE_ORDER), span)
+            loans = loans.join(narrowed(self._book[name], latest, "loan_id"), "loan_id", "left")
+        offered = as_fact(blank_bad_sides(loans, PERFORMANCE.side_tables), PERFORMANCE, self._keys, UPDATE_ORDER)
+        ranges = LIVE_FACT.touched_by(self.store, latest)
+        merged = last_per_key(ranges.read(offered.schema).unionByName(offered), ["loan_id"], UPDATE_ORDER)
+        span = date_span(self._book.replace({PAYMENTS.name: latest}), PAYMENTS.dates).dropna()
+        return self._with_calendar(ranges, merged, span)
 
     def result(self) -> DataFrame:
         """The whole fact with its surrogate keys, and the ``update_id`` that each row stems from, if any."""
-        return LIVE_FACT.read(self.store)
+        return self.store.read(LIVE_FACT.name)
 
-    def _with_calendar(self, rows: DataFrame, span: DataFrame) -> dict[str, TableFiles]:
-        actions = {
-            "days": lambda: load_calendar(self._warehouse, span),
-            "rows": lambda: self._extend({LIVE_FACT: rows}),
-        }
-        return run_together(self.store.spark, actions)["rows"]
+    def _with_calendar(self, ranges: Ranges, rows: DataFrame, span: DataFrame) -> dict[str, TableFiles]:
+        actions = {"days": lambda: load_calendar(self._warehouse, span), "rows": lambda: ranges.replaced_by(rows)}
+        return {LIVE_FACT.name: run_together(self.store.spark, actions)["rows"]}

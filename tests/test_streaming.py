@@ -1,6 +1,7 @@
 """Stream jobs under shuffled, repeated and interrupted deliveries."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,6 @@ from creditloom.operators.constraints import enforce
 from creditloom.plans.warehouse.facts import fact_checks
 from creditloom.plans.warehouse.model import PERFORMANCE
 from creditloom.plans.warehouse.star import Warehouse
-from creditloom.sources.constants import constant_table
 from creditloom.streaming import queries, sql
 from creditloom.streaming.alerts import DelinquencyAlerts
 from creditloom.streaming.daily_status import DailyStatus
@@ -21,9 +21,8 @@ from creditloom.streaming.dump_ingest import REFUSED, DumpIngest
 from creditloom.streaming.exposure import StateExposure
 from creditloom.streaming.inputs import landing_stream
 from creditloom.streaming.performance import LivePerformance
-from creditloom.streaming.tables import GrowingTable
 from tests.compare import assert_matches_sql, assert_same_rows, assert_same_tables, duck, rows_of
-from tests.sources import STATUS_ID, STATUSES, arrow_table, codes, dump
+from tests.sources import STATUS_ID, STATUSES, arrow_table, codes, dump, other_ranges_untouched
 
 JOBS = {
     "dumps": (lambda store, book: DumpIngest(store), ["dump_file"], sql.STREAM_DUMP_INGEST),
@@ -38,6 +37,15 @@ JOBS = {
     ),
 }
 
+OUTPUTS = {
+    "dumps": "employment",
+    "performance": "fact_performance_live",
+    "daily": "daily_status",
+    "alerts": "alerts",
+    "exposure": "state_exposure",
+    "decisions": "outcomes",
+}
+
 
 class DyingStore(TableStore):
     """Once armed, the job dies right after it has committed a batch, before Spark records that batch."""
@@ -55,9 +63,10 @@ def rows(spark):
     return lambda table, *given: spark.createDataFrame(arrow_table(table, given))
 
 
+@pytest.mark.usefixtures("small_ranges")
 @pytest.mark.parametrize("name", JOBS)
 def test_order_repeats_merges_and_a_crash_change_no_result(spark, hostile, hostile_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr("creditloom.streaming.tables.MAX_FOLDERS", 2)
+    monkeypatch.setattr("creditloom.sources.ranges.MAX_FOLDERS_PER_RANGE", 2)
     make, tables, statement = JOBS[name]
     book, root, chance = LoanBook.open(spark, hostile_dir), str(tmp_path / "job"), random.Random(5)
     shuffled = {table: chance.sample(hostile[table], len(hostile[table])) for table in tables}
@@ -80,6 +89,61 @@ def test_order_repeats_merges_and_a_crash_change_no_result(spark, hostile, hosti
     expected = duck(hostile_dir, statement)
     assert_same_tables(result.select(*expected.column_names).toArrow(), expected)
 
+    def stored_rows() -> dict[str, int]:
+        folders = {table: map(Path, job.store.locations(table)) for table in job.store.names if table != "dim_date"}
+        return {
+            table: sum(pq.read_metadata(file).num_rows for folder in own for file in folder.glob("*.parquet"))
+            for table, own in folders.items()
+        }
+
+    before, everything = stored_rows(), [book[table] for table in tables]
+    job.apply(events_of(*everything) if name == "decisions" else everything[0])
+    assert stored_rows() == before
+    plain_files = Warehouse(job.store).resolve(spark.read.parquet(*job.store.locations(OUTPUTS[name])))
+    assert_same_tables(plain_files.select(*expected.column_names).toArrow(), expected)
+
+
+def test_a_batch_that_was_committed_before_a_crash_is_not_run_again(spark, hostile_dir, tmp_path):
+    catalog, root = LoanBook.open(spark, hostile_dir).catalog, str(tmp_path / "job")
+    (tmp_path / "feed").mkdir()
+    pq.write_table(arrow_table("loan_update", [{"update_id": 1, "loan_id": 1}]), tmp_path / "feed" / "1.parquet")
+    feed, dying = landing_stream(spark, str(tmp_path / "feed"), "loan_update"), DyingStore(spark, root)
+    dying.is_armed = True
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        DailyStatus(dying, catalog).catch_up(feed)
+    DailyStatus(TableStore(spark, root), catalog).catch_up(feed)
+    assert TableStore(spark, root).version == 1
+    Path(root, "_stream").rename(tmp_path / "earlier-checkpoint")
+    DailyStatus(TableStore(spark, root), catalog).catch_up(feed)
+    assert TableStore(spark, root).version == 2
+
+
+@pytest.mark.usefixtures("small_ranges")
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("performance", {"fact_performance_live": 100}),
+        ("exposure", {"positions": 100}),
+        ("alerts", {"update_history": 100}),
+        ("decisions", {"events": 100, "outcomes": 100}),
+        ("daily", {"sightings": (date(1999, 1, 1) - date(1970, 1, 1)).days << 32}),
+    ],
+)
+def test_one_very_late_row_counts_and_opens_only_its_own_range(spark, hostile_dir, store, rows, name, keys):
+    make, tables, _ = JOBS[name]
+    book = LoanBook.open(spark, hostile_dir)
+    job = make(store, book)
+    if name == "decisions":
+        job.apply(events_of(*(book[table].where("application_id <> 100") for table in tables)))
+        late = events_of(rows("application", {"application_id": 100, "application_date": "1999-01-01"}), rows("loan"))
+    else:
+        job.apply(book["loan_update"].where("loan_id <> 100"))
+        late = rows("loan_update", {"update_id": -99, "loan_id": 100, "exported_at": "1999-01-01"})
+    before = {table: store.read(table) for table in keys}
+    with other_ranges_untouched(store, keys):
+        job.apply(late)
+    assert not any(store.read(table).exceptAll(earlier).isEmpty() for table, earlier in before.items())
+
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, hostile, source):
     folder = source(lookup_code=hostile["lookup_code"])
@@ -143,21 +207,5 @@ def test_a_lesser_file_name_wins_and_refusals_are_kept_once(store, rows):
     job.apply(rows("dump_file", second, cut_off, first))
     assert rows_of(job.result()) == [(1, "NULL", 3, None, "a.sql")]
     assert rows_of(job.book(rows("lookup_code"))["employment"]) == [(1, "NULL", 3, None)]
-    refusals = REFUSED.read(store).select("file_name", "reason")
+    refusals = store.read(REFUSED.name).select("file_name", "reason")
     assert_same_rows(refusals, [("0.sql", "broken statement"), ("b.sql", "wrong number of values")])
-    job.compact()
-    assert [store.read(name).count() for name in ("employment_live", REFUSED.name)] == [1, 2]
-
-
-def test_small_additions_are_merged_without_rewriting_the_large_base(spark, store, monkeypatch):
-    monkeypatch.setattr("creditloom.streaming.tables.MAX_FOLDERS", 3)
-    table = GrowingTable("t", ("id",), ("version",))
-    store.commit(replace={"t": table.extended(store, spark.range(50_000).selectExpr("id", "0 AS version"))})
-    (base,) = store.files("t").folders
-    for version in (3, 1, 5, 2, 4):
-        addition = constant_table(spark, [(0, version), (version, version)], "id bigint, version int")
-        store.commit(replace={"t": table.extended(store, addition)})
-    assert store.files("t").folders[0] == base and len(store.files("t").folders) <= 3
-    newest = [(0, 5), *((version, version) for version in range(1, 6))]
-    assert_same_rows(table.read(store).where("version > 0"), newest)
-    assert store.open(table.compacted(store)).count() == 50_000
