@@ -16,7 +16,8 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str], spread: Callable[[str], Column]) -> "Scaling":
         """Learn from one aggregation; ``spread`` is the sample or the population standard deviation."""
-        means, spreads = rows.agg(F.array(*map(F.avg, names)), F.array(*map(spread, names))).first()
+        if_varying = [F.when(F.min(name) < F.max(name), spread(name)).otherwise(0.0) for name in names]
+        means, spreads = rows.agg(F.array(*map(F.avg, names)), F.array(*if_varying)).first()
         return cls(list(names), means, spreads)
 
     def standardized(self) -> list[Column]:

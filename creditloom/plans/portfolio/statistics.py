@@ -38,7 +38,9 @@ def correlations(book: LoanBook, factors: Sequence[str] = RISK_FACTORS) -> DataF
     loans = book.loans_with("loan_terms", "applicant_snapshot", codes=["loan_status"]).withColumn("risky", is_risky())
     values = F.array(*(F.col(name).cast("double") for name in names))
     x, y = (F.get("values", F.get(F.lit(list(side)), "pair")) for side in zip(*pairs, strict=True))
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    # The deviation of a constant is not exactly 0 once partitions are merged.
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    coefficient = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
     measured = (
         loans.select(values.alias("values"))
         .select("values", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))

@@ -3,11 +3,13 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom import LoanBook
 from creditloom.plans.portfolio import borrowers, queries, statistics
 from creditloom.plans.sql import LOANS, code, fold, real
 from tests.compare import assert_same_rows, duck, rows_of
+from tests.session import settings
 
 ALL_TABLES = ["sample_dir", "hostile_dir", "empty_dir"]
 
@@ -95,3 +97,18 @@ def test_merging_a_sketch_with_itself_counts_no_borrower_twice(spark, hostile_di
 def test_a_title_just_at_the_threshold_survives_a_long_tail(spark):
     titles = spark.range(40_000, numPartitions=7).selectExpr("if(id % 200 = 0, ' Técnico', string(id)) AS emp_title")
     assert rows_of(statistics.frequent_titles(titles)) == [("tecnico", 200, 40_000)]
+
+
+@pytest.mark.usefixtures("without_auto_broadcast")
+def test_a_hot_borrower_on_a_hot_listing_fills_no_partition(spark):
+    links = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS borrower_id", "if(id % 3 = 0, 0, id div 3) AS link")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [size for _, size in rows_of(borrowers.borrower_ties(links).groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_a_constant_in_several_files_correlates_with_nothing(spark, source):
+    terms = [{"loan_id": n, "int_rate": 13.99, "funded_amount": n * n, "requested_amount": -n * n} for n in range(203)]
+    book = LoanBook.open(spark, source(files=4, loan=[{"loan_id": n} for n in range(203)], loan_terms=terms))
+    found = statistics.correlations(book, ["funded_amount", "int_rate", "requested_amount"])
+    assert_same_rows(found.where("correlation IS NOT NULL"), [("funded_amount", "requested_amount", 203, -1.0)])

@@ -1,4 +1,4 @@
-"""Every query that has a DuckDB statement, on ordinary, hostile and empty tables."""
+"""Every query that has a DuckDB statement, on ordinary tables, hostile ones in several files, and empty ones."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -43,8 +43,8 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, hostile_dir, empty_dir) -> dict[str, str]:
-    return {"sample": sample_dir, "hostile": hostile_dir, "hostile-shuffled": hostile_dir, "empty": empty_dir}
+def folders(sample_dir, hostile_dir, scattered_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "hostile": scattered_dir, "hostile-shuffled": hostile_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
