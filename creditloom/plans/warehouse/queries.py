@@ -137,6 +137,13 @@ def star_delinquency_by_purpose(spark: SparkSession, source_dir: str) -> DataFra
     return reports.delinquency_by_purpose(_loaded(LoanBook.open(spark, source_dir), mart))
 
 
+def star_sql_term_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lending and delinquency by term and employment length; all nineteen tables stay open to the session's SQL."""
+    warehouse = _loaded(LoanBook.open(spark, source_dir), FACTS)
+    warehouse.register_views()
+    return reports.lending_by_term_and_tenure(warehouse)
+
+
 def star_time_grade_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lending along the calendar hierarchy and by grade, with every subtotal."""
     return reports.time_grade_rollup(LoanBook.open(spark, source_dir))

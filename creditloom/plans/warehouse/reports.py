@@ -40,6 +40,24 @@ def delinquency_by_purpose(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def lending_by_term_and_tenure(warehouse: Warehouse) -> DataFrame:
+    """Loans, money lent, average rate and delinquency per term and length of employment, asked in SQL."""
+    return warehouse.sql(
+        """
+        SELECT term_months, original_text, years, count(*) AS loans, coalesce(sum(funded_amount), 0) AS funded,
+               try_divide(double(sum(int_rate)), count(int_rate)) AS avg_rate,
+               count_if(folded_loan_status IN ('charged off', 'default') OR folded_loan_status LIKE 'late%')
+                   / count(*) AS delinquency_rate
+        FROM {fact_originations}
+        LEFT JOIN {fact_performance_snapshot} USING (loan_id)
+        LEFT JOIN {dim_term} USING (term_key)
+        LEFT JOIN {dim_employment_length} USING (employment_length_key)
+        LEFT JOIN {dim_loan_status} USING (loan_status_key)
+        GROUP BY term_months, original_text, years
+        """
+    )
+
+
 def totals_by_year_and_purpose(warehouse: Warehouse) -> DataFrame:
     """Loans, money lent and repaid, and the number of complete locations, per application year and purpose."""
     complete_location = F.when(F.col("state_code").isNotNull() & F.col("zip3").isNotNull(), F.col("location_key"))

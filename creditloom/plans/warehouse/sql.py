@@ -14,6 +14,7 @@ from creditloom.plans.sql import (
     on_later_source,
     real,
     stacked,
+    term_months,
     total,
 )
 from creditloom.plans.warehouse.model import CODE_LOOKUPS, FLAT_LOOKUPS, GUARDED_DATES, dimension_table
@@ -247,6 +248,18 @@ STAR_DELINQUENCY_BY_PURPOSE = f"""
     WHERE purpose IS NOT NULL GROUP BY 1 ORDER BY 3 DESC, 1
 """
 
+STAR_SQL_TERM_TENURE = f"""
+    SELECT term_months, original_text,
+           (SELECT first(emp_years ORDER BY code_id) FROM lookup_code
+            WHERE lookup_name = 'emp_length' AND code = original_text) AS years,
+           count(*) AS loans, {total("funded_amount")} AS funded, avg(int_rate) AS avg_rate,
+           {_DELINQUENCY} AS delinquency_rate
+    FROM (
+        SELECT *, {term_months("o")} AS term_months, {canonical("emp_length", "o")} AS original_text
+        FROM {_ORIGINATED} o
+    ) GROUP BY 1, 2
+"""
+
 STAR_TIME_GRADE_ROLLUP = f"""
     SELECT ['month', 'quarter', 'year', 'all'][bit_count(grouping(year, quarter, month)) + 1] AS time_level,
            year, quarter, month, grouping(grade) = 1 AS all_grades, grade AS grade_code, count(*) AS loans,

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.credit import term_months
 from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.warehouse import model
 from creditloom.plans.warehouse.model import Fact, dimension_table, key_column
 from creditloom.sources.schema import code_column
 from creditloom.sources.store import TableStore
 
-_OWN_ATTRIBUTES = {"emp_length": ["emp_years"], "sub_grade": ["grade_key"]}
-
 
 class Warehouse:
     """The star's tables in one store. A dimension that was never loaded reads as empty."""
@@ -30,11 +29,16 @@ class Warehouse:
 
     def dimension(self, lookup: str) -> DataFrame:
         """One code dimension under its own column names, such as ``grade_key`` and ``grade_code``."""
+        own_attributes = {
+            "emp_length": [F.col("emp_years").alias("years"), F.col("code").alias("original_text")],
+            "sub_grade": ["grade_key"],
+            "term": [term_months(F.col("code")).alias("term_months")],
+        }
         return self.members(lookup).select(
             F.col("surrogate_key").alias(key_column(lookup)),
             F.col("code").alias(code_column(lookup)),
             F.col("folded_code").alias(f"folded_{lookup}"),
-            *_OWN_ATTRIBUTES.get(lookup, []),
+            *own_attributes.get(lookup, []),
         )
 
     def calendar(self) -> DataFrame:
@@ -74,3 +78,7 @@ class Warehouse:
         """Make the ``tables`` available to this session's ``spark.sql``."""
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL that names ``tables`` in braces. Unlike views, these cannot be rebound by another job."""
+        return self.spark.sql(statement, **self.tables())

@@ -16,7 +16,7 @@ from creditloom.plans.warehouse.load import JOB, Mode, load_warehouse
 from creditloom.plans.warehouse.model import CODE_LOOKUPS, FACTS, ORIGINATIONS, PERFORMANCE
 from creditloom.plans.warehouse.star import Warehouse
 from tests.compare import assert_same_rows, rows_of
-from tests.sources import codes
+from tests.sources import codes, other_ranges_untouched
 
 SMALL_FACT = ORIGINATIONS.only("grade_key", "location_key", "funded_amount")
 
@@ -39,6 +39,7 @@ def contents(warehouse: Warehouse) -> list[list[tuple]]:
     return [sorted(rows_of(table), key=repr) for table in tables]
 
 
+@pytest.mark.usefixtures("small_ranges")
 def test_repeating_a_load_changes_no_row_and_no_key(spark, hostile_dir, warehouse):
     source = LoanBook.open(spark, hostile_dir)
     load_warehouse(source, warehouse, Mode.UPSERT)
@@ -57,6 +58,58 @@ def test_repeating_a_load_changes_no_row_and_no_key(spark, hostile_dir, warehous
     assert contents(twin) == merged
 
 
+@pytest.mark.usefixtures("small_ranges")
+def test_one_updated_loan_costs_one_range_of_each_fact(book, warehouse):
+    update = {"update_id": 1, "loan_id": 100, "application_id": 100, "funded_amount": 5, "last_pymnt_d": "2030-01-01"}
+    source = book(
+        application=[{"application_id": key} for key in range(300)],
+        loan=[{"loan_id": key, "application_id": key} for key in range(300)],
+        hardship_case=[{"loan_id": key} for key in range(300)],
+        loan_update=[update],
+    )
+    store, later = warehouse.store, UpdatedBook(source)
+    load_warehouse(source, warehouse)
+    with other_ranges_untouched(store, {fact.name: 100 for fact in FACTS}):
+        load_warehouse(later.changed_loans(), warehouse, Mode.UPSERT)
+    assert [later.changed_loans()[name].count() for name in ("application", "hardship_case")] == [1, 1]
+    assert rows_of(warehouse.fact(ORIGINATIONS).agg(F.count("*"), F.sum("funded_amount"))) == [(300, 5)]
+
+    after_delta = {name: set(store.locations(name)) for name in store.names}
+    load_warehouse(later, warehouse, Mode.UPSERT)
+    assert {name: set(store.locations(name)) for name in store.names} == after_delta
+
+
+def test_no_load_takes_columns_from_a_stored_fact(book, warehouse):
+    def priced(amount: int, *loans: int) -> LoanBook:
+        terms = [{"loan_id": key, "funded_amount": amount, "requested_amount": amount} for key in loans]
+        return book(loan=[{"loan_id": key} for key in loans], loan_terms=terms)
+
+    narrow = ORIGINATIONS.only("funded_amount")
+    load_warehouse(priced(10, 1, 2), warehouse, facts=[ORIGINATIONS.only("requested_amount", "funded_amount")])
+    load_warehouse(priced(99, 2, 3), warehouse, Mode.UPSERT, [narrow])
+    with pytest.raises(ConstraintViolation, match="would drop requested_amount"):
+        load_warehouse(priced(7, 1), warehouse, Mode.FULL, [narrow])
+    with pytest.raises(ConstraintViolation, match="can add int_rate"):
+        load_warehouse(priced(7, 1), warehouse, Mode.UPSERT, [ORIGINATIONS.only("int_rate")])
+    assert_same_rows(warehouse.fact(ORIGINATIONS), [(1, 10, 10), (2, 10, 99), (3, None, 99)])
+
+
+def test_sql_filters_on_term_months_and_years_as_numbers(spark, book, warehouse):
+    source = book(
+        loan=[{"loan_id": key, "term_id": key} for key in (1, 2, 3)],
+        employment=[{"application_id": 1, "emp_length_id": 1}],
+        lookup_code=codes("term", "9", "120", "long") + codes("emp_length", "a decade", emp_years=10),
+    )
+    load_warehouse(source, warehouse, facts=[ORIGINATIONS.only("term_key", "employment_length_key")])
+    warehouse.register_views()
+    statement = """
+        SELECT loan_id, term_months, years, original_text
+        FROM fact_originations JOIN dim_term USING (term_key) JOIN dim_employment_length USING (employment_length_key)
+        WHERE dim_term.term_months > 36 AND years > 9
+    """
+    assert rows_of(spark.sql(statement)) == [(2, 120, 10, "a decade")]
+
+
 def test_stored_members_keep_their_spelling_and_key(book, warehouse):
     tables = {
         "loan": [{"loan_id": 1, "grade_id": 1}, {"loan_id": 2, "grade_id": 2}],
