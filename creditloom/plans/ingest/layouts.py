@@ -1,11 +1,10 @@
 """Converting between the compact source that jobs read and the fully normalized layout of 31 tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.operators.merge import union_all
+from creditloom.functions.credit import term_months
+from creditloom.operators.merge import first_per_key, union_all
 from creditloom.operators.skew import join_parents
 from creditloom.plans.warehouse.titles import title_catalog, with_title_ids
 from creditloom.runtime.scratch import materialize
@@ -25,13 +24,15 @@ from creditloom.sources.normalized import (
 from creditloom.sources.schema import APPLICANT_SNAPSHOT, BOOK_TABLES, EMPLOYMENT, LOOKUP_CODE, LOOKUPS, id_column
 from creditloom.sources.store import TableStore
 
-DisplayNames = Mapping[str, Mapping[str, str]]
-
 _FIRST_RELEASE = 1
 
 
-def consolidated(spark: SparkSession, read: TableReader, display_names: DisplayNames = DISPLAY_NAMES) -> LoanBook:
-    """A book over normalized tables. These hold no labels, so ``display_names`` gives them per lookup and code."""
+def consolidated(spark: SparkSession, read: TableReader, labels: DataFrame | None = None) -> LoanBook:
+    """A book over normalized tables.
+
+    These hold no labels. So a code takes the ``display_name`` that it has in the catalog ``labels``, of several
+    that with the lowest id. Without such a catalog, the built-in names of states and housing apply.
+    """
 
     def titled_employment() -> DataFrame:
         titles = read(EMP_TITLES.name)
@@ -40,7 +41,7 @@ def consolidated(spark: SparkSession, read: TableReader, display_names: DisplayN
     rebuilt = {
         APPLICANT_SNAPSHOT.name: lambda: read(FINANCIALS.name).join(read(CREDIT_HISTORY.name), FINANCIALS.key, "full"),
         EMPLOYMENT.name: titled_employment,
-        LOOKUP_CODE.name: lambda: materialize(_catalog(spark, read, display_names), "catalog"),
+        LOOKUP_CODE.name: lambda: materialize(_catalog(read, _labels_by_code(spark, labels)), "catalog"),
     }
 
     def compact(name: str) -> DataFrame:
@@ -50,17 +51,17 @@ def consolidated(spark: SparkSession, read: TableReader, display_names: DisplayN
     return LoanBook(spark, compact)
 
 
-def consolidate(read: TableReader, store: TableStore) -> None:
+def consolidate(read: TableReader, store: TableStore, labels: DataFrame | None = None) -> None:
     """Publish normalized tables as a compact source, in one commit, so that later jobs need not join them."""
-    book = consolidated(store.spark, read)
+    book = consolidated(store.spark, read, labels)
     store.commit(replace=store.stage_all({name: book[name] for name in BOOK_TABLES}))
 
 
 def normalized(book: LoanBook) -> dict[str, DataFrame]:
     """The book as the 31 tables.
 
-    Titles that differ only in case or accents become one. Borrowers and listings are known by their ids
-    alone, so their other columns are null.
+    Titles that differ only in case or accents become one, and a term keeps only its months, null if
+    its code is no number. Borrowers and listings are known by their ids alone, so their other columns are null.
     """
     titles = materialize(title_catalog(book[EMPLOYMENT.name]), "titles")
     rows = {
@@ -82,23 +83,29 @@ def normalize(book: LoanBook, store: TableStore) -> None:
     store.commit(replace=store.stage_all(normalized(book)))
 
 
-def _catalog(spark: SparkSession, read: TableReader, display_names: DisplayNames) -> DataFrame:
+def _catalog(read: TableReader, labels: DataFrame) -> DataFrame:
     entries = union_all(
         read(LOOKUP_TABLES[lookup].name)
         .withColumnsRenamed({own: shared for shared, own in _own_columns(lookup).items()})
-        .withColumn("lookup_name", F.lit(lookup))
+        .withColumns({"lookup_name": F.lit(lookup), "code": F.col("code").cast("string")})
         for lookup in LOOKUPS
     )
-    labels = constant_table(
-        spark,
-        [(lookup, code, name) for lookup, names in display_names.items() for code, name in names.items()],
-        "lookup_name string, code string, display_name string",
-    )
     return entries.join(labels, ["lookup_name", "code"], "left").withColumn("added_in", F.lit(_FIRST_RELEASE))
 
 
+def _labels_by_code(spark: SparkSession, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        built_in = [(lookup, code, name) for lookup, names in DISPLAY_NAMES.items() for code, name in names.items()]
+        return constant_table(spark, built_in, "lookup_name string, code string, display_name string")
+    named = labels.select("lookup_name", "code", "code_id", "display_name")
+    return first_per_key(named, ["lookup_name", "code"], ["code_id"]).drop("code_id")
+
+
 def _entries(book: LoanBook, lookup: str) -> DataFrame:
-    return book.catalog.entries(lookup).select(*(F.col(name).alias(own) for name, own in _own_columns(lookup).items()))
+    entries = book.catalog.entries(lookup)
+    if lookup == "term":
+        entries = entries.withColumn("code", term_months(F.col("code")))
+    return entries.select(*(F.col(name).alias(own) for name, own in _own_columns(lookup).items()))
 
 
 def _own_columns(lookup: str) -> dict[str, str]:

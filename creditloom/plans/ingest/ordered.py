@@ -24,14 +24,17 @@ _LEDGER_COLUMNS = (
 )
 
 
-def restore_batches(files: DataFrame, store: TableStore, layout: Layout = SOURCE_TABLES) -> DataFrame:
+def restore_batches(
+    files: DataFrame, store: TableStore, layout: Layout = SOURCE_TABLES, *, from_start: bool = False
+) -> DataFrame:
     """Append the tables that pass to the store, and return the ledger of all batches seen so far.
 
     The ledger has a row per batch and table, with the file and reason of each stop. It is committed
     together with the rows. A table that it lists as loaded is never read again, so a restart adds no
-    row twice, and a batch whose dump was repaired goes on from where it stopped.
+    row twice, and a batch whose dump was repaired goes on from where it stopped. ``from_start`` ignores
+    and replaces all that the store holds.
     """
-    earlier = store.read_all([LEDGER], StructType.fromDDL(_LEDGER_COLUMNS))
+    earlier = store.read_all([] if from_start else [LEDGER], StructType.fromDDL(_LEDGER_COLUMNS))
     files = dumps.files_of(files, layout)
     batches = files.select("batch_id").distinct()
     finished = earlier.where(F.col("status") == LOADED)
@@ -50,7 +53,10 @@ def restore_batches(files: DataFrame, store: TableStore, layout: Layout = SOURCE
         passed = store.open(ledger).where(F.col("status") == LOADED).select(*_UNIT)
         accepted = checked.join(broadcast_if_small(passed), _UNIT, "left_semi")
         rows = {name: dumps.typed(accepted, table, "batch_id") for name, table in layout.items()}
-        store.commit(replace={LEDGER: ledger}, append=store.stage_all(rows))
+        if from_start:
+            store.commit(replace={LEDGER: ledger, **store.stage_all(rows)})
+        else:
+            store.commit(replace={LEDGER: ledger}, append=store.stage_all(rows))
     return store.read(LEDGER)
 
 

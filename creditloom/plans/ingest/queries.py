@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.plans.ingest import chain, layouts, lenient, ordered, quarantine
+from creditloom.plans.ingest import chain, dump_export, layouts, lenient, ordered, quarantine
+from creditloom.plans.ingest.database_restore import restore_database
 from creditloom.plans.quality.profile import table_sizes
 from creditloom.runtime.scratch import Scratch
 from creditloom.sources import dumps
 from creditloom.sources.book import LoanBook
-from creditloom.sources.dump_files import read_dumps
+from creditloom.sources.dump_files import read_database_dumps, read_dumps
 from creditloom.sources.schema import PAYMENT_STATUS_SNAPSHOT
 from creditloom.sources.store import TableStore
 
@@ -42,6 +43,18 @@ def source_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_sizes(store)
 
 
+def normalized_dump_restore(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loan of a database that was restored from the dumps of its 31 tables and consolidated."""
+    files, labels = read_database_dumps(spark, source_dir), LoanBook.open(spark, source_dir)["lookup_code"]
+    return restore_database(files, Scratch(spark, "database").location, labels).loan_details()
+
+
+def source_dump_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tuple of every source row, as read back from exported SQL dumps."""
+    export = dump_export.export_dumps(LoanBook.open(spark, source_dir), Scratch(spark, "dumps").location)
+    return dump_export.written_tuples(export)
+
+
 def dumps_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals by year and purpose from a warehouse that was built from the dumps."""
     lookup_code = LoanBook.open(spark, source_dir)["lookup_code"]

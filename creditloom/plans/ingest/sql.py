@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DecimalType, StringType
 
-from creditloom.plans.sql import count_where, fold, real, stacked, table_size, total
+from creditloom.plans.sql import count_where, fold, months_in, real, stacked, table_size, total
 from creditloom.plans.warehouse.sql import TOTALS_BY_YEAR_AND_PURPOSE
 from creditloom.sources.schema import LOOKUPS, PAYMENT_STATUS_SNAPSHOT, SOURCE_TABLES, Field
 
@@ -158,7 +158,7 @@ SOURCE_LOAD_QUARANTINE = f"""
 
 DUMPS_TO_WAREHOUSE = on_dumps(TOTALS_BY_YEAR_AND_PURPOSE, "is_sound")
 
-_FURTHER_COLUMN = {"emp_length": "emp_years", "sub_grade": "grade_id"}
+_FURTHER_COLUMN = {"emp_length": "emp_years", "sub_grade": "grade_id", "term": months_in("code")}
 _FINANCES = "annual_inc, annual_inc_joint, dti, dti_joint"
 _NORMALIZED_ROWS = {
     **{name: f"FROM {name}" for name in SOURCE_TABLES if name != "applicant_snapshot"},
@@ -175,3 +175,21 @@ _NORMALIZED_ROWS = {
 }
 
 SOURCE_NORMALIZE = stacked(table_size(name, rows) for name, rows in _NORMALIZED_ROWS.items())
+
+
+def _written(field: Field) -> str:
+    if field.max_length is None:
+        return f"coalesce({field.name}::VARCHAR, 'NULL')"
+    quoted = rf"""regexp_replace({field.name}, '[\\''"]', '\\\0', 'g')"""
+    escaped = rf"replace(replace(replace({quoted}, chr(10), '\n'), chr(13), '\r'), chr(0), '\0')"
+    return f"coalesce(chr(39) || {escaped} || chr(39), 'NULL')"
+
+
+SOURCE_DUMP_EXPORT = stacked(
+    f"""
+    SELECT '{name}' AS source_table, {table.key} AS key_value,
+           '(' || concat_ws(',', {", ".join(map(_written, table.fields))}) || ')' AS tuple_text
+    FROM {name}
+    """
+    for name, table in SOURCE_TABLES.items()
+)

@@ -46,8 +46,12 @@ def canonical(lookup: str, alias: str, among: str = "lookup_code") -> str:
     return f"(SELECT arg_min(c.code, c.code_id) FROM {among} c WHERE {alike})"
 
 
+def months_in(term_code: str) -> str:
+    return f"try_cast(regexp_extract({term_code}, '^[0-9]{{1,3}}$') AS INT)"
+
+
 def term_months(alias: str) -> str:
-    return f"try_cast(regexp_extract({code('term', alias)}, '^[0-9]{{1,3}}$') AS INT)"
+    return months_in(code("term", alias))
 
 
 def count_where(condition: str) -> str:

@@ -5,7 +5,7 @@ an applicant's finances and credit history share one row, and ``employment`` hol
 ``plans.ingest.layouts`` converts in both directions.
 """
 
-from pyspark.sql.types import ByteType
+from pyspark.sql.types import ByteType, IntegerType
 
 from creditloom.sources.schema import (
     APPLICANT_SNAPSHOT,
@@ -24,7 +24,7 @@ from creditloom.sources.schema import (
     text_field,
 )
 
-# The declared length of each lookup's code. Grades come before the sub-grades that refer to them.
+# The declared length of each lookup's code. A term has a number instead.
 _CODE_LENGTHS = {
     "application_type": 16,
     "disbursement_method": 16,
@@ -41,7 +41,7 @@ _CODE_LENGTHS = {
     "settlement_status": 64,
     "state": 16,
     "sub_grade": 2,
-    "term": 3,
+    "term": None,
     "verification_status": 32,
     "zip3": 3,
 }
@@ -56,11 +56,12 @@ def stored_code_column(lookup: str) -> str:
 def _lookup_table(lookup: str) -> Table:
     key = id_field(id_column(lookup), required=True)
     code = text_field(stored_code_column(lookup), _CODE_LENGTHS[lookup], required=True)
-    wider = {
+    special = {
         "emp_length": (key, Field("years", ByteType()), code),
         "sub_grade": (key, code, id_field("grade_id", required=True)),
+        "term": (key, Field(code.name, IntegerType(), required=True)),
     }
-    return Table(f"dim_{lookup}", wider.get(lookup, (key, code)))
+    return Table(f"dim_{lookup}", special.get(lookup, (key, code)))
 
 
 def _part_of_snapshot(name: str, *, financial: bool) -> Table:
@@ -94,8 +95,7 @@ CREDIT_HISTORY = _part_of_snapshot("credit_history_snapshot", financial=False)
 
 NORMALIZED_TABLES: Layout = layout_of(
     BORROWER,
-    *LOOKUP_TABLES.values(),
-    EMP_TITLES,
+    *sorted([*LOOKUP_TABLES.values(), EMP_TITLES], key=lambda table: (table.name == "dim_sub_grade", table.name)),
     LISTING,
     APPLICATION,
     LOAN,

@@ -7,6 +7,9 @@ import pytest
 
 from creditloom import LoanBook, TableStore
 from creditloom.plans.ingest import chain, ordered, quarantine, sql
+from creditloom.plans.ingest.dump_export import export_dumps, table_definition, written_tuples
+from creditloom.plans.ingest.lenient import coerced_rows
+from creditloom.plans.quality.dump_checks import primary_key_problems
 from creditloom.plans.runs import last_run
 from creditloom.sources import dumps
 from creditloom.sources.dump_files import read_dumps
@@ -131,17 +134,58 @@ def test_the_first_fault_of_a_tuple_is_named(files):
     assert_same_rows(checked.select("tuple_no", "fault"), list(enumerate(faults.values(), start=1)))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 900])
-def test_files_on_disk_give_the_same_tuples_whole_or_in_pieces(spark, tmp_path, hostile, hostile_dir, whole_file_bytes):
+def test_results_do_not_depend_on_how_files_are_cut(spark, tmp_path, hostile, hostile_dir):
     for file in sorted(hostile["dump_file"], key=lambda file: file["file_name"]):
         folder = tmp_path / f"{len(list(tmp_path.iterdir())):04d}" / f"branch_{file['batch_id']}"
         folder.mkdir(parents=True)
         (folder / f"books_{file['source_table']}.sql").write_bytes(file["sql_text"].encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        parsed = dumps.tuples(read_dumps(spark, str(tmp_path), whole_file_bytes))
-        found = rows_of(parsed.orderBy(*dumps.DUMP_ORDER).select("batch_id", "source_table", "fields"))
+
+    def results(files) -> list[list[tuple]]:
+        store, payments = TableStore.in_scratch(spark, "test"), SOURCE_TABLES["payment_status_snapshot"]
+        quarantine.load_with_quarantine(files, store)
+        reports = quarantine.load_report(files, store), primary_key_problems(files), coerced_rows(files, payments)
+        return [sorted(rows_of(rows), key=repr) for rows in (dumps.parse(files), *reports)]
+
+    whole = read_dumps(spark, str(tmp_path))
+    found = rows_of(dumps.tuples(whole).orderBy(*dumps.DUMP_ORDER).select("batch_id", "source_table", "fields"))
     in_order = f"SELECT batch_id, source_table, fields FROM {sql.TUPLES} ORDER BY file_name, tuple_no"
     assert found == rows_of(duck(hostile_dir, in_order))
+    expected = results(whole)
+    for whole_file_bytes, split_bytes in [(0, "700"), (900, "4000")]:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}):
+            cut = read_dumps(spark, str(tmp_path), whole_file_bytes)
+        assert results(cut) == expected
+
+
+def test_a_large_file_is_cut_at_statements_however_they_are_written(spark, tmp_path):
+    statements = "".join(f"  insert into `t` values\r\n({2 * n + 1}),\r\n({2 * n + 2});\r\n-- note\r\n" for n in range(60))
+    (tmp_path / "loan.sql").write_bytes(statements.encode("utf-8-sig"))
+    (tmp_path / "employment.sql").write_text("-- no statement\n" * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        cut = read_dumps(spark, str(tmp_path), whole_file_bytes=1000)
+    assert_same_rows(cut.groupBy("source_table").count(), [("employment", 1), ("loan", 61)])
+    for files in (cut, read_dumps(spark, str(tmp_path))):
+        assert_same_rows(dumps.tuples(files).select("tuple_no", "fields"), [(n, [str(n)]) for n in range(1, 121)])
+
+
+def test_exported_dumps_restore_to_the_same_rows_and_replace_earlier_ones(spark, source, hostile_dir, tmp_path, store):
+    titles = ["", "NULL", " a\tb ", "it's \"x\" \\n \\", "line\r\nbreak\0", "),(;", "Técnico 😀", None]
+    book = LoanBook.open(
+        spark,
+        source(
+            employment=[{"application_id": 700 * n - 9, "emp_title": title} for n, title in enumerate(titles)],
+            loan_terms=[{"loan_id": 1, "installment": "-0.5", "int_rate": 0}],
+        ),
+    )
+    folder = str(tmp_path / "export")
+    export_dumps(LoanBook.open(spark, hostile_dir), folder)
+    export = export_dumps(book, folder)
+    assert ("loan_terms", 1, "(1,NULL,NULL,NULL,-0.50,0.00)") in rows_of(written_tuples(export))
+    quarantine.load_with_quarantine(read_dumps(spark, folder), store)
+    for name, table in SOURCE_TABLES.items():
+        texts = [file.read_text("utf-8") for part in export.locations(name) for file in Path(part).glob("*.sql")]
+        assert texts and all(text.startswith(f"SET NAMES utf8mb4;\n{table_definition(table)}\n") for text in texts)
+        assert_same_rows(store.read(name).select(*table.columns), rows_of(book[name]))
 
 
 def test_the_quarantine_explains_everything_that_was_not_loaded(files, store):

@@ -8,13 +8,22 @@ import pytest
 from creditloom import LoanBook, TableStore
 from creditloom.cli import main
 from creditloom.cli.commands import EXIT_BATCHES_STOPPED
+from creditloom.plans.dashboard import queries as dashboard
+from creditloom.plans.dashboard import sql as dashboard_sql
 from creditloom.plans.ingest import layouts, ordered
-from creditloom.plans.sql import CATALOG, fold
+from creditloom.plans.ingest import queries as ingest
+from creditloom.plans.ingest import sql as ingest_sql
+from creditloom.plans.ingest.database_restore import restore_database
+from creditloom.plans.sql import CATALOG, fold, months_in
 from creditloom.sources.book import folder_reader
+from creditloom.sources.dump_files import read_database_dumps
 from creditloom.sources.normalized import NORMALIZED_TABLES
 from creditloom.sources.schema import SOURCE_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
+FIVE_QUESTIONS = (
+    "yearly_risk_appetite", "best_paying_profiles", "purpose_delinquency", "dti_delinquency", "state_volume_risk"
+)
 TUPLES = {
     "borrower": "(1,'walk-in')",
     "dim_state": "(4,'NM'),(5,'ZZ')",
@@ -24,7 +33,9 @@ TUPLES = {
     "dim_sub_grade": "(8,'E2',3)",
     "dim_emp_length": "(6,7,'seven years')",
     "dim_emp_title": r"(9,'Baker\'s aide')",
-    "application": "(1,1,'W','k','2020-01-01',NULL,NULL,NULL,NULL,NULL,NULL)",
+    "dim_initial_list_status": "(2,'w')",
+    "listing": "(5,2,'/offers/5')",
+    "application": "(1,1,'W','k','2020-01-01',NULL,NULL,NULL,NULL,NULL,5)",
     "loan": "(7,1,NULL,'2020-01-05',NULL,8,3,1)",
     "loan_terms": "(7,900,800,800,25.5,9.5)",
     "employment": "(1,9,6,2),(2,404,NULL,NULL)",
@@ -54,19 +65,71 @@ def test_every_table_comes_after_those_that_it_refers_to():
 
 @pytest.mark.usefixtures("without_auto_broadcast")
 def test_normalizing_and_consolidating_only_unifies_the_spelling_of_titles(spark, hostile_dir, store):
-    layouts.normalize(LoanBook.open(spark, hostile_dir), store)
-    book = layouts.consolidated(spark, folder_reader(spark, store.root, NORMALIZED_TABLES))
+    given = LoanBook.open(spark, hostile_dir)
+    layouts.normalize(given, store)
+    book = layouts.consolidated(spark, folder_reader(spark, store.root, NORMALIZED_TABLES), given["lookup_code"])
     first_spelling = f"arg_min(emp_title, application_id) OVER (PARTITION BY {fold('emp_title')})"
     expected = {name: f"FROM {name}" for name in SOURCE_TABLES}
     expected["employment"] = f"SELECT * REPLACE ({first_spelling} AS emp_title) FROM employment"
     for name, statement in expected.items():
         assert_matches_sql(book[name], hostile_dir, statement)
     entries = f"""
-        SELECT code_id, lookup_name, code, if(lookup_name = 'sub_grade', grade_id, NULL) AS grade_id,
+        SELECT code_id, lookup_name, if(lookup_name = 'term', {months_in("code")}::VARCHAR, code) AS code,
+               first(display_name) OVER (PARTITION BY lookup_name, code ORDER BY code_id) AS display_name,
+               if(lookup_name = 'sub_grade', grade_id, NULL) AS grade_id,
                if(lookup_name = 'emp_length', emp_years, NULL) AS emp_years
         FROM {CATALOG}
     """
-    assert_matches_sql(book["lookup_code"].drop("display_name", "added_in"), hostile_dir, entries)
+    keeps_its_code = "lookup_name <> 'term' OR code IN ('36', '60')"
+    catalog = book["lookup_code"].drop("added_in")
+    assert_matches_sql(catalog.where(keeps_its_code), hostile_dir, f"FROM ({entries}) WHERE {keeps_its_code}")
+    assert_matches_sql(catalog.drop("display_name"), hostile_dir, f"SELECT * EXCLUDE (display_name) FROM ({entries})")
+
+
+def test_the_dashboard_reads_the_same_from_a_consolidated_source(spark, sample_dir, store):
+    book = LoanBook.open(spark, sample_dir)
+    layouts.consolidate(layouts.normalized(book).__getitem__, store, labels=book["lookup_code"])
+    for question in FIVE_QUESTIONS:
+        answer = getattr(dashboard, question)(spark, store.root)
+        assert_matches_sql(answer, sample_dir, getattr(dashboard_sql, question.upper()), ordered=True)
+
+
+def test_a_database_is_restored_with_given_labels_and_a_later_stop_publishes_nothing(spark, dumps_dir, source, tmp_path):
+    output = str(tmp_path / "database")
+    names = [{"lookup_name": "home_ownership", "code": "RENT", "code_id": n, "display_name": f"#{n}"} for n in (8, 3)]
+    labels = LoanBook.open(spark, source(lookup_code=names))["lookup_code"]
+    (loan,) = restore_database(read_database_dumps(spark, str(dumps_dir)), output, labels).loan_details().collect()
+    assert {name: value for name, value in loan.asDict().items() if value is not None} == {
+        **{"loan_id": 7, "application_id": 1, "application_date": "2020-01-01", "decision_date": "2020-01-05"},
+        **{"external_borrower_key": "walk-in", "grade_code": "E", "sub_grade_code": "E2", "term_months": 48},
+        **{"emp_title": "Baker's aide", "original_text": "seven years", "years": 7, "annual_inc": 52_000, "dti": 12.5},
+        **{"home_ownership_code": "RENT", "home_ownership_name": "#3", "funded_amount": 800, "int_rate": 9.5},
+        **{"url": "/offers/5", "initial_list_status_code": "w"},
+    }
+
+    next(dumps_dir.glob("*/books_dim_term.sql")).write_text("INSERT INTO `dim_term` VALUES (1,'ten');")
+    assert main(["restore-database", str(dumps_dir), output], spark) == EXIT_BATCHES_STOPPED
+    stop = TableStore(spark, f"{output}/normalized").notes["stop"]
+    assert (stop["source_table"], stop["reason"]) == ("dim_term", "term_months does not fit")
+    assert TableStore(spark, f"{output}/source").version == 1
+
+
+def test_no_dumps_restore_no_loans(spark, empty_dir, tmp_path):
+    restored = restore_database(read_database_dumps(spark, empty_dir), str(tmp_path))
+    assert restored.stop["reason"] == "no file" and restored.loan_details().isEmpty()
+
+
+def test_the_sample_database_gives_each_dumped_loan_once(spark, sample_dir):
+    dumped = f"""
+        WITH dump_file AS (
+            SELECT file_id AS file_name, 0 AS batch_id, source_table, sql_text
+            FROM '{sample_dir}/normalized_dump.parquet' WHERE source_table = 'loan'
+        )
+        SELECT fields[1]::BIGINT AS loan_id, fields[2]::BIGINT AS application_id, fields[4] AS decision_date
+        FROM {ingest_sql.TUPLES}
+    """
+    restored = ingest.normalized_dump_restore(spark, sample_dir)
+    assert_matches_sql(restored.select("loan_id", "application_id", "decision_date"), sample_dir, dumped)
 
 
 def test_normalized_dumps_become_a_source(spark, dumps_dir, tmp_path):
