@@ -1,24 +1,39 @@
 """Expected loss of open loans: the chance of default, times the balance at that time, times the loss on it.
 
 Timing comes from a life table per grade, in which repaid and running loans count for as long as they
-were watched. Loans that are behind already first face the charge-off chance of their status.
+were watched. The applicant's debt, income, housing and employment, the vintage and a past hardship each
+scale that risk by what such loans have shown. Loans that are behind already first face the charge-off chance
+of their status. A loan under a settlement loses the part that the settlement forgives.
 """
 
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.credit import CHARGED_OFF, DELINQUENT_STATUSES, FULLY_PAID, has_status, is_lost
+from creditloom.functions.credit import (
+    CHARGED_OFF,
+    DELINQUENT_STATUSES,
+    FULLY_PAID,
+    LOST_STATUSES,
+    dti_bucket,
+    has_status,
+    income_bracket,
+    is_lost,
+)
 from creditloom.functions.dates import months_apart, real_date
-from creditloom.functions.numbers import clamp, or_zero, ratio
+from creditloom.functions.numbers import clamp, or_zero, ratio, total
 from creditloom.functions.text import folded
 from creditloom.operators.merge import join_nulls_equal
 from creditloom.operators.sizing import broadcast_if_small
 from creditloom.plans.portfolio.losses import net_recovery, unpaid_principal
 from creditloom.runtime.scratch import materialize
 from creditloom.runtime.session import run_together
-from creditloom.sources.book import LoanBook
+from creditloom.sources.book import LoanBook, has_row
+from creditloom.sources.constants import constant_array
 from creditloom.sources.schema import code_column, id_column
 
 BAND_MONTHS = 6
@@ -31,9 +46,54 @@ _SHOWN_LOOKUPS = {"grade": "segment", "purpose": "purpose", "state": "region", "
 # A grade's own experience is blended with the whole book's, which weighs as much as this.
 _PRIOR_LOAN_MONTHS = 500
 _PRIOR_LOST_LOANS = 20
+# A trait's relative risk is drawn towards 1 by so many defaults, both expected and observed.
+_PRIOR_DEFAULTS = 50
 
+_TRAIT_TABLES = ("applicant_snapshot", "employment", "hardship_case")
+_TRAIT_LOOKUPS = ("home_ownership", "emp_length")
 
-def learn_loss_model(book: LoanBook) -> DataFrame:
+
+@dataclass(frozen=True)
+class LossModel:
+    """The stored ``life_tables`` of the grades, and the relative risk of each trait, such as ``hardship=true``."""
+
+    by_grade: DataFrame
+    relative_risks: Mapping[str, float]
+
+
+def learn_loss_model(book: LoanBook, recognition_months: int = 5) -> LossModel:
+    """A trait's relative risk is the defaults of its loans, over those that their grades and ages would give.
+
+    A loan is declared lost ``recognition_months`` after its last payment: one until the next falls due, and 120
+    days of arrears. So a running loan's latest months cannot have shown a default yet, and do not count as watched.
+    """
+    is_running = ~has_status(FULLY_PAID, *LOST_STATUSES)
+    watched = F.when(is_running, F.col("age") - recognition_months).otherwise(F.col("age"))
+    loans = _with_age(_loans_with_traits(book)).withColumn("age", watched)
+    has_loss = is_lost() & (unpaid_principal() > 0)
+    history = loans.select(
+        *("grade_code", "age", F.array_compact(F.array(*_traits())).alias("traits"), is_lost().alias("is_lost")),
+        F.when(has_loss, unpaid_principal()).alias("unpaid"),
+        F.when(has_loss, net_recovery()).alias("recovered"),
+    )
+    history = materialize(history, "loan-history")
+    by_grade = materialize(life_tables(history), "life-tables")
+    by_band = F.transform("hazards", lambda hazard, band: hazard * _months_watched(band))
+    expected = F.sum(F.col("loans") * F.aggregate(by_band, F.lit(0.0), lambda so_far, more: so_far + more))
+    by_trait = (
+        history.withColumn("trait", F.explode("traits"))
+        .groupBy("grade_code", "age", "trait")
+        .agg(F.count("*").alias("loans"), F.count_if("is_lost").alias("lost"))
+    )
+    risks = (
+        join_nulls_equal(by_trait, broadcast_if_small(by_grade), ["grade_code"], "inner")
+        .groupBy("trait")
+        .agg((F.sum("lost") + _PRIOR_DEFAULTS) / (expected + _PRIOR_DEFAULTS))
+    )
+    return LossModel(by_grade, dict(risks.collect()))
+
+
+def life_tables(history: DataFrame) -> DataFrame:
     """Per grade, the monthly default ``hazards`` in each band of loan age, and the ``loss_given_default``.
 
     The last band is open-ended. A band in which no loan was ever watched has the grade's overall hazard.
@@ -48,7 +108,7 @@ def learn_loss_model(book: LoanBook) -> DataFrame:
     usual_recovery = or_zero(pooled("recovered", "unpaid", "band")) * _PRIOR_LOST_LOANS
     severity = clamp(1 - (own_recovery + usual_recovery) / (F.col("losses") + _PRIOR_LOST_LOANS), 0, 1)
     return (
-        _experience(book)
+        _experience(history)
         .withColumns({"hazard": hazard, "severity": severity})
         .groupBy("grade_code")
         .agg(
@@ -58,14 +118,15 @@ def learn_loss_model(book: LoanBook) -> DataFrame:
     )
 
 
-def forecast_losses(book: LoanBook, loss_model: DataFrame, roll_chances: DataFrame, months: int = 60) -> DataFrame:
+def forecast_losses(book: LoanBook, loss_model: LossModel, roll_chances: DataFrame, months: int = 60) -> DataFrame:
     """Per open loan, with its allocation cell: ``default_chance`` and ``expected_loss`` over the coming months.
 
     ``roll_chances`` has a ``chargeoff_chance`` per ``grade_code`` and ``loan_status``. A loan in default
     counts as lost now. The others pay on schedule until they default; without terms the balance stays.
-    A loan's months are added up in the task that makes them, so they are never shuffled.
+    ``balance_at_horizon`` is what the schedule leaves unpaid after the last month: it is still at risk then,
+    and more ``months`` bring it into the forecast. A loan's months are added up in the task that makes them.
     """
-    by_grade = loss_model.select("grade_code", "loss_given_default", _survival(months).alias("survival"))
+    by_grade = loss_model.by_grade.select("grade_code", "loss_given_default", _survival(months).alias("survival"))
     by_status = roll_chances.select("grade_code", F.col("loan_status").alias("loan_status_code"), "chargeoff_chance")
     writes = {"grade": partial(materialize, by_grade, "hazards"), "status": partial(materialize, by_status, "rolls")}
     learned = {name: broadcast_if_small(rows) for name, rows in run_together(book.spark, writes).items()}
@@ -73,11 +134,15 @@ def forecast_losses(book: LoanBook, loss_model: DataFrame, roll_chances: DataFra
     loans = join_nulls_equal(loans, learned["status"], ["grade_code", "loan_status_code"], "left")
 
     at_once = or_zero(F.when(is_lost(), 1.0).when(has_status(*DELINQUENT_STATUSES), F.col("chargeoff_chance")))
-    severity = F.coalesce("loss_given_default", F.lit(1.0))
-    carried = ["out_prncp", "at_once", "loss_given_default", *map(id_column, _SHOWN_LOOKUPS)]
+    forgiven = clamp(1 - F.col("settlement_percentage").cast("double") / 100, 0, 1)
+    known_risks = F.map_from_entries(constant_array(loss_model.relative_risks.items(), "trait string, risk double"))
+    risk = math.prod(F.coalesce(F.try_element_at(known_risks, trait), F.lit(1.0)) for trait in _traits())
+    severity = F.coalesce(forgiven, "loss_given_default", F.lit(1.0))
+    own = {"at_once": at_once, "risk": risk, "loss_given_default": severity}
+    carried = ["out_prncp", "at_once", "loss_given_default", "balance_at_horizon", *map(id_column, _SHOWN_LOOKUPS)]
     defaults = (1 - F.col("at_once")) * F.col("default_chance")
     outlook = (
-        _coming_months(loans.withColumns({"at_once": at_once, "loss_given_default": severity}), months)
+        _coming_months(loans.withColumns(own), months)
         .groupBy("loan_id", *carried)
         .agg(F.sum(defaults).alias("later"), F.sum(defaults * F.col("balance")).alias("defaulted_later"))
     )
@@ -89,38 +154,68 @@ def forecast_losses(book: LoanBook, loss_model: DataFrame, roll_chances: DataFra
         F.least(F.col("at_once") + F.col("later"), F.lit(1.0)).alias("default_chance"),
         "loss_given_default",
         (defaulted * F.col("loss_given_default")).alias("expected_loss"),
+        "balance_at_horizon",
     )
 
 
-def _experience(book: LoanBook) -> DataFrame:
+def backtest(forecast: DataFrame, later: LoanBook) -> DataFrame:
+    """One row: the forecast ``loans`` that a later book has, their ``expected_defaults``, and their ``defaults``."""
+    outcomes = later.loans_with(codes=["loan_status"]).select("loan_id", is_lost().alias("is_lost"))
+    return forecast.join(outcomes, "loan_id").agg(
+        F.count("*").alias("loans"),
+        total("default_chance").alias("expected_defaults"),
+        F.count_if("is_lost").alias("defaults"),
+    )
+
+
+def _loans_with_traits(book: LoanBook, *tables: str) -> DataFrame:
+    tables = ("loan_terms", "payment_status_snapshot", *_TRAIT_TABLES, *tables)
+    return book.loans_with(*tables, codes=["loan_status", "grade", *_TRAIT_LOOKUPS])
+
+
+def _traits() -> list[Column]:
+    """Texts such as ``income=40-60k``; null where unknown. Brackets, years and the catalog bound their number.
+
+    Having had no hardship is no trait: a finished loan's record is complete, but an open loan may still get one.
+    """
+    values = {
+        "dti": dti_bucket(F.col("dti")),
+        "income": income_bracket(F.col("annual_inc")),
+        "hardship": has_row("hardship_case"),
+        "vintage": F.year(real_date("decision_date")),
+        **{lookup: F.col(code_column(lookup)) for lookup in _TRAIT_LOOKUPS},
+    }
+    return [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()]
+
+
+def _months_watched(band: Column) -> Column:
+    into_band = F.greatest(F.col("age") + 1 - band * BAND_MONTHS, F.lit(0))
+    return F.when(band < BANDS - 1, F.least(into_band, F.lit(BAND_MONTHS))).otherwise(into_band)
+
+
+def _experience(history: DataFrame) -> DataFrame:
     """Per grade and band, the loan ``months`` watched and the ``defaults`` in them, beside the grade's recoveries."""
-    loans = _with_age(book.loans_with("loan_terms", "payment_status_snapshot", codes=["loan_status", "grade"]))
-    has_loss = is_lost() & (unpaid_principal() > 0)
-    by_age = loans.groupBy("grade_code", "age").agg(
+    by_age = history.groupBy("grade_code", "age").agg(
         F.count("*").alias("loans"),
-        F.count_if(is_lost()).alias("lost"),
-        F.count_if(has_loss).alias("losses"),
-        F.sum(F.when(has_loss, unpaid_principal())).alias("unpaid"),
-        F.sum(F.when(has_loss, net_recovery())).alias("recovered"),
+        F.count_if("is_lost").alias("lost"),
+        F.count("unpaid").alias("losses"),
+        *(F.sum(name).alias(name) for name in ("unpaid", "recovered")),
     )
     band, age = F.col("band"), F.col("age")
-    into_band = F.greatest(age + 1 - band * BAND_MONTHS, F.lit(0))
-    watched = F.when(band < BANDS - 1, F.least(into_band, F.lit(BAND_MONTHS))).otherwise(into_band)
     return (
         by_age.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
         .groupBy("grade_code", "band")
         .agg(
-            F.sum(F.col("loans") * watched).alias("months"),
-            or_zero(F.sum(F.when(age.isNotNull() & (_band_of(age) == band), F.col("lost")))).alias("defaults"),
+            F.sum(F.col("loans") * _months_watched(band)).alias("months"),
+            or_zero(F.sum(F.when(_band_of(age) == band, F.col("lost")))).alias("defaults"),
             *(F.sum(name).alias(name) for name in ("losses", "unpaid", "recovered")),
         )
     )
 
 
 def _open_loans(book: LoanBook) -> DataFrame:
-    tables = ("loan_terms", "payment_status_snapshot", "application", "application_address")
     is_closed = folded("code").isin(FULLY_PAID.lower(), CHARGED_OFF.lower())
-    loans = book.loans_with(*tables, codes=["loan_status", "grade"])
+    loans = _loans_with_traits(book, "application", "application_address", "settlement_case")
     loans = book.catalog.attach(loans, "loan_status", is_closed=is_closed)
     return loans.where((F.col("out_prncp") > 0) & ~F.coalesce("is_closed", F.lit(False)))
 
@@ -146,28 +241,37 @@ def _coming_months(loans: DataFrame, months: int) -> DataFrame:
     }
     # Repayments grow by the interest that they save, so the first one bounds how long the loan runs.
     last_month = F.least(F.try_divide(owed, repayment), F.lit(months - 1)).cast("int")
-    repayments_made = F.coalesce(F.try_divide(F.expm1(month * F.col("growth")), rate), month)
 
-    def alive_after(passed: Column | int) -> Column:
-        return F.get("survival", F.col("age") + passed)
+    def balance_after(passed: Column) -> Column:
+        return owed - repayment * F.coalesce(F.try_divide(F.expm1(passed * F.col("growth")), rate), passed)
+
+    def alive_after(passed: Column) -> Column:
+        return F.pow(ratio(F.get("survival", F.col("age") + passed), F.get("survival", "age")), "risk")
 
     return (
         _with_age(loans)
         .withColumns(terms)
         .withColumn("repayment", F.greatest(F.col("installment") - owed * rate, F.lit(0.0)))
         .withColumn("growth", F.log1p(rate))
+        .withColumn("balance_at_horizon", F.greatest(balance_after(F.lit(months)), F.lit(0.0)))
         .withColumn("month", F.explode(F.sequence(F.lit(0), last_month)))
-        .withColumn("balance", owed - repayment * repayments_made)
-        .withColumn("default_chance", or_zero(ratio(alive_after(month) - alive_after(month + 1), alive_after(0))))
+        .withColumn("balance", balance_after(month))
+        .withColumn("default_chance", or_zero(alive_after(month) - alive_after(month + 1)))
         .where(F.col("balance") > 0)
     )
 
 
 def _with_age(loans: DataFrame) -> DataFrame:
-    """Add the ``age``: months from the decision to the last payment; null if that cannot be told."""
+    """Add the ``age``: months from the decision to the last payment.
+
+    Where the dates do not tell, it is the number of installments that the payments come to. So every loan has
+    an age, and one that never paid has age 0.
+    """
     months = months_apart("decided", "last_paid")
+    installments = ratio(or_zero("total_rec_prncp") + or_zero("total_rec_int"), F.col("installment"))
+    by_payments = F.round(clamp(installments, 0, _LAST_BAND_START)).cast("int")
     dated = loans.withColumns({"decided": real_date("decision_date"), "last_paid": real_date("last_pymnt_d")})
-    return dated.withColumn("age", F.when(months >= 0, months))
+    return dated.withColumn("age", F.coalesce(F.when(months >= 0, months), by_payments, F.lit(0)))
 
 
 def _band_of(age: Column) -> Column:

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom import LoanBook
+from creditloom import LoanBook, UpdatedBook
+from creditloom.plans.history.monthly import chargeoff_chances
 from creditloom.plans.models import default_risk, expected_loss, pricing, queries, sql
 from creditloom.plans.models.scorecard import Measure, Scorecard
 from creditloom.plans.models.segments import Segmentation
@@ -171,7 +172,8 @@ def test_expected_losses_match_what_unseen_loans_go_on_to_lose(spark, source):
     history = LoanBook.open(spark, simulated_book(source, 1, lambda chance: min(chance.randrange(1, 60), 36)))
     new_loans = LoanBook.open(spark, simulated_book(source, 2, lambda _: 0))
     no_rolls = constant_table(spark, [], "grade_code string, loan_status string, chargeoff_chance double")
-    forecast = expected_loss.forecast_losses(new_loans, expected_loss.learn_loss_model(history), no_rolls)
+    model = expected_loss.learn_loss_model(history, recognition_months=0)
+    forecast = expected_loss.forecast_losses(new_loans, model, no_rolls)
     lost = """
         SELECT ['A', 'G'][grade_id], sum(4 * recoveries)::DOUBLE
         FROM loan NATURAL JOIN payment_status_snapshot GROUP BY 1
@@ -189,3 +191,37 @@ def test_each_open_loan_is_expected_to_lose_at_most_its_balance(spark, request,
     assert loans.default_chance.between(0, 1).all()
     assert (loans.default_chance[loans.loan_status == "Default"] == 1).all()
     assert loans.expected_loss.between(0, loans.exposure.astype(float) * loans.default_chance * (1 + 1e-9)).all()
+
+
+def test_unpaid_loans_count_at_age_zero_and_a_loans_own_record_shapes_its_loss(spark, source):
+    """200 loans under hardship never paid; 1,800 others are a month old and pay nothing back."""
+    status = [STATUS_ID["Charged Off"]] * 200 + [STATUS_ID["Current"]] * 1_800
+    book = LoanBook.open(
+        spark,
+        source(
+            lookup_code=codes("loan_status", *STATUSES),
+            loan=[{"loan_id": key, "loan_status_id": status_id} for key, status_id in enumerate(status)],
+            payment_status_snapshot=[{"loan_id": key, "out_prncp": 100} for key in (200, 201, 202)],
+            hardship_case=[{"loan_id": key} for key in range(201)],
+            settlement_case=[{"loan_id": 202, "settlement_percentage": 40}],
+        ),
+    )
+    model = expected_loss.learn_loss_model(book, recognition_months=0)
+    assert model.by_grade.first()["hazards"][0] == pytest.approx(0.1)
+    no_rolls = constant_table(spark, [], "grade_code string, loan_status string, chargeoff_chance double")
+    forecast = expected_loss.forecast_losses(book, model, no_rolls, months=1)
+    in_hardship, others = 1 - 0.9 ** (250 / 70.1), 0.1
+    assert_same_rows(
+        forecast.select("loan_id", "default_chance", "expected_loss", "balance_at_horizon"),
+        [(200, in_hardship, 100 * in_hardship, 100), (201, others, 100 * others, 100), (202, others, 60 * others, 100)],
+    )
+
+
+def test_a_years_forecast_from_the_export_comes_within_a_fifth_of_the_feeds_defaults(spark, data_dir):
+    """Life tables and relative risks know only the export, and roll chances only the feed's first quarter."""
+    book = LoanBook.open(spark, str(data_dir / "sf0.1"))
+    first_quarter = book.replace({"loan_update": book["loan_update"].where("exported_at < '2021-10-01'")})
+    model, rolls = expected_loss.learn_loss_model(book), chargeoff_chances(first_quarter, [12])
+    forecast = expected_loss.forecast_losses(book, model, rolls, months=12)
+    _, expected, observed = expected_loss.backtest(forecast, UpdatedBook(book).changed_loans()).first()
+    assert observed > 100 and expected == pytest.approx(observed, rel=0.2)
