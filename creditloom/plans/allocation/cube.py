@@ -51,3 +51,25 @@ def cube_of(sums: DataFrame) -> DataFrame:
 def total_exposure(cube: DataFrame) -> int:
     """The money lent in all cells together."""
     return cube.agg(F.sum("exposure")).first()[0] or 0
+
+
+def exposure_by_region(cube: DataFrame) -> dict[str, int]:
+    """The money lent in each region; the catalog bounds their number."""
+    return dict(cube.groupBy("region").sum("exposure").collect())
+
+
+def with_forecast_losses(cube: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The cube with the risk and the loss that are forecast for each cell's open loans, instead of past ones.
+
+    Rates are yearly, so the forecast should cover twelve months. A cell without open loans keeps its history.
+    """
+    owed = F.sum("exposure")
+    ahead = forecast.groupBy(*CELL).agg(
+        ratio(F.sum(F.col("default_chance") * F.col("exposure")), owed).alias("coming_risk"),
+        ratio(F.sum("expected_loss"), owed).alias("coming_loss"),
+    )
+    replaced = {
+        "risky_share": F.coalesce("coming_risk", "risky_share"),
+        "margin": F.coalesce(F.col("avg_rate") / 100 - F.col("coming_loss"), "margin"),
+    }
+    return cube.join(ahead, list(CELL), "left").withColumns(replaced).select(*cube.columns)

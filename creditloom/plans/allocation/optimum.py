@@ -1,22 +1,24 @@
-"""The allocation with the greatest expected margin, found with window functions.
-
-Without the risk ceiling the linear program is solved by filling the best cells first, up to each
-region's quota and then up to the capital: two running sums. The ceiling is brought in by charging a
-*price* for risk above it (a Lagrange multiplier). Each Spark pass fills the cube at several prices for
-all scenarios and returns two totals per fill. A blend of one fill that is too risky and one that is
-safe meets the ceiling exactly, and every fill also proves an upper bound on the optimum, so the search
-stops with a guarantee rather than after a fixed number of passes.
+"""The allocation with the greatest expected margin, found region by region (Dantzig and Wolfe, 1960).
+
+A region on its own is solved by a running sum: fill the best cells first, up to its quota. The rules that
+regions share, which are capital, risk and segment quotas, are brought in by charging *prices* for them.
+Each Spark pass fills all regions of all scenarios at the current prices and returns totals per region and
+segment. The best blend of the fills so far obeys all rules and gives the next prices. Every pass also
+proves an upper bound, so the search stops with a guarantee rather than after a fixed number of passes.
 """
 
 import logging
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero, ratio, total
+from creditloom.plans.allocation.blending import best_blend
 from creditloom.plans.allocation.cube import CELL
 from creditloom.plans.allocation.rules import Limits
 from creditloom.sources.constants import constant_array
@@ -25,9 +27,11 @@ from creditloom.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 DEFAULT_TOLERANCE = 1e-4
-_FIRST_PRICES = (0.0, 0.25, 1.0, 4.0)
 _NEGLIGIBLE_SHARE_OF_CAPITAL = 1e-12
-_TRIAL_COLUMNS = "trial int, price double, shift double, capital double, quota double, ceiling double"
+_TRIAL_COLUMNS = (
+    "scenario int, shift double, ceiling double, growth double, quota double, quotas map<string, double>,"
+    " capital_price double, risk_price double, segment_prices map<string, double>, weights map<string, double>"
+)
 
 
 @dataclass(frozen=True)
@@ -40,114 +44,150 @@ class Scenario:
 
 @dataclass(frozen=True)
 class Fill:
-    """The best allocation at one price of risk: its margin, and its risk beyond what the ceiling allows."""
+    """One region's best allocation at the prices of one pass: its margin, and what it uses of each shared rule."""
 
-    price: float
+    made_in_pass: int
+    region: str
     margin: float
-    excess_risk: float
-
+    usage: np.ndarray
 
-_NOTHING_LENT = Fill(math.inf, 0.0, 0.0)
 
-
-@dataclass
 class Solution:
-    """The fills on either side of the risk ceiling that are closest to it so far."""
-
-    scenario: Scenario
-    safe: Fill = _NOTHING_LENT
-    risky: Fill | None = None
-    upper_bound: float = math.inf
-
-    @property
-    def blend(self) -> list[tuple[Fill, float]]:
-        """The fills and weights that make up the best allocation found."""
-        if self.risky is None:
-            return [(self.safe, 1.0)]
-        weight = self.safe.excess_risk / (self.safe.excess_risk - self.risky.excess_risk)
-        return [(self.risky, weight), (self.safe, 1 - weight)]
-
-    @property
-    def margin(self) -> float:
-        return sum(fill.margin * weight for fill, weight in self.blend)
-
-    def record(self, fill: Fill) -> None:
-        """Tighten the upper bound by a new fill, and keep it if it is the closest on its side of the ceiling."""
-        self.upper_bound = min(self.upper_bound, fill.margin - fill.price * fill.excess_risk)
-        if fill.excess_risk <= 0:
-            self.safe = min(self.safe, fill, key=lambda known: known.price)
-        else:
-            self.risky = max(self.risky or fill, fill, key=lambda known: known.price)
-
-    def next_prices(self, tolerance: float) -> list[float]:
-        """Prices around the one at which both known fills are equally good; none once the gap is closed."""
-        if self.upper_bound == math.inf:
-            return list(_FIRST_PRICES)
+    """A scenario's fills so far, with the ``weights`` and the ``margin`` of their best blend.
+
+    Prices, bounds and usages list the capital, the risk beyond the ceiling, and the segments with a quota.
+    """
+
+    def __init__(self, scenario: Scenario, segments: Iterable[str]) -> None:
+        limits = scenario.limits
+        self.scenario = scenario
+        self.segments = [segment for segment in segments if limits.of_segment(segment) < limits.capital]
+        self.bounds = np.array([limits.capital, 0.0, *map(limits.of_segment, self.segments)])
+        self.prices = [np.zeros(len(self.bounds))]
+        self.fills: list[Fill] = []
+        self.weights = np.zeros(0)
+        self.margin, self.upper_bound = 0.0, math.inf
+
+    def is_within(self, tolerance: float) -> bool:
+        """Whether the gap to the upper bound is closed, or else rounding keeps the prices from moving."""
         allowed = tolerance * self.margin + _NEGLIGIBLE_SHARE_OF_CAPITAL * self.scenario.limits.capital
-        if self.risky is None or self.upper_bound - self.margin <= allowed:
-            return []
-        even = (self.risky.margin - self.safe.margin) / (self.risky.excess_risk - self.safe.excess_risk)
-        if not self.risky.price < even < self.safe.price:
-            return []
-        return [(self.risky.price + even) / 2, even, min((even + self.safe.price) / 2, 2 * even)]
+        is_stuck = any(np.allclose(self.prices[-1], tried, rtol=1e-10, atol=1e-14) for tried in self.prices[:-1])
+        return self.upper_bound - self.margin <= allowed or is_stuck
+
+    def record(self, totals: Iterable[Row]) -> None:
+        """Take in a pass at the latest prices: tighten the bound, blend again and set the next prices."""
+        sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(1 + len(self.bounds)))
+        for row in totals:
+            of_segments = (row.amount * (row.segment == segment) for segment in self.segments)
+            sums[row.region] += [row.gain, row.amount, row.excess, *of_segments]
+        new = [Fill(len(self.prices) - 1, region, figures[0], figures[1:]) for region, figures in sums.items()]
+        prices = self.prices[-1]
+        bound = prices @ self.bounds + sum(fill.margin - prices @ fill.usage for fill in new)
+        self.upper_bound = min(self.upper_bound, float(bound))
+        self.fills += new
+        self._blend()
+
+    def trial(self, number: int, pass_number: int, weights: dict[str, float] | None = None) -> tuple:
+        """The settings, in ``_TRIAL_COLUMNS``, with which Spark makes the fills of a pass."""
+        limits = self.scenario.limits
+        capital_price, risk_price, *segment_prices = self.prices[pass_number].tolist()
+        quotas = {region: min(quota, limits.capital) for region, quota in limits.region_quotas.items()}
+        return (
+            *(number, self.scenario.margin_shift, limits.risk_ceiling, limits.growth),
+            *(min(limits.regional_quota, limits.capital), quotas),
+            *(capital_price, risk_price, dict(zip(self.segments, segment_prices, strict=True)), weights),
+        )
+
+    def _blend(self) -> None:
+        """The weights of one region's fills sum to 1 at most. Amounts are scaled to about 1 for accuracy."""
+        scale = max(self.scenario.limits.capital, 1.0)
+        regions = np.array([fill.region for fill in self.fills], dtype=object)
+        of_region = np.array(sorted(set(regions)), dtype=object)[:, None] == regions
+        margins = np.array([fill.margin for fill in self.fills])
+        usage = np.array([fill.usage for fill in self.fills]).reshape(-1, len(self.bounds)).T
+        bounds = np.concatenate([self.bounds / scale, np.ones(len(of_region))])
+        self.weights, prices = best_blend(margins / scale, np.vstack([usage / scale, of_region]), bounds)
+        self.margin = float(margins @ self.weights)
+        self.prices.append(prices[: len(self.bounds)])
 
 
 def solve(cube: DataFrame, scenarios: Sequence[Scenario], tolerance: float = DEFAULT_TOLERANCE) -> list[Solution]:
     """Per scenario, a solution whose margin is within ``tolerance`` of the optimum. ``cube`` should be stored."""
-    solutions = [Solution(scenario) for scenario in scenarios]
-    while trials := [(solution, price) for solution in solutions for price in solution.next_prices(tolerance)]:
-        filled = _fill(cube, [(solution.scenario, price) for solution, price in trials])
-        totals = filled.groupBy("trial").agg(*(F.sum(F.col("amount") * F.col(name)) for name in ("gain", "excess")))
-        found = {trial: figures for trial, *figures in totals.collect()}
-        for trial, (solution, price) in enumerate(trials):
-            solution.record(Fill(price, *found.get(trial, (0.0, 0.0))))
+    segments = cube.agg(F.sort_array(F.collect_set("segment"))).first()[0]
+    solutions = [Solution(scenario, segments) for scenario in scenarios]
+    sums = [F.sum("amount").alias("amount"), *(F.sum(F.col("amount") * F.col(x)).alias(x) for x in ("gain", "excess"))]
+    while unsolved := {number: each for number, each in enumerate(solutions) if not each.is_within(tolerance)}:
+        filled = _fill(cube, [solution.trial(number, -1) for number, solution in unsolved.items()])
+        totals = defaultdict(list)
+        for row in sorted(filled.groupBy("scenario", "region", "segment").agg(*sums).collect()):
+            totals[row.scenario].append(row)
+        for number, solution in unsolved.items():
+            solution.record(totals[number])
     return solutions
 
 
-def allocation_of(cube: DataFrame, solution: Solution) -> DataFrame:
-    """The cube with the ``amount`` that the solution lends in each cell."""
-    blend = [(fill, weight) for fill, weight in solution.blend if fill is not _NOTHING_LENT]
-    weights = F.lit([weight for _, weight in blend])
+def allocations_of(cube: DataFrame, solutions: Sequence[Solution]) -> DataFrame:
+    """The cube once per ``scenario``, numbered from 0, with that scenario's ``margin`` and the ``amount`` lent."""
+    weights: dict[tuple[int, int], dict[str, float]] = defaultdict(dict)
+    for number, solution in enumerate(solutions):
+        for fill, weight in zip(solution.fills, solution.weights.tolist(), strict=True):
+            if weight:
+                weights[number, fill.made_in_pass][fill.region] = weight
     amounts = (
-        _fill(cube, [(solution.scenario, fill.price) for fill, _ in blend])
-        .groupBy(*CELL)
-        .agg(F.sum(F.col("amount") * F.get(weights, "trial")).alias("amount"))
+        _fill(cube, [solutions[number].trial(number, made_in, own) for (number, made_in), own in weights.items()])
+        .groupBy("scenario", *CELL)
+        .agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
+    )
+    terms = [(number, each.scenario.margin_shift, each.scenario.limits.growth) for number, each in enumerate(solutions)]
+    return (
+        cube.select("*", F.inline(constant_array(terms, "scenario int, shift double, growth double")))
+        .join(amounts, ["scenario", *CELL], "left")
+        .withColumn("margin", F.col("margin") + F.col("shift"))
+        .withColumn("amount", F.least(or_zero("amount"), F.col("exposure") * F.col("growth")))
+        .drop("shift", "growth")
     )
-    return cube.join(amounts, list(CELL), "left").withColumn("amount", F.least(or_zero("amount"), "exposure"))
 
 
-def publish_allocation(matrix: DataFrame, store: TableStore) -> DataFrame:
-    """Publish an allocation together with a note of its expected margin and projected risk."""
+def allocation_of(cube: DataFrame, solution: Solution) -> DataFrame:
+    """The cube with the ``amount`` that one solution lends in each cell."""
+    return allocations_of(cube, [solution]).drop("scenario")
+
+
+def publish_allocation(matrix: DataFrame, store: TableStore, scenario_keys: Sequence[str] = ()) -> DataFrame:
+    """Publish an allocation together with a note of its expected margin and projected risk.
+
+    With ``scenario_keys`` the matrix holds several allocations, and the note is a list with an entry for each.
+    """
     staged = store.stage("allocation", matrix)
     amount = F.col("amount")
-    outlook = store.open(staged).agg(
+    outlooks = store.open(staged).groupBy(*scenario_keys).agg(
         total(amount * F.col("margin")).alias("expected_margin"),
         ratio(F.sum(amount * F.col("risky_share")), F.sum(amount)).alias("projected_risk"),
     )
-    store.commit(replace={"allocation": staged}, notes={"outlook": outlook.first().asDict()})
+    listed = [row.asDict() for row in sorted(outlooks.collect())]
+    store.commit(replace={"allocation": staged}, notes={"outlook": listed if scenario_keys else listed[0]})
     log.info("allocation outlook: %s", store.notes["outlook"])
     return store.read("allocation")
 
 
-def _fill(cube: DataFrame, trials: Sequence[tuple[Scenario, float]]) -> DataFrame:
-    """Per trial, the cells that get money when the best ones after the price of risk are filled first."""
-    settings = [
-        (trial, price, s.margin_shift, s.limits.capital, s.limits.regional_quota, s.limits.risk_ceiling)
-        for trial, (s, price) in enumerate(trials)
-    ]
-
-    def within(limit: str, *scope: str) -> Column:
-        better = Window.partitionBy("trial", *scope).orderBy(F.desc("score"), *CELL)
-        used = or_zero(F.sum("amount").over(better.rowsBetween(Window.unboundedPreceding, -1)))
-        return F.least("amount", F.col(limit) - used)
-
+def _fill(cube: DataFrame, trials: Sequence[tuple]) -> DataFrame:
+    """Per trial, the cells that get money when each region fills its best ones, after prices, first."""
+    gain, excess = F.col("margin") + F.col("shift"), F.col("risky_share") - F.col("ceiling")
+    segment_price = or_zero(F.try_element_at("segment_prices", "segment"))
+    better = Window.partitionBy("scenario", "region", "trial").orderBy(F.desc("score"), *CELL)
+    used = or_zero(F.sum("amount").over(better.rowsBetween(Window.unboundedPreceding, -1)))
+    numbered = [(number, *trial) for number, trial in enumerate(trials)]
     return (
-        cube.select("*", F.inline(constant_array(settings, _TRIAL_COLUMNS)))
-        .withColumns({"gain": F.col("margin") + F.col("shift"), "excess": F.col("risky_share") - F.col("ceiling")})
-        .withColumns({"score": F.col("gain") - F.col("price") * F.col("excess"), "amount": F.col("exposure")})
-        .where(F.col("score") > 0)
-        .withColumn("amount", within("quota", "region"))
-        .where(F.col("amount") > 0)
-        .withColumn("amount", within("capital"))
+        cube.select("*", F.inline(constant_array(numbered, f"trial int, {_TRIAL_COLUMNS}")))
+        .select(
+            *("scenario", "trial", *CELL, gain.alias("gain"), excess.alias("excess")),
+            (gain - F.col("capital_price") - F.col("risk_price") * excess - segment_price).alias("score"),
+            (F.col("exposure") * F.col("growth")).alias("amount"),
+            F.coalesce(F.try_element_at("quotas", "region"), "quota").alias("quota"),
+            F.when(F.isnull("weights"), 1.0).otherwise(F.try_element_at("weights", "region")).alias("weight"),
+        )
+        .where((F.col("score") > 0) & (F.col("weight") > 0))
+        .repartition("scenario", "region")
+        .withColumn("amount", F.least("amount", F.col("quota") - used))
         .where(F.col("amount") > 0)
     )

@@ -1,23 +1,31 @@
 """Allocation jobs that run from a source folder, with the house limits."""
 
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import real_date
-from creditloom.plans.allocation.cube import CELL, cell_sums, cube_of, total_exposure
-from creditloom.plans.allocation.optimum import Scenario, allocation_of, publish_allocation, solve
+from creditloom.plans.allocation.cube import CELL, cell_sums, cube_of, exposure_by_region, total_exposure
+from creditloom.plans.allocation.optimum import Scenario, allocation_of, allocations_of, publish_allocation, solve
 from creditloom.plans.allocation.rules import Limits, check_allocations
-from creditloom.plans.allocation.shifts import capital_shifts
+from creditloom.plans.allocation.shifts import capital_shifts, scenario_moves
 from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook
-from creditloom.sources.constants import constant_table
+from creditloom.sources.constants import constant_array, constant_table
 from creditloom.sources.store import TableStore
 
 RATE_SHIFTS = (-2, -1, 0, 1, 2)
 RISK_LIMITS_PCT = (2, 4, 6, 8, 10)
 
+# The growth plan: its risk ceiling, each region's quota as a share of its exposure, and each segment's of the capital.
+BASE_RISK_LIMIT_PCT = 8
+REGION_SHARE = 0.6
+SEGMENT_SHARES, OTHER_SEGMENT_SHARE = {"A": 0.4, "B": 0.35, "C": 0.2}, 0.03
+
+_INPUTS = (*CELL, "exposure", "risky_share", "margin")
+
 
 def allocation_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exposure, rate, risk, recovery and margin per segment, purpose and region."""
@@ -37,7 +45,7 @@ def allocation_optimum(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored best allocation of half the exposure under a risk ceiling of 4%."""
     cube = materialize(allocation_cube(spark, source_dir), "cube")
     (solution,) = solve(cube, [Scenario(_house_limits(total_exposure(cube) / 2, 0.04))])
-    matrix = allocation_of(cube, solution).select(*CELL, "exposure", "risky_share", "margin", "amount")
+    matrix = allocation_of(cube, solution).select(*_INPUTS, "amount")
     return publish_allocation(matrix, TableStore.in_scratch(spark, "allocation"))
 
 
@@ -61,6 +69,42 @@ def allocation_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     return constant_table(spark, rows, "rate_shift int, risk_limit_pct int, best_margin double")
 
 
+def allocation_quota_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored best allocation when every region and segment has its own quota and a cell may double."""
+    cube = materialize(allocation_cube(spark, source_dir), "cube")
+    limits = growth_limits(cube)
+    (solution,) = solve(cube, [Scenario(limits)])
+    quotas = [quota.alias(name) for name, quota in limits.quota_columns().items()]
+    matrix = allocation_of(cube, solution).select(*_INPUTS, *quotas, "amount")
+    return publish_allocation(matrix, TableStore.in_scratch(spark, "allocation"))
+
+
+def allocation_scenario_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each cell's amount and advice under those quotas move with interest rates and the risk ceiling."""
+    cube = materialize(allocation_cube(spark, source_dir), "cube")
+    limits, grid = growth_limits(cube), list(product(RATE_SHIFTS, RISK_LIMITS_PCT))
+    solutions = solve(cube, [Scenario(replace(limits, risk_ceiling=limit / 100), shift / 100) for shift, limit in grid])
+    terms = F.get(constant_array(grid, "rate_shift int, risk_limit_pct int"), "scenario")
+    matrices = allocations_of(cube, solutions).withColumn("terms", terms).select("terms.*", *_INPUTS, "amount")
+    moves = scenario_moves(matrices, (F.col("rate_shift") == 0) & (F.col("risk_limit_pct") == BASE_RISK_LIMIT_PCT))
+    return publish_allocation(moves, TableStore.in_scratch(spark, "scenarios"), ["rate_shift", "risk_limit_pct"])
+
+
+def growth_limits(cube: DataFrame) -> Limits:
+    """Half the exposure as capital, under the quotas of the growth plan."""
+    regions = exposure_by_region(cube)
+    capital = sum(regions.values()) / 2
+    return Limits(
+        capital,
+        regional_quota=0.0,
+        risk_ceiling=BASE_RISK_LIMIT_PCT / 100,
+        segment_quota=OTHER_SEGMENT_SHARE * capital,
+        region_quotas={region: REGION_SHARE * exposure for region, exposure in regions.items()},
+        segment_quotas={segment: share * capital for segment, share in SEGMENT_SHARES.items()},
+        growth=2.0,
+    )
+
+
 def _house_limits(capital: float, risk_ceiling: float) -> Limits:
     """No region may get more than a tenth of the capital."""
     return Limits(capital, capital / 10, risk_ceiling)

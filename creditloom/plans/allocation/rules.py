@@ -1,7 +1,8 @@
 """The rules that an allocation must obey, and the check of any allocation against them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,39 @@ from creditloom.plans.allocation.cube import CELL
 
 @dataclass(frozen=True)
 class Limits:
-    """The most that may be lent overall and in one region, and the highest amount-weighted risky share."""
+    """The most that may be lent overall, in a region and in a segment, and the highest amount-weighted risky share.
+
+    ``region_quotas`` and ``segment_quotas`` name the exceptions from the general quotas. A cell may get up to
+    ``growth`` times its exposure.
+    """
 
     capital: float
     regional_quota: float
     risk_ceiling: float
+    segment_quota: float = math.inf
+    region_quotas: Mapping[str, float] = field(default_factory=dict)
+    segment_quotas: Mapping[str, float] = field(default_factory=dict)
+    growth: float = 1.0
+
+    def __post_init__(self) -> None:
+        named = (*self.region_quotas.values(), *self.segment_quotas.values())
+        if min(self.capital, self.regional_quota, self.segment_quota, self.growth, *named) < 0:
+            raise ValueError("capital, quotas and growth must not be negative")
+
+    def of_segment(self, segment: str) -> float:
+        return self.segment_quotas.get(segment, self.segment_quota)
+
+    def quota_columns(self) -> dict[str, Column]:
+        """The ``region_quota`` and the ``segment_quota`` of a row."""
+
+        def quota(column: str, named: Mapping[str, float], general: float) -> Column:
+            exceptions = (F.when(F.col(column) == name, float(amount)) for name, amount in named.items())
+            return F.coalesce(*exceptions, F.lit(float(general)))
+
+        return {
+            "region_quota": quota("region", self.region_quotas, self.regional_quota),
+            "segment_quota": quota("segment", self.segment_quotas, self.segment_quota),
+        }
 
 
 def check_allocations(plans: DataFrame, cube: DataFrame, limits: Limits, plan_keys: Sequence[str] = ()) -> DataFrame:
@@ -29,11 +58,11 @@ def check_allocations(plans: DataFrame, cube: DataFrame, limits: Limits, plan_ke
     outlook = cube.select(*CELL, "risky_share", "margin")
     valued = plans.select(*plan_keys, *CELL, "amount").join(outlook, list(CELL), "left")
 
-    def rule(name: str, actual: Column, bound: float | None) -> Column:
+    def rule(name: str, actual: Column, bound: Column | float | None) -> Column:
         figures = actual.cast("double").alias("actual"), F.lit(bound).cast("double").alias("bound")
         return F.struct(F.lit(name).alias("rule"), *figures)
 
-    of_region = F.array(rule("quota", F.sum(amount), limits.regional_quota))
+    of_region = F.array(rule("quota", F.sum(amount), limits.quota_columns()["region_quota"]))
     of_plan = F.array(
         rule("budget", F.sum(amount), limits.capital),
         rule("risk", ratio(F.sum(amount * F.col("risky_share")), F.sum(amount)), limits.risk_ceiling),
@@ -46,3 +75,10 @@ def check_allocations(plans: DataFrame, cube: DataFrame, limits: Limits, plan_ke
         .select(*plan_keys, "region", F.inline("rules"))
         .select(*plan_keys, "rule", "region", "actual", "bound", (F.col("actual") <= F.col("bound")).alias("satisfied"))
     )
+
+
+def check_segments(plans: DataFrame, limits: Limits, plan_keys: Sequence[str] = ()) -> DataFrame:
+    """One row per plan and segment, with the ``actual`` amount and the segment's quota as its ``bound``."""
+    lent = plans.groupBy(*plan_keys, "segment").agg(F.sum("amount").cast("double").alias("actual"))
+    bounded = lent.withColumn("bound", limits.quota_columns()["segment_quota"])
+    return bounded.withColumn("satisfied", F.col("actual") <= F.col("bound"))

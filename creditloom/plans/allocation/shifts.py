@@ -18,8 +18,6 @@ def capital_shifts(allocation: DataFrame, tolerance: float = 0.1) -> DataFrame:
     def share_of(column: str) -> Column:
         return or_zero(ratio(F.col(column), F.sum(column).over(Window.partitionBy("dimension"))))
 
-    today, planned = F.col("current_share"), F.col("planned_share")
-    advice = F.when(planned > today * (1 + tolerance), EXPAND).when(planned < today * (1 - tolerance), CONTAIN)
     return (
         allocation.unpivot(["exposure", "amount", "margin"], list(CELL), "dimension", "code")
         .groupBy("dimension", "code")
@@ -29,5 +27,24 @@ def capital_shifts(allocation: DataFrame, tolerance: float = 0.1) -> DataFrame:
             F.sum(F.col("amount") * F.col("margin")).alias("expected_margin"),
         )
         .withColumns({"current_share": share_of("exposure"), "planned_share": share_of("amount")})
-        .withColumn("advice", advice.otherwise(HOLD))
+        .withColumn("advice", _advice("current_share", "planned_share", tolerance))
+    )
+
+
+def scenario_moves(allocations: DataFrame, is_base: Column, tolerance: float = 0.01) -> DataFrame:
+    """Add each cell's ``advice``, how far its amount ``moved`` from the base scenario, and ``advice_changed``."""
+
+    def in_base(column: str) -> Column:
+        return F.max(F.when(is_base, F.col(column))).over(Window.partitionBy(*CELL))
+
+    return allocations.withColumn("advice", _advice("exposure", "amount", tolerance)).withColumns(
+        {"moved": F.col("amount") - in_base("amount"), "advice_changed": F.col("advice") != in_base("advice")}
+    )
+
+
+def _advice(today: str, planned: str, tolerance: float) -> Column:
+    return (
+        F.when(F.col(planned) > F.col(today) * (1 + tolerance), EXPAND)
+        .when(F.col(planned) < F.col(today) * (1 - tolerance), CONTAIN)
+        .otherwise(HOLD)
     )

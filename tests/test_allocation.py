@@ -3,9 +3,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.plans.allocation import queries, sql
-from creditloom.plans.allocation.optimum import Scenario, allocation_of, publish_allocation, solve
+from creditloom.plans.allocation.cube import CELL, with_forecast_losses
+from creditloom.plans.allocation.optimum import Scenario, allocation_of, allocations_of, publish_allocation, solve
 from creditloom.plans.allocation.rules import Limits, check_allocations
 from creditloom.plans.allocation.shifts import capital_shifts
 from creditloom.sources.constants import constant_table
@@ -16,10 +18,11 @@ CUBE_COLUMNS = "segment string, purpose string, region string, exposure bigint,
 
 def best_vertex(cells: list[tuple], scenario: Scenario) -> float:
     """The optimum, by trying every corner of the feasible region."""
-    _, _, regions, exposure, risk, margin = map(np.array, zip(*cells, strict=True))
+    segments, _, regions, exposure, risk, margin = map(np.array, zip(*cells, strict=True))
     size, limits = len(cells), scenario.limits
-    rules = [(-row, 0) for row in np.eye(size)] + list(zip(np.eye(size), exposure, strict=True))
-    rules += [(regions == region, limits.regional_quota) for region in set(regions)]
+    rules = [(-row, 0) for row in np.eye(size)] + list(zip(np.eye(size), limits.growth * exposure, strict=True))
+    rules += [(regions == region, limits.region_quotas.get(region, limits.regional_quota)) for region in set(regions)]
+    rules += [(segments == name, limits.of_segment(name)) for name in set(segments) if limits.of_segment(name) < np.inf]
     rules += [(np.ones(size), limits.capital), (risk - limits.risk_ceiling, 0)]
     left, right = (np.array(side, dtype=float) for side in zip(*rules, strict=True))
     choices = np.array(list(combinations(range(len(rules)), size)))
@@ -71,6 +74,57 @@ def test_the_optimum_is_the_best_corner(spark, seed):
     assert [solution.margin for solution in solutions] == pytest.approx(expected, rel=1e-4, abs=1e-6)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_the_optimum_under_own_quotas_is_the_best_corner(spark, seed):
+    chance = random.Random(seed)
+    cells = [
+        (segment, "p", region, chance.randrange(1, 100), chance.random() / 4, chance.uniform(-0.05, 0.2))
+        for segment in "ABa"
+        for region in "NS"
+    ]
+    scenarios = [
+        Scenario(Limits(200, 150, ceiling, other, {"N": north}, {"A": 90, "B": 0 if north == 10 else 70}, growth=2))
+        for ceiling in (0.08, 0.15, 1)
+        for other in (20, np.inf)
+        for north in (10, 120)
+    ]
+    cube = constant_table(spark, cells, CUBE_COLUMNS)
+    margins = allocations_of(cube, solve(cube, scenarios)).groupBy("scenario").agg(F.expr("sum(amount * margin)"))
+    expected = {number: best_vertex(cells, scenario) for number, scenario in enumerate(scenarios)}
+    assert dict(rows_of(margins)) == pytest.approx(expected, rel=1e-4, abs=1e-6)
+
+
+def test_every_scenario_of_the_book_obeys_its_quotas_and_moves_from_the_plan(spark, sample_dir):
+    plan = queries.allocation_quota_plan(spark, sample_dir).toPandas().set_index(list(CELL)).sort_index()
+    capital = plan.exposure.sum() / 2
+    region_quotas = 0.6 * plan.exposure.groupby("region").transform("sum")
+    segment_quotas = [{"A": 0.4, "B": 0.35, "C": 0.2}.get(cell[0], 0.03) * capital for cell in plan.index]
+    assert np.allclose(plan.region_quota, region_quotas) and np.allclose(plan.segment_quota, segment_quotas)
+
+    moves = queries.allocation_scenario_moves(spark, sample_dir).toPandas().set_index(list(CELL)).sort_index()
+    scenarios, slack = dict(list(moves.groupby(["rate_shift", "risk_limit_pct"]))), capital * 1e-9
+    base = scenarios[0, 8]
+    assert len(scenarios) == 25 and (base.amount @ base.margin) == pytest.approx(plan.amount @ plan.margin, rel=2e-4)
+    for (shift, limit), cells in scenarios.items():
+        amount = cells.amount
+        assert np.allclose(cells.margin, plan.margin + shift / 100) and np.allclose(cells.moved, amount - base.amount)
+        assert amount.between(0, 2 * plan.exposure).all() and amount.sum() <= capital + slack
+        assert (amount.groupby("region").transform("sum") - slack <= region_quotas).all()
+        assert (amount.groupby("segment").transform("sum") - slack <= segment_quotas).all()
+        assert amount @ (cells.risky_share - limit / 100) <= slack
+        advice = np.select([amount > 1.01 * plan.exposure, amount < 0.99 * plan.exposure], ["expand", "contain"], "hold")
+        assert (cells.advice == advice).all() and (cells.advice_changed == (base.advice != advice)).all()
+
+
+def test_forecast_losses_replace_past_ones_where_a_cell_has_open_loans(spark):
+    history = [(segment, "p", "N", 10.0, 0.5, -0.3) for segment in "AB"]
+    cell = "segment string, purpose string, region string"
+    cube = constant_table(spark, history, f"{cell}, avg_rate double, risky_share double, margin double")
+    loans = [("A", "p", "N", 100, 0.1, 5.0), ("A", "p", "N", 300, 0.02, 3.0), ("C", "p", "N", 1, 1.0, 1.0)]
+    forecast = constant_table(spark, loans, f"{cell}, exposure int, default_chance double, expected_loss double")
+    assert_same_rows(with_forecast_losses(cube, forecast), [("A", "p", "N", 10.0, 0.04, 0.08), history[1]])
+
+
 def test_a_loss_making_safe_cell_is_funded_to_make_room_for_a_risky_one(spark, store):
     cube = constant_table(spark, [("A", "p", "N", 100, 0.0, -0.01), ("G", "p", "N", 100, 0.5, 0.3)], CUBE_COLUMNS)
     (solution,) = solve(cube, [Scenario(Limits(100, 100, 0.1))])
@@ -102,6 +156,7 @@ def test_the_books_allocation_obeys_the_rules_and_meets_the_dual_bound(spark, sa
 
 def test_an_empty_book_earns_nothing(spark, empty_dir):
     assert queries.allocation_optimum(spark, empty_dir).count() == 0
+    assert queries.allocation_scenario_moves(spark, empty_dir).count() == 0
     assert [row[2] for row in rows_of(queries.allocation_sensitivity(spark, empty_dir))] == [0.0] * 25
 
 
