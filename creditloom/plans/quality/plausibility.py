@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.credit import FULLY_PAID, has_status, is_lost
 from creditloom.functions.dates import real_date
 from creditloom.sources.book import LoanBook
+from creditloom.sources.store import TableStore
 
 _TABLES = ("loan_terms", "payment_status_snapshot", "settlement_case", "hardship_case", "application")
 
@@ -51,6 +52,12 @@ def rule_violations(book: LoanBook, rules: Mapping[str, Column]) -> DataFrame:
     return verdicts.where(~F.col("holds")).drop("holds")
 
 
+def check_rules(book: LoanBook, rules: Mapping[str, Column], store: TableStore) -> DataFrame:
+    """Publish the list ``rule_violations`` for those who mend the data, and return the summary."""
+    store.publish("rule_violations", rule_violations(book, rules))
+    return rule_summary(book, rules)
+
+
 def _verdicts(book: LoanBook, rules: Mapping[str, Column]) -> DataFrame:
     loans = book.loans_with(*_TABLES, codes=["loan_status"])
     loans = book.catalog.attach(loans, "sub_grade", grade_of_sub_grade=F.col("grade_id"))

@@ -40,7 +40,8 @@ def dq_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many loans break each rule of plausibility, such as being decided before they were applied for."""
-    return plausibility.rule_summary(LoanBook.open(spark, source_dir), plausibility.house_rules())
+    book, store = LoanBook.open(spark, source_dir), TableStore.in_scratch(spark, "rules")
+    return plausibility.check_rules(book, plausibility.house_rules(), store)
 
 
 def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
