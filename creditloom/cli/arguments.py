@@ -45,7 +45,9 @@ def _add_source_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     extract.add_argument("--properties", type=Path, help="JSON file of JDBC properties, such as user and password")
     _add_layout(extract)
 
-    command(commands.consolidate, "normalized", "output")
+    _add_labels(command(commands.restore_database, "dumps", "output"))
+    _add_labels(command(commands.consolidate, "normalized", "output"))
+    command(commands.export_dumps, "source", "output")
     command(commands.normalize, "source", "output")
     command(commands.purge, "source", "output")
 
@@ -56,7 +58,6 @@ def _add_source_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream.add_argument("--source", help="source folder that the updates refer to")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; by default stop when done')
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--compact", action="store_true", help="when done, rewrite the tables without superseded rows")
 
 
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -84,6 +85,11 @@ def _add_analysis_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     dashboard.add_argument("--source", help="source folder; with compact dumps only its catalog is used")
     dashboard.add_argument("--dumps", help="take the loans straight from these dumps")
     _add_layout(dashboard)
+    _add_labels(dashboard)
+
+    allocate = command(commands.allocate, "source", "output")
+    allocate.add_argument("--limits", type=Path, help="JSON file with the fields of Limits; by default the growth plan")
+    allocate.add_argument("--forecast", action="store_true", help="use next year's expected losses, not past ones")
 
     sql = command(commands.sql, "statement")
     sql.add_argument("--warehouse")
@@ -102,3 +108,7 @@ def _add_analysis_commands(command: Callable[..., argparse.ArgumentParser]) -> N
 
 def _add_layout(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--normalized", action="store_true", help="the input has the 31 fully normalized tables")
+
+
+def _add_labels(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--labels", help="folder whose lookup_code table names the codes; by default built-in names")

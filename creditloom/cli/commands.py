@@ -6,13 +6,19 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.constraints import enforce
+from creditloom.plans.allocation.cube import cell_sums, cube_of, with_forecast_losses
+from creditloom.plans.allocation.optimum import Scenario, allocation_of, publish_allocation, solve
+from creditloom.plans.allocation.queries import growth_limits
+from creditloom.plans.allocation.rules import Limits, check_segments
 from creditloom.plans.dashboard.document import write_document
 from creditloom.plans.dashboard.views import VIEWS, register_view
+from creditloom.plans.history.monthly import chargeoff_chances
 from creditloom.plans.history.versions import UpdatedBook
-from creditloom.plans.ingest import layouts, lenient, ordered, quarantine
+from creditloom.plans.ingest import database_restore, dump_export, layouts, lenient, ordered, quarantine
 from creditloom.plans.ingest.chain import run_chain
 from creditloom.plans.ingest.extract import extract_source
 from creditloom.plans.models import default_risk
+from creditloom.plans.models.expected_loss import forecast_losses, learn_loss_model
 from creditloom.plans.quality import deletes
 from creditloom.plans.runs import last_runs
 from creditloom.plans.warehouse import audit, load, metastore
@@ -20,9 +26,10 @@ from creditloom.plans.warehouse.export import export_performance
 from creditloom.plans.warehouse.model import FACTS
 from creditloom.plans.warehouse.star import Warehouse
 from creditloom.registry import QUERIES
+from creditloom.runtime.scratch import materialize
 from creditloom.sources.book import LoanBook, folder_reader
 from creditloom.sources.database import Database
-from creditloom.sources.dump_files import as_one_batch, read_dumps
+from creditloom.sources.dump_files import as_one_batch, read_database_dumps, read_dumps
 from creditloom.sources.normalized import NORMALIZED_TABLES
 from creditloom.sources.schema import BOOK_TABLES, SOURCE_TABLES, Layout
 from creditloom.sources.store import TableStore
@@ -63,6 +70,20 @@ def restore(spark: SparkSession, args: Namespace) -> int:
     return EXIT_BATCHES_STOPPED if stopped else 0
 
 
+def restore_database(spark: SparkSession, args: Namespace) -> int:
+    """Restore the dumps of a fully normalized database and publish them as the source folder OUTPUT/source."""
+    files = read_database_dumps(spark, args.dumps)
+    restored = database_restore.restore_database(files, args.output, _labels(spark, args))
+    print(f"stopped: {json.dumps(restored.stop)}" if restored.stop else restored.source.root)
+    return EXIT_BATCHES_STOPPED if restored.stop else 0
+
+
+def export_dumps(spark: SparkSession, args: Namespace) -> None:
+    """Write the nine source tables as SQL dumps, and list the folders that hold them."""
+    written = dump_export.export_dumps(LoanBook.open(spark, args.source), args.output)
+    print("\n".join(location for name in SOURCE_TABLES for location in written.locations(name)))
+
+
 def load_dumps(spark: SparkSession, args: Namespace) -> None:
     """Load all dumps into source tables, setting bad and repeated rows aside."""
     files, store = read_dumps(spark, args.dumps), _store_with_catalog(spark, args.output, args.catalog)
@@ -80,7 +101,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Turn the 31 fully normalized tables into a source folder that all jobs can read."""
-    layouts.consolidate(folder_reader(spark, args.normalized, NORMALIZED_TABLES), TableStore(spark, args.output))
+    read = folder_reader(spark, args.normalized, NORMALIZED_TABLES)
+    layouts.consolidate(read, TableStore(spark, args.output), _labels(spark, args))
 
 
 def normalize(spark: SparkSession, args: Namespace) -> None:
@@ -109,8 +131,6 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job, rows = UPDATE_JOBS[args.job](store, LoanBook.open(spark, _required_source(args))), landing("loan_update")
     job.start(rows, args.every).awaitTermination()
-    if args.compact:
-        job.compact()
     _show(job.result())
 
 
@@ -175,9 +195,11 @@ def status(spark: SparkSession, args: Namespace) -> None:
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's JSON document from a source folder or straight from dumps."""
     if args.dumps and args.normalized:
-        book = layouts.consolidated(spark, lenient.coerced_tables(read_dumps(spark, args.dumps), NORMALIZED_TABLES))
+        read = lenient.coerced_tables(read_database_dumps(spark, args.dumps), NORMALIZED_TABLES)
+        book = layouts.consolidated(spark, read, _labels(spark, args))
     elif args.normalized:
-        book = layouts.consolidated(spark, folder_reader(spark, _required_source(args), NORMALIZED_TABLES))
+        read = folder_reader(spark, _required_source(args), NORMALIZED_TABLES)
+        book = layouts.consolidated(spark, read, _labels(spark, args))
     else:
         book = LoanBook.open(spark, _required_source(args))
         if args.dumps:
@@ -211,6 +233,25 @@ def score(spark: SparkSession, args: Namespace) -> None:
     _deliver(default_risk.default_chances(LoanBook.open(spark, args.source), args.model), args.output)
 
 
+def allocate(spark: SparkSession, args: Namespace) -> None:
+    """Publish the allocation of capital with the greatest expected margin."""
+    book = LoanBook.open(spark, args.source)
+    cube = cube_of(cell_sums(book))
+    if args.forecast:
+        later = UpdatedBook(book)
+        forecast = forecast_losses(later, learn_loss_model(later), chargeoff_chances(later, [12]), months=12)
+        cube = with_forecast_losses(cube, forecast)
+    cube, store = materialize(cube, "cube"), TableStore(spark, args.output)
+    limits = Limits(**json.loads(args.limits.read_text())) if args.limits else growth_limits(cube)
+    (solution,) = solve(cube, [Scenario(limits)])
+    _show(check_segments(publish_allocation(allocation_of(cube, solution), store), limits).drop("satisfied"))
+    print(json.dumps(store.notes["outlook"]))
+
+
+def _labels(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return LoanBook.open(spark, args.labels)["lookup_code"] if args.labels else None
+
+
 def _dump_layout(args: Namespace) -> Layout:
     return NORMALIZED_TABLES if args.normalized else SOURCE_TABLES
 

@@ -90,7 +90,7 @@ def test_a_second_purge_deletes_nothing_more(run, hostile_dir, tmp_path, capsys)
 
 def test_landed_dump_files_are_streamed(run, dumps_dir, tmp_path, capsys):
     (dumps_dir / "1" / "employment.sql").write_text(dump("employment", "(1,'Welder',2,3)")["sql_text"])
-    assert run("stream", "dumps", tmp_path, tmp_path / "live", "--compact") == 0
+    assert run("stream", "dumps", tmp_path, tmp_path / "live") == 0
     assert "Welder" in capsys.readouterr().out
 
 
@@ -103,6 +103,14 @@ def test_landed_updates_raise_alerts(spark, run, hostile_dir, tmp_path):
     assert_matches_sql(job.result(), hostile_dir, STREAM_DELINQUENCY_ALERTS)
 
 
+def test_capital_is_allocated_by_forecast_losses_within_given_limits(spark, run, sample_dir, tmp_path):
+    limits = {"capital": 1e6, "regional_quota": 1e5, "risk_ceiling": 0.1, "segment_quotas": {"G": 0, "F": 500}}
+    (tmp_path / "limits.json").write_text(json.dumps(limits))
+    assert run("allocate", sample_dir, tmp_path / "plan", "--forecast", "--limits", tmp_path / "limits.json") == 0
+    lent = dict(rows_of(TableStore(spark, str(tmp_path / "plan")).read("allocation").groupBy("segment").sum("amount")))
+    assert (lent["G"], lent["F"], sum(lent.values())) == pytest.approx((0, 500, 1e6), abs=1e-3)
+
+
 def test_a_scorecard_trained_on_one_book_scores_another(spark, run, sample_dir, hostile, hostile_dir, tmp_path):
     assert run("train", sample_dir, tmp_path / "model") == 0
     assert run("score", hostile_dir, tmp_path / "model", "--output", tmp_path / "scores") == 0
