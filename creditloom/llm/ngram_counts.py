@@ -4,19 +4,24 @@ The plan is the relational one: explode, group by n-gram, join. But a Spark row
 shuffle over ten times the corpus. So documents are stored in *blocks*, each block sums its own n-grams
 first, and all that a block sends to one *shard* of the hash range travels in one row, column by column.
 A frequent n-gram thus costs one entry per block, and no shard is hot.
+
+Blocks and shards both grow in number with the corpus. So that rows stay well filled, a very large corpus
+reaches its shards in several hops, each of which sums a bundle of rows and divides its hash range further.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import bounds_of, numbered, text_blocks, window_hashes
+from creditloom.llm.arrays import bounds_of, text_blocks, window_hashes
 from creditloom.llm.documents import text_or_empty
 from creditloom.llm.words import Words
 from creditloom.runtime.session import shuffle_partitions
@@ -25,8 +30,13 @@ from creditloom.runtime.shipping import ship_library
 # An n-gram is known by a hash. Among d distinct n-grams, each is mistaken for another with a chance of d / 2^56.
 KEY_BITS = 56
 BLOCK_BYTES = 8 * 1024 * 1024
+MAX_FAN_OUT = 16_384
 _NGRAMS_PER_SHARD = 2_000_000
 
+_NGRAM_ROWS = "block bigint, shard bigint, keys binary, counts binary, asks boolean"
+_JOINED_ROWS = "block bigint, shard bigint, counts binary"
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
 
 def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Whole documents as normalized words, about ``block_bytes`` of text per row.
@@ -82,11 +92,13 @@ def join_counts(blocks: DataFrame, counted_blocks: DataFrame | None, order: int,
     join. The number of shards grows with ``total_words``, so that their size does not.
     """
     shards = max(2 * shuffle_partitions(blocks.sparkSession), math.ceil(order * total_words / _NGRAMS_PER_SHARD))
-    ngrams = _exploded(blocks, order, shards)
+    hops = math.ceil(math.log(shards, MAX_FAN_OUT))
+    fan_out = math.ceil(shards ** (1 / hops))
+    ngrams = _exploded(blocks, order, fan_out)
     if counted_blocks is not None:
-        counted = _exploded(counted_blocks, order, shards).drop("block")
+        counted = _exploded(counted_blocks, order, fan_out).withColumn("asks", F.lit(False))
         ngrams = ngrams.drop("counts").unionByName(counted, allowMissingColumns=True)
-    return ngrams.groupBy("shard").applyInArrow(_count_and_join, "block bigint, shard bigint, counts binary")
+    return _joined(ngrams, fan_out, fan_out, hops - 1)
 
 
 def joined_counts(shards: pa.Table) -> np.ndarray:
@@ -95,49 +107,91 @@ def joined_counts(shards: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *map(_unpacked, in_order)])
 
 
-def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Per block and shard, the gaps between the ascending ``keys``, and the keys' ``counts`` in the block."""
-    shard_width = -(-(2**KEY_BITS) // shards)
+@dataclass(frozen=True)
+class _CountTable:
+    """Rows of one hash range, grouped by n-gram: the distinct ``keys``, their ``totals``, and each row's entries."""
+
+    rows: pa.Table
+    keys: np.ndarray
+    totals: np.ndarray
+    entries: list[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_CountTable":
+        of_row = [np.cumsum(_unpacked(gaps)) for gaps in rows["keys"].to_pylist()]
+        places, keys = pd.factorize(np.concatenate(of_row))
+        entries = np.split(places, np.cumsum([len(own) for own in of_row])[:-1])
+        totals = np.zeros(len(keys), np.int64)
+        for own, counts in zip(entries, rows["counts"].to_pylist(), strict=True):
+            if counts is not None:
+                totals[own] += _unpacked(counts)
+        return cls(rows, keys, totals, entries)
 
+    def joined(self) -> pa.Table:
+        """Each row that asks, with the totals of its n-grams."""
+        asking = np.flatnonzero(self.rows["asks"].to_numpy())
+        answers = pa.array([_packed(self.totals[self.entries[row]]) for row in asking], pa.binary())
+        return self.rows.select(["block", "shard"]).take(asking).append_column("counts", answers)
+
+
+def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            keys, counts = counted_keys(ngrams_of(words_of(block), order))
-            starts = np.flatnonzero(np.diff(keys // shard_width, prepend=-1))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"][0], len(starts)),
-                    "shard": keys[starts] // shard_width,
-                    "keys": [_packed(np.diff(part, prepend=0)) for part in np.split(keys, starts[1:])],
-                    "counts": [_packed(part) for part in np.split(counts, starts[1:])],
-                }
-            )
+            yield _by_shard(block["block"][0], *counted_keys(ngrams_of(words_of(block), order)), shards)
+
+    return blocks.where(F.col("n_words") > 0).drop("doc_ids").mapInArrow(explode, _NGRAM_ROWS)
+
+
+def _joined(ngrams: DataFrame, shards: int, fan_out: int, further_hops: int) -> DataFrame:
+    """Join in the shards if they are small enough. Otherwise bundles of their rows ask the next hop, like blocks."""
+
+    def count_and_join(rows: pa.Table) -> pa.Table:
+        return _CountTable.of(rows).joined()
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        table = _CountTable.of(rows)
+        ascending = np.argsort(table.keys)
+        return pa.table(_by_shard(rows["bundle"][0], table.keys[ascending], table.totals[ascending], shards * fan_out))
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        table = _CountTable.of(rows)
+        table.totals[np.argsort(table.keys)] = joined_counts(answers)
+        return table.joined()
 
-    with_words = blocks.where(F.col("n_words") > 0).drop("doc_ids")
-    return with_words.mapInArrow(explode, "block bigint, shard bigint, keys binary, counts binary")
+    if not further_hops:
+        return ngrams.groupBy("shard").applyInArrow(count_and_join, _JOINED_ROWS)
+    per_shard = fan_out**further_hops
+    bundle = F.col("shard") * per_shard + F.pmod(F.xxhash64("block"), per_shard)
+    bundles = ngrams.withColumn("bundle", bundle).groupBy("bundle")
+    answered = _joined(bundles.applyInArrow(pass_on, _NGRAM_ROWS), shards * fan_out, fan_out, further_hops - 1)
+    return bundles.cogroup(answered.groupBy("block")).applyInArrow(pass_back, _JOINED_ROWS)
 
 
-def _count_and_join(shard: pa.Table) -> pa.Table:
-    """Sum the rows that bring counts into the shard's count table, and join it to the rows that name a block."""
-    keys = [np.cumsum(_unpacked(gaps)) for gaps in shard["keys"].to_pylist()]
-    table_rows = numbered(np.concatenate(keys))
-    entries = np.split(table_rows, np.cumsum([len(own) for own in keys])[:-1])
-    totals = np.zeros(table_rows.max() + 1, np.int64)
-    for own, counts in zip(entries, shard["counts"].to_pylist(), strict=True):
-        if counts is not None:
-            totals[own] += _unpacked(counts)
-    asking = np.flatnonzero(shard["block"].is_valid().to_numpy())
-    answers = pa.array([_packed(totals[entries[row]]) for row in asking], pa.binary())
-    return shard.select(["block", "shard"]).take(asking).append_column("counts", answers)
+def _by_shard(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A row per shard, with the gaps between its ascending ``keys`` and with their ``counts``."""
+    shard_of = keys // -(-(2**KEY_BITS) // shards)
+    starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
+    gaps = np.diff(keys, prepend=0)
+    gaps[starts] = keys[starts]
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(starts)),
+            "shard": shard_of[starts],
+            "keys": [_packed(part) for part in np.split(gaps, starts[1:])],
+            "counts": [_packed(part) for part in np.split(counts, starts[1:])],
+            "asks": pa.repeat(True, len(starts)),
+        }
+    )
 
 
 def _packed(values: np.ndarray) -> bytes:
     """Compress each byte of the numbers apart from the others, as the high ones are mostly zero."""
     planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    stream = _COMPRESSOR.compressobj(size=planes.size)
     parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join(parts) + stream.flush()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    planes = np.frombuffer(_DECOMPRESSOR.decompress(packed), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view("<i8").ravel()

@@ -59,6 +59,14 @@ def test_scoring_by_another_corpus(spark, docs, count):
     assert_same_rows(scored, expected_rows(docs, training=docs[:count]))
 
 
+def test_reaching_the_shards_in_three_hops_changes_no_score(spark, docs, monkeypatch):
+    monkeypatch.setattr("creditloom.llm.ngram_counts.MAX_FAN_OUT", 3)
+    corpus = documents(spark, docs)
+    assert_same_rows(score_documents(corpus, block_bytes=2000), expected_rows(docs))
+    scored = score_documents(corpus, documents(spark, docs[:25]), block_bytes=2000)
+    assert_same_rows(scored, expected_rows(docs, training=docs[:25]))
+
+
 @pytest.mark.parametrize("few", [[], [Doc(1, None)], [Doc(1, "all alone")]])
 def test_next_to_no_documents(spark, few):
     assert_same_rows(score_documents(documents(spark, few)), expected_rows(few))
