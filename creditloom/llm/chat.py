@@ -19,6 +19,7 @@ from creditloom.operators.ordered import OrderedGroups, next_row, sum_before
 from creditloom.runtime.shipping import ship_library
 
 PART_CHARS = 1_000_000
+_SORT_KEY_CHARS = 32
 _DIGESTS_PER_BATCH = 4096
 _SEQUENCE = "struct<input_ids: array<int>, loss_mask: array<boolean>, text: string>"
 _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -51,9 +52,11 @@ def format_chats(turns: DataFrame, codec: ChatCodec, *, part_chars: int = PART_C
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
+        # A short sort key lets many rows with one turn number be dealt out to tasks. The whole text breaks its ties.
+        F.left(text_or_empty(), F.lit(_SORT_KEY_CHARS)).alias("sort_key"),
     )
     chars = F.length("role") + F.length("text") + len("".join(codec.template.markers))
-    in_order = OrderedGroups(["conv_id"], ["is_unnumbered", "turn"], like=rows, then_by=["role", "text"])
+    in_order = OrderedGroups(["conv_id"], ["is_unnumbered", "turn", "role", "sort_key"], like=rows, then_by=["text"])
     return (
         in_order.annotate(rows, chars_before=sum_before(chars), following=next_row("turn"))
         .groupBy("conv_id", F.floor(F.col("chars_before") / part_chars).alias("part"))

@@ -71,8 +71,9 @@ def test_odd_rows_survive_the_round_trip(spark, codec):
     assert_same_rows(read_back(sequences, codec).drop("n_tokens"), expected_digests(rows, codec.template))
 
 
-def test_a_huge_conversation_is_assembled_in_bounded_parts(spark, codec):
-    huge = [(0, 10 * n, ("user", "assistant")[n % 2], prose(n, 10)) for n in range(3000)]
+@pytest.mark.parametrize("turn_numbers", [3000, 2])
+def test_a_huge_conversation_is_assembled_in_bounded_parts(spark, codec, turn_numbers):
+    huge = [(0, 10 * (n % turn_numbers), ("user", "assistant")[n % 2], prose(n, 10)) for n in range(3000)]
     rows = huge + [(n, 0, "assistant", "hello") for n in range(1, 200)]
     sequences = format_chats(table(spark, TURNS, rows), codec, part_chars=5000)
     parts = rows_of(sequences.select("conv_id", "is_whole", "text"))
