@@ -5,6 +5,8 @@ the stage before it kept. Every stage hands on all columns, whatever their names
 of them, texts of any length, repeated rows and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from creditloom.llm.quality import drop_low_quality
 from creditloom.llm.queries import TRAINING_MIX, read_table
 from creditloom.llm.simhash import drop_near_duplicates
 from creditloom.runtime.scratch import Scratch
+from creditloom.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
