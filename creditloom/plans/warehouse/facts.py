@@ -87,7 +87,12 @@ def as_fact(loans: DataFrame, fact: Fact, keys: KeyMap | None, carried: Sequence
 
 def fact_checks(rows: DataFrame, fact: Fact, warehouse: Warehouse) -> list[DataFrame]:
     """The violations of the fact's primary key, required columns and foreign keys."""
-    checks = [repeated_keys(rows, fact.name, ["loan_id"]), missing_values(rows, fact.name, fact.required_columns)]
+    return [repeated_keys(rows, fact.name, ["loan_id"]), *row_checks(rows, fact, warehouse)]
+
+
+def row_checks(rows: DataFrame, fact: Fact, warehouse: Warehouse) -> list[DataFrame]:
+    """The violations that a row commits on its own: of required columns and foreign keys."""
+    checks = [missing_values(rows, fact.name, fact.required_columns)]
     if fact.foreign_keys:
         keys = [
             warehouse.members(*fact.lookups).select(table_of_member(), "surrogate_key"),

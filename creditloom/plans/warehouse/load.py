@@ -12,14 +12,21 @@ from creditloom.operators.constraints import ConstraintViolation, enforce, repea
 from creditloom.operators.merge import ACTION, KEPT, UNCHANGED, overlaid, with_actions
 from creditloom.plans.runs import Run
 from creditloom.plans.warehouse import model
-from creditloom.plans.warehouse.dimensions import date_span, load_calendar, load_codes, load_locations, reaching_calendar
-from creditloom.plans.warehouse.facts import KeyMap, fact_checks, fact_rows
+from creditloom.plans.warehouse.dimensions import (
+    date_span,
+    load_calendar,
+    load_codes,
+    load_locations,
+    reaching_calendar,
+)
+from creditloom.plans.warehouse.facts import KeyMap, fact_checks, fact_rows, row_checks
 from creditloom.plans.warehouse.model import FACTS, Fact
 from creditloom.plans.warehouse.star import Warehouse
 from creditloom.runtime.scratch import materialize
 from creditloom.runtime.session import run_together
 from creditloom.sources.book import LoanBook
-from creditloom.sources.ranges import RangedTable
+from creditloom.sources.ranges import RangedTable, Ranges
+from creditloom.sources.store import TableFiles
 
 JOB = "load_warehouse"
 
@@ -63,11 +70,13 @@ def load_warehouse(
     side_tables = dict.fromkeys(name for fact in facts for name in fact.side_tables)
     book.require(["loan", *side_tables, *(["lookup_code"] if has_codes else [])])
     with Run(warehouse.store, JOB, resume=resume) as run:
-        offered = _run_steps(run, warehouse, _dimension_steps(book, warehouse, facts))
+        preparations = {fact.name: partial(_ranges_for, book, warehouse, fact, mode) for fact in facts}
+        preparations["dimensions"] = lambda: _run_steps(run, warehouse, _dimension_steps(book, warehouse, facts))
+        ready = run_together(warehouse.spark, preparations)
         keys = KeyMap(book.catalog, warehouse) if has_codes else None
         load_fact = _replace_fact if mode is Mode.FULL else _upsert_fact
-        steps = {fact.name: partial(load_fact, book, warehouse, fact, keys) for fact in facts}
-        return LoadResult(offered, _run_steps(run, warehouse, steps))
+        steps = {fact.name: partial(load_fact, book, warehouse, fact, keys, ready[fact.name]) for fact in facts}
+        return LoadResult(ready["dimensions"], _run_steps(run, warehouse, steps))
 
 
 def _run_steps(run: Run, warehouse: Warehouse, steps: Steps) -> dict[str, DataFrame]:
@@ -97,29 +106,36 @@ def _check_columns(warehouse: Warehouse, fact: Fact, mode: Mode) -> None:
         raise ConstraintViolation(f"only a full load of {fact.name} can add {', '.join(sorted(offered - stored))}")
 
 
-def _replace_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap | None) -> DataFrame:
+def _ranges_for(book: LoanBook, warehouse: Warehouse, fact: Fact, mode: Mode) -> Ranges:
+    table = RangedTable(fact.name, "loan_id")
+    return (table.anew if mode is Mode.FULL else table.touched_by)(warehouse.store, book["loan"])
+
+
+def _replace_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap | None, ranges: Ranges) -> DataFrame:
     store = warehouse.store
-    files = RangedTable(fact.name, "loan_id").anew(store, book["loan"]).replaced_by(fact_rows(book, fact, keys))
+    files = ranges.replaced_by(fact_rows(book, fact, keys))
     written = store.open(files)
     enforce(fact_checks(written, fact, warehouse))
     store.commit(replace={fact.name: files})
     return written
 
 
-def _upsert_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap | None) -> DataFrame:
+def _upsert_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap | None, ranges: Ranges) -> DataFrame:
     """Stored rows have passed their checks and dimensions never lose a key, so only changes are checked."""
-    store, table = warehouse.store, RangedTable(fact.name, "loan_id")
-    incoming = fact_rows(book, fact, keys)
+    store, incoming = warehouse.store, fact_rows(book, fact, keys)
     schema = store.files(fact.name).schema if fact.name in store else incoming.schema
-    compared = with_actions(table.touched_by(store, book["loan"]).read(schema), incoming, "loan_id")
+    compared = with_actions(ranges.read(schema), incoming, "loan_id")
     change = F.when(F.col(ACTION) != UNCHANGED, F.struct(*schema.names))
     offered = materialize(compared.select("loan_id", ACTION, change.alias("change")), "offered")
     changes = offered.where(F.col(ACTION) != UNCHANGED).select("change.*")
-    checks = fact_checks(changes, replace(fact, columns=tuple(schema.names)), warehouse)
-    ranges = table.touched_by(store, changes)
-    steps = {
-        "checks": lambda: enforce([repeated_keys(offered, fact.name, ["loan_id"]), *checks]),
-        "files": lambda: ranges.replaced_by(overlaid(ranges.read(schema), changes, "loan_id")),
-    }
-    store.commit(replace={fact.name: run_together(store.spark, steps)["files"]})
+
+    def check() -> None:
+        as_stored = replace(fact, columns=tuple(schema.names))
+        enforce([repeated_keys(offered, fact.name, ["loan_id"]), *row_checks(changes, as_stored, warehouse)])
+
+    def write() -> TableFiles:
+        changed = ranges.table.touched_by(store, changes)
+        return changed.replaced_by(overlaid(changed.read(schema), changes, "loan_id"))
+
+    store.commit(replace={fact.name: run_together(store.spark, {"check": check, "write": write})["write"]})
     return warehouse.fact(fact).join(offered.drop("change"), "loan_id", "left").fillna({ACTION: KEPT})

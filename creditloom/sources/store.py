@@ -160,11 +160,17 @@ class TableStore:
         return self.read(name)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, for the owner to remove once no job reads or writes them."""
-        used = {"/".join(folder.split("/")[:2]) for table in self._tables.values() for folder in table.folders}
+        """Superseded and abandoned writes, or parts of writes, for the owner to remove once no job uses them."""
+        used = {folder for table in self._tables.values() for folder in table.folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used if "=" in folder}
+
+        def inside(parents: Iterable[str]) -> list[str]:
+            return [f"{parent}/{name}" for parent in parents for name in self._files.names_in(f"{self.root}/{parent}")]
+
         labels = [label for label in self._files.names_in(self.root) if not label.startswith("_")]
-        found = [f"{label}/{name}" for label in labels for name in self._files.names_in(f"{self.root}/{label}")]
-        return [f"{self.root}/{folder}" for folder in found if "/write-" in folder and folder not in used]
+        writes = {folder for folder in inside(labels) if "/write-" in folder}
+        parts = {folder for folder in inside(partly_used) if "=" in folder}
+        return [f"{self.root}/{folder}" for folder in sorted((writes | parts) - used - partly_used)]
 
     def _write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{label}/write-{uuid.uuid4().hex}"

@@ -35,3 +35,5 @@ def test_appending_rewrites_only_a_range_with_too_many_folders(store, monkeypatc
     assert len(loaded) > 2 and loaded < appended
     assert len(merged) == len(loaded) and len(merged - loaded) == 1
     assert store.read(TABLE.name).count() == 302
+    (part,), (whole,) = loaded - merged, appended - loaded
+    assert set(store.unused_folders()) == {f"{store.root}/{part}", f"{store.root}/{whole.rpartition('/')[0]}"}
