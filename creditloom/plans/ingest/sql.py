@@ -4,7 +4,8 @@ from pyspark.sql.types import DecimalType, StringType
 
 from creditloom.plans.sql import count_where, fold, months_in, real, stacked, table_size, total
 from creditloom.plans.warehouse.sql import TOTALS_BY_YEAR_AND_PURPOSE
-from creditloom.sources.schema import LOOKUPS, PAYMENT_STATUS_SNAPSHOT, SOURCE_TABLES, Field
+from creditloom.sources.normalized import NORMALIZED_TABLES
+from creditloom.sources.schema import LOOKUPS, PAYMENT_STATUS_SNAPSHOT, SOURCE_TABLES, Field, Table
 
 _NAMES = list(SOURCE_TABLES)
 _VALUE = r"(?:NULL|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|''(?:[^''\\\n]|\\.|'''')*'')"
@@ -193,3 +194,38 @@ SOURCE_DUMP_EXPORT = stacked(
     """
     for name, table in SOURCE_TABLES.items()
 )
+
+
+def _restored(table: Table) -> str:
+    columns = ", ".join(f"{fitted(index, field)} AS {field.name}" for index, field in enumerate(table.fields))
+    return f"(SELECT {columns} FROM restored WHERE source_table = '{table.name}')"
+
+
+# Tables that hold an id come before the table that it refers to.
+_AROUND_A_LOAN = ["application", *(name for name in reversed(NORMALIZED_TABLES) if name not in ("application", "loan"))]
+_JOINS_AROUND_A_LOAN = "\n".join(
+    f"LEFT JOIN {_restored(table)} AS {table.name} USING ({table.key})"
+    for table in map(NORMALIZED_TABLES.get, sorted(_AROUND_A_LOAN, key="dim_sub_grade".__eq__))
+)
+
+
+def _label(lookup: str) -> str:
+    entries = f"lookup_code k WHERE k.lookup_name = '{lookup}' AND k.code = {lookup}_code"
+    return f"(SELECT first(k.display_name ORDER BY k.code_id) FROM {entries}) AS {lookup}_name"
+
+
+# The loans of a normalized database whose dumps have no fault.
+RESTORED_LOANS = f"""
+    WITH dump_file AS (
+        SELECT {{'file': file_id, 'of': source_table}} AS file_name, 0 AS batch_id, 'loan' AS source_table, sql_text
+        FROM normalized_dump
+    ), restored AS MATERIALIZED (SELECT file_name.of AS source_table, fields FROM {TUPLES})
+    SELECT loan_id, application_id, application_date, decision_date, external_borrower_key, url,
+           initial_list_status_code, purpose_code, application_type_code, verification_status_code, policy_code,
+           disbursement_method_code, loan_status_code, grade_code, sub_grade_code, term_months, emp_title,
+           original_text, years, home_ownership_code, {_label("home_ownership")}, state_code, {_label("state")}, zip3,
+           annual_inc, dti, open_acc, revol_util, funded_amount, int_rate, total_pymnt, settlement_status_code,
+           settlement_amount, hardship_type_code, hardship_status_code, hardship_loan_status_code, hardship_amount
+    FROM {_restored(NORMALIZED_TABLES["loan"])} AS loan
+    {_JOINS_AROUND_A_LOAN}
+"""

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from creditloom.sources.dump_files import NORMALIZED_DUMP
 from creditloom.sources.schema import ALL_TABLES
 
 
@@ -14,7 +15,7 @@ def duck(folder: str | Path, statement: str) -> pa.Table:
     """Run a statement over the folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in ALL_TABLES:
+        for name in (*ALL_TABLES, NORMALIZED_DUMP):
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

@@ -112,7 +112,8 @@ def test_every_scenario_of_the_book_obeys_its_quotas_and_moves_from_the_plan(spa
         assert (amount.groupby("region").transform("sum") - slack <= region_quotas).all()
         assert (amount.groupby("segment").transform("sum") - slack <= segment_quotas).all()
         assert amount @ (cells.risky_share - limit / 100) <= slack
-        advice = np.select([amount > 1.01 * plan.exposure, amount < 0.99 * plan.exposure], ["expand", "contain"], "hold")
+        grows, shrinks = amount > 1.01 * plan.exposure, amount < 0.99 * plan.exposure
+        advice = np.select([grows, shrinks], ["expand", "contain"], "hold")
         assert (cells.advice == advice).all() and (cells.advice_changed == (base.advice != advice)).all()
 
 

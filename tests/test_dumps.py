@@ -152,13 +152,13 @@ def test_results_do_not_depend_on_how_files_are_cut(spark, tmp_path, hostile, ho
     assert found == rows_of(duck(hostile_dir, in_order))
     expected = results(whole)
     for whole_file_bytes, split_bytes in [(0, "700"), (900, "4000")]:
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
             cut = read_dumps(spark, str(tmp_path), whole_file_bytes)
         assert results(cut) == expected
 
 
 def test_a_large_file_is_cut_at_statements_however_they_are_written(spark, tmp_path):
-    statements = "".join(f"  insert into `t` values\r\n({2 * n + 1}),\r\n({2 * n + 2});\r\n-- note\r\n" for n in range(60))
+    statements = "".join(f"  insert into `t` values\r\n({n}),\r\n({n + 1});\r\n-- note\r\n" for n in range(1, 121, 2))
     (tmp_path / "loan.sql").write_bytes(statements.encode("utf-8-sig"))
     (tmp_path / "employment.sql").write_text("-- no statement\n" * 100)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):

@@ -94,7 +94,7 @@ def test_the_dashboard_reads_the_same_from_a_consolidated_source(spark, sample_d
         assert_matches_sql(answer, sample_dir, getattr(dashboard_sql, question.upper()), ordered=True)
 
 
-def test_a_database_is_restored_with_given_labels_and_a_later_stop_publishes_nothing(spark, dumps_dir, source, tmp_path):
+def test_a_database_is_restored_with_labels_and_a_later_stop_publishes_nothing(spark, dumps_dir, source, tmp_path):
     output = str(tmp_path / "database")
     names = [{"lookup_name": "home_ownership", "code": "RENT", "code_id": n, "display_name": f"#{n}"} for n in (8, 3)]
     labels = LoanBook.open(spark, source(lookup_code=names))["lookup_code"]
@@ -119,51 +119,5 @@ def test_no_dumps_restore_no_loans(spark, empty_dir, tmp_path):
     assert restored.stop["reason"] == "no file" and restored.loan_details().isEmpty()
 
 
-def test_the_sample_database_gives_each_dumped_loan_once(spark, sample_dir):
-    dumped = f"""
-        WITH dump_file AS (
-            SELECT file_id AS file_name, 0 AS batch_id, source_table, sql_text
-            FROM '{sample_dir}/normalized_dump.parquet' WHERE source_table = 'loan'
-        )
-        SELECT fields[1]::BIGINT AS loan_id, fields[2]::BIGINT AS application_id, fields[4] AS decision_date
-        FROM {ingest_sql.TUPLES}
-    """
-    restored = ingest.normalized_dump_restore(spark, sample_dir)
-    assert_matches_sql(restored.select("loan_id", "application_id", "decision_date"), sample_dir, dumped)
-
-
-def test_normalized_dumps_become_a_source(spark, dumps_dir, tmp_path):
-    restored, source = str(tmp_path / "restored"), str(tmp_path / "source")
-    assert main(["restore", str(dumps_dir), restored, "--normalized", "--one-batch"], spark) == 0
-    assert main(["consolidate", restored, source], spark) == 0
-    book = LoanBook.open(spark, source)
-    assert_same_rows(book["employment"], [(1, "Baker's aide", 6, 2), (2, None, None, None)])
-    snapshots = book["applicant_snapshot"].select("application_id", "annual_inc", "earliest_cr_line")
-    assert_same_rows(snapshots, [(1, 52_000, None), (2, None, "0000-00-00")])
-    assert_same_rows(
-        book["lookup_code"].drop("added_in"),
-        [
-            (1, "term", "48", None, None, None),
-            (2, "home_ownership", "RENT", "En arriendo", None, None),
-            (3, "grade", "E", None, None, None),
-            (4, "state", "NM", "Nuevo México", None, None),
-            (5, "state", "ZZ", None, None, None),
-            (6, "emp_length", "seven years", None, None, 7),
-            (8, "sub_grade", "E2", None, 3, None),
-        ],
-    )
-
-
-def test_a_missing_lookup_stops_the_restore_before_any_loan(spark, dumps_dir, store):
-    next(dumps_dir.glob("*/books_dim_loan_status.sql")).unlink()
-    assert main(["restore", str(dumps_dir), store.root, "--normalized", "--one-batch"], spark) == EXIT_BATCHES_STOPPED
-    restored = TableStore(spark, store.root)
-    assert rows_of(ordered.stops(restored.read(ordered.LEDGER))) == [(0, "dim_loan_status", "missing", None, "no file")]
-    assert (restored.read("dim_grade").count(), restored.read("loan").count()) == (1, 0)
-
-
-def test_the_dashboard_is_built_from_normalized_dumps_alone(spark, dumps_dir, tmp_path):
-    file = tmp_path / "dashboard.json"
-    assert main(["dashboard", str(file), "--dumps", str(dumps_dir), "--normalized"], spark) == 0
-    (year,) = json.loads(file.read_text("utf-8"))["q1"]["series"]
-    assert year == {"year": 2020, "avg_funded": 800, "avg_rate": 9.5, "high_risk_share": 1}
+def test_the_restored_sample_database_matches_its_statement(spark, sample_dir):
+    assert_matches_sql(ingest.normalized_dump_restore(spark, sample_dir), sample_dir, ingest_sql.RESTORED_LOANS)

@@ -101,7 +101,7 @@ def test_a_title_just_at_the_threshold_survives_a_long_tail(spark):
 
 @pytest.mark.usefixtures("without_auto_broadcast")
 def test_a_hot_borrower_on_a_hot_listing_fills_no_partition(spark):
-    links = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS borrower_id", "if(id % 3 = 0, 0, id div 3) AS link")
+    links = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS borrower_id", "borrower_id div 3 AS link")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = [size for _, size in rows_of(borrowers.borrower_ties(links).groupBy(F.spark_partition_id()).count())]
     assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
