@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.constraints import enforce
 from creditloom.plans.allocation.cube import cell_sums, cube_of, with_forecast_losses
+from creditloom.plans.allocation.growth import growth_limits
 from creditloom.plans.allocation.optimum import Scenario, allocation_of, publish_allocation, solve
-from creditloom.plans.allocation.queries import growth_limits
 from creditloom.plans.allocation.rules import Limits, check_segments
 from creditloom.plans.dashboard.document import write_document
 from creditloom.plans.dashboard.views import VIEWS, register_view

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import real_date
-from creditloom.plans.allocation.cube import CELL, cell_sums, cube_of, exposure_by_region, total_exposure
+from creditloom.plans.allocation.cube import CELL, cell_sums, cube_of, total_exposure
+from creditloom.plans.allocation.growth import BASE_RISK_LIMIT_PCT, growth_limits
 from creditloom.plans.allocation.optimum import Scenario, allocation_of, allocations_of, publish_allocation, solve
 from creditloom.plans.allocation.rules import Limits, check_allocations
 from creditloom.plans.allocation.shifts import capital_shifts, scenario_moves
@@ -19,11 +20,6 @@ from creditloom.sources.store import TableStore
 RATE_SHIFTS = (-2, -1, 0, 1, 2)
 RISK_LIMITS_PCT = (2, 4, 6, 8, 10)
 
-# The growth plan: its risk ceiling, each region's quota as a share of its exposure, and each segment's of the capital.
-BASE_RISK_LIMIT_PCT = 8
-REGION_SHARE = 0.6
-SEGMENT_SHARES, OTHER_SEGMENT_SHARE = {"A": 0.4, "B": 0.35, "C": 0.2}, 0.03
-
 _INPUTS = (*CELL, "exposure", "risky_share", "margin")
 
 
@@ -90,21 +86,6 @@ def allocation_scenario_moves(spark: SparkSession, source_dir: str) -> DataFrame
     return publish_allocation(moves, TableStore.in_scratch(spark, "scenarios"), ["rate_shift", "risk_limit_pct"])
 
 
-def growth_limits(cube: DataFrame) -> Limits:
-    """Half the exposure as capital, under the quotas of the growth plan."""
-    regions = exposure_by_region(cube)
-    capital = sum(regions.values()) / 2
-    return Limits(
-        capital,
-        regional_quota=0.0,
-        risk_ceiling=BASE_RISK_LIMIT_PCT / 100,
-        segment_quota=OTHER_SEGMENT_SHARE * capital,
-        region_quotas={region: REGION_SHARE * exposure for region, exposure in regions.items()},
-        segment_quotas={segment: share * capital for segment, share in SEGMENT_SHARES.items()},
-        growth=2.0,
-    )
-
-
 def _house_limits(capital: float, risk_ceiling: float) -> Limits:
     """No region may get more than a tenth of the capital."""
     return Limits(capital, capital / 10, risk_ceiling)
