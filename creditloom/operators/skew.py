@@ -105,11 +105,11 @@ def join_parents(
     parents: Sequence[DataFrame],
     keys: Sequence[str],
     *,
-    spread_by: str,
+    spread_by: Column | str,
     how: str = "left",
     hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
-    """Join rows to tables that hold each key at most once, however many rows share a key.
+    """Join rows to tables that hold one or a few rows per key, however many rows share a key.
 
     Parents that Spark will broadcast need no care. Otherwise the rows of each hot key are salted by
     their ``spread_by`` column and its parent rows are repeated once per salt. All parents share the
