@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.documents import text_or_empty
 from creditloom.llm.path_templates import TreeSettings, learn_templates, path_shape
-from creditloom.operators.skew import join_parents
+from creditloom.operators.skew import HotKeys, join_parents
 from creditloom.runtime.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_SHAPE = ["host", "shape"]
 
 
 def judge_urls(
@@ -31,18 +32,16 @@ def judge_urls(
     scratch = Scratch(pages.sparkSession, "urls")
     located = scratch.keep(_located(pages, "page_id", settings))
     labelled = _located(examples.where(F.col("is_bad").isNotNull()), "is_bad", settings)
-    shapes = located.unionByName(labelled, allowMissingColumns=True).groupBy("host", "shape").agg(
+    shapes = located.unionByName(labelled, allowMissingColumns=True).groupBy(*_SHAPE).agg(
         F.greatest(F.count_if(F.isnull("is_bad")), F.count("is_bad")).alias("urls"),
         F.count("is_bad").alias("labels"),
         F.count_if("is_bad").alias("bad"),
     )
     templates = scratch.keep(learn_templates(shapes, settings, scratch))
-    known = join_parents(templates, [_rules_by_host(templates, rules)], ["host"], spread_by="shape")
-    winner = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+    ruled = _with_winning_rule(located, templates.select("host").distinct(), rules, scratch)
     learned_verdict = F.when(F.col("purity") > settings.max_purity, BLOCK).otherwise(ALLOW)
     return (
-        join_parents(located, [known], ["host", "shape"], spread_by="page_id")
-        .withColumn("winner", winner)
+        join_parents(ruled, [templates], _SHAPE, spread_by="page_id", hot_keys=lambda: HotKeys.find(located, _SHAPE))
         .withColumn("verdict", F.coalesce("winner.verdict", learned_verdict))
         .select("page_id", "host", "path", "winner.rule", "verdict", "template", "purity")
     )
@@ -54,17 +53,37 @@ def _located(rows: DataFrame, beside: str, settings: TreeSettings) -> DataFrame:
     return parts.withColumn("shape", path_shape(F.col("path"), settings))
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each host's ``rules``, found by joining on its domain suffixes, so that a list may hold millions."""
-    rules = rules.select(_ascii_lower(F.col("host")).alias("domain"), "path", "verdict").dropna()
-    text = F.concat("domain", "path")
-    by_precedence = F.struct(F.length(text), F.col("verdict") == BLOCK, text.alias("rule"), "path", "verdict")
-    by_domain = rules.groupBy("domain").agg(F.collect_set(by_precedence).alias("rules"))
+def _with_winning_rule(urls: DataFrame, hosts: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``winner`` among the rules that fit, with its ``rule`` and ``verdict``.
+
+    A path is cut at the lengths that its domains' rules have, and these beginnings are joined to the rules.
+    So a single domain may have millions of rules: they are never gathered in one row.
+    """
+    rules = rules.select(_ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("start"), "verdict")
+    rules = scratch.keep(rules.dropna().distinct())
+    cuts = scratch.keep(_cuts_by_host(hosts, rules))
+    starts = scratch.keep(
+        join_parents(urls, [cuts], ["host"], spread_by="page_id", how="inner")
+        .select("host", "path", F.inline("cuts"))
+        .where(F.col("length") <= F.length("path"))
+        .select("host", "path", "domain", F.left("path", F.col("length")).alias("start"))
+        .distinct()
+    )
+    text = F.concat("domain", "start")
+    by_precedence = F.struct(F.length(text), F.col("verdict") == BLOCK, text.alias("rule"), "verdict")
+    fitting = join_parents(starts, [rules], ["domain", "start"], spread_by=F.struct("host", "path"), how="inner")
+    winners = scratch.keep(fitting.groupBy("host", "path").agg(F.max(by_precedence).alias("winner")))
+    return join_parents(urls, [winners], ["host", "path"], spread_by="page_id")
+
+
+def _cuts_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each host's ``cuts``: the distinct ``(domain, length)`` of the rules of all domains that it lies in."""
+    lengths = rules.select("domain", F.length("start").alias("length")).distinct()
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
-    domains = hosts.select("host").distinct().withColumn("domain", F.explode(suffixes))
-    fitting = join_parents(domains, [by_domain], ["domain"], spread_by="host", how="inner")
-    return fitting.groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    domains = hosts.withColumn("domain", F.explode(suffixes))
+    fitting = join_parents(domains, [lengths], ["domain"], spread_by="host", how="inner")
+    return fitting.groupBy("host").agg(F.collect_list(F.struct("domain", "length")).alias("cuts"))
 
 
 def _ascii_lower(text: Column) -> Column:

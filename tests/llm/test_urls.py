@@ -15,13 +15,13 @@ pytestmark = pytest.mark.usefixtures("only_built_ins")
 SLUGS = "apple birch cedar daisy elder fern gorse hazel iris juniper".split()
 
 
-def by_rules(page_id, url):
+def by_rules(page_id, url, rules=queries.URL_RULES):
     rest = url.partition("://")[2] if url else ""
     host, path = re.match("([^/?#]*)([^?#]*)", rest).groups()
     host = re.sub("[A-Z]", lambda capital: capital[0].lower(), host)
     fitting = [
         (domain + start, verdict)
-        for domain, start, verdict in queries.URL_RULES
+        for domain, start, verdict in rules
         if f".{host}".endswith(f".{domain}") and path.startswith(start)
     ]
     return page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
@@ -48,6 +48,13 @@ def test_the_longest_fitting_rule_decides_for_odd_urls(spark, without_auto_broad
     assert_same_rows(result.drop("template", "purity"), [by_rules(*page) for page in pages])
 
 
+def test_one_domain_may_have_very_many_rules(spark, without_auto_broadcast):
+    rules = [("org", "", "block"), *(("a.org", f"/u/{n}", "block" if n % 3 else "allow") for n in range(5, 50_000, 2))]
+    urls = [*(f"http://m.a.org/u/{n}/x" for n in range(0, 90_000, 997)), *["http://a.org/u/151"] * 50, "http://b.org"]
+    result = judged(spark, enumerate(urls), rules, max_depth=1)
+    assert_same_rows(result.drop("template", "purity"), [by_rules(*page, rules) for page in enumerate(urls)])
+
+
 def test_templates_generalise_merge_and_reject(spark):
     examples = [
         *((f"http://a.org/{area}/{n}", True) for area in ("ads", "promo") for n in range(3)),
