@@ -7,6 +7,9 @@ and every shingle of a document is screened against the sketches (Koslicki and Z
 Items are partitioned by size, as in LSH Ensemble (Zhu et al., 2016), and each partition has its own
 sketch length: more minimum hashes than its largest item may miss. A contained item therefore always
 becomes a candidate. Candidates are verified on the shingles' texts.
+
+Stock phrases, which very many items share, come last in the order of the hashes. Otherwise a question's
+usual opening would pair all those items with every document that has it.
 """
 
 from collections.abc import Iterator
@@ -22,11 +25,13 @@ from creditloom.llm.arrays import text_blocks, window_hashes
 from creditloom.llm.documents import DOC, keyed, original_columns, text_or_empty, whole_row
 from creditloom.llm.words import Words
 from creditloom.operators.sizing import broadcast_if_small
+from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch, materialize
 from creditloom.runtime.shipping import ship_library
 
 # So many of a sketch's hashes are found at least if its item is contained; one alone is often chance.
 _SURE_MATCHES = 2
+_STOCK_PHRASE_ITEMS = 16
 _SCREEN_BITS_PER_SHINGLE = 1024
 _MAX_SCREEN_WORDS = 2**21
 
@@ -70,18 +75,11 @@ def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, min_containmen
         raise ValueError("a shingle needs a word, and min_containment must lie above 0 and at most at 1")
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         item_shingles = _shingles(items.select(F.col("item_id").alias("doc_id"), "text"), shingle_words)
-        index = scratch.keep(_sketched(item_shingles.withColumnRenamed(DOC, "item"), min_containment))
+        index = scratch.keep(_sketched(item_shingles.withColumnRenamed(DOC, "item"), min_containment, scratch))
         shared = scratch.keep(_shingles(docs, shingle_words, _Screen.of(index)))
-        sketches = index.where("in_sketch").select("hash", "item", "sketch_matches")
-        candidates = (
-            shared.join(broadcast_if_small(sketches), "hash")
-            .groupBy(DOC, "item", "sketch_matches")
-            .count()
-            .where(F.col("count") >= F.col("sketch_matches"))
-            .select(DOC, "item")
-        )
+        candidates = scratch.keep(_candidates(shared, index))
         verified = (
-            candidates.join(broadcast_if_small(index), "item")
+            join_parents(candidates, [index.select("item", "size", "shingle")], ["item"], spread_by=DOC, how="inner")
             .join(shared, [DOC, "shingle"], "left_semi")
             .groupBy(DOC, "item", "size")
             .count()
@@ -90,19 +88,36 @@ def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, min_containmen
         return materialize(verified.select(DOC, "item", (F.col("count") / F.col("size")).alias("containment")), "leaks")
 
 
+def _candidates(shingles: DataFrame, index: DataFrame) -> DataFrame:
+    """Each ``doc`` and ``item`` that share enough of the item's sketch."""
+    sketches = index.where("in_sketch").select("hash", "item", "sketch_matches")
+    return (
+        join_parents(shingles.drop("shingle"), [sketches], ["hash"], spread_by=DOC, how="inner")
+        .groupBy(DOC, "item", "sketch_matches")
+        .count()
+        .where(F.col("count") >= F.col("sketch_matches"))
+        .select(DOC, "item")
+    )
+
+
 def _allowed_misses(size: Column, min_containment: float) -> Column:
     return F.floor(size * F.lit(1 - Decimal(str(min_containment)))).cast("bigint")
 
 
-def _sketched(shingles: DataFrame, min_containment: float) -> DataFrame:
+def _sketched(shingles: DataFrame, min_containment: float, scratch: Scratch) -> DataFrame:
     """Add the item's ``size``, whether a shingle is ``in_sketch``, and the ``sketch_matches`` that it takes."""
+    shingles = scratch.keep(shingles)
+    uses = shingles.groupBy("hash").agg(F.count("*").alias("stock_uses"))
+    stock_phrases = scratch.keep(uses.where(F.col("stock_uses") >= _STOCK_PHRASE_ITEMS))
+    shingles = join_parents(shingles, [stock_phrases], ["hash"], spread_by="item")
     item = Window.partitionBy("item")
+    place = F.row_number().over(item.orderBy(F.asc_nulls_first("stock_uses"), "hash", "shingle"))
     size = F.col("size")
     partition_bound = F.pow(2, F.ceil(F.log2(size))).cast("bigint")
     sketch_length = F.least(size, _allowed_misses(partition_bound, min_containment) + _SURE_MATCHES)
     return shingles.withColumn("size", F.count("*").over(item)).withColumns(
         {
-            "in_sketch": F.row_number().over(item.orderBy("hash", "shingle")) <= sketch_length,
+            "in_sketch": place <= sketch_length,
             "sketch_matches": sketch_length - _allowed_misses(size, min_containment),
         }
     )

@@ -68,6 +68,23 @@ def test_a_saturated_screen_changes_nothing(spark, docs, items, monkeypatch, wit
     assert docs_in(drop_contaminated(documents(spark, docs), benchmark(spark, items))) == clean
 
 
+def test_a_stock_phrase_makes_no_candidates_and_a_hot_item_is_salted(spark, monkeypatch, without_auto_broadcast):
+    opening = prose(8000, 24)
+    items = [(n, f"{opening} {prose(8001 + n, 24)}") for n in range(100)]
+    docs = [Doc(n, f"{prose(n, 24)} {items[7][1] if n % 3 == 0 else opening}") for n in range(600)]
+    find_candidates, seen = decontamination._candidates, []
+
+    def watched(*tables):
+        candidates = find_candidates(*tables)
+        seen.append((candidates.count(), "_salt" in candidates._jdf.queryExecution().sparkPlan().toString()))
+        return candidates
+
+    monkeypatch.setattr(decontamination, "_candidates", watched)
+    found = contamination(documents(spark, docs), benchmark(spark, items))
+    assert_same_rows(reported(found), expected_rows(docs, items))
+    assert seen == [(200, True)]
+
+
 def test_no_documents_or_no_items(spark, items):
     assert contamination(documents(spark, []), benchmark(spark, items)).isEmpty()
     assert docs_in(drop_contaminated(documents(spark, odd_docs()), benchmark(spark, []))) == Counter(odd_docs())
