@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.documents import text_or_empty
-from creditloom.llm.mentions import CANDIDATE, context_words
+from creditloom.llm.mentions import CANDIDATE, FIELD_NAMES, context_words
 from creditloom.operators.sizing import narrowed
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch
@@ -22,9 +22,9 @@ _CONFIDENCE = "decimal(7,6)"
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted.
+    """Which ``field_names`` give seeds beside those of the detectors, and when a pattern is trusted.
 
-    Its values' confidences must sum to ``min_support`` and average ``min_confidence``, counting one
+    A pattern's values' confidences must sum to ``min_support`` and average ``min_confidence``, counting one
     imagined wrong value. At least ``min_specificity`` of all occurrences of its words in the corpus must
     stand beside a mention, which rules out a context such as "of the".
     """
@@ -33,6 +33,7 @@ class Bootstrap:
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.2
+    field_names: tuple[str, ...] = FIELD_NAMES
 
 
 @dataclass(frozen=True)
@@ -44,18 +45,23 @@ class Discoveries:
 
 
 def discover(docs: DataFrame, mentions: DataFrame, settings: Bootstrap, scratch: Scratch) -> Discoveries:
-    """Start from the values that a detector found among the stored ``mentions``, and rate the candidates."""
+    """Start from the seeds among the stored ``mentions``, and rate the candidates.
+
+    Confidences only rise from round to round, so the rounds end early once their sum stays the same.
+    """
     edges = scratch.keep(_graph(docs, mentions, settings, scratch))
     unrated = edges.withColumn("confidence", F.lit(None).cast(_CONFIDENCE)).where(F.lit(False))
     found = Discoveries(unrated.select("pattern", "confidence"), unrated.select("value", "confidence"))
     if edges.isEmpty():
         return found
+    candidates, total = edges.where("is_candidate"), None
     for _ in range(settings.rounds):
         patterns = scratch.keep(_trusted_patterns(edges, found.identifiers, settings))
-        offers = join_parents(edges.where(~F.col("is_seed")), [patterns], ["pattern"], spread_by="value", how="inner")
+        offers = join_parents(candidates, [patterns], ["pattern"], spread_by="value", how="inner")
         identifiers = scratch.keep(offers.groupBy("value").agg(F.max("confidence").alias("confidence")))
         found = Discoveries(patterns, identifiers)
-        if identifiers.isEmpty():
+        former, total = total, identifiers.agg(F.sum("confidence")).first()[0]
+        if total == former:
             break
     return found
 
@@ -72,7 +78,7 @@ def _trusted_patterns(edges: DataFrame, identifiers: DataFrame, settings: Bootst
 
 
 def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap, scratch: Scratch) -> DataFrame:
-    """The distinct ``(pattern, value, is_seed)`` of all patterns that are frequent and specific enough."""
+    """The distinct ``(pattern, value, is_seed, is_candidate)`` of all patterns that are frequent and specific."""
 
     def context(layout: str, phrase: Column) -> Column:
         return F.struct(F.format_string(layout, phrase).alias("pattern"), phrase.alias("phrase"))
@@ -83,10 +89,14 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap, scratch: S
         context("_ %s", _two_words(F.get("after", 0), F.get("after", 1))),
     )
     edges = scratch.keep(
-        mentions.select("value", "kind", F.inline(contexts))
+        mentions.select("value", "kind", "is_seed", F.inline(contexts))
         .where(F.col("phrase").isNotNull())
         .groupBy("pattern", "phrase", "value")
-        .agg(F.bool_or(F.col("kind") != CANDIDATE.kind).alias("is_seed"), F.count("*").alias("mentions"))
+        .agg(
+            F.bool_or("is_seed").alias("is_seed"),
+            F.bool_or(F.col("kind") == CANDIDATE.kind).alias("is_candidate"),
+            F.count("*").alias("mentions"),
+        )
     )
     frequent = scratch.keep(
         edges.groupBy("pattern", "phrase")

@@ -1,6 +1,7 @@
 """Where personal data, or something shaped like an identifier, stands in a text. Built-in functions only."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,16 +58,23 @@ CANDIDATE = Detector(
 )
 _IN_EVERY_MATCH = "[0-9_@]"
 
+# What forms and settings call a field that holds a credential or a person's number.
+FIELD_NAMES = (
+    *("password", "passwd", "passphrase", "token", "secret", "api key", "access key", "secret key"),
+    *("passport", "social security", "ssn", "tax id", "iban", "bank account", "account number", "patient id"),
+)
+
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, field_names: Sequence[str] = FIELD_NAMES) -> DataFrame:
     """All valid matches of the detectors, and all candidates that overlap none of them, once per ``doc``.
 
     A mention has its ``kind`` and ``value``, its ``start`` and ``end`` in code points and again in bytes,
-    and in lower case the words shortly ``before`` it, nearest first, and ``after`` it.
+    and in lower case the words shortly ``before`` it, nearest first, and ``after`` it. It ``is_seed`` if a
+    detector found it, or if it has a digit and fills one of the named fields, as after ``password:``.
     """
     so_far = Window.partitionBy(DOC, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        _matches(docs)
+        _matches(docs, field_names)
         .distinct()
         .repartition(DOC)
         .withColumn("end", F.sum(F.col("gap_chars") + F.length("value")).over(so_far))
@@ -83,7 +91,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return (
         placed.withColumn("overlaps", overlaps)
         .where(is_detected | ~F.col("overlaps"))
-        .select(DOC, "kind", "value", "start", "end", "start_byte", "end_byte", "before", "after")
+        .select(DOC, "kind", "value", "start", "end", "start_byte", "end_byte", "before", "after", "is_seed")
     )
 
 
@@ -91,7 +99,15 @@ def context_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(CONTEXT_WORD), 0)
 
 
-def _matches(docs: DataFrame) -> DataFrame:
+def _opens_field(text: Column, field_names: Sequence[str]) -> Column:
+    """Whether the text ends in a field's name and a colon or equals sign, with or without quotes."""
+    if not field_names:
+        return F.lit(False)
+    names = "|".join("[ _-]?".join(map(re.escape, name.split())) for name in field_names)
+    return text.rlike(rf"""(?iu)(?<!\p{{L}})(?:{names})(?:[ _-](?:no\.?|number))?["']?\h*+[:=]\h*+["']?\z""")
+
+
+def _matches(docs: DataFrame, field_names: Sequence[str]) -> DataFrame:
     """Each kind's matches by ``number``, with the length of the gap since the last one. Texts stay behind."""
     detectors = (*DETECTORS, CANDIDATE)
     texts = keyed(docs, text_or_empty().alias("text")).where(F.col("text").rlike(_IN_EVERY_MATCH))
@@ -104,12 +120,18 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
         for each in detectors
     )
+    with_neighbours = F.arrays_zip("last_value", "gap", "value", "next_gap")
     value = F.col("match.value")
+    gap_end, last_value_end = (F.right(f"match.{part}", F.lit(_CONTEXT_CHARS)) for part in ("gap", "last_value"))
+    # A name such as api_key is a candidate itself, so it is the last match and not part of the gap.
+    lead_in = F.right(F.concat(last_value_end, gap_end), F.lit(_CONTEXT_CHARS))
+    fills_field = value.rlike("[0-9]") & _opens_field(lead_in, field_names)
     return (
         matched.select(DOC, F.inline(F.array(*by_kind)))
         .where(F.col("gap").isNotNull())
         .withColumn("next_gap", F.slice("gap", 2, F.size("value")))
-        .select(DOC, "kind", F.posexplode(F.arrays_zip("value", "gap", "next_gap")).alias("number", "match"))
+        .withColumn("last_value", F.array_prepend("value", ""))
+        .select(DOC, "kind", F.posexplode(with_neighbours).alias("number", "match"))
         .where(value.isNotNull())
         .select(
             DOC,
@@ -119,7 +141,8 @@ def _matches(docs: DataFrame) -> DataFrame:
             F.coalesce(*(F.when(F.col("kind") == d.kind, d.is_valid(value)) for d in detectors)).alias("is_valid"),
             F.length("match.gap").alias("gap_chars"),
             F.octet_length("match.gap").alias("gap_bytes"),
-            F.slice(F.reverse(context_words(F.right("match.gap", F.lit(_CONTEXT_CHARS)))), 1, 2).alias("before"),
+            ((F.col("kind") != CANDIDATE.kind) | fills_field).alias("is_seed"),
+            F.slice(F.reverse(context_words(gap_end)), 1, 2).alias("before"),
             F.slice(context_words(F.left("match.next_gap", F.lit(_CONTEXT_CHARS))), 1, 2).alias("after"),
         )
     )

@@ -1,8 +1,8 @@
 """Finding and masking personal data, with built-in functions only.
 
-Fixed detectors find e-mail addresses, IP addresses, card numbers and phone numbers. These seed a bootstrap
-that learns the contexts of personal data and finds identifiers of unknown form in them. A value that is
-discovered in one place counts wherever it stands.
+Fixed detectors find e-mail addresses, IP addresses, card numbers and phone numbers. These, and the values of
+fields such as ``passport:``, seed a bootstrap that learns the contexts of personal data and finds identifiers
+of unknown form in them. A value that a trusted context vouches for in one place counts wherever it stands.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     """Per row: ``doc_id`` and its ``spans`` as ``(kind, start, end, confidence)``, by ``KINDS`` and then by start.
 
     Positions count code points from 0, and the end is excluded. Spans of different detectors may overlap;
-    their confidence is 1. A null or empty text has no spans. Repeated rows get the same spans, and a
+    a seed's confidence is 1. A null or empty text has no spans. Repeated rows get the same spans, and a
     value supports a pattern only once, however often it is copied.
     """
     span = F.struct("kind", "start", "end", "confidence").alias("span")
@@ -64,9 +64,9 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
 def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     """A stored table of positions. The tables that hold personal values are removed before it is returned."""
     with Scratch(docs.sparkSession, "mentions") as scratch:
-        mentions = scratch.keep(find_mentions(docs))
+        mentions = scratch.keep(find_mentions(docs, settings.field_names))
         identifiers = discover(docs, mentions, settings, scratch).identifiers
-        confidence = F.when(F.col("kind") == CANDIDATE.kind, F.col("confidence").cast("double")).otherwise(1.0)
+        confidence = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence").cast("double"))
         spans = (
             join_parents(mentions, [identifiers], ["value"], spread_by=DOC)
             .select(DOC, "kind", "start", "end", "start_byte", "end_byte", confidence.alias("confidence"))

@@ -1,4 +1,4 @@
-"""All addresses, numbers and handles here are made up for the tests."""
+"""All addresses, numbers, handles and credentials here are made up for the tests."""
 
 import hashlib
 import random
@@ -83,6 +83,24 @@ def test_contexts_of_seeds_lead_to_new_identifiers_round_by_round(spark):
     assert discovered(spark, docs, Bootstrap()) == Counter([*handles * 2, "ZK-55-0192"])
 
 
+def test_named_fields_seed_contexts_that_find_unnamed_values(spark):
+    keys = [f"k{n}x9f3a7c" for n in range(4)]
+    texts = [
+        *(f'Set token = "{key}" first.' for key in keys),
+        "My token k9x9f3a7c stopped working.",
+        f"It was {keys[0]}, I think.",
+        '{"API_KEY": "made-up-0001"}',
+        "Passport no.: X0000000",
+        "password: 123456",
+        *("Some 123456 people came.", "secret = read_secret", "The notsecret: 2020-2021", "A secret 1990s-era plan."),
+    ]
+    docs = [Doc(n, text) for n, text in enumerate(texts)]
+    seeds = [*keys, "made-up-0001", "X0000000", "123456"]
+    assert discovered(spark, docs, Bootstrap(rounds=0)) == Counter(seeds)
+    assert discovered(spark, docs, Bootstrap()) == Counter([*seeds, "k9x9f3a7c", keys[0]])
+    assert discovered(spark, docs, Bootstrap(field_names=())) == Counter()
+
+
 def test_redaction_replaces_spans_and_touches_nothing_else(spark):
     changes = {
         "😀 a@example.org, é 192.0.2.1 or +1 (202) 555-0100": "😀 [EMAIL], é [IP] or [PHONE]",
@@ -101,10 +119,13 @@ def test_no_documents(spark):
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     def expected(doc):
         spans = detected(doc.text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        access_tokens = [["identifier", *match.span()] for match in re.finditer("(?i)[0-9a-f]{40}", doc.text or "")]
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_DETECTORS)
-        return doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        return doc.doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(spans + access_tokens)
 
     assert_same_rows(queries.personal_data(spark, sample_dir), [expected(doc) for doc in stored_docs(sample_dir)])
