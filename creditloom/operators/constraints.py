@@ -5,6 +5,8 @@ be stacked and evaluated in one job.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ def repeated_keys(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame
 
 
 def missing_values(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """Required columns that hold nulls."""
+    """Required columns that hold nulls. The filter reaches the scan, so Parquet skips files without any."""
+    faulty = rows.where(reduce(or_, map(F.isnull, columns)))
     counts = [
         F.struct(
             F.lit(f"{table}.{column} is required").alias("rule"),
@@ -35,7 +38,7 @@ def missing_values(rows: DataFrame, table: str, columns: Sequence[str]) -> DataF
         )
         for column in columns
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")).where(F.col("row_count") > 0)
+    return faulty.agg(F.array(*counts).alias("counts")).select(F.inline("counts")).where(F.col("row_count") > 0)
 
 
 def key_values(rows: DataFrame, parents: Mapping[str, str], *carried: Column | str) -> DataFrame:

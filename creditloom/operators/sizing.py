@@ -1,6 +1,6 @@
 """Steps whose best form depends on a table's size. Each checks the size first and has a way for any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.runtime.session import estimated_bytes, split_bytes
@@ -35,11 +35,22 @@ def narrowed(table: DataFrame, probe: DataFrame, key: str) -> DataFrame:
     wanted = probe.select(key)
     if is_small(wanted):
         return table.join(F.broadcast(wanted), key, "left_semi")
-    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {_BITMAP_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+    return table.join(*_key_bitmap(wanted, key), "left_semi")
+
+
+def join_sparse(table: DataFrame, sparse: DataFrame, key: str, how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` join of wide rows to a stored table that has only a part of their keys.
+
+    If that table is too large to broadcast, a bitmap of its keys picks the rows that may match. Only these
+    are shuffled, and a second scan hands on the rest. With more keys than bits, all rows are shuffled.
+    """
+    if how not in ("left", "left_anti"):
+        raise ValueError("rows without a match must stay, so the join is left or left_anti")
+    if is_small(sparse) or sparse.count() > 64 * _BITMAP_WORDS:
+        return table.join(broadcast_if_small(sparse), key, how)
+    bitmap, is_set = _key_bitmap(sparse, key)
+    joined = table.join(bitmap, is_set, "left_semi").join(sparse, key, how)
+    return joined.unionByName(table.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
 
 
 def fill_cluster(rows: DataFrame) -> DataFrame:
@@ -57,6 +68,14 @@ def spread_if_mid_sized(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key) if is_mid_sized else rows
 
 
+def _key_bitmap(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A broadcast bitmap of the rows' keys, and the join condition under which a key's bit is set in it."""
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+
+
 def _reaches_all_cores(rows: DataFrame) -> bool:
     spark = rows.sparkSession
     return estimated_bytes(rows) >= spark.sparkContext.defaultParallelism * split_bytes(spark)

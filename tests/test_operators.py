@@ -90,6 +90,18 @@ def test_a_large_probe_narrows_a_table_without_losing_a_match(spark):
     assert matches == 10_000 and others < 0.05 * 50_000
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("bitmap_words", [1, 8, 2**21])
+def test_a_sparse_join_equals_the_plain_one(spark, table, monkeypatch, without_auto_broadcast, how, bitmap_words):
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizing, "_BITMAP_WORDS", bitmap_words)
+    rows = table("id int, text string", [*((n % 900, f"row {n}") for n in range(1000)), (None, "no id"), (0, None)])
+    sparse = table("id int, note int", [*((n, -n) for n in range(0, 2000, 10)), (10, None), (None, 1)])
+    joined = sizing.join_sparse(rows, sparse, "id", how)
+    assert_same_rows(joined, rows_of(rows.join(sparse, "id", how)))
+    assert ("_bits" in joined._jdf.queryExecution().sparkPlan().toString()) == (bitmap_words > 1)
+
+
 def test_running_values_cross_the_slices_of_hot_keys(table):
     rows = skewed_rows()
     expected = []
@@ -182,6 +194,14 @@ def test_new_keys_follow_the_highest_of_their_scope(table):
     assert_same_rows(keyed, [("a", "x", 10), ("a", "y", 11), ("b", "x", 1)])
 
 
+def test_the_check_for_nulls_is_pushed_to_the_files(table, store, capsys):
+    rows = store.publish("t", table("a int, b int", [(1, 1), (None, 2), (None, None)]))
+    missing = constraints.missing_values(rows, "t", ["a", "b"])
+    missing.explain("formatted")
+    assert "PushedFilters: [Or(IsNull(a),IsNull(b))]" in capsys.readouterr().out
+    assert_same_rows(missing, [("t.a is required", "null", 2), ("t.b is required", "null", 1)])
+
+
 def test_each_broken_constraint_is_named(table):
     rows = table("id int, parent_id int", [(1, 7), (1, None), (None, 8)])
     known = table("parent string, value bigint", [("parents", 7), ("others", 8)])
