@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import text_blocks, window_hashes
 from creditloom.llm.documents import DOC, keyed, original_columns, text_or_empty, whole_row
 from creditloom.llm.words import Words
-from creditloom.operators.sizing import broadcast_if_small
+from creditloom.operators.sizing import join_sparse
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch, materialize
 from creditloom.runtime.shipping import ship_library
@@ -66,7 +66,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``contamination`` finds no item."""
     leaks = _leaks(docs, items, shingle_words, min_containment).select(DOC)
-    return original_columns(keyed(docs, whole_row()).join(broadcast_if_small(leaks), DOC, "left_anti"))
+    return original_columns(join_sparse(keyed(docs, whole_row()), leaks, DOC, "left_anti"))
 
 
 def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:

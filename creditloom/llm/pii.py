@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.bootstrap import Bootstrap, discover
 from creditloom.llm.documents import DOC, ROW, keyed, original_columns, text_or_empty, whole_row
 from creditloom.llm.mentions import CANDIDATE, DETECTORS, find_mentions
-from creditloom.operators.sizing import broadcast_if_small
+from creditloom.operators.sizing import join_sparse
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch, materialize
 
@@ -54,8 +54,7 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
     return original_columns(
-        keyed(docs, whole_row())
-        .join(broadcast_if_small(materialize(edits, "redactions")), DOC, "left")
+        join_sparse(keyed(docs, whole_row()), materialize(edits, "redactions"), DOC, "left")
         .withColumn("redacted", F.when(is_changed, redacted))
         .withColumn(ROW, F.when(is_changed, changed).otherwise(F.col(ROW)))
     )

@@ -19,7 +19,7 @@ from creditloom.llm.bitslice import BITS, bits_of, close_pairs
 from creditloom.llm.documents import DOC, ROW, keyed, original_columns, whole_row
 from creditloom.operators.components import connected_components
 from creditloom.operators.merge import union_all
-from creditloom.operators.sizing import broadcast_if_small
+from creditloom.operators.sizing import broadcast_if_small, join_sparse, narrowed
 from creditloom.operators.skew import join_parents
 from creditloom.runtime.scratch import Scratch, materialize
 from creditloom.runtime.shipping import ship_library
@@ -55,11 +55,12 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
     copies = materialize(members.groupBy(DOC).agg(is_first.alias("is_first"), F.count("*").alias("rows")), "copies")
     unsettled = copies.where(~F.col("is_first") | (F.col("rows") > 1))
     rows = keyed(docs, whole_row())
-    kept = rows.join(broadcast_if_small(unsettled), DOC, "left_anti")
+    kept = join_sparse(rows, unsettled, DOC, "left_anti")
     tied = unsettled.where("is_first")
     if not tied.isEmpty():
         one_row = F.min_by(ROW, F.xxhash64(F.to_json(ROW))).alias(ROW)
-        kept = kept.unionByName(rows.join(broadcast_if_small(tied), DOC, "left_semi").groupBy(DOC).agg(one_row))
+        repeated = narrowed(rows, tied, DOC).join(broadcast_if_small(tied), DOC, "left_semi")
+        kept = kept.unionByName(repeated.groupBy(DOC).agg(one_row))
     return original_columns(kept)
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from creditloom.operators import sizing
 from creditloom.runtime.scratch import Scratch
 from tests.llm.samples import Doc, docs_in, documents, odd_docs, prose, table, words_in
 
@@ -15,7 +16,14 @@ def corpus_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_does_its_part_and_leaves_the_rest(spark, corpus_dir):
+@pytest.fixture(params=["small", "too_large_to_broadcast"])
+def decisions_of_any_size(request, monkeypatch):
+    if request.param != "small":
+        monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
+        request.getfixturevalue("without_auto_broadcast")
+
+
+def test_each_stage_does_its_part_and_leaves_the_rest(spark, corpus_dir, decisions_of_any_size):
     clean = [Doc(n, prose(n), source="abc"[n % 3]) for n in range(60)]
     junk, copy, leak = Doc(100, " | ".join(prose(100).split())), Doc(101, prose(7)), Doc(102, f"{prose(102)} {ITEM}")
     # The address is made up.
