@@ -80,17 +80,25 @@ def pair_versions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     return old.join(new, key, "full").withColumn(ACTION, action)
 
 
-def with_actions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def with_actions(
+    stored: DataFrame, incoming: DataFrame, key: str, joined_to: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each incoming row as an upsert would store it, with its action.
 
     It wins in every column that it has, nulls included, and takes the others from the stored row. Of the
     columns that it overwrites, only a 64-bit digest is shuffled on the stored side.
+
+    ``joined_to`` gives the incoming rows left-joined by key to a table. A caller that builds them by joins
+    can add that table to one of these, so that the finished, wide rows need no shuffle.
     """
     overwritten = [column for column in incoming.columns if column != key]
     digest = F.xxhash64(F.lit(0), *overwritten, *map(F.isnull, overwritten))
-    known = stored.withColumn("_digest", digest).drop(*overwritten)
+    carried = {column: f"_stored_{column}" for column in stored.columns if column not in incoming.columns}
+    known = stored.withColumn("_digest", digest).drop(*overwritten).withColumnsRenamed(carried)
+    paired = joined_to(known) if joined_to else incoming.join(known, key, "left")
+    values = [F.col(carried.get(column, column)).alias(column) for column in stored.columns]
     action = F.when(F.isnull("_digest"), INSERTED).when(F.col("_digest") == digest, UNCHANGED).otherwise(UPDATED)
-    return incoming.join(known, key, "left").select(*stored.columns, action.alias(ACTION))
+    return paired.select(*values, action.alias(ACTION))
 
 
 def overlaid(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:

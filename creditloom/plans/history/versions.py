@@ -67,10 +67,12 @@ class UpdatedBook(LoanBook):
             return self._earlier[name]
         return self._overlaid(self._earlier[name], self._images)
 
-    def _joined_by_loan(self, tables: Sequence[str], own_codes: Sequence[str]) -> DataFrame:
+    def _joined_by_loan(
+        self, tables: Sequence[str], own_codes: Sequence[str], beside: Sequence[DataFrame]
+    ) -> DataFrame:
         images = marked_as_found(self._with_codes(self._images, own_codes), *_UPDATED)
-        images = self._with_sides(images, [name for name in tables if name not in _UPDATED])
-        return self._overlaid(self._earlier.loans_with(*tables, codes=own_codes), images)
+        images = self._with_sides(images, [name for name in tables if name not in _UPDATED], beside)
+        return self._overlaid(self._earlier.loans_with(*tables, codes=own_codes, beside=beside), images)
 
     def _overlaid(self, earlier: DataFrame, images: DataFrame) -> DataFrame:
         untouched = earlier.join(self._latest.select("loan_id"), "loan_id", "left_anti")

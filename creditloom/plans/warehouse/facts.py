@@ -33,14 +33,14 @@ def blank_bad_sides(loans: DataFrame, tables: Iterable[str]) -> DataFrame:
     return loans.withColumns(verdicts).withColumns(guarded).drop(*verdicts)
 
 
-def decided_loans(book: LoanBook, *tables: str) -> DataFrame:
+def decided_loans(book: LoanBook, *tables: str, beside: Sequence[DataFrame] = ()) -> DataFrame:
     """The loans of the performance fact, with their guarded side rows: those without a bad decision date."""
-    return blank_bad_sides(book.loans_with(*tables).where(passes_guard("loan")), tables)
+    return blank_bad_sides(book.loans_with(*tables, beside=beside).where(passes_guard("loan")), tables)
 
 
-def originated_loans(book: LoanBook, *tables: str) -> DataFrame:
+def originated_loans(book: LoanBook, *tables: str, beside: Sequence[DataFrame] = ()) -> DataFrame:
     """The loans of the originations fact: decided loans whose application exists and has a real date."""
-    loans = decided_loans(book, *dict.fromkeys(("application", *tables)))
+    loans = decided_loans(book, *dict.fromkeys(("application", *tables)), beside=beside)
     return loans.where(is_real_date("application_date"))
 
 
@@ -69,10 +69,14 @@ class KeyMap:
         return loans
 
 
-def fact_rows(book: LoanBook, fact: Fact, keys: KeyMap | None) -> DataFrame:
-    """What the fact holds for this source. ``keys`` may be None if it has no surrogate keys."""
+def fact_rows(book: LoanBook, fact: Fact, keys: KeyMap | None, *beside: DataFrame) -> DataFrame:
+    """What the fact holds for this source, followed by each loan's columns of the tables ``beside``.
+
+    ``keys`` may be None if the fact has no surrogate keys.
+    """
     admitted = originated_loans if fact.needs_application else decided_loans
-    return as_fact(admitted(book, *fact.side_tables), fact, keys)
+    carried = [column for side in beside for column in side.columns if column != "loan_id"]
+    return as_fact(admitted(book, *fact.side_tables, beside=beside), fact, keys, carried)
 
 
 def as_fact(loans: DataFrame, fact: Fact, keys: KeyMap | None, carried: Sequence[str] = ()) -> DataFrame:

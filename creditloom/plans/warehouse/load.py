@@ -124,7 +124,7 @@ def _upsert_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap
     """Stored rows have passed their checks and dimensions never lose a key, so only changes are checked."""
     store, incoming = warehouse.store, fact_rows(book, fact, keys)
     schema = store.files(fact.name).schema if fact.name in store else incoming.schema
-    compared = with_actions(ranges.read(schema), incoming, "loan_id")
+    compared = with_actions(ranges.read(schema), incoming, "loan_id", partial(fact_rows, book, fact, keys))
     change = F.when(F.col(ACTION) != UNCHANGED, F.struct(*schema.names))
     offered = materialize(compared.select("loan_id", ACTION, change.alias("change")), "offered")
     changes = offered.where(F.col(ACTION) != UNCHANGED).select("change.*")

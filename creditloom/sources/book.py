@@ -94,16 +94,18 @@ class LoanBook:
         keys = [self[name].select(F.lit(name), SOURCE_TABLES[name].key) for name in tables]
         return union_all(part.toDF("source_table", "key") for part in keys)
 
-    def loans_with(self, *tables: str, codes: Sequence[str] = ()) -> DataFrame:
+    def loans_with(self, *tables: str, codes: Sequence[str] = (), beside: Sequence[DataFrame] = ()) -> DataFrame:
         """Every loan once, with its rows of the given tables and the exact codes of the given lookups.
 
         Loans are shuffled at most twice: by loan, then by salted application. All joins are left joins.
         Filter on ``has_row(table)`` or on a table's columns to require its row; Spark then makes that
         join an inner one and pushes the filter to the scan.
+
+        ``beside`` are further tables with a row per ``loan_id``. They share the shuffle by loan.
         """
         by_loan = [name for name in tables if SOURCE_TABLES[name].key == LOAN.key]
         loans = join_parents(
-            self._joined_by_loan(by_loan, [lookup for lookup in codes if lookup in LOAN.lookups]),
+            self._joined_by_loan(by_loan, [lookup for lookup in codes if lookup in LOAN.lookups], beside),
             [marked_as_found(self[name], name) for name in tables if name not in by_loan],
             ["application_id"],
             spread_by="loan_id",
@@ -111,18 +113,20 @@ class LoanBook:
         )
         return self._with_codes(loans, [lookup for lookup in codes if lookup not in LOAN.lookups])
 
-    def _joined_by_loan(self, tables: Sequence[str], own_codes: Sequence[str]) -> DataFrame:
+    def _joined_by_loan(
+        self, tables: Sequence[str], own_codes: Sequence[str], beside: Sequence[DataFrame]
+    ) -> DataFrame:
         """The loan's own codes are looked up first, so that a filter on them runs before any shuffle."""
         loans = spread_if_mid_sized(self["loan"], "loan_id")
-        return self._with_sides(self._with_codes(loans, own_codes), tables)
+        return self._with_sides(self._with_codes(loans, own_codes), tables, beside)
 
     def _with_codes(self, rows: DataFrame, lookups: Sequence[str]) -> DataFrame:
         """A job that asks for no codes runs without a catalog."""
         return self.catalog.with_codes(rows, *lookups) if lookups else rows
 
-    def _with_sides(self, loans: DataFrame, tables: Sequence[str]) -> DataFrame:
-        for name in tables:
-            loans = loans.join(marked_as_found(self[name], name), "loan_id", "left")
+    def _with_sides(self, loans: DataFrame, tables: Sequence[str], beside: Sequence[DataFrame]) -> DataFrame:
+        for side in [*(marked_as_found(self[name], name) for name in tables), *beside]:
+            loans = loans.join(side, "loan_id", "left")
         return loans
 
     @cached_property

@@ -1,9 +1,11 @@
+import re
 import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import LoanBook
@@ -15,6 +17,7 @@ from creditloom.plans.warehouse.export import export_performance
 from creditloom.plans.warehouse.load import JOB, Mode, load_warehouse
 from creditloom.plans.warehouse.model import CODE_LOOKUPS, FACTS, ORIGINATIONS, PERFORMANCE
 from creditloom.plans.warehouse.star import Warehouse
+from creditloom.runtime.scratch import Scratch
 from tests.compare import assert_same_rows, rows_of
 from tests.sources import codes, other_ranges_untouched
 
@@ -32,6 +35,27 @@ def book(spark, source):
     return lambda **tables: LoanBook.open(spark, source(**{"application": [{"application_id": 1}], **tables}))
 
 
+@pytest.fixture
+def shuffles(capsys, without_auto_broadcast):
+    """The columns that each shuffle of a plan carries."""
+
+    def carried(rows: DataFrame) -> list[set[str]]:
+        rows.explain("formatted")
+        inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out, re.MULTILINE)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return carried
+
+
+@pytest.fixture
+def funded(book):
+    """A book from the funded amounts by loan."""
+    return lambda amounts: book(
+        loan=[{"loan_id": key} for key in amounts],
+        loan_terms=[{"loan_id": key, "funded_amount": amount} for key, amount in amounts.items()],
+    )
+
+
 def contents(warehouse: Warehouse) -> list[list[tuple]]:
     tables = [
         warehouse.members(*CODE_LOOKUPS), warehouse.calendar(), warehouse.locations(), *map(warehouse.fact, FACTS)
@@ -79,6 +103,19 @@ def test_one_updated_loan_costs_one_range_of_each_fact(book, warehouse):
     assert {name: set(store.locations(name)) for name in store.names} == after_delta
 
 
+def test_an_upsert_compares_fact_rows_without_shuffling_them(funded, book, warehouse, shuffles, monkeypatch):
+    fact, source = ORIGINATIONS.only("application_date_id", "funded_amount"), funded({1: 10, 2: 10})
+    feed = book(loan_update=[{"update_id": key, "loan_id": key, "funded_amount": 5} for key in (2, 3)])
+    later = UpdatedBook(source.replace({"loan_update": feed["loan_update"]}))
+    load_warehouse(source, warehouse, facts=[fact])
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: kept.append(rows) or keep(scratch, rows))
+    merged = load_warehouse(later, warehouse, Mode.UPSERT, [fact]).facts[fact.name]
+    assert_same_rows(merged.drop("application_date_id"), [(1, 10, "unchanged"), (2, 5, "updated"), (3, 5, "inserted")])
+    shuffled = [columns for rows in kept for columns in shuffles(rows)]
+    assert shuffled and not any("application_date_id" in columns for columns in shuffled)
+
+
 def test_no_load_takes_columns_from_a_stored_fact(book, warehouse):
     def priced(amount: int, *loans: int) -> LoanBook:
         terms = [{"loan_id": key, "funded_amount": amount, "requested_amount": amount} for key in loans]
