@@ -1,6 +1,6 @@
 """Trend and drill-down reports over the warehouse's loans."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.credit import is_late_or_lost
@@ -81,8 +81,8 @@ def time_grade_rollup(book: LoanBook) -> DataFrame:
     """Lending by decision month, quarter, year and overall, per grade and for all grades.
 
     It counts borrowers, which the facts do not hold, so it reads the fact's loans from the source.
-    Each borrower's monthly totals are brought together before they are repeated for the eight levels.
-    The distinct counts then need no shuffle of eight rows per loan, as grouping sets would.
+    A borrower counts in their first month of a period, which makes distinct counts add up like sums.
+    So only totals per month and grade are repeated for the eight levels, and no row per loan or borrower.
     """
     loans = book.catalog.with_canonical_codes(originated_loans(book, "loan_terms"), "grade")
     sums = {
@@ -97,9 +97,15 @@ def time_grade_rollup(book: LoanBook) -> DataFrame:
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .repartition("borrower_id")
     )
+    totals = (
+        monthly.withColumns({"new_in_grade": _new_from_depth("grade_code"), "new_overall": _new_from_depth()})
+        .groupBy("period", "grade_code", "new_in_grade", "new_overall")
+        .agg(F.count("borrower_id").alias("borrowers"), *(F.sum(name).alias(name) for name in sums))
+    )
     depth = F.col("depth")
+    is_new = depth >= F.when(F.col("all_grades"), F.col("new_overall")).otherwise(F.col("new_in_grade"))
     at_every_level = (
-        monthly.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(_TIME_LEVELS) - 1))))
+        totals.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(_TIME_LEVELS) - 1))))
         .withColumn("all_grades", F.explode(F.lit([False, True])))
         .withColumns(
             {
@@ -111,16 +117,11 @@ def time_grade_rollup(book: LoanBook) -> DataFrame:
         )
     )
     group = ["year", "quarter", "month", "all_grades", "grade_code"]
-    return (
-        at_every_level.groupBy("borrower_id", "depth", *group)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .groupBy(F.get(F.lit(_TIME_LEVELS), depth).alias("time_level"), *group)
-        .agg(
-            F.sum("loans").alias("loans"),
-            F.count("borrower_id").alias("borrowers"),
-            total("funded").alias("funded"),
-            ratio(F.sum("rate_times_amount"), F.sum("priced_amount")).alias("weighted_rate"),
-        )
+    return at_every_level.groupBy(F.get(F.lit(_TIME_LEVELS), depth).alias("time_level"), *group).agg(
+        F.sum("loans").alias("loans"),
+        F.sum(F.when(is_new, F.col("borrowers")).otherwise(0)).alias("borrowers"),
+        total("funded").alias("funded"),
+        ratio(F.sum("rate_times_amount"), F.sum("priced_amount")).alias("weighted_rate"),
     )
 
 
@@ -151,6 +152,17 @@ def geo_rollup(book: LoanBook) -> DataFrame:
     )
 
 
+def _new_from_depth(*within: str) -> Column:
+    """The coarsest of the time levels at which the row is its borrower's first in the period; else null."""
+    previous = F.lag("period").over(Window.partitionBy("borrower_id", *within).orderBy("period"))
+    return (
+        F.when(previous.isNull(), 0)
+        .when(F.year(previous) != F.year("period"), 1)
+        .when(F.quarter(previous) != F.quarter("period"), 2)
+        .when(previous != F.col("period"), 3)
+    )
+
+
 def _years(warehouse: Warehouse, key: str) -> DataFrame:
     years = warehouse.calendar().select(F.col("date_id").alias(key), F.col("year").cast("int"))
     return broadcast_if_small(years)

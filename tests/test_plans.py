@@ -52,6 +52,12 @@ def test_the_frame_shuffles_each_table_once_and_the_loans_twice(plan):
     assert len(re.findall(r"^\(\d+\) Exchange", plan("analytic_frame"), re.MULTILINE)) == 8
 
 
+def test_the_time_rollup_holds_no_group_per_borrower_and_level(plan):
+    groupings = re.findall(r"^Keys .*", plan("star_time_grade_rollup"), re.MULTILINE)
+    per_level = [keys for keys in groupings if "all_grades" in keys]
+    assert per_level and not any("borrower_id" in keys for keys in per_level)
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
 def test_the_wide_loan_rows_stay_small_enough_for_the_jvm_to_compile(
     spark, hostile_dir, store, capsys, broadcast_bytes
