@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.operators.sizing import join_sparse
+
 ACTION = "action"
 INSERTED, UPDATED, UNCHANGED, KEPT = ACTIONS = ("inserted", "updated", "unchanged", "kept")
 
@@ -101,11 +103,20 @@ def with_actions(
     return paired.select(*values, action.alias(ACTION))
 
 
+def not_replaced(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key no newer row has. Only those that may have one are shuffled.
+
+    The keys of ``newer`` are read more than once, so it should be a stored table.
+    """
+    return join_sparse(stored, newer.select(key), key, "left_anti").select(*stored.columns)
+
+
 def overlaid(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     """The newer rows, and the stored rows of all other keys."""
-    return stored.join(newer.select(key), key, "left_anti").unionByName(newer).select(*stored.columns)
+    return not_replaced(stored, newer, key).unionByName(newer)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The whole table after merging by key, with each row's action. No row and no column is lost."""
-    return overlaid(stored.withColumn(ACTION, F.lit(KEPT)), with_actions(stored, incoming, key), key)
+    kept = not_replaced(stored, incoming, key).withColumn(ACTION, F.lit(KEPT))
+    return kept.unionByName(with_actions(stored, incoming, key))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.constraints import ConstraintViolation, enforce, repeated_keys
-from creditloom.operators.merge import ACTION, KEPT, UNCHANGED, overlaid, with_actions
+from creditloom.operators.merge import ACTION, KEPT, UNCHANGED, with_actions
 from creditloom.plans.runs import Run
 from creditloom.plans.warehouse import model
 from creditloom.plans.warehouse.dimensions import (
@@ -134,8 +134,7 @@ def _upsert_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap
         enforce([repeated_keys(offered, fact.name, ["loan_id"]), *row_checks(changes, as_stored, warehouse)])
 
     def write() -> TableFiles:
-        changed = ranges.table.touched_by(store, changes)
-        return changed.replaced_by(overlaid(changed.read(schema), changes, "loan_id"))
+        return ranges.table.touched_by(store, changes).overlaid_by(changes, "loan_id")
 
     store.commit(replace={fact.name: run_together(store.spark, {"check": check, "write": write})["write"]})
     return warehouse.fact(fact).join(offered.drop("change"), "loan_id", "left").fillna({ACTION: KEPT})

@@ -10,16 +10,19 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.operators.merge import not_replaced, overlaid
 from creditloom.sources.store import TableFiles, TableStore
 
 KEYS_PER_RANGE_SETTING = "spark.creditloom.keysPerRange"
 DEFAULT_KEYS_PER_RANGE = 1_000_000
 MAX_FOLDERS_PER_RANGE = 16
+MAX_FILES_PER_RANGE = 64
 
 _START = "from_key"
 _LOWEST = -(2**63)
@@ -91,11 +94,28 @@ class Ranges:
         """Like ``replaced_by`` for rows that are only added: just the untidy folders are rewritten."""
         return self._exchanged(self.untidy, self.store.open(TableFiles(self.untidy, rows.schema)).unionByName(rows))
 
-    def _exchanged(self, old: Sequence[str], rows: DataFrame) -> TableFiles:
-        placed = rows.withColumn(_START, _start_for(F.expr(self.table.key).cast("bigint"), self.starts))
-        if len(self.starts) > 1:
+    def overlaid_by(self, rows: DataFrame, key: str) -> TableFiles:
+        """Like ``replaced_by`` for a stored table of rows that only replace those with the same ``key``.
+
+        The other rows are in their range's files already, so they are copied without a shuffle. Just a range
+        that is untidy or has too many files is gathered anew.
+        """
+        files = Counter(basename(dirname(file)) for file in self.read(rows.schema).inputFiles())
+        tidy = {folder for folder in self.touched if files[basename(folder)] < MAX_FILES_PER_RANGE} - set(self.untidy)
+        settled, scattered = (
+            self.store.open(TableFiles(tuple(sorted(folders)), rows.schema))
+            for folders in (tidy, set(self.touched) - tidy)
+        )
+        return self._exchanged(self.touched, overlaid(scattered, rows, key), not_replaced(settled, rows, key))
+
+    def _exchanged(self, old: Sequence[str], rows: DataFrame, in_place: DataFrame | None = None) -> TableFiles:
+        start = _start_for(F.expr(self.table.key).cast("bigint"), self.starts)
+        placed = rows.withColumn(_START, start)
+        if len(self.starts) > 1 or in_place is not None:
             # Few files per range, and yet several tasks for the range of a hot key.
             placed = placed.hint("rebalance", _START)
+        if in_place is not None:
+            placed = placed.unionByName(in_place.withColumn(_START, start))
         written = self.store.stage_split(self.table.name, placed, _START, map(str, self.starts))
         new = [folder for files in written.values() for folder in files.folders]
         return TableFiles((*sorted(set(self.published).difference(old)), *new), rows.schema)

@@ -37,3 +37,14 @@ def test_appending_rewrites_only_a_range_with_too_many_folders(store, monkeypatc
     assert store.read(TABLE.name).count() == 302
     (part,), (whole,) = loaded - merged, appended - loaded
     assert set(store.unused_folders()) == {f"{store.root}/{part}", f"{store.root}/{whole.rpartition('/')[0]}"}
+
+
+def test_overlaying_gathers_a_range_once_it_has_too_many_files(store, monkeypatch):
+    monkeypatch.setattr("creditloom.sources.ranges.MAX_FILES_PER_RANGE", 2)
+    folders, surplus = len(add(store, range(300))), []
+    rows = constant_table(store.spark, [(7,)], "id bigint")
+    for _ in range(2):
+        store.commit(replace={TABLE.name: TABLE.touched_by(store, rows).overlaid_by(rows, "id")})
+        surplus.append(len(store.read(TABLE.name).inputFiles()) - folders)
+    assert surplus == [1, 0]
+    assert_same_rows(store.read(TABLE.name), list(zip(range(300))))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import LoanBook
+from creditloom.operators import sizing
 from creditloom.operators.constraints import ConstraintViolation
 from creditloom.plans.history.versions import UpdatedBook
 from creditloom.plans.runs import last_run
@@ -116,6 +117,19 @@ def test_an_upsert_compares_fact_rows_without_shuffling_them(funded, book, wareh
     assert shuffled and not any("application_date_id" in columns for columns in shuffled)
 
 
+@pytest.mark.usefixtures("small_ranges", "without_auto_broadcast")
+@pytest.mark.parametrize("small_bytes", [0, sizing.SMALL_TABLE_BYTES])
+def test_an_upsert_copies_the_rows_that_stay_apart_from_its_changes(funded, warehouse, monkeypatch, small_bytes):
+    fact, amounts = ORIGINATIONS.only("funded_amount"), dict.fromkeys(range(100), 10)
+    later = amounts | dict.fromkeys(range(0, 100, 10), 5)
+    load_warehouse(funded(amounts), warehouse, facts=[fact])
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", small_bytes)
+    load_warehouse(funded(later), warehouse, Mode.UPSERT, [fact])
+    assert_same_rows(warehouse.fact(fact), list(later.items()))
+    placed = set(rows_of(warehouse.fact(fact).select(F.input_file_name(), "funded_amount")))
+    assert len(placed) == len({file for file, _ in placed})
+
+
 def test_no_load_takes_columns_from_a_stored_fact(book, warehouse):
     def priced(amount: int, *loans: int) -> LoanBook:
         terms = [{"loan_id": key, "funded_amount": amount, "requested_amount": amount} for key in loans]
