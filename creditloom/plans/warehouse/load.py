@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.constraints import ConstraintViolation, enforce, repeated_keys
 from creditloom.operators.merge import ACTION, KEPT, UNCHANGED, with_actions
+from creditloom.operators.sizing import join_sparse
 from creditloom.plans.runs import Run
 from creditloom.plans.warehouse import model
 from creditloom.plans.warehouse.dimensions import (
@@ -136,5 +137,21 @@ def _upsert_fact(book: LoanBook, warehouse: Warehouse, fact: Fact, keys: KeyMap
     def write() -> TableFiles:
         return ranges.table.touched_by(store, changes).overlaid_by(changes, "loan_id")
 
-    store.commit(replace={fact.name: run_together(store.spark, {"check": check, "write": write})["write"]})
-    return warehouse.fact(fact).join(offered.drop("change"), "loan_id", "left").fillna({ACTION: KEPT})
+    def exceptions() -> DataFrame:
+        kept = ranges.read(schema).join(offered, "loan_id", "left_anti").select("loan_id", F.lit(KEPT).alias(ACTION))
+        return materialize(offered.where(F.col(ACTION) != UNCHANGED).drop("change").unionByName(kept), "actions")
+
+    done = run_together(store.spark, {"check": check, "write": write, "exceptions": exceptions})
+    store.commit(replace={fact.name: done["write"]})
+    return _with_actions_taken(done["write"], ranges, done["exceptions"])
+
+
+def _with_actions_taken(published: TableFiles, compared: Ranges, exceptions: DataFrame) -> DataFrame:
+    """Rows of the compared ranges are unchanged unless listed, so few need a shuffle. All others were kept."""
+    skipped = set(compared.published) - set(compared.touched)
+    merged, others = (
+        compared.store.open(replace(published, folders=tuple(sorted(folders))))
+        for folders in (set(published.folders) - skipped, skipped)
+    )
+    judged = join_sparse(merged, exceptions, "loan_id", "left").fillna({ACTION: UNCHANGED})
+    return judged.unionByName(others.withColumn(ACTION, F.lit(KEPT)))

@@ -130,6 +130,21 @@ def test_an_upsert_copies_the_rows_that_stay_apart_from_its_changes(funded, ware
     assert len(placed) == len({file for file, _ in placed})
 
 
+@pytest.mark.usefixtures("small_ranges")
+@pytest.mark.parametrize("small_bytes", [0, sizing.SMALL_TABLE_BYTES])
+def test_actions_are_reported_without_shuffling_the_whole_fact(funded, warehouse, shuffles, monkeypatch, small_bytes):
+    fact = ORIGINATIONS.only("funded_amount")
+    load_warehouse(funded(dict.fromkeys(range(100), 10)), warehouse, facts=[fact])
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", small_bytes)
+    merged = load_warehouse(funded({-1: 5, 0: None, 1: 10}), warehouse, Mode.UPSERT, [fact]).facts[fact.name]
+    offered = [(-1, 5, "inserted"), (0, None, "updated"), (1, 10, "unchanged")]
+    assert_same_rows(merged, offered + [(key, 10, "kept") for key in range(2, 100)])
+    if small_bytes:
+        assert not shuffles(merged)
+    else:
+        assert "_bits" in merged._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_no_load_takes_columns_from_a_stored_fact(book, warehouse):
     def priced(amount: int, *loans: int) -> LoanBook:
         terms = [{"loan_id": key, "funded_amount": amount, "requested_amount": amount} for key in loans]
